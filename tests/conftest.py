@@ -1,26 +1,62 @@
 import os
 
 import pytest
+from pyspark.sql.types import StructType
 
-from tests.support import settings
+from tests import awkward_tables
+from tests.support import arrow_table, settings, write_tables
 from tickfolio.operators.skew import ROWS_PER_SHARD_SETTING
 from tickfolio.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    local = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Build a DataFrame from a schema and rows."""
+
+    def build(schema, *rows):
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        return spark.createDataFrame(arrow_table(declared, rows), declared)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_shards(spark):
     """Make a handful of rows count as a hot key, so that small inputs take the paths meant for skew."""
     with settings(spark, {ROWS_PER_SHARD_SETTING: "3"}):
         yield
+
+
+@pytest.fixture
+def separate_partitions(spark):
+    """Keep small shuffles spread over several tasks."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -1,16 +1,56 @@
 """Helpers to build small tables and to compare results."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date, timedelta
+from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DecimalType, StructType
 
 from tickfolio.schemas import TABLES
 
 
+def day(number: int) -> date:
+    """Day 1 is 1 January 2026."""
+    return date(2025, 12, 31) + timedelta(days=number)
+
+
+def arrow_table(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
+    """Rows as an Arrow table. Short rows end in nulls, and plain numbers may stand for decimals."""
+
+    def typed(value, field):
+        return Decimal(str(value)) if value is not None and isinstance(field.dataType, DecimalType) else value
+
+    records = [{field.name: typed(value, field) for value, field in zip(row, schema)} for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
+    """Make a data folder with the given rows; the tables that are not named are empty."""
+    for name, spec in TABLES.items():
+        pq.write_table(arrow_table(spec.schema, rows.get(name, [])), folder / f"{name}.parquet", row_group_size=100)
+    return str(folder)
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The chosen columns, or all, sorted by them in turn: tuples, or bare values for a single column."""
+    chosen = rows.select(*columns) if columns else rows
+    ordered = sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+    return [row[0] for row in ordered] if len(chosen.columns) == 1 else ordered
+
+
+def series(rows: DataFrame, column: str, order: str = "date") -> list:
+    """One column's values in the order of another."""
+    return [value for _, value in values(rows, order, column)]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -48,10 +88,9 @@ def _is_same(actual, expected) -> bool:
     return actual == expected
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows, in any order; doubles may differ by one part in a billion."""
-    found = actual.toArrow()
-    wanted = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    found, wanted = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
     assert found.num_rows == wanted.num_rows

@@ -134,6 +134,13 @@ def ingest_prices(
     return summary
 
 
+def ingest_feed_rows(store: Store, raw: DataFrame, rule: OutlierRule | None = DEFAULT_RULE) -> RunSummary:
+    """Load rows from the daily feeds; the highest ``line_id`` wins."""
+    with reported_run(store) as summary:
+        load_bars(store, raw, FEED_ORDER, summary, rule)
+    return summary
+
+
 def ingest_price_payloads(store: Store, payloads: DataFrame, rule: OutlierRule | None = None) -> RunSummary:
     """Load a provider's landed responses. A failed response is recorded, and the rest go on."""
     with reported_run(store) as summary:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, StructType
 
 from tickfolio.jobs.ingest import price_batch
 from tickfolio.operators import allocation, holdings, sectors, valuation
@@ -62,18 +62,24 @@ class CurrentReports:
         """Each portfolio's mix of asset classes against its targets."""
         return allocation.allocation_drift(self.positions(known_assets_only=True), self.store["portfolio_targets"])
 
-    def publish(self) -> dict[str, ParquetTable]:
-        """Write the four reports under the store's ``reports``, replacing their earlier versions."""
+    def all(self) -> dict[str, DataFrame]:
+        """The four reports by name."""
+        return {
+            "unrealized_gain_loss": self.unrealized_gain_loss(),
+            "sector_dividends_vs_gains": self.sector_dividends_vs_gains(),
+            "sector_exposure": self.sector_exposure(),
+            "allocation_drift": self.allocation_drift(),
+        }
 
-        def write(report) -> ParquetTable:
-            rows = report()
-            table = ParquetTable(self.store.spark, f"{self.store.folder}/reports/{report.__name__}", rows.schema)
-            table.replace(rows)
-            return table
+    def publish(self) -> None:
+        """Write all reports to their tables, replacing the earlier versions."""
+        writes = (partial(report_table(self.store, name, rows.schema).replace, rows) for name, rows in self.all().items())
+        run_together(self.store.spark, *writes)
 
-        reports = (self.unrealized_gain_loss, self.sector_dividends_vs_gains, self.sector_exposure, self.allocation_drift)
-        tables = run_together(self.store.spark, *(partial(write, report) for report in reports))
-        return {report.__name__: table for report, table in zip(reports, tables)}
+
+def report_table(store: Store, name: str, schema: StructType) -> ParquetTable:
+    """The table in which a store keeps a published report."""
+    return ParquetTable(store.spark, f"{store.folder}/reports/{name}", schema)
 
 
 def load_and_refresh_reports(store: Store, raw: DataFrame) -> DataFrame:

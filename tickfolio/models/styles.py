@@ -65,7 +65,7 @@ def cluster_portfolio_styles(holdings: DataFrame, assets: DataFrame, clusters: i
     mixes = materialize(portfolio_mixes(holdings, assets)).withColumn("features", array_to_vector(F.col("mix")))
     distinct = mixes.groupBy("mix").agg(F.count("*").cast("double").alias("portfolios"))
     distinct_count = distinct.count()
-    if not distinct_count:
+    if distinct_count <= 1:
         return mixes.select("portfolio_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
     laid_out = distinct.repartition(-(-distinct_count // MIXES_PER_PARTITION), "mix").sortWithinPartitions("mix")
     points = materialize(laid_out).withColumn("features", array_to_vector(F.col("mix")))

@@ -6,6 +6,11 @@ def stripped(text: str) -> str:
     return rf"regexp_replace({text}, '^[\t-\r\x{{85}}\p{{Z}}]+|[\t-\r\x{{85}}\p{{Z}}]+$', '', 'g')"
 
 
+def normalized(ticker: str) -> str:
+    """SQL for a cleaned ticker. DuckDB maps case letter by letter, but Unicode's upper case of ß is SS."""
+    return f"upper(replace({stripped(ticker)}, 'ß', 'SS'))"
+
+
 def readable_number(text: str) -> str:
     """SQL for stripped text as a double, or null."""
     return rf"""CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -27,7 +32,7 @@ def screened(source: str) -> str:
     numbers = ("open", "high", "low", "close", "volume")
     return f"""
 texts AS (
-    SELECT * EXCLUDE (ticker, date, open, high, low, close, volume), upper({stripped("ticker")}) AS ticker,
+    SELECT * EXCLUDE (ticker, date, open, high, low, close, volume), {normalized("ticker")} AS ticker,
         {", ".join(f"{stripped(name)} AS {name}_text" for name in ("date", *numbers))}
     FROM {source}
 ),

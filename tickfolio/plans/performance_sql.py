@@ -1,6 +1,6 @@
 """What the plans in ``performance`` return, stated in DuckDB's SQL."""
 
-from tickfolio.plans.common_sql import ASSET_RETURNS, stripped
+from tickfolio.plans.common_sql import ASSET_RETURNS, normalized
 
 _RETURNS = f"""{ASSET_RETURNS},
 portfolio_returns AS (
@@ -69,7 +69,7 @@ FROM peaks GROUP BY manager_id
 
 BENCHMARK_COMPARISON = f"""
 WITH {_RETURNS},
-benchmarks AS (SELECT portfolio_id, asset_id FROM portfolios JOIN assets ON ticker = upper({stripped("benchmark")}))
+benchmarks AS (SELECT portfolio_id, asset_id FROM portfolios JOIN assets ON ticker = {normalized("benchmark")})
 SELECT portfolio_id, year(date)::INT AS year, quarter(date)::INT AS quarter, count(*) AS shared_days,
     product(1 + weighted) - 1 AS portfolio_return, product(1 + r) - 1 AS benchmark_return,
     product(1 + weighted) - product(1 + r) AS excess_return, stddev_samp(weighted - r) AS tracking_error

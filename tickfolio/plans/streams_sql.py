@@ -1,6 +1,6 @@
 """What the plans in ``streams`` return once all input has arrived, stated in DuckDB's SQL."""
 
-from tickfolio.plans.common_sql import FEED_BARS, PERIODS, latest_closes, merged, scored, stripped
+from tickfolio.plans.common_sql import FEED_BARS, PERIODS, latest_closes, merged, normalized, scored
 
 LATEST_FEED_PRICES = f"""
 WITH {FEED_BARS}
@@ -49,7 +49,7 @@ FROM periods
 
 FETCH_INCIDENTS = f"""
 WITH failed AS (
-    SELECT DISTINCT response_id, upper({stripped("ticker")}) AS ticker, http_status, fetched_at
+    SELECT DISTINCT response_id, {normalized("ticker")} AS ticker, http_status, fetched_at
     FROM price_payloads WHERE http_status IS DISTINCT FROM 200
 ),
 pauses AS (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
-from tickfolio.jobs.ingest import FEED_ORDER, RunSummary, load_bars, reported_run
+from tickfolio.jobs.ingest import RunSummary, ingest_feed_rows
 from tickfolio.operators.cleaning import storable_bars
 from tickfolio.operators.holdings import portfolio_marks
 from tickfolio.operators.prices import latest_prices
@@ -27,15 +27,10 @@ def ingest_prices_incremental(stream: DataFrame, store: Store, output: str) -> l
     """Upsert the feed rows that have landed since the last run; returns a summary per batch.
 
     A bar replaces its asset and date at any age. There is no watermark, which would drop corrections.
+    A batch is too short a history to find outliers in; ``raise_price_alerts`` does that across batches.
     """
     summaries = []
-
-    def load(batch: DataFrame, _tag: str) -> None:
-        with reported_run(store) as summary:
-            load_bars(store, batch, FEED_ORDER, summary, rule=None)
-        summaries.append(summary)
-
-    process_available(stream, output, load)
+    process_available(stream, output, lambda batch, _tag: summaries.append(ingest_feed_rows(store, batch, None)))
     return summaries
 
 
