@@ -22,7 +22,20 @@ START = datetime(2024, 3, 8, 15, tzinfo=UTC)
 
 CORRUPT_NUMBERS = [None, "", " n/a ", "NaN", "inf", "1d", "0x1p3", "1e12", "12,30", "１２", "-1", "0", "\x011", "1\n2"]
 CORRUPT_DATES = [None, "", "2024-02-30", "2024-1-5", "05/01/2024", "2024-01-05T00:00", "0000-01-01"]
-SENT_TICKERS = [*TICKERS, *["HOT"] * 9, " hot\xa0", "\tåland", "straße", "NEW1", "NEW2", "NOBODY", "", " ", None, 'A"\nB']
+SENT_TICKERS = [
+    *TICKERS,
+    *["HOT"] * 9,
+    " hot\xa0",
+    "\tåland",
+    "straße",
+    "NEW1",
+    "NEW2",
+    "NOBODY",
+    "",
+    " ",
+    None,
+    'A"\nB',
+]
 
 
 def build(seed: int = 1) -> dict[str, list[tuple]]:
@@ -149,7 +162,7 @@ def _csv_text(draw, header, count):
 def _price_files(draw):
     texts = [
         _csv_text(draw, BAR_FIELDS, 300),
-        "﻿" + _csv_text(draw, BAR_FIELDS[::-1], 20) + "\n",
+        "\ufeff" + _csv_text(draw, BAR_FIELDS[::-1], 20) + "\n",
         "\n \n" + _csv_text(draw, ["remark", *BAR_FIELDS], 20) + "\n#short,T1\n,,\n",
         _csv_text(draw, BAR_FIELDS[:-1], 20),
         _csv_text(draw, ["Ticker", " date", "close"], 3),
@@ -158,7 +171,7 @@ def _price_files(draw):
         "ticker;date;close\nT1;2024-01-05;1",
         ",".join(BAR_FIELDS),
         "",
-        "﻿\r\n",
+        "\ufeff\r\n",
         None,
     ]
     return [(key * BIG - 5, "../same name.csv", None, text) for key, text in enumerate([*texts, texts[1]])]

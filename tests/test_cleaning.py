@@ -22,7 +22,7 @@ def delivered(frame):
 
 
 def test_tickers_are_stripped_and_upper_cased(delivered):
-    sent = ["acme", " ACME ", "\tacme\xa0", "　åb\n", "NA", "  ", None]
+    sent = ["acme", " ACME ", "\tacme\xa0", "\u3000åb\n", "NA", "  ", None]
     cleaned = cleaning.clean_prices(delivered(*({"ticker": ticker} for ticker in sent)))
     assert series(cleaned, "ticker", "id") == ["ACME", "ACME", "ACME", "ÅB", "NA", "", None]
 
@@ -34,7 +34,22 @@ def test_readable_numbers(delivered):
 
 
 def test_unreadable_text_is_set_aside_as_delivered(delivered):
-    numbers = ["12,30", "inf", "-Infinity", "+NaN", "1e12", "1d", "2f", "0x1p3", "0X1P3", "１２", ".", "1 2", "\x011", "1\x00"]
+    numbers = [
+        "12,30",
+        "inf",
+        "-Infinity",
+        "+NaN",
+        "1e12",
+        "1d",
+        "2f",
+        "0x1p3",
+        "0X1P3",
+        "１２",
+        ".",
+        "1 2",
+        "\x011",
+        "1\x00",
+    ]
     dates = [None, "", "2026-02-30", "2026-1-2", "20260102", "2026-01-02 10:00", "0000-01-01"]
     raw = delivered(*({"open": text} for text in numbers), *({"date": text} for text in dates))
     assert cleaning.clean_prices(raw).count() == 0
@@ -97,7 +112,9 @@ def test_validation_keeps_flat_bars_and_drops_what_is_not_finite(frame):
 
 
 def test_stored_values_round_half_up_from_the_delivered_digits(delivered):
-    raw = delivered({"high": "123456789012.1234565", "close": "10.0000005", "volume": "2.5"}, {"volume": "1e-999999999"})
+    raw = delivered(
+        {"high": "123456789012.1234565", "close": "10.0000005", "volume": "2.5"}, {"volume": "1e-999999999"}
+    )
     assert values(cleaning.storable_bars(raw), "id", "high", "close", "volume") == [
         (0, Decimal("123456789012.123457"), Decimal("10.000001"), 3),
         (1, Decimal(12), Decimal(11), 0),

@@ -8,9 +8,13 @@ from tickfolio.schemas import BAR_FIELDS, RAW_PRICES
 def test_set_up_load_and_report(spark, tmp_path, capsys):
     for name in ("source", "landing"):
         (tmp_path / name).mkdir()
-    source = write_tables(tmp_path / "source", assets=[(1, "ACME", "Equities")], portfolio_holdings=[(7, 1, 100, 10, 4)])
+    source = write_tables(
+        tmp_path / "source", assets=[(1, "ACME", "Equities")], portfolio_holdings=[(7, 1, 100, 10, 4)]
+    )
     (tmp_path / "prices.csv").write_text(f"{','.join(BAR_FIELDS)}\nacme,{day(1)},5,5,5,5,0")
-    (tmp_path / "landing" / "feed.csv").write_text(f"{','.join(RAW_PRICES.columns)}\n1,north,a,,ACME,{day(2)},6,6,6,6,0,")
+    (tmp_path / "landing" / "feed.csv").write_text(
+        f"{','.join(RAW_PRICES.columns)}\n1,north,a,,ACME,{day(2)},6,6,6,6,0,"
+    )
     store, report = f"{tmp_path}/store", f"{tmp_path}/report"
 
     cli.main(["create-tables", store, "--source", source])

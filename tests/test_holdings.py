@@ -14,7 +14,9 @@ TARGETS = "portfolio_id int, asset_class string, target_pct double"
 
 
 def test_unrealized_gain_loss(frame):
-    held = frame(HOLDINGS, (1, 1, 10, 100), (1, 2, 5, 200), (1, 3, 10, 0), (1, 4, 10, 100), (2, 1, None, 100), (3, 1, -2, 100))
+    held = frame(
+        HOLDINGS, (1, 1, 10, 100), (1, 2, 5, 200), (1, 3, 10, 0), (1, 4, 10, 100), (2, 1, None, 100), (3, 1, -2, 100)
+    )
     prices = frame("asset_id int, close double", (1, 150), (2, 150), (3, 50))
     assert [row[-3:] for row in values(holdings.unrealized_gain_loss(held, prices))] == [
         (150, 500, 0.5),
@@ -95,7 +97,13 @@ def test_drift_covers_classes_on_either_side(frame):
 
 
 def test_rebalancing_scales_a_class_and_sells_what_is_not_wanted(frame):
-    positions = frame(BY_CLASS, (1, "Equities", 300, 1, 30), (1, "Equities", 100, 2, 5), (1, "Cash", 600, 3, 600), (2, "Cash", 9, 3, 9))
+    positions = frame(
+        BY_CLASS,
+        (1, "Equities", 300, 1, 30),
+        (1, "Equities", 100, 2, 5),
+        (1, "Cash", 600, 3, 600),
+        (2, "Cash", 9, 3, 9),
+    )
     trades = allocation.rebalance_trades(positions, frame(TARGETS, (1, "Equities", 80), (1, "Fixed Income", 20)))
     assert values(trades, "asset_id", "trade_quantity", "trade_value") == [(1, 30, 300), (2, 5, 100), (3, -600, -600)]
 

@@ -170,7 +170,7 @@ def test_restated_values_equal_a_valuation_from_scratch(awkward):
 
 
 def test_exported_files_are_in_order_by_name(spark, frame, tmp_path, separate_partitions):
-    tickers = ["B", None, "a", "Å", "￿", "𝔸"]
+    tickers = ["B", None, "a", "Å", "\uffff", "𝔸"]
     rows = frame("id int, ticker string", *((n, tickers[n % 6]) for n in range(120)))
     exported = export_sorted(rows, ["ticker", "id"], f"{tmp_path}/export")
     files = sorted(tmp_path.glob("export/*.parquet"))

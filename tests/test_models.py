@@ -72,7 +72,9 @@ def test_sectors_are_predicted_well_without_their_own_label(spark, sample_dir):
     ],
 )
 def test_a_prediction_is_always_another_assets_label(frame, labels, expected):
-    returns = frame(RETURNS, *((asset, day(n), 0.01 * (n % period)) for asset, period in enumerate([2, 3, 1]) for n in range(60)))
+    returns = frame(
+        RETURNS, *((asset, day(n), 0.01 * (n % period)) for asset, period in enumerate([2, 3, 1]) for n in range(60))
+    )
     predictions = sectors.predict_sectors(returns, frame("asset_id bigint, sector string", *enumerate(labels)))
     assert [row[-1] for row in values(predictions)] == expected
 
@@ -91,12 +93,21 @@ def test_styles_are_settled_and_do_not_depend_on_partitioning(spark, sample_dir,
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.99
 
     store = Store(spark, sample_dir)
-    assert_same_rows(styles.cluster_portfolio_styles(store["portfolio_holdings"].repartition(5), store["assets"]), result)
+    assert_same_rows(
+        styles.cluster_portfolio_styles(store["portfolio_holdings"].repartition(5), store["assets"]), result
+    )
 
 
 def test_equal_mixes_share_a_cluster(frame):
     assets = frame(ASSETS.schema, (1, "A", "Cash", None), (2, "B", "Equities", "Energy"))
-    held = frame("portfolio_id int, asset_id int, weight_pct decimal(5,2)", (1, 1, 0.1), (1, 2, 0.2), (2, 1, 30), (2, 2, 60), (3, 1, 0))
+    held = frame(
+        "portfolio_id int, asset_id int, weight_pct decimal(5,2)",
+        (1, 1, 0.1),
+        (1, 2, 0.2),
+        (2, 1, 30),
+        (2, 2, 60),
+        (3, 1, 0),
+    )
     assert values(styles.cluster_portfolio_styles(held, assets)) == [(1, 0, 0), (2, 0, 0)]
 
 
@@ -116,7 +127,9 @@ def test_the_volatility_forecast_beats_last_months_figure(spark, large_dir):
 def test_the_forecast_does_not_see_the_month_that_it_forecasts(frame):
     def forecast(march_swing):
         closes = [100 + (n % 3) * (march_swing if day(n).month == 3 else day(n).month) for n in range(1, 91)]
-        stored = frame(MARKET_PRICES.schema, *((1, day(n), None, None, None, close) for n, close in enumerate(closes, 1)))
+        stored = frame(
+            MARKET_PRICES.schema, *((1, day(n), None, None, None, close) for n, close in enumerate(closes, 1))
+        )
         return volatility.forecast_volatility(stored).first()
 
     calm, wild = forecast(1), forecast(20)
@@ -136,7 +149,8 @@ def test_planted_errors_score_highest_and_a_split_does_not(frame):
     newcomer = [(1000 + n, "NEW", day(n), *bar()) for n in range(100, 110)]
     scored = anomalies.score_bar_anomalies(
         frame(
-            "line_id bigint, ticker string, date date, open double, high double, low double, close double, volume double",
+            "line_id bigint, ticker string, date date, "
+            "open double, high double, low double, close double, volume double",
             *delivered,
             *newcomer,
         ),

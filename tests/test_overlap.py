@@ -81,3 +81,9 @@ def test_long_chains_become_components(frame):
     edges = frame("a int, b int", *zip(range(200), range(1, 201)), *zip(shuffled, shuffled[1:]), (7, 7), (1, 0))
     expected = [(node, 0) for node in range(1, 201)] + [(node, 1000) for node in range(1001, 1200)]
     assert values(connected_components(edges, "a", "b")) == expected
+
+
+def test_a_crowd_of_near_copies_is_one_family_without_pairing_it_up(spark):
+    """Every portfolio holds the same nine assets and one of its own: over a billion similar pairs."""
+    crowd = spark.range(50_000).selectExpr("id AS portfolio_id", "explode(sequence(-9L, -1L) || array(id)) AS asset_id")
+    assert values(portfolio_families(crowd).select("family_id", "family_size").distinct()) == [(0, 50_000)]

@@ -40,12 +40,18 @@ def test_returns_are_compounded_within_calendar_quarters(frame):
         *[(1, day(1), None), (1, day(2), 0.1), (1, day(90), -0.1), (1, day(91), None)],
         *[(2, day(1), -1.0), (2, day(2), 0.5)],
     )
-    assert values(performance.quarterly_returns(daily)) == [(1, 2026, 1, pytest.approx(-0.01)), (1, 2026, 2, 0), (2, 2026, 1, -1)]
+    assert values(performance.quarterly_returns(daily)) == [
+        (1, 2026, 1, pytest.approx(-0.01)),
+        (1, 2026, 2, 0),
+        (2, 2026, 1, -1),
+    ]
 
 
 def test_ties_share_the_lowest_rank(frame):
     results = [0.3, 0.1 + 0.2, 0.1, None]
-    quarterly = frame(QUARTERLY, *((manager, 2026, 1, result) for manager, result in enumerate(results)), (9, 2026, 2, -0.5))
+    quarterly = frame(
+        QUARTERLY, *((manager, 2026, 1, result) for manager, result in enumerate(results)), (9, 2026, 2, -0.5)
+    )
     assert series(performance.rank_managers(quarterly), "rank", "manager_id") == [1, 1, 3, None, 1]
     names = frame("manager_id int, firm_name string, strategy_type string", (0, "North", "Value"))
     best = performance.top_managers(quarterly, names, k=1)
@@ -53,7 +59,8 @@ def test_ties_share_the_lowest_rank(frame):
 
 
 def test_the_scorecard_counts_a_fall_from_the_starting_level(frame):
-    card = performance.manager_scorecard(frame(MANAGER_RETURNS, (1, day(1), -0.2), (1, day(2), None), (1, day(3), 0.5))).first()
+    daily = frame(MANAGER_RETURNS, (1, day(1), -0.2), (1, day(2), None), (1, day(3), 0.5))
+    card = performance.manager_scorecard(daily).first()
     assert (card.return_days, card.total_return, card.max_drawdown) == pytest.approx((2, 0.2, -0.2))
 
 

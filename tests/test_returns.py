@@ -10,7 +10,9 @@ BARS = "ticker string, date date, close double"
 
 @pytest.fixture
 def closes(frame):
-    return lambda prices, ticker="ACME": frame(BARS, *((ticker, day(n), float(close)) for n, close in enumerate(prices)))
+    return lambda prices, ticker="ACME": frame(
+        BARS, *((ticker, day(n), float(close)) for n, close in enumerate(prices))
+    )
 
 
 def test_returns_never_cross_tickers(closes):

@@ -44,7 +44,15 @@ def test_bad_sources_do_not_stop_the_rest(spark, tmp_path):
     extract = read_price_sources(CsvSources.from_paths(spark, paths))
 
     assert values(extract.bars, "file_id", "ticker", "close") == [(1, "A", "5"), (2, "B", "6"), (9, "A", "5")]
-    assert series(extract.status, "status", "file_id") == ["ok", "ok", "empty", *["malformed"] * 3, "ok", "missing", "ok"]
+    assert series(extract.status, "status", "file_id") == [
+        "ok",
+        "ok",
+        "empty",
+        *["malformed"] * 3,
+        "ok",
+        "missing",
+        "ok",
+    ]
     assert values(extract.status.where("error is not null"), "file_id") == [3, 4, 5, 6, 8]
 
 
@@ -72,7 +80,14 @@ def test_source_status(spark, request, folder):
 
 def test_only_whole_bodies_give_bars_and_the_rest_are_recorded(frame):
     body = json.dumps({"bars": [{"d": "2026-01-01"}, {"d": "2026-01-02", "c": ""}, {"d": "later", "c": "2"}]})
-    answers = [(200, body), (200, '{"notice": "no trades"}'), (200, body[:-2]), (200, body + "]"), (503, body), (None, None)]
+    answers = [
+        (200, body),
+        (200, '{"notice": "no trades"}'),
+        (200, body[:-2]),
+        (200, body + "]"),
+        (503, body),
+        (None, None),
+    ]
     rows = [(n, "acme", date(2026, 1, 2), None, status, None, text) for n, (status, text) in enumerate(answers)]
     payloads = frame(PRICE_PAYLOADS.schema, *rows, *rows)
 

@@ -16,7 +16,9 @@ JANUARY, FEBRUARY, MARCH = day(1), day(32), day(60)
 @pytest.fixture
 def table(spark, frame, tmp_path):
     initial = frame(SCHEMA, (1, JANUARY, 1), (2, JANUARY, 2), (1, FEBRUARY, 3))
-    return ParquetTable(spark, f"{tmp_path}/a [table]", StructType.fromDDL(SCHEMA), ["id", "date"], by_month("date"), initial)
+    return ParquetTable(
+        spark, f"{tmp_path}/a [table]", StructType.fromDDL(SCHEMA), ["id", "date"], by_month("date"), initial
+    )
 
 
 def test_an_upsert_rewrites_only_the_months_it_touches(table, frame, tmp_path):

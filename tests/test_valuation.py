@@ -14,7 +14,9 @@ PRICES = "asset_id bigint, price_date date, close decimal(18,6)"
 
 @pytest.fixture
 def prices(frame):
-    return frame(PRICES, (1, day(1), 10), (1, day(2), 11), (1, day(5), 12), (2, day(1), 20), (2, day(2), None), (2, day(5), 22))
+    return frame(
+        PRICES, (1, day(1), 10), (1, day(2), 11), (1, day(5), 12), (2, day(1), 20), (2, day(2), None), (2, day(5), 22)
+    )
 
 
 @pytest.fixture
@@ -43,7 +45,9 @@ def test_same_day_and_carried_values_are_told_apart(held, prices):
 
 
 def test_a_change_shows_from_the_next_trading_day(frame, prices):
-    changes = frame(HOLDING_CHANGES.schema, (1, 7, 1, day(0), 99), (2, 7, 1, day(3), 0), (3, 7, 1, day(0), 2), (4, 7, 2, day(2), -1))
+    changes = frame(
+        HOLDING_CHANGES.schema, (1, 7, 1, day(0), 99), (2, 7, 1, day(3), 0), (3, 7, 1, day(0), 2), (4, 7, 2, day(2), -1)
+    )
     valued = valuation.valuation_with_changing_holdings(changes, prices)
     assert values(valued) == [(7, day(1), 20, 1), (7, day(2), 2, 2), (7, day(5), -22, 1)]
 
@@ -51,7 +55,12 @@ def test_a_change_shows_from_the_next_trading_day(frame, prices):
 def test_a_correction_restates_the_days_it_is_carried_to(frame, held, prices):
     batch = frame(PRICES, (2, day(1), 21), (1, day(5), 12), (3, day(4), 1), (1, day(9), 50))
     restated = valuation.revalue(held, prices, batch).where("is_restated").drop("is_restated")
-    assert values(restated) == [(7, day(1), 200, 205), (7, day(2), 210, 215), (7, day(5), 230, 231), (8, day(5), None, 1)]
+    assert values(restated) == [
+        (7, day(1), 200, 205),
+        (7, day(2), 210, 215),
+        (7, day(5), 230, 231),
+        (8, day(5), None, 1),
+    ]
 
 
 def test_drawdown_from_the_running_peak(worth):
@@ -74,7 +83,9 @@ def test_the_valuation_plan_is_sorted(spark, sample_dir):
 
 def test_a_purchase_that_gains_a_tenth_in_a_year(frame):
     prices = frame(PRICES, (1, day(1), 10), (1, day(366), 11))
-    flows = cash_flows.trade_flows(frame(HOLDING_CHANGES.schema, (1, 7, 1, day(1), 100), (2, 8, 1, day(366), 5)), prices)
+    flows = cash_flows.trade_flows(
+        frame(HOLDING_CHANGES.schema, (1, 7, 1, day(1), 100), (2, 8, 1, day(366), 5)), prices
+    )
     assert values(cash_flows.money_weighted_return(flows)) == [(7, 100, pytest.approx(0.1)), (8, 0, None)]
 
 

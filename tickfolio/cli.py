@@ -123,7 +123,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     listing = "\n".join(f"{name}\n    {_summary(plan)}" for name, plan in PLANS.items())
     command = add(
-        "query", _run_plan, "Run a query. It leaves the store as it is.", epilog=listing,
+        "query",
+        _run_plan,
+        "Run a query. It leaves the store as it is.",
+        epilog=listing,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.add_argument("name", choices=PLANS, metavar="name", help="one of the queries below")

@@ -1,46 +1,53 @@
-"""Market time and calendar periods. No result depends on the session's time zone."""
+"""Market time and calendar periods.
+
+Clock readings are worked out from microseconds since 1970. Spark's own formatting and casts go
+through the session's time zone, which must not show in any result.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# South African Standard Time, which has no daylight saving.
-MARKET_ZONE = "+02:00"
-
-# Loads are scheduled at this hour of market time, Monday to Friday.
-LOAD_HOUR = 18
+# South African Standard Time is this far ahead of UTC all year.
+MARKET_OFFSET = timedelta(hours=2)
+UTC_OFFSET = timedelta(0)
 
+# Loads are scheduled at this time of the market's day, Monday to Friday.
+LOAD_TIME = timedelta(hours=18)
 
-def wall_clock(instant: Column, zone: str = MARKET_ZONE) -> Column:
-    """What a clock in ``zone`` shows at the instant, as a timestamp without time zone."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    in_utc = epoch + F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+_DAY = timedelta(days=1)
 
 
-def to_utc(local_time: Column, zone: str = MARKET_ZONE) -> Column:
-    """What a UTC clock shows when a clock in ``zone`` shows ``local_time``."""
-    return F.convert_timezone(F.lit(zone), F.lit("UTC"), local_time)
+def in_micros(duration: timedelta) -> int:
+    """A duration as a whole number of microseconds."""
+    return duration // timedelta.resolution
 
 
-def market_date(instant: Column) -> Column:
-    """The instant's date in market time."""
-    return wall_clock(instant).cast("date")
+def local_date(instant: Column, offset: timedelta = MARKET_OFFSET) -> Column:
+    """The instant's date on a clock that is ``offset`` ahead of UTC."""
+    clock = F.unix_micros(instant) + in_micros(offset)
+    midnight = clock - F.pmod(clock, F.lit(in_micros(_DAY)))
+    return F.date_from_unix_date((midnight / in_micros(_DAY)).cast("int"))
 
 
-def next_load_time(local_time: Column, hour: int = LOAD_HOUR) -> Column:
-    """The first weekday load at or after ``local_time``, on the same clock."""
+def local_time_text(instant: Column, offset: timedelta = MARKET_OFFSET) -> Column:
+    """What that clock shows, as yyyy-MM-dd HH:mm:ss with fractions of a second cut off."""
+    seconds = F.pmod(F.unix_micros(instant) + in_micros(offset), F.lit(in_micros(_DAY))) / 1_000_000
+    parts = (F.lpad(((seconds / unit).cast("int") % 60).cast("string"), 2, "0") for unit in (3600, 60, 1))
+    return F.concat(local_date(instant, offset).cast("string"), F.lit(" "), F.concat_ws(":", *parts))
 
-    def load_on(day: Column) -> Column:
-        return day.cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(hour))
 
-    today = local_time.cast("date")
-    day = F.when(local_time <= load_on(today), today).otherwise(F.date_add(today, 1))
-    return load_on(F.when(F.weekday(day) < 5, day).otherwise(F.next_day(day, "Monday")))
+def instant_at(day: Column, time: timedelta, offset: timedelta = MARKET_OFFSET) -> Column:
+    """The instant at which that clock shows ``time`` on ``day``."""
+    return F.timestamp_micros(F.unix_date(day) * in_micros(_DAY) + in_micros(time - offset))
 
 
-def clock_text(local_time: Column) -> Column:
-    """The time as yyyy-MM-dd HH:mm:ss. ``date_format`` would go through the session's zone."""
-    return F.substring_index(local_time.cast("string"), ".", 1)
+def next_load(instant: Column, offset: timedelta = MARKET_OFFSET) -> Column:
+    """The first scheduled load at or after the instant."""
+    # On this clock a new day begins just after each load.
+    day = local_date(instant, offset + _DAY - LOAD_TIME - timedelta.resolution)
+    return instant_at(F.when(F.weekday(day) < 5, day).otherwise(F.next_day(day, "Monday")), LOAD_TIME, offset)
 
 
 def calendar_quarter(date: Column | str = "date") -> list[Column]:

@@ -7,14 +7,14 @@ from tickfolio.schemas import AMOUNT_LIMIT
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0       "
-    "         　"
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Senders write nothing, NA, N/A, NaN or null, in any case, where they have no number.
-MISSING_PATTERN = r"(?i)\A(?:|NA|N/A|NaN|null)\z"
-DECIMAL_PATTERN = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-ISO_DATE_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+MISSING_PATTERN = r"(?i:NA|N/A|NaN|null)?"
+DECIMAL_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+ISO_DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
 def strip(text: Column) -> Column:
@@ -27,22 +27,26 @@ def normalize_ticker(ticker: Column) -> Column:
     return F.upper(strip(ticker.cast("string")))
 
 
-def is_missing(text: Column) -> Column:
-    """Whether a field says that there is no number."""
-    return text.isNull() | strip(text).rlike(MISSING_PATTERN)
+def _matches(text: Column, pattern: str) -> Column:
+    """Whether the text is the pattern, apart from surrounding white space."""
+    return text.rlike(rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z")
 
 
-def _matching(text: Column, pattern: str) -> Column:
-    """The stripped text if it matches. Stripping costs more than matching, so it is tried second."""
-    return F.when(text.rlike(pattern), text).when(strip(text).rlike(pattern), strip(text))
+def is_missing(text: Column) -> Column:
+    """Whether a field says that there is no number."""
+    return text.isNull() | _matches(text, MISSING_PATTERN)
 
 
-def decimal_text(text: Column) -> Column:
-    """The stripped text if it is an ASCII decimal, else null.
+def number_text(text: Column) -> Column:
+    """Text whose cast to double succeeds exactly if the field is an ASCII decimal.
 
-    A plain cast is too generous: it also takes ``inf``, ``1d`` and hexadecimal.
+    A plain cast is too generous: it also takes ``inf``, ``1d`` and hexadecimal. Text that starts
+    and ends with a digit and has no x is none of those, so nearly all fields skip the pattern.
     """
-    return _matching(text, DECIMAL_PATTERN)
+    starts_with_digit = (text >= "0") & (text < ":")
+    ends_with_digit = F.substring(text, -1, 1).between("0", "9")
+    is_plain = starts_with_digit & ends_with_digit & ~text.contains("x") & ~text.contains("X")
+    return F.when(is_plain, text).when(_matches(text, DECIMAL_PATTERN), strip(text))
 
 
 def storable(number: Column) -> Column:
@@ -52,9 +56,10 @@ def storable(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A double, or null where the text is missing or unreadable."""
-    return storable(decimal_text(text).try_cast("double"))
+    return storable(number_text(text).try_cast("double"))
 
 
 def parse_date(text: Column) -> Column:
     """A date, or null unless the text is a real day written yyyy-MM-dd."""
-    return _matching(text, ISO_DATE_PATTERN).try_cast("date")
+    bare = F.when(F.octet_length(text) == len("yyyy-MM-dd"), text).otherwise(strip(text))
+    return F.when(_matches(text, ISO_DATE_PATTERN), bare).try_cast("date")

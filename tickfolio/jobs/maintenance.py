@@ -66,7 +66,8 @@ def _prepare_inserts(
     store: Store, staged_rows: DataFrame, spec: TableSpec, run_time: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """One table's accepted requests, with their ids and defaults, and its refused ones."""
-    screened = materialize(integrity.screen_inserts(integrity.staged_requests(staged_rows, "insert", spec), spec, store))
+    requests = integrity.staged_requests(staged_rows, "insert", spec)
+    screened = materialize(integrity.screen_inserts(requests, spec, store))
     is_accepted = F.col("outcome") == integrity.INSERTED
     accepted = screened.where(is_accepted)
     if spec.generated_id is not None:

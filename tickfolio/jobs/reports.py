@@ -21,7 +21,8 @@ PORTFOLIO_VALUES = columns(portfolio_id=ID, date=DAY, portfolio_value=DoubleType
 
 def as_doubles(rows: DataFrame) -> DataFrame:
     """Present a report's exact amounts as doubles."""
-    return rows.withColumns({name: F.col(name).cast("double") for name, kind in rows.dtypes if kind.startswith("decimal")})
+    exact = [name for name, kind in rows.dtypes if kind.startswith("decimal")]
+    return rows.withColumns({name: F.col(name).cast("double") for name in exact})
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,14 @@ class CurrentReports:
 
     def positions(self, known_assets_only: bool = False) -> DataFrame:
         """The holdings with their price, value, asset class and sector."""
-        valued = holdings.position_values(self.store["portfolio_holdings"], self.prices)
-        return holdings.attach_asset_attributes(valued, self.store["assets"], "inner" if known_assets_only else "left")
+        per_asset = holdings.attach_asset_attributes(self.prices, self.store["assets"], "full")
+        valued = holdings.position_values(self.store["portfolio_holdings"], per_asset.drop("price_date"))
+        return valued.where(F.col("asset_class").isNotNull()) if known_assets_only else valued
 
     def unrealized_gain_loss(self) -> DataFrame:
         """Each holding's gain or loss."""
-        return as_doubles(holdings.unrealized_gain_loss(self.store["portfolio_holdings"].drop("weight_pct"), self.prices))
+        gains = holdings.unrealized_gain_loss(self.store["portfolio_holdings"], self.prices)
+        return as_doubles(gains.drop("weight_pct"))
 
     def sector_dividends_vs_gains(self, as_of: date | str | None = None) -> DataFrame:
         """Each sector's dividends of the year up to ``as_of`` against its gains."""
@@ -73,8 +76,11 @@ class CurrentReports:
 
     def publish(self) -> None:
         """Write all reports to their tables, replacing the earlier versions."""
-        writes = (partial(report_table(self.store, name, rows.schema).replace, rows) for name, rows in self.all().items())
-        run_together(self.store.spark, *writes)
+
+        def write(name: str, rows: DataFrame) -> None:
+            report_table(self.store, name, rows.schema).replace(rows)
+
+        run_together(self.store.spark, *(partial(write, name, rows) for name, rows in self.all().items()))
 
 
 def report_table(store: Store, name: str, schema: StructType) -> ParquetTable:

@@ -49,7 +49,9 @@ def _expected_levels(bars: DataFrame) -> DataFrame:
         bars.groupBy("asset_id", "date")
         .agg(F.avg("log_close").alias("log_close"), F.avg("log_volume").alias("log_volume"))
         .withColumns({name: F.collect_list(name).over(around) for name in ("log_close", "log_volume")})
-        .select("asset_id", "date", median("log_close").alias("usual_close"), median("log_volume").alias("usual_volume"))
+        .select(
+            "asset_id", "date", median("log_close").alias("usual_close"), median("log_volume").alias("usual_volume")
+        )
     )
 
 

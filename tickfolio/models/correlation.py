@@ -49,14 +49,17 @@ def _hash_assets(histories: DataFrame, space: ReturnSpace, banding: Banding) ->
     """Each asset's ``sketch``, and its ``buckets``: one per band."""
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes = np.random.default_rng(SEED).standard_normal((len(space.days), SKETCH_BITS + banding.bands * banding.bits))
+        plane_count = SKETCH_BITS + banding.bands * banding.bits
+        planes = np.random.default_rng(SEED).standard_normal((len(space.days), plane_count))
         place_values = 1 << np.arange(banding.bits)
         band_numbers = np.arange(banding.bands) << banding.bits
         for batch in batches:
             sides = space.matrix(batch["date"], batch["daily_return"]) @ planes > 0
             sketches = np.packbits(sides[:, :SKETCH_BITS], axis=1).view(np.int64)
             buckets = sides[:, SKETCH_BITS:].reshape(-1, banding.bands, banding.bits) @ place_values + band_numbers
-            yield pa.record_batch({"asset_id": batch["asset_id"], "sketch": to_lists(sketches), "buckets": to_lists(buckets)})
+            yield pa.record_batch(
+                {"asset_id": batch["asset_id"], "sketch": to_lists(sketches), "buckets": to_lists(buckets)}
+            )
 
     return histories.mapInArrow(hash_batches, "asset_id bigint, sketch array<bigint>, buckets array<bigint>")
 

@@ -70,7 +70,9 @@ def cluster_portfolio_styles(holdings: DataFrame, assets: DataFrame, clusters: i
     laid_out = distinct.repartition(-(-distinct_count // MIXES_PER_PARTITION), "mix").sortWithinPartitions("mix")
     points = materialize(laid_out).withColumn("features", array_to_vector(F.col("mix")))
 
-    kmeans = KMeans(k=clusters, weightCol="portfolios", predictionCol="cluster", maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE)
+    kmeans = KMeans(
+        k=clusters, weightCol="portfolios", predictionCol="cluster", maxIter=MAX_ITERATIONS, tol=CENTRE_TOLERANCE
+    )
     mean_mix = vector_to_array(Summarizer.mean(F.col("features"), F.col("portfolios")))
     # A centre can end up without members; another start then fills all clusters.
     for attempt in range(MAX_ATTEMPTS):

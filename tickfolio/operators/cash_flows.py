@@ -36,7 +36,7 @@ def dividend_income(dividends: DataFrame, changes: DataFrame) -> DataFrame:
     def with_holders(payments: DataFrame) -> DataFrame:
         day = F.col("payment_date")
         in_force = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
-        return hot_assets.join(periods, payments, spread_by="portfolio_id").where(in_force)
+        return hot_assets.join(periods, payments.hint("merge"), spread_by="portfolio_id").where(in_force)
 
     paid = dividends.groupBy("asset_id", "payment_date").agg(
         F.count("*").alias("payments"), F.sum("dividend_amount").cast("double").alias("amount")

@@ -1,16 +1,18 @@
 """Cleaning and validation of delivered bars.
 
-Every function takes the seven bar fields, passes other columns through and needs no shuffle.
+Every function takes the seven bar fields, passes other columns through and needs no shuffle. The
+expressions are large and never change, so they are built once and not for every batch of a stream.
 """
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType
+from pyspark.sql.types import DecimalType, TimestampNTZType, TimestampType
 
-from tickfolio.functions.text import decimal_text, is_missing, normalize_ticker, parse_date, storable
+from tickfolio.functions.text import is_missing, normalize_ticker, number_text, parse_date, storable
 from tickfolio.schemas import AMOUNT, BAR_FIELDS, NUMBER_FIELDS, PRICE_FIELDS
 
 MISSING_CLOSE = "missing_close"
@@ -22,27 +24,33 @@ class UnreadablePriceText(ValueError):
     """Strict cleaning met a date or number that it cannot read."""
 
 
+@cache
+def _typing_steps() -> tuple[dict[str, Column], ...]:
+    """Successive projections. Each uses the results of the one before, which Spark then computes only once."""
+    text = {name: F.col(name).cast("string") for name in BAR_FIELDS}
+    return (
+        {
+            "delivered": F.struct(*(value.alias(name) for name, value in text.items())),
+            "ticker": normalize_ticker(F.col("ticker")),
+            "date": parse_date(text["date"]),
+            **{name: number_text(text[name]) for name in NUMBER_FIELDS},
+        },
+        {"digits": F.struct(*NUMBER_FIELDS), **{name: F.col(name).try_cast("double") for name in NUMBER_FIELDS}},
+        {name: storable(F.col(name)) for name in NUMBER_FIELDS},
+    )
+
+
 def coerce_price_types(raw: DataFrame) -> DataFrame:
     """Normalise the ticker and type the other fields; missing and unreadable values become null.
 
-    Adds two structs: ``delivered`` has the fields as they came, and ``digits`` the stripped text
-    of the readable numbers.
+    Fields may be text or already typed. Adds two structs: ``delivered`` has the fields as they
+    came, and ``digits`` the text that each number was read from.
     """
-    is_text = isinstance(raw.schema["date"].dataType, StringType)
-    text = {name: F.col(name).cast("string") for name in BAR_FIELDS}
-    return (
-        raw.withColumn("delivered", F.struct(*(value.alias(name) for name, value in text.items())))
-        .withColumns({name: decimal_text(text[name]) for name in NUMBER_FIELDS})
-        .withColumn("digits", F.struct(*NUMBER_FIELDS))
-        .withColumns({name: F.col(name).try_cast("double") for name in NUMBER_FIELDS})
-        .withColumns(
-            {
-                "ticker": normalize_ticker(F.col("ticker")),
-                "date": parse_date(F.col("date")) if is_text else F.col("date").cast("date"),
-                **{name: storable(F.col(name)) for name in NUMBER_FIELDS},
-            }
-        )
-    )
+    if isinstance(raw.schema["date"].dataType, TimestampType | TimestampNTZType):
+        raw = raw.withColumn("date", F.col("date").cast("date"))
+    for step in _typing_steps():
+        raw = raw.withColumns(step)
+    return raw
 
 
 def fill_missing_volume(bars: DataFrame) -> DataFrame:
@@ -50,6 +58,7 @@ def fill_missing_volume(bars: DataFrame) -> DataFrame:
     return bars.withColumn("volume", F.coalesce("volume", F.lit(0.0)))
 
 
+@cache
 def _cleaning_reason() -> Column:
     """Why cleaning drops a row of ``coerce_price_types``; null if it is kept."""
     unreadable = (F.col(name).isNull() & ~is_missing(F.col("delivered")[name]) for name in NUMBER_FIELDS)
@@ -58,6 +67,7 @@ def _cleaning_reason() -> Column:
     )
 
 
+@cache
 def _validation_reason() -> Column:
     """Why a cleaned bar is impossible; null if it is sound."""
     open_, high, low, close, volume = map(F.col, NUMBER_FIELDS)
@@ -110,7 +120,8 @@ def as_delivered(screened: DataFrame) -> DataFrame:
     return screened.withColumns(original).drop("delivered", "digits")
 
 
-def stored_values() -> dict[str, Column]:
+@cache
+def stored_values() -> Mapping[str, Column]:
     """A screened bar's numbers in their stored types: six places, and a whole volume.
 
     They are rounded half up from the delivered digits, so no binary fraction gets in between.

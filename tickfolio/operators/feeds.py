@@ -1,18 +1,12 @@
 """Audits of what the price feeds deliver: quality, corrections, coverage and timing."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfolio.functions.market_time import (
-    MARKET_ZONE,
-    clock_text,
-    market_date,
-    next_load_time,
-    to_utc,
-    wall_clock,
-)
+from tickfolio.functions.market_time import MARKET_OFFSET, UTC_OFFSET, local_date, local_time_text, next_load
 from tickfolio.functions.ratios import total
 from tickfolio.operators.cleaning import MISSING_CLOSE, is_cleaned, is_unreadable, is_valid, screen_bars
 from tickfolio.operators.ordering import over_trailing_rows
@@ -47,7 +41,7 @@ def quality_counts(raw: DataFrame, assets: DataFrame, arrival: Sequence[str]) ->
 
 def feed_quality(raw: DataFrame, assets: DataFrame) -> DataFrame:
     """Rows delivered, rejected, unmapped and late, per ``feed`` and market date of ``received_at``."""
-    arrival_date = market_date(F.col("received_at"))
+    arrival_date = local_date(F.col("received_at"))
     per_ticker = (
         screen_bars(raw)
         .groupBy(
@@ -146,13 +140,12 @@ def feed_coverage(bars: DataFrame) -> DataFrame:
     )
 
 
-def convert_market_time(rows: DataFrame, column: str = "received_at", zone: str = MARKET_ZONE) -> DataFrame:
+def convert_market_time(rows: DataFrame, column: str = "received_at", offset: timedelta = MARKET_OFFSET) -> DataFrame:
     """Add an instant's ``local_time`` and ``local_date``, and ``next_run_utc``: the load that picks it up."""
-    local = F.col("local_time")
-    return rows.withColumn("local_time", wall_clock(F.col(column), zone)).withColumns(
-        {
-            "local_time": clock_text(local),
-            "local_date": local.cast("date"),
-            "next_run_utc": clock_text(to_utc(next_load_time(local), zone)),
-        }
-    )
+    instant = F.col(column)
+    converted = {
+        "local_time": local_time_text(instant, offset),
+        "local_date": local_date(instant, offset),
+        "next_run_utc": next_load(instant, offset),
+    }
+    return rows.withColumns(converted).withColumn("next_run_utc", local_time_text(F.col("next_run_utc"), UTC_OFFSET))

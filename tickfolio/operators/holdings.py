@@ -20,13 +20,11 @@ def attach_asset_attributes(rows: DataFrame, assets: DataFrame, how: str = "left
 def position_values(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``current_price`` and ``market_value``, null for an unpriced holding.
 
-    The prices' ``price_date`` comes along if they have one.
+    Any further columns of ``prices`` come along, so that all facts about assets need just one join.
     """
-    dated = ["price_date"] if "price_date" in prices.columns else []
-    current = prices.select("asset_id", F.col("close").alias("current_price"), *dated)
+    current = prices.withColumnRenamed("close", "current_price")
     priced = salted_join(holdings, current, "asset_id", spread_by="portfolio_id", how="left")
-    value = F.col("quantity") * F.col("current_price")
-    return priced.select(*holdings.columns, *dated, "current_price", value.alias("market_value"))
+    return priced.withColumn("market_value", F.col("quantity") * F.col("current_price"))
 
 
 def _with_gains(priced: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def unrealized_gain_loss(holdings: DataFrame, prices: DataFrame) -> DataFrame:
 
     A holding without a price stays, with nulls. A zero ``cost_basis`` nulls only the fraction.
     """
-    return _with_gains(position_values(holdings, prices)).select(
+    return _with_gains(position_values(holdings, prices.select("asset_id", "close"))).select(
         *holdings.columns, "current_price", "unrealized_gain_loss", "unrealized_gain_loss_pct"
     )
 

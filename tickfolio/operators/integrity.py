@@ -12,8 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfolio.functions.ratios import total
 from tickfolio.operators.ordering import with_rank
-from tickfolio.operators.skew import HotKeys
+from tickfolio.operators.skew import HotKeys, union_all
 from tickfolio.schemas import AMOUNT, AMOUNT_LIMIT, STORED_TABLES, TableSpec
 from tickfolio.workspace import materialize
 
@@ -84,6 +85,27 @@ def check_foreign_keys(children: DataFrame, parents: DataFrame, key: str) -> Dat
     )
 
 
+def audit_table(spec: TableSpec, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many stored rows break each constraint of a table: ``column_name``, ``rule`` and ``violations``.
+
+    Of several rows with one key, all but the first count.
+    """
+    rows = tables[spec.name]
+
+    def finding(column: str, rule: str, violations: Column) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), violations.alias("violations"))
+
+    row_findings = (finding(column, rule, F.count_if(is_broken)) for column, rule, is_broken in _row_rules(spec))
+    findings = [rows.agg(F.explode(F.array(*row_findings)))]
+    for key in spec.keys:
+        repeats = rows.dropna(subset=list(key)).groupBy(*key).count()
+        findings.append(repeats.agg(finding(",".join(key), "unique", total(F.col("count") - 1))))
+    for parent in spec.parents:
+        orphans = check_foreign_keys(rows, tables[parent.name], parent.generated_id)
+        findings.append(orphans.agg(finding(parent.generated_id, "foreign_key", total("row_count"))))
+    return union_all(found.toDF("finding") for found in findings).select("finding.*")
+
+
 def _with_membership(rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
     """Add the boolean ``name``: whether the row's key is among ``members``, where it is unique."""
     marked = rows.join(members.select(key, F.lit(True).alias(name)), key, "left")

@@ -9,6 +9,8 @@
 4. Each candidate's overlap is counted in full.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,9 @@ DEFAULT_MIN_ASSETS = 5
 # The most assets that a piece holds on average.
 PIECE_ASSETS = 32
 
+# How many sets of a crowded signature all its other sets are compared with first.
+SCOUTS = 3
+
 
 def _at_least(share: Fraction, size: Column) -> Column:
     """The smallest whole number that is at least ``share`` of ``size``."""
@@ -79,73 +84,123 @@ def _signatures(pieces: DataFrame, shared: Fraction, side: str) -> DataFrame:
     )
 
 
-def _similar_sets(holdings: DataFrame, portfolios: DataFrame, threshold: float, min_assets: int) -> DataFrame:
-    """All pairs of different sets that reach the threshold, with ``shared_assets`` and ``similarity``."""
-    share = Fraction(threshold).limit_denominator(10_000)
-    if not Fraction(1, 2) < share <= 1:
-        raise ValueError("the threshold must be above 0.5 and at most 1")
-    distinct_sets = portfolios.where((F.col("portfolio_id") == F.col("set_id")) & (F.col("size") >= min_assets))
-    pieces = _pieces(holdings, distinct_sets.drop("portfolio_id"), share)
-
-    # The shorter piece of a pair has a larger part of itself in common, and so needs fewer keys.
-    shorter, longer = _signatures(pieces, 2 * share / (1 + share), "a"), _signatures(pieces, share, "b")
-    smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
-    candidates = (
-        HotKeys.find(longer, "signature", PAIRING_FAN_OUT)
-        .join(longer, shorter, spread_by="b")
-        .where((F.col("a") < F.col("b")) & (smaller >= _at_least(share, larger)))
-        .select(
-            F.least("a.set_id", "b.set_id").alias("set_a"),
-            F.greatest("a.set_id", "b.set_id").alias("set_b"),
-            _piece_count(smaller).alias("pieces"),
-            (smaller + larger).alias("both_sizes"),
+@dataclass(frozen=True)
+class _Search:
+    """What is prepared once for a search: the portfolios' sets, their pieces and the two sides of the join."""
+
+    threshold: Fraction
+    portfolios: DataFrame
+    pieces: DataFrame
+    shorter: DataFrame
+    longer: DataFrame
+    crowded: HotKeys
+
+    @classmethod
+    def prepare(cls, holdings: DataFrame, threshold: float, min_assets: int) -> "_Search":
+        share = Fraction(threshold).limit_denominator(10_000)
+        if not Fraction(1, 2) < share <= 1:
+            raise ValueError("The threshold must be above 0.5 and at most 1")
+        portfolios = _asset_sets(holdings, min_assets)
+        distinct_sets = portfolios.where((F.col("portfolio_id") == F.col("set_id")) & (F.col("size") >= min_assets))
+        pieces = _pieces(holdings, distinct_sets.drop("portfolio_id"), share)
+        # The shorter piece of a pair has a larger part of itself in common, and so needs fewer keys.
+        shorter, longer = _signatures(pieces, 2 * share / (1 + share), "a"), _signatures(pieces, share, "b")
+        return cls(share, portfolios, pieces, shorter, longer, HotKeys.find(longer, "signature", PAIRING_FAN_OUT))
+
+    def similar_sets(self, shorter: DataFrame, longer: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+        """The sets that share one of these signatures and reach the threshold, with their exact overlap."""
+        smaller, larger = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
+        candidates = (
+            self.crowded.join(longer, shorter, spread_by="b", also_on=also_on)
+            .where((F.col("a") < F.col("b")) & (smaller >= _at_least(self.threshold, larger)))
+            .select(
+                F.least("a.set_id", "b.set_id").alias("set_a"),
+                F.greatest("a.set_id", "b.set_id").alias("set_b"),
+                _piece_count(smaller).alias("pieces"),
+                (smaller + larger).alias("both_sizes"),
+            )
+            .distinct()
         )
-        .distinct()
-    )
 
-    def pieces_of(side: str) -> DataFrame:
-        return pieces.drop("size").withColumnsRenamed({"set_id": f"set_{side}", "assets": f"assets_{side}"})
-
-    shared, union = F.col("shared_assets"), F.col("both_sizes") - F.col("shared_assets")
-    return (
-        candidates.join(pieces_of("a"), ["set_a", "pieces"])
-        .join(pieces_of("b"), ["set_b", "pieces", "piece"])
-        .groupBy("set_a", "set_b", "both_sizes")
-        .agg(F.sum(F.size(F.array_intersect("assets_a", "assets_b"))).alias("shared_assets"))
-        .where(shared >= _at_least(share, union))
-        .select("set_a", "set_b", shared, (shared / union).alias("similarity"))
-    )
+        def pieces_of(side: str) -> DataFrame:
+            return self.pieces.drop("size").withColumnsRenamed({"set_id": f"set_{side}", "assets": f"assets_{side}"})
+
+        shared, union = F.col("shared_assets"), F.col("both_sizes") - F.col("shared_assets")
+        return (
+            candidates.join(pieces_of("a"), ["set_a", "pieces"])
+            .join(pieces_of("b"), ["set_b", "pieces", "piece"])
+            .groupBy("set_a", "set_b", "both_sizes")
+            .agg(F.sum(F.size(F.array_intersect("assets_a", "assets_b"))).alias("shared_assets"))
+            .where(shared >= _at_least(self.threshold, union))
+            .select("set_a", "set_b", shared, (shared / union).alias("similarity"))
+        )
 
 
 def similar_portfolios(
     holdings: DataFrame, threshold: float = DEFAULT_THRESHOLD, min_assets: int = DEFAULT_MIN_ASSETS
 ) -> DataFrame:
     """Every pair of portfolios whose shared assets are at least ``threshold`` of all that either holds."""
-    portfolios = _asset_sets(holdings, min_assets)
-    repeated = portfolios.where(F.col("portfolio_id") != F.col("set_id")).select(
+    search = _Search.prepare(holdings, threshold, min_assets)
+    repeated = search.portfolios.where(F.col("portfolio_id") != F.col("set_id")).select(
         F.col("set_id").alias("set_a"),
         F.col("set_id").alias("set_b"),
         F.col("size").alias("shared_assets"),
         F.lit(1.0).alias("similarity"),
     )
-    pairs = _similar_sets(holdings, portfolios, threshold, min_assets).unionByName(repeated.distinct())
-    much_copied = HotKeys.find(portfolios, "set_id", PAIRING_FAN_OUT)
+    pairs = search.similar_sets(search.shorter, search.longer).unionByName(repeated.distinct())
+    much_copied = HotKeys.find(search.portfolios, "set_id", PAIRING_FAN_OUT)
     for side in ("a", "b"):
-        members = portfolios.select("set_id", F.col("portfolio_id").alias(side))
+        members = search.portfolios.select("set_id", F.col("portfolio_id").alias(side))
         pairs = much_copied.join(members, pairs.withColumn("set_id", F.col(f"set_{side}")), spread_by=side)
     return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("portfolio_a"), F.greatest("a", "b").alias("portfolio_b"), "shared_assets", "similarity"
     )
 
 
+def _with_family(rows: DataFrame, set_id: str, components: DataFrame) -> DataFrame:
+    placed = rows.join(components, F.col(set_id) == F.col("node"), "left")
+    return placed.select(*rows.columns, F.coalesce("component", set_id).alias("family_id"))
+
+
+def _linked_sets(search: _Search) -> DataFrame:
+    """The connected components of the similar sets, without pairing up crowds of near copies.
+
+    Under a crowded signature, all sets are first compared with just a few scouts, which gathers
+    near copies in one family. Two sets of that family need no further link, so the second pass
+    compares every pair but those. No link that matters is missed.
+    """
+    if not search.crowded:
+        return connected_components(search.similar_sets(search.shorter, search.longer), "set_a", "set_b")
+
+    is_crowded = search.crowded.is_hot()
+    # A piece meets only longer ones, so a scout passes for the shortest of all.
+    as_scout = F.col("a").withField("length", F.lit(0))
+    picks = F.array(*(F.min_by(as_scout, F.xxhash64(F.lit(seed), "a")) for seed in range(SCOUTS)))
+    scouts = search.shorter.where(is_crowded).groupBy("signature").agg(F.explode(picks).alias("a"))
+    first_links = search.similar_sets(search.shorter.where(~is_crowded).unionByName(scouts), search.longer)
+    components = connected_components(first_links, "set_a", "set_b")
+
+    shorter = _with_family(search.shorter.where(is_crowded), "a.set_id", components)
+    longer = _with_family(search.longer.where(is_crowded), "b.set_id", components)
+    sizes = longer.groupBy("signature", "family_id").count()
+    largest = sizes.groupBy("signature").agg(F.max_by("family_id", "count").alias("main"))
+    # One row per hot key, so the broadcast is bounded.
+    main_families = F.broadcast(materialize(largest))
+    in_main = F.col("family_id") == F.col("main")
+    partners = F.explode(F.when(in_main, F.lit([False])).otherwise(F.lit([False, True])))
+    further_links = search.similar_sets(
+        shorter.join(main_families, "signature").select("signature", "a", partners.alias("b_in_main")),
+        longer.join(main_families, "signature").select("signature", "b", in_main.alias("b_in_main")),
+        also_on=["b_in_main"],
+    )
+    return connected_components(components.union(further_links.select("set_a", "set_b")), "node", "component")
+
+
 def portfolio_families(
     holdings: DataFrame, threshold: float = DEFAULT_THRESHOLD, min_assets: int = DEFAULT_MIN_ASSETS
 ) -> DataFrame:
     """Group portfolios that a chain of ``similar_portfolios`` links. A family is named by its lowest member."""
-    portfolios = _asset_sets(holdings, min_assets)
-    components = connected_components(_similar_sets(holdings, portfolios, threshold, min_assets), "set_a", "set_b")
-    families = portfolios.join(components, F.col("set_id") == F.col("node"), "left").select(
-        "portfolio_id", F.coalesce("component", "set_id").alias("family_id")
-    )
+    search = _Search.prepare(holdings, threshold, min_assets)
+    families = _with_family(search.portfolios, "set_id", _linked_sets(search))
     sized = with_group_aggregates(families, "family_id", "portfolio_id", family_size=F.count("*"))
     return sized.select("portfolio_id", "family_id", "family_size")

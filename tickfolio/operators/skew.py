@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickfolio.workspace import input_bytes
+
 ROWS_PER_SHARD_SETTING = "spark.tickfolio.rowsPerShard"
 DEFAULT_ROWS_PER_SHARD = 100_000
 
@@ -35,9 +37,7 @@ def rows_per_shard(spark: SparkSession) -> int:
 
 def fits_one_shard(rows: DataFrame, shard_rows: int) -> bool:
     """Whether everything that ``rows`` reads is so small that looking for skew would not pay."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
-    return size <= shard_rows * _TYPICAL_ROW_BYTES
+    return input_bytes(rows) <= shard_rows * _TYPICAL_ROW_BYTES
 
 
 @dataclass(frozen=True)
@@ -60,13 +60,16 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.shards)
 
+    def is_hot(self) -> Column:
+        """Whether each row's key is one of the hot ones."""
+        return F.xxhash64(self.key).isin(*self.shards)
+
     def shard_count(self) -> Column:
         """The number of shards of each row's key."""
         if not self:
             return F.lit(1)
-        hashed = F.xxhash64(self.key)
         entries = ", ".join(f"{value}L, {count}" for value, count in self.shards.items())
-        return F.when(hashed.isin(*self.shards), F.expr(f"map({entries})")[hashed]).otherwise(1)
+        return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(self.key)]).otherwise(1)
 
     def shard(self, *spread_by: str) -> Column:
         """Each row's shard. It depends only on the row, so a retried task finds the same one."""

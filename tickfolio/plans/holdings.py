@@ -27,7 +27,7 @@ def unrealized_gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir)
     latest = materialize(prices.latest_prices(store["market_prices"]))
     unpriced = holdings.unpriced_holding_count(store["portfolio_holdings"], latest).first()[0]
-    logger.info("%d holding(s) have no price", unpriced)
+    logger.log(logging.WARNING if unpriced else logging.INFO, "%d holding(s) have no price", unpriced)
     return CurrentReports(store, latest).unrealized_gain_loss()
 
 
@@ -59,9 +59,8 @@ def asset_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holding's weight by market value, and how far the stored weight is off."""
     weighted = holdings.holding_weights(materialize(_reports(spark, data_dir).positions()))
-    return as_doubles(weighted).select(
-        "portfolio_id", "asset_id", "asset_class", "sector", "market_value", "weight_pct", "stored_weight_pct", "weight_gap"
-    )
+    figures = ("market_value", "weight_pct", "stored_weight_pct", "weight_gap")
+    return as_doubles(weighted.select("portfolio_id", "asset_id", "asset_class", "sector", *figures))
 
 
 def rebalance_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,8 @@ def sector_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector report of trailing dividends against unrealized gains, as of every month end."""
     store = Store(spark, data_dir)
     month_ends, assets = _month_ends(store), store["assets"]
-    gains = holdings.asset_gains(store["portfolio_holdings"], prices.month_end_prices(store["market_prices"], month_ends))
+    closes = prices.month_end_prices(store["market_prices"], month_ends)
+    gains = holdings.asset_gains(store["portfolio_holdings"], closes)
     return sectors.sector_report_history(
         holdings.attach_asset_attributes(store["dividends"], assets),
         holdings.attach_asset_attributes(gains, assets),

@@ -27,7 +27,8 @@ def read_price_sources(spark: SparkSession, data_dir: str, failures_folder: str
     """The records of all price files as one uncleaned table. Files that fail are listed in a folder."""
     extract = csv_files.read_price_sources(_archived_files(Store(spark, data_dir)))
     failures = save(extract.failures, failures_folder or new_work_folder(spark, "failed-sources"))
-    logger.info("%d source(s) could not be read", failures.count())
+    if failed := failures.count():
+        logger.warning("%d source(s) could not be read", failed)
     return extract.bars
 
 
@@ -79,7 +80,8 @@ def ingest_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     key = list(MARKET_PRICES.unique)
     stored_keys = store["market_prices"].select(*key, F.lit(False).alias("is_new"))
     written = ingest.ingest_price_payloads(store, store["price_payloads"]).written
-    return written.drop("bar_no").join(stored_keys, key, "left").fillna({"is_new": True})
+    origins = written.select(*key, "response_id").join(stored_keys, key, "left").fillna({"is_new": True})
+    return store["market_prices"].join(origins, key)
 
 
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:

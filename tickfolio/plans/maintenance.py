@@ -35,7 +35,7 @@ def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged inserts that break a rule on nulls, lengths, ranges or allowed values."""
     store = Store(spark, data_dir)
     return union_all(
-        integrity.check_row_rules(_inserts(store, spec), spec).select("request_id", "target_table", "column_name", "rule")
+        integrity.check_row_rules(_inserts(store, spec), spec).drop(*spec.columns)
         for spec in maintenance.INSERT_TARGETS
     )
 
@@ -64,6 +64,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each constraint. Parquet enforces none, so other writers can leave such rows."""
+    store = Store(spark, data_dir)
+    return union_all(
+        integrity.audit_table(spec, store).select(F.lit(spec.name).alias("table_name"), "*") for spec in STORED_TABLES
+    )
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the staged deletes remove, with every row that depends on them, per table and owner."""
     store = Store(spark, data_dir).sandbox()

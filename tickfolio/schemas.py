@@ -57,8 +57,15 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return self.schema.fieldNames()
 
+    @property
+    def keys(self) -> list[tuple[str, ...]]:
+        """Every set of columns that identifies a row."""
+        own_id = (self.generated_id,) if self.generated_id else ()
+        return [key for key in (own_id, self.unique) if key]
+
 
 MANAGERS = TableSpec(
     "managers",

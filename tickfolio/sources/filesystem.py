@@ -30,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(located)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files in a folder."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.getContentSummary(located).getLength()
+
+
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a pattern."""
     return "".join(f"\\{character}" if character in _GLOB_CHARACTERS else character for character in path)

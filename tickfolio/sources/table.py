@@ -154,7 +154,8 @@ class ParquetTable:
         if self.partitioning is None:
             return typed
         order = [_PART, *self.key]
-        return typed.withColumn(_PART, self.partitioning()).repartitionByRange(*order).sortWithinPartitions(*order, *extra)
+        spread = typed.withColumn(_PART, self.partitioning()).repartitionByRange(*order)
+        return spread.sortWithinPartitions(*order, *extra)
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
         attempts = filesystem.find(self.spark, self.folder, "[0-9]*")

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfolio.functions.market_time import in_micros
 from tickfolio.functions.text import normalize_ticker
 from tickfolio.operators.feeds import feed_quality
 from tickfolio.operators.tickers import has_ticker
@@ -49,7 +50,7 @@ def fetch_incidents(failures: DataFrame, pause: timedelta = INCIDENT_PAUSE) -> D
     Failures within one time slot of that length always belong together. They are counted per slot
     first, so a storm of retries on one ticker reaches the window as a few rows.
     """
-    pause_micros = pause // timedelta(microseconds=1)
+    pause_micros = in_micros(pause)
     instant = F.unix_micros("fetched_at")
     slots = failures.groupBy("ticker", (instant - F.pmod(instant, F.lit(pause_micros))).alias("slot")).agg(
         F.min("fetched_at").alias("first_failed_at"),

@@ -4,6 +4,7 @@ Nothing is kept on an executor's own disk, so losing an executor costs only its
 """
 
 import logging
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -14,12 +15,15 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfolio.sources.filesystem import make_temporary_folder
+from tickfolio.sources.filesystem import folder_bytes, make_temporary_folder
 
 logger = logging.getLogger(__name__)
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The kinds of input that know their size before a query is optimised.
+_SIZED_SOURCES = ("LogicalRelation", "LogicalRDD", "LocalRelation", "Range")
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared work folder. Only a local session may fall back to a temporary folder."""
@@ -64,6 +68,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and checkpoints that ``rows`` reads, found without running a job.
+
+    An input of unknown size counts as huge.
+    """
+
+    def size(source) -> int:
+        kind = source.nodeName()
+        if kind == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
+            return folder_bytes(rows.sparkSession, source.rdd().getCheckpointFile().get())
+        return int(source.stats().sizeInBytes()) if kind in _SIZED_SOURCES else sys.maxsize
+
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(size(sources.apply(index)) for index in range(sources.size()))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at once and return their results in order.
 
