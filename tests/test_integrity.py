@@ -7,7 +7,9 @@ from tickfolio.operators import integrity
 from tickfolio.plans.maintenance import audit_stored_tables
 from tickfolio.schemas import ASSETS
 
-REQUESTS = "request_id bigint, ticker string, asset_class string, sector string, created_at timestamp, target_table string"
+REQUESTS = (
+    "request_id bigint, ticker string, asset_class string, sector string, created_at timestamp, target_table string"
+)
 
 
 def test_a_refused_request_does_not_take_its_key(frame):
@@ -33,7 +35,7 @@ def test_a_refused_request_does_not_take_its_key(frame):
 def test_the_audit_counts_what_other_writers_broke(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
-        assets=[(1, "ACME", "Equities"), (1, "ACME", "Gold"), (2, "ACME", "Cash"), (3, None, "Cash"), (4, None, "Cash")],
+        assets=[(1, "ACME", "Cash"), (1, "ACME", "Gold"), (2, "ACME", "Cash"), (3, None, "Cash"), (4, None, "Cash")],
         market_prices=[(2, day(1)), (9, day(1)), (9, day(2))],
         dividends=[(1, 2, -5, day(1))],
     )

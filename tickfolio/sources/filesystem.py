@@ -1,7 +1,7 @@
 """File access that Spark's readers and writers do not offer."""
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
 
@@ -47,6 +47,15 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(located) or [])
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, empty ones included."""
+    spark = scan.sparkSession
+    # The list stays in the JVM; ``DataFrame.inputFiles`` would fetch it one name at a time.
+    listed = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    uris = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).toDF("uri")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it is already there."""
     filesystem, located = _locate(spark, path)
