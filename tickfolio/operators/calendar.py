@@ -23,7 +23,7 @@ class TradingCalendar:
     @classmethod
     def of(cls, rows: DataFrame, column: str = "price_date") -> "TradingCalendar":
         """The distinct dates in a column."""
-        return cls(tuple(sorted(rows.agg(F.collect_set(column)).first()[0])))
+        return cls(tuple(sorted(day for (day,) in rows.select(column).dropna().distinct().collect())))
 
     def month_ends(self) -> "TradingCalendar":
         """The calendar of each month's last day."""

@@ -15,6 +15,9 @@ from tickfolio.operators.skew import HotKeys
 # A row with a whole history costs about as much as this many plain rows.
 HISTORY_FAN_OUT = 16
 
+# What to sum, by the name of the resulting column.
+Terms = Mapping[str, Column]
+
 
 def pack_histories(series: DataFrame) -> DataFrame:
     """One row per ``asset_id``, in which ``date`` and every other column is an array in date order."""
@@ -32,40 +35,37 @@ def attach_histories(holdings: DataFrame, series: DataFrame, source: DataFrame |
     return hot_assets.join(holdings, pack_histories(series).hint("merge"), spread_by="portfolio_id")
 
 
-def sum_histories(
-    histories: DataFrame,
-    terms: Mapping[str, Column],
-    by: Sequence[str] = (),
-    *,
-    source: DataFrame,
-) -> DataFrame:
-    """Sum ``terms`` per ``portfolio_id``, ``by`` columns and ``date``.
-
-    The terms see one holding on one day: every array column stands for that day's entry.
-    Portfolios with very many rows in ``source`` are summed in shards, which are added up afterwards.
-    """
-    wide_portfolios = HotKeys.find(source, "portfolio_id", HISTORY_FAN_OUT)
-    owner = ["portfolio_id"]
-    if wide_portfolios:
-        histories = histories.withColumn("shard", wide_portfolios.shard("asset_id"))
-        owner.append("shard")
-
+def _unpack_and_sum(histories: DataFrame, owner: Sequence[str], by: Sequence[str], terms: Terms) -> DataFrame:
     arrays = [name for name, kind in histories.dtypes if kind.startswith("array") and name != "date"]
     # Sorting keeps one portfolio's sums in the processor's cache while its holdings are added.
-    days = (
+    return (
         histories.repartition(*owner)
         .sortWithinPartitions(*owner)
         .select(*histories.drop("date").columns, F.posexplode("date").alias("day", "date"))
         .withColumns({name: F.col(name)[F.col("day")] for name in arrays})
+        .groupBy(*owner, *by, "date")
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    )
+
+
+def sum_histories(histories: DataFrame, terms: Terms, by: Sequence[str] = (), *, source: DataFrame) -> DataFrame:
+    """Sum ``terms`` per ``portfolio_id``, ``by`` columns and ``date``; the result is partitioned by portfolio.
+
+    The terms see one holding on one day: every array column stands for that day's entry.
+    Portfolios with very many rows in ``source`` are summed in shards, which are added up afterwards.
+    """
+    wide = HotKeys.find(source, "portfolio_id", HISTORY_FAN_OUT)
+    if not wide:
+        return _unpack_and_sum(histories, ["portfolio_id"], by, terms)
+    sharded = histories.where(wide.is_hot()).withColumn("shard", wide.shard("asset_id"))
+    return _unpack_and_sum(histories.where(~wide.is_hot()), ["portfolio_id"], by, terms).unionByName(
+        _unpack_and_sum(sharded, ["portfolio_id", "shard"], by, terms)
+        .repartition("portfolio_id")
+        .groupBy("portfolio_id", *by, "date")
+        .agg(*(F.sum(name).alias(name) for name in terms))
     )
-    sums = days.groupBy(*owner, *by, "date").agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    if not wide_portfolios:
-        return sums
-    return sums.groupBy("portfolio_id", *by, "date").agg(*(F.sum(name).alias(name) for name in terms))
 
 
-def sum_by_day(
-    holdings: DataFrame, series: DataFrame, terms: Mapping[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
+def sum_by_day(holdings: DataFrame, series: DataFrame, terms: Terms, by: Sequence[str] = ()) -> DataFrame:
     """Join ``holdings`` with daily ``series`` on the asset, and sum ``terms`` per portfolio and date."""
     return sum_histories(attach_histories(holdings, series), terms, by, source=holdings)

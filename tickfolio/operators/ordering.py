@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickfolio.operators.skew import MAX_SHARDS, fits_one_shard, rows_per_shard
+from tickfolio.operators.skew import MAX_SHARDS, shard_size
 
-# A group that draws fewer cuts is short enough to stay whole.
-_MIN_CUTS = 3
+# Cutting at every eighth of the drawn rows, and not at each, makes the slices about equally long.
+_DRAWS_PER_SLICE = 8
+_HIGHEST_LOT = 2**63 - 1
 _SLICE = "_slice"
 
 
@@ -31,19 +32,20 @@ class _Slices:
     def find(
         cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], row_id: Sequence[str]
     ) -> "_Slices | None":
-        slice_rows = rows_per_shard(rows.sparkSession)
-        if fits_one_shard(rows, slice_rows):
+        slice_rows = shard_size(rows)
+        if slice_rows is None:
             return None
+        draws = min(_DRAWS_PER_SLICE, slice_rows)
+        lot = F.shiftrightunsigned(F.xxhash64(*row_id), 1)
+        drawn = rows.where(lot <= _HIGHEST_LOT // slice_rows * draws).orderBy(lot).limit(MAX_SHARDS * draws)
+
         position, group = F.struct(*key, *order), F.xxhash64(*key)
-        lot = F.xxhash64(*row_id)
-        drawn = rows.where(F.shiftrightunsigned(lot, 1) <= (2**63 - 1) // slice_rows).orderBy(lot).limit(MAX_SHARDS)
-        long_groups = drawn.groupBy(group.alias("group")).agg(F.collect_list(position).alias("cuts"))
-        cuts = F.sort_array(F.flatten(F.collect_list("cuts")))
-        groups, as_json, count = (
-            long_groups.where(F.size("cuts") >= _MIN_CUTS)
-            .agg(F.collect_list("group"), F.to_json(cuts), F.size(cuts))
-            .first()
-        )
+        in_order = F.sort_array(F.collect_list(position))
+        cuts = F.filter(in_order, lambda _, place: (place + 1) % draws == 0)
+        long_groups = drawn.groupBy(group.alias("group")).agg(cuts.alias("cuts")).where(F.size("cuts") > 1)
+
+        all_cuts = F.sort_array(F.flatten(F.collect_list("cuts")))
+        groups, as_json, count = long_groups.agg(F.collect_list("group"), F.to_json(all_cuts), F.size(all_cuts)).first()
         if not groups:
             return None
         literal = F.from_json(F.lit(as_json), long_groups.schema["cuts"].dataType)

@@ -62,8 +62,9 @@ def manager_daily_returns(portfolio_returns: DataFrame, portfolios: DataFrame) -
     """Each manager's ``daily_return``, weighted by ``allocation_pct``, and its ``equal_weight_return``."""
     allocations = portfolios.select("portfolio_id", "manager_id", basis_points(F.col("allocation_pct")).alias("weight"))
     terms = _weighted_terms(F.col("weight"))
+    # The returns are already partitioned by portfolio, and a hash join spares sorting them.
     return (
-        portfolio_returns.join(allocations, "portfolio_id")
+        portfolio_returns.join(allocations.hint("shuffle_hash"), "portfolio_id")
         .groupBy("manager_id", "date")
         .agg(
             ratio(F.sum(terms["weighted"]), F.sum(terms["covered"])).alias("daily_return"),

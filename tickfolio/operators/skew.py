@@ -11,15 +11,15 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfolio.workspace import input_bytes
+from tickfolio.workspace import UNKNOWN_SIZE, input_bytes
 
 ROWS_PER_SHARD_SETTING = "spark.tickfolio.rowsPerShard"
 DEFAULT_ROWS_PER_SHARD = 100_000
 
-# A key outside the hottest MAX_HOT_KEYS holds less than that fraction of the rows, and is joined whole.
+# A key that is not among the MAX_HOT_KEYS hottest holds under 0.05% of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 2048
 MAX_SHARDS = 8192
 
@@ -30,14 +30,19 @@ _TYPICAL_ROW_BYTES = 48
 _SHARD = "_shard"
 
 
-def rows_per_shard(spark: SparkSession) -> int:
-    """How many rows of a single key one task is expected to take."""
-    return int(spark.conf.get(ROWS_PER_SHARD_SETTING, str(DEFAULT_ROWS_PER_SHARD)))
+def shard_size(rows: DataFrame, fan_out: int = 1) -> int | None:
+    """How many rows of a single key one task should take, if each causes ``fan_out`` rows' worth of work.
 
-
-def fits_one_shard(rows: DataFrame, shard_rows: int) -> bool:
-    """Whether everything that ``rows`` reads is so small that looking for skew would not pay."""
-    return input_bytes(rows) <= shard_rows * _TYPICAL_ROW_BYTES
+    None if the whole input is no larger than that, so that looking for skew would not pay. On very
+    large inputs the size grows, which keeps the number of shards to a few times MAX_SHARDS.
+    """
+    configured = int(rows.sparkSession.conf.get(ROWS_PER_SHARD_SETTING, str(DEFAULT_ROWS_PER_SHARD)))
+    smallest = max(configured // fan_out, 1)
+    size = input_bytes(rows)
+    if size == UNKNOWN_SIZE:
+        return smallest
+    estimated_rows = size // _TYPICAL_ROW_BYTES
+    return max(smallest, estimated_rows // (4 * MAX_SHARDS)) if estimated_rows > smallest else None
 
 
 @dataclass(frozen=True)
@@ -49,9 +54,9 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, fan_out: int = 1) -> "HotKeys":
-        """Count the rows per key. ``fan_out`` is how many rows' worth of work each one causes."""
-        shard_rows = max(rows_per_shard(rows.sparkSession) // fan_out, 1)
-        if fits_one_shard(rows, shard_rows):
+        """Count the rows per key, and keep the keys that exceed the ``shard_size``."""
+        shard_rows = shard_size(rows, fan_out)
+        if shard_rows is None:
             return cls(key, {})
         counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > shard_rows)
         hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)

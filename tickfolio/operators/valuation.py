@@ -61,7 +61,7 @@ def valuation_without_fill(holdings: DataFrame, market_prices: DataFrame) -> Dat
     sizes = quantities.groupBy("portfolio_id").agg(F.count("*").alias("holdings"))
     return (
         sum_by_day(quantities, series, terms)
-        .join(sizes, "portfolio_id")
+        .join(sizes.hint("shuffle_hash"), "portfolio_id")
         .select(
             "portfolio_id",
             "date",

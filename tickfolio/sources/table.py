@@ -90,7 +90,7 @@ class ParquetTable:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong to: a list of months or buckets, however many rows there are."""
-        return rows.agg(F.collect_set(self.partitioning())).first()[0]
+        return [part for (part,) in rows.select(self.partitioning()).distinct().collect()]
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -113,9 +113,9 @@ class ParquetTable:
         """
         batch = batch.select(*self.schema.names)
         has_null_key = F.array_contains(F.array(*(F.col(name).isNull() for name in self.key)), True)
-        touched, keyless = batch.agg(F.collect_set(self.partitioning()), F.count_if(has_null_key)).first()
-        if keyless:
-            raise ValueError(f"{keyless} row(s) for {self.folder} have a null in {', '.join(self.key)}")
+        touched = dict(batch.groupBy(self.partitioning()).agg(F.bool_or(has_null_key)).collect())
+        if any(touched.values()):
+            raise ValueError(f"The batch for {self.folder} has a null in its key ({', '.join(self.key)})")
         if not touched:
             return
         versions = batch.withColumn("age", F.lit(0)).unionByName(self.read(touched).withColumn("age", F.lit(1)))

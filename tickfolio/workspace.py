@@ -4,7 +4,6 @@ Nothing is kept on an executor's own disk, so losing an executor costs only its
 """
 
 import logging
-import sys
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -21,6 +20,9 @@ logger = logging.getLogger(__name__)
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What Spark reports for an input whose size it does not know.
+UNKNOWN_SIZE = 2**63 - 1
+
 # The kinds of input that know their size before a query is optimised.
 _SIZED_SOURCES = ("LogicalRelation", "LogicalRDD", "LocalRelation", "Range")
 
@@ -69,19 +71,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files and checkpoints that ``rows`` reads, found without running a job.
-
-    An input of unknown size counts as huge.
-    """
+    """The size of the files and checkpoints that ``rows`` reads, or UNKNOWN_SIZE. Runs no job."""
 
     def size(source) -> int:
         kind = source.nodeName()
         if kind == "LogicalRDD" and source.rdd().getCheckpointFile().isDefined():
             return folder_bytes(rows.sparkSession, source.rdd().getCheckpointFile().get())
-        return int(source.stats().sizeInBytes()) if kind in _SIZED_SOURCES else sys.maxsize
+        return int(source.stats().sizeInBytes()) if kind in _SIZED_SOURCES else UNKNOWN_SIZE
 
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(size(sources.apply(index)) for index in range(sources.size()))
+    return min(sum(size(sources.apply(index)) for index in range(sources.size())), UNKNOWN_SIZE)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
