@@ -11,8 +11,7 @@ QUARTERLY = "manager_id int, year int, quarter int, quarterly_return double"
 
 @pytest.fixture
 def held(frame):
-    schema = "portfolio_id int, asset_id int, weight_pct double, sector string"
-    return frame(schema, (1, 1, 30, "Energy"), (1, 2, 20, None), (2, 2, 10, None))
+    return frame("portfolio_id int, asset_id int, weight_pct double", (1, 1, 30), (1, 2, 20), (2, 2, 10))
 
 
 @pytest.fixture
@@ -64,8 +63,9 @@ def test_the_scorecard_counts_a_fall_from_the_starting_level(frame):
     assert (card.return_days, card.total_return, card.max_drawdown) == pytest.approx((2, 0.2, -0.2))
 
 
-def test_sector_contributions_add_up_to_the_compounded_return(held, returns):
-    explained = performance.sector_return_contribution(held, returns).where("portfolio_id = 1")
+def test_sector_contributions_add_up_to_the_compounded_return(frame, held, returns):
+    assets = frame("asset_id int, sector string", (1, "Energy"))
+    explained = performance.sector_return_contribution(held, returns, assets).where("portfolio_id = 1")
     contributions = series(explained, "contribution", "sector")
     assert contributions == pytest.approx([0.06 + 0.1 * 1.04, -0.02])
     assert sum(contributions) == pytest.approx(1.04 * 1.1 - 1)

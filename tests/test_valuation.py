@@ -3,9 +3,9 @@
 import pytest
 
 from tests.support import day, run_sql, series, values
-from tickfolio.operators import cash_flows, valuation
+from tickfolio.operators import cash_flows, trades, valuation
 from tickfolio.operators.calendar import TradingCalendar
-from tickfolio.plans.valuation import money_weighted_return, portfolio_valuation
+from tickfolio.plans.valuation import money_weighted_return, portfolio_valuation, realized_gains
 from tickfolio.plans.valuation_sql import TRADE_FLOWS
 from tickfolio.schemas import HOLDING_CHANGES
 
@@ -83,9 +83,8 @@ def test_the_valuation_plan_is_sorted(spark, sample_dir):
 
 def test_a_purchase_that_gains_a_tenth_in_a_year(frame):
     prices = frame(PRICES, (1, day(1), 10), (1, day(366), 11))
-    flows = cash_flows.trade_flows(
-        frame(HOLDING_CHANGES.schema, (1, 7, 1, day(1), 100), (2, 8, 1, day(366), 5)), prices
-    )
+    changes = frame(HOLDING_CHANGES.schema, (1, 7, 1, day(1), 100), (2, 8, 1, day(366), 5))
+    flows = cash_flows.trade_flows(trades.priced_trades(changes, prices))
     assert values(cash_flows.money_weighted_return(flows)) == [(7, 100, pytest.approx(0.1)), (8, 0, None)]
 
 
@@ -103,3 +102,28 @@ def test_the_rate_compounds_the_flows_to_zero(spark, request, folder):
         if rate is not None:
             terms = amounts * (1 + rate) ** years
             assert -0.9 <= rate <= 10 and abs(terms.sum()) <= 1e-6 * terms.abs().sum()
+
+
+@pytest.mark.parametrize(
+    ("quantities", "expected"),
+    [
+        pytest.param([10, 20], (20, 15, 0, 500), id="bought twice"),
+        pytest.param([10, 20, 5], (5, 15, 225, 125), id="partly sold"),
+        pytest.param([10, 0], (0, None, 100, 0), id="closed"),
+        pytest.param([10, -4], (-4, 20, 100, -80), id="turned short"),
+        pytest.param([-10, -10, -5], (-5, 10, -100, -150), id="short partly covered"),
+    ],
+)
+def test_gains_are_realized_against_the_average_cost(frame, quantities, expected):
+    prices = frame(PRICES, *((1, day(n), 10 * n) for n in range(1, 5)))
+    changes = frame(HOLDING_CHANGES.schema, *((n, 7, 1, day(n), quantity) for n, quantity in enumerate(quantities, 1)))
+    assert values(trades.realized_gains(trades.priced_trades(changes, prices))) == [(7, 1, *expected)]
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_realized_and_unrealized_gains_add_up_to_a_positions_flows(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = run_sql(data_dir, TRADE_FLOWS).to_pandas().groupby(["portfolio_id", "asset_id"]).flow.sum()
+    found = realized_gains(spark, data_dir).collect()
+    gains = {row[:2]: row.realized_gain_loss + row.unrealized_gain_loss for row in found}
+    assert gains == pytest.approx(expected.to_dict(), abs=1e-3)

@@ -1,8 +1,8 @@
 """Loading delivered bars into the stored price table.
 
-Every load cleans and validates, resolves tickers and upserts. What it drops, skips or flags is
-written to a folder of its own under the store's ``runs``, and its counts are logged even when it
-fails. Running a load again leaves the table as it is.
+Every load cleans and validates, resolves tickers and upserts, and running it again leaves the table
+as it is. Those that return a ``RunSummary`` also write what they drop, skip or flag to a folder under
+the store's ``runs``, and log their counts even when they fail.
 """
 
 import logging
@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.ratios import or_zero
+from tickfolio.functions.ratios import total
 from tickfolio.operators import cleaning
 from tickfolio.operators.returns import DEFAULT_RULE, OutlierRule, price_outliers
 from tickfolio.operators.tickers import to_price_rows, unmapped_tickers
@@ -115,7 +115,7 @@ def load_bars(
 
     def record_skipped_tickers() -> int:
         skipped = save(unmapped_tickers(bars, assets), f"{summary.folder}/skipped_tickers")
-        summary.skipped_tickers, skipped_bars = skipped.agg(F.count("*"), or_zero(F.sum("skipped_bars"))).first()
+        summary.skipped_tickers, skipped_bars = skipped.agg(F.count("*"), total("skipped_bars")).first()
         return skipped_bars
 
     *_, skipped_bars = run_together(store.spark, choose_batch, record_rejects, record_outliers, record_skipped_tickers)

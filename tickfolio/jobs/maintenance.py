@@ -80,6 +80,7 @@ def insert_staged_rows(store: Store, staged_rows: DataFrame, run_time: datetime
 
     New managers, portfolios and assets get a ``new_id``, and ``run_time`` if they have no
     ``created_at``. All requests are checked against the tables as they were before the run.
+    Managers and portfolios have no natural key, so each request must be passed only once.
     """
     prepare = partial(_prepare_inserts, store, staged_rows, run_time=run_time or datetime.now(UTC))
     prepared = run_together(store.spark, *(partial(prepare, spec) for spec in INSERT_TARGETS))

@@ -22,9 +22,7 @@ from tickfolio.models.vectors import (
     unit_rows,
     vector_sum,
 )
-
-# The centroids go to every task, so their number is checked.
-MAX_SECTORS = 2000
+from tickfolio.operators.sectors import MAX_SECTORS
 
 
 def _centroids(labelled: DataFrame, space: ReturnSpace) -> pa.Table:

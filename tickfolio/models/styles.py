@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.functions.ratios import basis_points, or_zero
-from tickfolio.workspace import materialize
+from tickfolio.workspace import distinct_values, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -32,9 +32,7 @@ def portfolio_mixes(holdings: DataFrame, assets: DataFrame) -> DataFrame:
     Portfolios whose weights do not sum to more than 0 have none.
     """
     categorised = assets.select("asset_id", F.to_json(F.array("asset_class", "sector")).alias("category"))
-    categories = sorted(row.category for row in categorised.select("category").distinct().take(MAX_CATEGORIES + 1))
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"There are more than {MAX_CATEGORIES} pairs of asset class and sector")
+    categories = distinct_values(categorised, "category", MAX_CATEGORIES)
     place = F.array_position(F.lit(categories).cast("array<string>"), F.col("category"))
     weight = F.col("weight")
     shares = (

@@ -8,6 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfolio.workspace import distinct_values
+
+# Four centuries of trading days.
+MAX_DAYS = 100_000
+
 
 @dataclass(frozen=True)
 class TradingCalendar:
@@ -23,7 +28,7 @@ class TradingCalendar:
     @classmethod
     def of(cls, rows: DataFrame, column: str = "price_date") -> "TradingCalendar":
         """The distinct dates in a column."""
-        return cls(tuple(sorted(day for (day,) in rows.select(column).dropna().distinct().collect())))
+        return cls(tuple(distinct_values(rows, column, MAX_DAYS)))
 
     def month_ends(self) -> "TradingCalendar":
         """The calendar of each month's last day."""

@@ -5,11 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.functions.ratios import or_zero, ratio
-from tickfolio.operators.calendar import TradingCalendar
-from tickfolio.operators.daily_sums import HISTORY_FAN_OUT, attach_histories
-from tickfolio.operators.positions import effective_changes, position_periods, position_timeline
-from tickfolio.operators.prices import forward_fill_prices
+from tickfolio.functions.ratios import ratio
+from tickfolio.operators.daily_sums import HISTORY_FAN_OUT
+from tickfolio.operators.positions import position_periods
 from tickfolio.operators.skew import HotKeys
 from tickfolio.workspace import materialize
 
@@ -53,30 +51,19 @@ def dividend_income(dividends: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def trade_flows(changes: DataFrame, market_prices: DataFrame) -> DataFrame:
-    """Each portfolio's net ``flow`` per day, by ``days_to_end``; purchases are negative.
+def trade_flows(trades: DataFrame) -> DataFrame:
+    """Each portfolio's net ``flow`` per day of its ``priced_trades``, by ``days_to_end``.
 
-    A trade is priced at the last close up to its day, or else at the asset's first close. On the
-    last trading day everything still held counts as sold. Assets without any close are ignored.
+    Purchases are negative. On the last trading day everything still held counts as sold.
     """
-    calendar = TradingCalendar.of(market_prices)
-    day, quantity, closes = F.col("effective_date"), F.col("quantity"), F.col("close")
-    trades = effective_changes(changes.where(day <= calendar.last_day())).withColumns(
-        {
-            "sold": or_zero(F.lag(quantity).over(position_timeline())) - quantity,
-            "kept": F.when(F.lead(day).over(position_timeline()).isNull(), quantity),
-        }
-    )
-    series = forward_fill_prices(market_prices, calendar).select("asset_id", "date", "close")
-    trade_price = F.element_at(closes, F.greatest(F.size(closes) - calendar.count_from(day + 1), F.lit(1)))
-    flows = F.stack(
-        F.lit(2),
-        *(F.datediff(calendar.last_day(), day), F.col("sold") * trade_price),
-        *(F.lit(0), (F.col("kept") * F.element_at(closes, -1)).cast("decimal(38,12)")),
+    payment = -F.col("traded") * F.col("price")
+    liquidation = F.when(F.col("is_last"), F.col("quantity") * F.col("last_price"))
+    flows = F.array(
+        F.struct("days_to_end", payment.alias("flow")),
+        F.struct(F.lit(0).alias("days_to_end"), liquidation.alias("flow")),
     )
     return (
-        attach_histories(trades, series, source=changes)
-        .select("portfolio_id", flows.alias("days_to_end", "flow"))
+        trades.select("portfolio_id", F.inline(flows))
         .where(F.col("flow").isNotNull())
         .groupBy("portfolio_id", "days_to_end")
         .agg(F.sum("flow").alias("flow"))

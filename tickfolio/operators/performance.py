@@ -5,7 +5,6 @@ holdings, or portfolios, that have a return on the day, so they need not sum to
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +14,9 @@ from tickfolio.functions.ratios import basis_points, compounded, or_zero, ratio
 from tickfolio.functions.text import normalize_ticker
 from tickfolio.operators.daily_sums import sum_by_day
 from tickfolio.operators.ordering import with_rank
-from tickfolio.operators.sectors import fill_unclassified_sector
+from tickfolio.operators.sectors import MAX_SECTORS, UNCLASSIFIED, fill_unclassified_sector
 from tickfolio.operators.tickers import resolve_asset_ids
-from tickfolio.workspace import materialize
+from tickfolio.workspace import distinct_values, materialize
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -27,20 +26,14 @@ RANK_PLACES = 10
 QUARTER = ["year", "quarter"]
 
 
-def _weighted_terms(weight: Column) -> dict[str, Column]:
-    """The two sums whose ratio is the weighted mean of the non-null returns."""
-    daily_return = F.col("daily_return")
+def _weighted_terms() -> dict[str, Column]:
+    """The two sums whose ratio is the mean of the non-null returns by ``weight``."""
+    weight, daily_return = F.col("weight"), F.col("daily_return")
     return {"weighted": weight * daily_return, "covered": F.when(daily_return.isNotNull(), weight)}
 
 
-def _holding_sums(holdings: DataFrame, returns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    weights = holdings.select("portfolio_id", "asset_id", *by, basis_points(F.col("weight_pct")).alias("weight"))
-    terms = {
-        **_weighted_terms(F.col("weight")),
-        "unweighted": F.col("daily_return"),
-        "holdings": F.col("daily_return").isNotNull().cast("int"),
-    }
-    return sum_by_day(weights, returns.select("asset_id", "date", "daily_return"), terms, by)
+def _weights(holdings: DataFrame) -> DataFrame:
+    return holdings.select("portfolio_id", "asset_id", basis_points(F.col("weight_pct")).alias("weight"))
 
 
 def portfolio_daily_returns(holdings: DataFrame, returns: DataFrame) -> DataFrame:
@@ -49,7 +42,12 @@ def portfolio_daily_returns(holdings: DataFrame, returns: DataFrame) -> DataFram
     ``daily_return`` is weighted by ``weight_pct``, ``covered_weight_pct`` is the weight that had a
     return, and ``equal_weight_return`` is the plain mean.
     """
-    return _holding_sums(holdings, returns).select(
+    terms = {
+        **_weighted_terms(),
+        "unweighted": F.col("daily_return"),
+        "holdings": F.col("daily_return").isNotNull().cast("int"),
+    }
+    return sum_by_day(_weights(holdings), returns.select("asset_id", "date", "daily_return"), terms).select(
         "portfolio_id",
         "date",
         ratio(F.col("weighted"), F.col("covered")).alias("daily_return"),
@@ -61,7 +59,7 @@ def portfolio_daily_returns(holdings: DataFrame, returns: DataFrame) -> DataFram
 def manager_daily_returns(portfolio_returns: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Each manager's ``daily_return``, weighted by ``allocation_pct``, and its ``equal_weight_return``."""
     allocations = portfolios.select("portfolio_id", "manager_id", basis_points(F.col("allocation_pct")).alias("weight"))
-    terms = _weighted_terms(F.col("weight"))
+    terms = _weighted_terms()
     # The returns are already partitioned by portfolio, and a hash join spares sorting them.
     return (
         portfolio_returns.join(allocations.hint("shuffle_hash"), "portfolio_id")
@@ -150,11 +148,11 @@ def benchmark_comparison(
     named = portfolios.select("portfolio_id", normalize_ticker(F.col("benchmark")).alias("ticker"))
     benchmarks = resolve_asset_ids(named, assets).select("portfolio_id", "asset_id")
     members = (
-        holdings.join(benchmarks, "portfolio_id", "left_semi")
-        .select("portfolio_id", "asset_id", basis_points(F.col("weight_pct")).alias("weight"))
+        _weights(holdings)
+        .join(benchmarks, "portfolio_id", "left_semi")
         .unionByName(benchmarks.withColumn("is_benchmark", F.lit(True)), allowMissingColumns=True)
     )
-    terms = {**_weighted_terms(F.col("weight")), "benchmark": F.when(F.col("is_benchmark"), F.col("daily_return"))}
+    terms = {**_weighted_terms(), "benchmark": F.when(F.col("is_benchmark"), F.col("daily_return"))}
     own, benchmark = F.col("own"), F.col("benchmark")
     return (
         sum_by_day(members, returns, terms)
@@ -171,32 +169,31 @@ def benchmark_comparison(
     )
 
 
-def sector_return_contribution(holdings: DataFrame, returns: DataFrame) -> DataFrame:
-    """Split each portfolio's compounded quarterly return over its holdings' ``sector``.
+def sector_return_contribution(holdings: DataFrame, returns: DataFrame, assets: DataFrame) -> DataFrame:
+    """Split each portfolio's compounded quarterly return over the sectors of its holdings.
 
     A day's contribution is scaled by the portfolio's growth since the quarter began, which makes
-    the sectors add up to the quarter's return.
+    the sectors add up to the quarter's return. The handful of sectors is pivoted into columns, so
+    that the window sees one row per portfolio and day.
     """
-    quarter = Window.partitionBy("portfolio_id", *QUARTER).orderBy("day")
-    same_day = quarter.rangeBetween(0, 0)
-    # A day has one row per sector, and only the first of them carries the day's growth.
-    opens_day = ~F.lag("day").over(quarter).eqNullSafe(F.col("day"))
-    days = (
-        _holding_sums(fill_unclassified_sector(holdings), returns, ["sector"])
-        .where(F.col("covered").isNotNull())
-        .select("*", *calendar_quarter(), F.unix_date("date").alias("day"))
-        .withColumns(
-            {
-                "day_weighted": F.when(opens_day, F.sum("weighted").over(same_day)),
-                "day_covered": F.sum("covered").over(same_day),
-            }
-        )
-        .where(F.col("day_covered") != 0)
+    classified = fill_unclassified_sector(assets.select("asset_id", "sector"))
+    sectors = sorted({UNCLASSIFIED, *distinct_values(classified, "sector", MAX_SECTORS)})
+    parts = [f"sector_{place}" for place in range(len(sectors))]
+    members = fill_unclassified_sector(_weights(holdings).join(classified, "asset_id", "left")).withColumn(
+        "sector", F.array_position(F.lit(sectors), F.col("sector"))
     )
-    growth = F.product(1 + F.col("day_weighted") / F.col("day_covered"))
-    growth_so_far = F.coalesce(growth.over(quarter.rangeBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
+    terms = _weighted_terms()
+    terms |= {part: F.when(F.col("sector") == place, terms["weighted"]) for place, part in enumerate(parts, 1)}
+
+    earlier = Window.partitionBy("portfolio_id", *QUARTER).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    growth = F.coalesce(F.product(1 + F.col("weighted") / F.col("covered")).over(earlier), F.lit(1.0))
+    contributions = F.array(*(F.sum(F.col(part) * F.col("scale")) for part in parts))
     return (
-        days.withColumn("linked", F.col("weighted") / F.col("day_covered") * growth_so_far)
-        .groupBy("portfolio_id", *QUARTER, "sector")
-        .agg(F.sum("linked").alias("contribution"))
+        sum_by_day(members, returns, terms)
+        .where(F.col("covered") != 0)
+        .select("*", *calendar_quarter())
+        .withColumn("scale", growth / F.col("covered"))
+        .groupBy("portfolio_id", *QUARTER)
+        .agg(F.explode(F.map_from_arrays(F.lit(sectors), contributions)).alias("sector", "contribution"))
+        .where(F.col("contribution").isNotNull())
     )

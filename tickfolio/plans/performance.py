@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfolio.operators import performance
-from tickfolio.operators.holdings import attach_asset_attributes
 from tickfolio.operators.returns import asset_returns, known_returns
 from tickfolio.sources.store import Store
 
@@ -59,5 +58,5 @@ def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_return_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's quarterly return, explained by the sectors that it came from."""
     store = Store(spark, data_dir)
-    with_sectors = attach_asset_attributes(store["portfolio_holdings"], store["assets"])
-    return performance.sector_return_contribution(with_sectors, known_returns(store["market_prices"]))
+    returns = known_returns(store["market_prices"])
+    return performance.sector_return_contribution(store["portfolio_holdings"], returns, store["assets"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfolio.operators import cash_flows, holdings, prices, returns, risk, valuation
+from tickfolio.operators import cash_flows, holdings, prices, returns, risk, trades, valuation
 from tickfolio.sources.store import Store
 from tickfolio.workspace import materialize
 
@@ -61,7 +61,21 @@ def dividend_income_by_portfolio(spark: SparkSession, data_dir: str) -> DataFram
     return cash_flows.dividend_income(store["dividends"], store["holding_changes"])
 
 
+def _trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = Store(spark, data_dir)
+    return trades.priced_trades(store["holding_changes"], store["market_prices"])
+
+
 def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's net gain and annual rate of return, given when it bought and sold."""
-    store = Store(spark, data_dir)
-    return cash_flows.money_weighted_return(cash_flows.trade_flows(store["holding_changes"], store["market_prices"]))
+    return cash_flows.money_weighted_return(cash_flows.trade_flows(_trades(spark, data_dir)))
+
+
+def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position's average cost, and how much of its gain or loss it has realized, from the log of changes."""
+    return trades.realized_gains(_trades(spark, data_dir))
+
+
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its value each portfolio traded in each quarter."""
+    return trades.portfolio_turnover(_trades(spark, data_dir), valuation_with_changing_holdings(spark, data_dir))

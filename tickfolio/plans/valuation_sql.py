@@ -91,19 +91,41 @@ SELECT portfolio_id, year(payment_date)::INT AS year, count(*) AS payments, sum(
 FROM shares GROUP BY ALL
 """
 
-# The flows that a portfolio's money-weighted rate must compound to 0.
-TRADE_FLOWS = f"""
-WITH {CALENDAR}, {PERIODS},
-trades AS (
-    SELECT *, lag(quantity, 1, 0) OVER (PARTITION BY portfolio_id, asset_id ORDER BY effective_date) AS previous,
-        (SELECT max(date) FROM trading_days) AS last_day
+_TRADES = f"""{CALENDAR}, {PERIODS},
+steps AS (
+    SELECT *, (SELECT max(date) FROM trading_days) AS last_day, quantity::DECIMAL(20, 6)
+        - lag(quantity, 1, 0) OVER (PARTITION BY portfolio_id, asset_id ORDER BY effective_date) AS traded
     FROM periods JOIN (
         SELECT asset_id, arg_min(close, date) AS first_close, arg_max(close, date) AS last_close
         FROM closes GROUP BY asset_id) USING (asset_id)
+),
+trades AS (
+    SELECT steps.*, (traded * coalesce(close, first_close))::DOUBLE AS amount
+    FROM steps ASOF LEFT JOIN closes ON steps.asset_id = closes.asset_id AND effective_date >= date
+    WHERE effective_date <= last_day
+)"""
+
+# The flows that a portfolio's money-weighted rate must compound to 0.
+TRADE_FLOWS = f"""
+WITH {_TRADES}
+SELECT portfolio_id, asset_id, unnest([last_day - effective_date, 0]) AS days_to_end,
+    unnest([-amount, if(until > last_day, quantity::DECIMAL(20, 6) * last_close, 0)::DOUBLE]) AS flow
+FROM trades
+"""
+
+PORTFOLIO_TURNOVER = f"""
+WITH {_TRADES},
+dealt AS (
+    SELECT portfolio_id, year(effective_date)::INT AS year, quarter(effective_date)::INT AS quarter,
+        sum(greatest(amount, 0)) AS purchases, sum(greatest(-amount, 0)) AS sales
+    FROM trades GROUP BY ALL
+),
+valued AS (
+    SELECT portfolio_id, year(date)::INT AS year, quarter(date)::INT AS quarter,
+        avg(portfolio_value) AS average_value
+    FROM ({VALUATION_WITH_CHANGING_HOLDINGS}) GROUP BY ALL
 )
-SELECT portfolio_id, unnest([last_day - effective_date, 0]) AS days_to_end, unnest([
-    ((previous::DECIMAL(20, 6) - quantity) * coalesce(close, first_close))::DOUBLE,
-    if(until > last_day, quantity::DECIMAL(20, 6) * last_close, 0)::DOUBLE]) AS flow
-FROM trades ASOF LEFT JOIN closes ON trades.asset_id = closes.asset_id AND effective_date >= date
-WHERE effective_date <= last_day
+SELECT portfolio_id, year, quarter, coalesce(purchases, 0) AS bought, coalesce(sales, 0) AS sold, average_value,
+    CASE WHEN average_value > 0 THEN least(bought, sold) / average_value END AS turnover
+FROM dealt FULL JOIN valued USING (portfolio_id, year, quarter)
 """

@@ -70,6 +70,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def distinct_values(rows: DataFrame, column: str, limit: int) -> list:
+    """The sorted non-null values of a column that is meant to have few; raises if it has over ``limit``."""
+    found = rows.select(column).dropna().distinct().orderBy(column).take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"{column} has more than {limit} distinct values")
+    return [value for (value,) in found]
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files and checkpoints that ``rows`` reads, or UNKNOWN_SIZE. Runs no job."""
 
