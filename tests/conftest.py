@@ -11,7 +11,14 @@ from tickfolio.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    local = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    local = {
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -33,6 +33,11 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir, physical_plan):
     assert "struct<asset_id:bigint,price_date:date,close:decimal(18,6)>" in plan
 
 
+def test_a_load_skips_the_months_of_plain_parquet_that_it_does_not_touch(spark, sample_dir, physical_plan):
+    plan = physical_plan(Store(spark, sample_dir).table("market_prices").read([202312, 202401, 202406]))
+    assert "And(GreaterThanOrEqual(price_date,2023-12-01),LessThanOrEqual(price_date,2024-01-31))" in plan
+
+
 def test_returns_and_rolling_statistics_share_one_shuffle_and_sort(spark, sample_dir, physical_plan):
     plan = physical_plan(prices.rolling_return_stats(spark, sample_dir))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)

@@ -6,8 +6,9 @@ from pyspark.sql.types import StructType
 from tests.support import day, settings, values
 from tickfolio import workspace
 from tickfolio.sources import filesystem
+from tickfolio.sources.partitioning import ByMonth
 from tickfolio.sources.store import Store
-from tickfolio.sources.table import ParquetTable, by_month
+from tickfolio.sources.table import ParquetTable
 
 SCHEMA = "id int, date date, amount int"
 JANUARY, FEBRUARY, MARCH = day(1), day(32), day(60)
@@ -17,7 +18,7 @@ JANUARY, FEBRUARY, MARCH = day(1), day(32), day(60)
 def table(spark, frame, tmp_path):
     initial = frame(SCHEMA, (1, JANUARY, 1), (2, JANUARY, 2), (1, FEBRUARY, 3))
     return ParquetTable(
-        spark, f"{tmp_path}/a [table]", StructType.fromDDL(SCHEMA), ["id", "date"], by_month("date"), initial
+        spark, f"{tmp_path}/a [table]", StructType.fromDDL(SCHEMA), ["id", "date"], ByMonth("date"), initial
     )
 
 

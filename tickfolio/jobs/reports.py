@@ -12,8 +12,9 @@ from tickfolio.jobs.ingest import price_batch
 from tickfolio.operators import allocation, holdings, sectors, valuation
 from tickfolio.operators.prices import latest_prices
 from tickfolio.schemas import DAY, ID, MARKET_PRICES, columns
+from tickfolio.sources.partitioning import ByMonth
 from tickfolio.sources.store import Store
-from tickfolio.sources.table import ParquetTable, by_month
+from tickfolio.sources.table import ParquetTable
 from tickfolio.workspace import materialize, run_together
 
 PORTFOLIO_VALUES = columns(portfolio_id=ID, date=DAY, portfolio_value=DoubleType())
@@ -111,7 +112,7 @@ def load_and_refresh_reports(store: Store, raw: DataFrame) -> DataFrame:
 def valuation_table(store: Store) -> ParquetTable:
     """The published daily value of every portfolio."""
     folder = f"{store.folder}/reports/portfolio_values"
-    return ParquetTable(store.spark, folder, PORTFOLIO_VALUES, ["portfolio_id", "date"], by_month("date"))
+    return ParquetTable(store.spark, folder, PORTFOLIO_VALUES, ["portfolio_id", "date"], ByMonth("date"))
 
 
 def load_and_restate_valuations(store: Store, raw: DataFrame) -> DataFrame:

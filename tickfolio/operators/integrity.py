@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickfolio.functions.ratios import total
 from tickfolio.operators.ordering import with_rank
-from tickfolio.operators.skew import HotKeys, union_all
+from tickfolio.operators.skew import salted_join, union_all
 from tickfolio.schemas import AMOUNT, AMOUNT_LIMIT, STORED_TABLES, TableSpec
 from tickfolio.workspace import materialize
 
@@ -56,11 +56,12 @@ def check_unique_keys(requests: DataFrame, stored: DataFrame, key: Sequence[str]
 
     Adds ``clash``, which is ``stored`` or ``staged``, and the key's ``first_request_id``.
     """
-    keyed = requests.dropna(subset=list(key))
+    whole_key = F.struct(*key).alias("key")
+    keyed = requests.dropna(subset=list(key)).select("*", whole_key)
     contested = (
-        keyed.select(*key, "request_id")
-        .unionByName(stored.select(*key), allowMissingColumns=True)
-        .groupBy(*key)
+        keyed.select("key", "request_id")
+        .unionByName(stored.select(whole_key), allowMissingColumns=True)
+        .groupBy("key")
         .agg(
             F.min("request_id").alias("first_request_id"),
             F.bool_or(F.col("request_id").isNull()).alias("is_stored"),
@@ -70,8 +71,7 @@ def check_unique_keys(requests: DataFrame, stored: DataFrame, key: Sequence[str]
     )
     clash = F.when(F.col("is_stored"), "stored").otherwise("staged")
     return (
-        HotKeys.find(keyed, key[0])
-        .join(keyed, contested, spread_by="request_id", also_on=key[1:])
+        salted_join(keyed, contested, "key", spread_by="request_id")
         .where(F.col("is_stored") | (F.col("request_id") > F.col("first_request_id")))
         .select(*requests.columns, clash.alias("clash"), "first_request_id")
     )

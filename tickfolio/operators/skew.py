@@ -100,7 +100,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, h
 
 
 def with_group_aggregates(rows: DataFrame, key: str, spread_by: str, **aggregates: Column) -> DataFrame:
-    """Give each row aggregates over its group, by a window unless some group is too large for one."""
+    """Give each row aggregates over its non-null key, by a window unless some group is too large for one."""
     hot = HotKeys.find(rows, key)
     if not hot:
         return rows.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickfolio.schemas import MARKET_PRICES, TABLES
 from tickfolio.sources import filesystem
-from tickfolio.sources.table import ParquetTable, by_month
+from tickfolio.sources.partitioning import ByMonth
+from tickfolio.sources.table import ParquetTable
 from tickfolio.workspace import new_work_folder
 
 # A daily load then rewrites a month of prices, not the whole history.
-_PARTITIONING = {MARKET_PRICES.name: by_month("price_date")}
+_PARTITIONING = {MARKET_PRICES.name: ByMonth("price_date")}
 
 
 class Store(Mapping[str, DataFrame]):

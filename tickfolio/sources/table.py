@@ -11,34 +11,23 @@ A reader takes every partition from the latest write that has it. An interrupted
 seen, and a DataFrame that was read earlier keeps its rows. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickfolio.operators.skew import union_all
 from tickfolio.sources import filesystem
+from tickfolio.sources.partitioning import Partitioning
 
 # What a write stands for: the whole table, the partitions that it contains, or further rows.
 _ALL, _PARTS, _ADDED = "all", "parts", "added"
 _MARKER = "_COMMITTED"
 _PART = "part"
 
-Partitioning = Callable[[], Column]
-
-
-def by_month(column: str) -> Partitioning:
-    """Partition by the month of a date column, numbered like 202410."""
-    return lambda: F.year(column) * 100 + F.month(column)
-
-
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """Partition into a fixed number of buckets by the hash of a column."""
-    return lambda: F.pmod(F.xxhash64(column), F.lit(buckets))
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the schema and no rows."""
@@ -84,13 +73,13 @@ class ParquetTable:
             reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
             frames.append(reader.parquet(*map(filesystem.literal_path, folders)))
         if self.initial is not None and not starts_over:
-            kept = self.initial.where(~self.partitioning().isin(replaced)) if replaced else self.initial
-            frames.append(kept if partitions is None else kept.where(self.partitioning().isin(*partitions)))
+            kept = self.initial.where(~self.partitioning.is_in(replaced)) if replaced else self.initial
+            frames.append(kept if partitions is None else kept.where(self.partitioning.is_in(partitions)))
         return union_all(frames) if frames else empty_frame(self.spark, self.schema)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that ``rows`` belong to: a list of months or buckets, however many rows there are."""
-        return [part for (part,) in rows.select(self.partitioning()).distinct().collect()]
+        return [part for (part,) in rows.select(self.partitioning.number()).distinct().collect()]
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -113,7 +102,7 @@ class ParquetTable:
         """
         batch = batch.select(*self.schema.names)
         has_null_key = F.array_contains(F.array(*(F.col(name).isNull() for name in self.key)), True)
-        touched = dict(batch.groupBy(self.partitioning()).agg(F.bool_or(has_null_key)).collect())
+        touched = dict(batch.groupBy(self.partitioning.number()).agg(F.bool_or(has_null_key)).collect())
         if any(touched.values()):
             raise ValueError(f"The batch for {self.folder} has a null in its key ({', '.join(self.key)})")
         if not touched:
@@ -154,7 +143,7 @@ class ParquetTable:
         if self.partitioning is None:
             return typed
         order = [_PART, *self.key]
-        spread = typed.withColumn(_PART, self.partitioning()).repartitionByRange(*order)
+        spread = typed.withColumn(_PART, self.partitioning.number()).repartitionByRange(*order)
         return spread.sortWithinPartitions(*order, *extra)
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> None:

@@ -11,8 +11,9 @@ from tickfolio.operators.feeds import feed_quality
 from tickfolio.operators.tickers import has_ticker
 from tickfolio.schemas import COUNT, DAY, ID, INSTANT, PRICE_PAYLOADS, TEXT, columns
 from tickfolio.sources.payloads import HTTP_TOO_MANY_REQUESTS, is_failed
+from tickfolio.sources.partitioning import ByHash
 from tickfolio.sources.store import Store
-from tickfolio.sources.table import ParquetTable, by_hash
+from tickfolio.sources.table import ParquetTable
 from tickfolio.streaming.landing import process_available
 from tickfolio.workspace import materialize
 
@@ -81,7 +82,7 @@ def maintain_fetch_incidents(stream: DataFrame, output: str, buckets: int = 4) -
     the failures themselves are kept, in ``buckets`` by ticker, and the buckets that a batch touches
     are grouped again. The number of buckets must not change between runs.
     """
-    spark, by_ticker = stream.sparkSession, by_hash("ticker", buckets)
+    spark, by_ticker = stream.sparkSession, ByHash("ticker", buckets)
     failures = ParquetTable(spark, f"{output}/failures", FAILURES, ["response_id"], by_ticker)
     incidents = ParquetTable(spark, f"{output}/incidents", INCIDENTS, ["ticker", "first_failed_at"], by_ticker)
 

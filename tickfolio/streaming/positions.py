@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from tickfolio.operators.positions import POSITION, effective_changes, position_periods
 from tickfolio.schemas import AMOUNT, DAY, ID, columns
-from tickfolio.sources.table import ParquetTable, by_hash
+from tickfolio.sources.partitioning import ByHash
+from tickfolio.sources.table import ParquetTable
 from tickfolio.streaming.landing import process_available
 from tickfolio.workspace import materialize
 
@@ -23,7 +24,7 @@ def maintain_position_history(stream: DataFrame, output: str, buckets: int = 8)
         f"{output}/position_history",
         POSITION_HISTORY,
         [*POSITION, "valid_from"],
-        by_hash("portfolio_id", buckets),
+        ByHash("portfolio_id", buckets),
     )
 
     def merge(batch: DataFrame, _tag: str) -> None:
