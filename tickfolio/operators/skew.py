@@ -60,21 +60,28 @@ class HotKeys:
             return cls(key, {})
         counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > shard_rows)
         hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls(key, {hashed: min(math.ceil(count / shard_rows), MAX_SHARDS) for hashed, count in hottest})
+        doublings = {hashed: math.ceil(math.log2(count / shard_rows)) for hashed, count in hottest}
+        return cls(key, {hashed: min(2**times, MAX_SHARDS) for hashed, times in doublings.items()})
 
     def __bool__(self) -> bool:
         return bool(self.shards)
 
     def is_hot(self) -> Column:
         """Whether each row's key is one of the hot ones."""
-        return F.xxhash64(self.key).isin(*self.shards)
+        return self._is_among(self.shards) if self else F.lit(False)
 
     def shard_count(self) -> Column:
-        """The number of shards of each row's key."""
-        if not self:
-            return F.lit(1)
-        entries = ", ".join(f"{value}L, {count}" for value, count in self.shards.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(self.key)]).otherwise(1)
+        """The number of shards of each row's key. These are powers of two, so a few set lookups find it."""
+        count = F.lit(1)
+        for shards in sorted(set(self.shards.values())):
+            keys = [hashed for hashed, needed in self.shards.items() if needed == shards]
+            count = F.when(self._is_among(keys), shards).otherwise(count)
+        return count
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        # ``Column.isin`` would send thousands of values to the JVM one by one.
+        listed = ", ".join(f"{hashed}L" for hashed in hashes)
+        return F.expr(f"xxhash64(`{self.key}`) IN ({listed})")
 
     def shard(self, *spread_by: str) -> Column:
         """Each row's shard. It depends only on the row, so a retried task finds the same one."""
