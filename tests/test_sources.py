@@ -56,6 +56,14 @@ def test_bad_sources_do_not_stop_the_rest(spark, tmp_path):
     assert values(extract.status.where("error is not null"), "file_id") == [3, 4, 5, 6, 8]
 
 
+def test_a_folder_is_read_in_name_order(spark, tmp_path):
+    for name, text in {"b c.csv": "close\n2", "a.csv": "close\n1", "c.csv": ""}.items():
+        (tmp_path / name).write_text(text)
+    extract = read_price_sources(CsvSources.from_folder(spark, tmp_path))
+    assert values(extract.bars, "file_id", "close") == [(1, "1"), (2, "2")]
+    assert values(extract.failures, "file_id", "status") == [(3, "empty")]
+
+
 def test_no_readable_source_gives_an_empty_table(spark, tmp_path):
     bars = read_price_sources(CsvSources.from_paths(spark, [tmp_path / "absent.csv"])).bars
     assert (bars.columns, bars.count()) == (["file_id", "record_no", *BAR_FIELDS], 0)

@@ -61,7 +61,10 @@ def _create_tables(store: Store, options: argparse.Namespace) -> list[str]:
 
 
 def _load_files(store: Store, options: argparse.Namespace) -> ingest.RunSummary:
-    sources = CsvSources.from_paths(store.spark, options.files)
+    if options.folder:
+        sources = CsvSources.from_folder(store.spark, options.folder)
+    else:
+        sources = CsvSources.from_paths(store.spark, options.files)
     return ingest.ingest_prices(store, sources, OutlierRule(options.threshold), options.strict)
 
 
@@ -108,7 +111,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--source", help="a folder of tables to fill them from")
 
     command = add("load-files", _load_files, "Clean, validate and upsert price CSV files.")
-    command.add_argument("files", nargs="+", help="the sources; a later one wins")
+    sources = command.add_mutually_exclusive_group(required=True)
+    sources.add_argument("files", nargs="*", default=[], help="the sources; a later one wins")
+    sources.add_argument("--folder", help="load all files of this folder, in name order")
     command.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold, help="deviations for an outlier")
     command.add_argument("--strict", action="store_true", help="fail on unreadable text")
 

@@ -23,6 +23,9 @@ SEED = 20_240_101
 SKETCH_WORDS = 4
 SKETCH_BITS = 64 * SKETCH_WORDS
 
+# Each asset is projected on thousands of hyperplanes, so only this many are hashed at a time.
+ASSETS_PER_CHUNK = 256
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -45,6 +48,12 @@ class Banding:
         return cls(bands, bits, math.ceil(SKETCH_BITS * differs + 4 * spread))
 
 
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), ASSETS_PER_CHUNK):
+            yield batch.slice(start, ASSETS_PER_CHUNK)
+
+
 def _hash_assets(histories: DataFrame, space: ReturnSpace, banding: Banding) -> DataFrame:
     """Each asset's ``sketch``, and its ``buckets``: one per band."""
 
@@ -53,7 +62,7 @@ def _hash_assets(histories: DataFrame, space: ReturnSpace, banding: Banding) ->
         planes = np.random.default_rng(SEED).standard_normal((len(space.days), plane_count))
         place_values = 1 << np.arange(banding.bits)
         band_numbers = np.arange(banding.bands) << banding.bits
-        for batch in batches:
+        for batch in _in_chunks(batches):
             sides = space.matrix(batch["date"], batch["daily_return"]) @ planes > 0
             sketches = np.packbits(sides[:, :SKETCH_BITS], axis=1).view(np.int64)
             buckets = sides[:, SKETCH_BITS:].reshape(-1, banding.bands, banding.bits) @ place_values + band_numbers
