@@ -13,6 +13,7 @@ from tickfolio.operators.skew import (
     HotKeys,
     latest_per_key,
     salted_join,
+    use_all_cores,
     with_group_aggregates,
 )
 
@@ -23,7 +24,7 @@ def skewed(frame):
     draw = random.Random(5)
     keys = ["hot"] * 12 + [None] * 4 + list("abcdefgh")
     rows = [(n, draw.choice(keys), draw.choice([7, draw.randrange(40)]), draw.randrange(1000)) for n in range(600)]
-    return frame("id bigint, key string, step int, amount bigint", *rows, (600, "single", 1, 1))
+    return frame("id bigint, key string, step int, amount bigint", *rows, (600, "single", 1, 1)).repartition(3, "id")
 
 
 @pytest.mark.parametrize("shard_rows", [1, 3, 40])
@@ -79,6 +80,13 @@ def test_group_aggregates_of_hot_groups(tiny_shards, skewed):
     assert values(found, "id", "whole") == values(plain, "id", "whole")
 
 
+def test_only_inputs_of_a_few_megabytes_are_spread(spark):
+    tiny, modest, large = (spark.range(0, rows, 1, 1) for rows in (100, 100_000, 10**10))
+    assert use_all_cores(tiny, "id") is tiny and use_all_cores(large, "id") is large
+    tasks = use_all_cores(modest, "id").select(F.spark_partition_id()).distinct().count()
+    assert tasks == min(spark.sparkContext.defaultParallelism, 6)
+
+
 def test_the_latest_row_wins_whole(frame):
     rows = frame("key int, file int, line int, amount int", (1, 1, 9, 10), (1, 2, 1, None), (2, 1, 1, 30))
     assert values(latest_per_key(rows, ["key"], ["file", "line"])) == [(1, 2, 1, None), (2, 1, 1, 30)]

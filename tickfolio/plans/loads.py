@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfolio.jobs import ingest, reports
-from tickfolio.schemas import BAR_FIELDS, MARKET_PRICES
+from tickfolio.schemas import MARKET_PRICES
 from tickfolio.sources import csv_files, payloads
 from tickfolio.sources.archive import unpack_price_files
 from tickfolio.sources.database import PriceDatabase
@@ -60,7 +60,7 @@ def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_prices_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of loading each feed delivery all or nothing."""
     store = Store(spark, data_dir).sandbox()
-    return ingest.ingest_deliveries_strictly(store, store["raw_prices"])
+    return ingest.ingest_deliveries_strictly(store, store.feed_rows("source_file"))
 
 
 def ingest_prices_incremental(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
@@ -71,7 +71,7 @@ def ingest_prices_incremental(spark: SparkSession, data_dir: str, deliveries: in
         price_streams.ingest_prices_incremental(stream, store, f"{store.folder}/feed_load")
         return store["market_prices"]
 
-    return backfill(store["raw_prices"].select("line_id", *BAR_FIELDS), "line_id", load, deliveries, "csv")
+    return backfill(store.feed_rows(), "line_id", load, deliveries, "csv")
 
 
 def ingest_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def ingest_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after merging in all feed rows, with what happened to each row."""
     store = Store(spark, data_dir).sandbox()
-    return ingest.upsert_prices(store, store["raw_prices"])
+    return ingest.upsert_prices(store, store.feed_rows())
 
 
 def upsert_prices_database(spark: SparkSession, data_dir: str, database: PriceDatabase | None = None) -> DataFrame:
@@ -99,17 +99,17 @@ def upsert_prices_database(spark: SparkSession, data_dir: str, database: PriceDa
     store = Store(spark, data_dir)
     database = database or PriceDatabase.embedded(spark)
     database.create_tables(store)
-    ingest.upsert_prices_database(database, store["raw_prices"])
+    ingest.upsert_prices_database(database, store.feed_rows())
     return database.read_prices()
 
 
 def load_and_refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's value before and after the evening run, which loads the feeds and rewrites the reports."""
     store = Store(spark, data_dir).sandbox()
-    return reports.load_and_refresh_reports(store, store["raw_prices"])
+    return reports.load_and_refresh_reports(store, store.feed_rows())
 
 
 def restate_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published daily portfolio values that the feeds' late and corrected bars change."""
     store = Store(spark, data_dir).sandbox()
-    return reports.load_and_restate_valuations(store, store["raw_prices"])
+    return reports.load_and_restate_valuations(store, store.feed_rows())

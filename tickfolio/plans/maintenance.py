@@ -87,7 +87,7 @@ def insert_and_assign_ids(spark: SparkSession, data_dir: str, run_time: datetime
 def onboard_assets_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices loaded from the feeds once the newly requested assets are added."""
     store = Store(spark, data_dir).sandbox()
-    return maintenance.onboard_assets(store, store["staged_rows"], store["raw_prices"])
+    return maintenance.onboard_assets(store, store["staged_rows"], store.feed_rows())
 
 
 def merge_holding_changes(spark: SparkSession, data_dir: str) -> DataFrame:

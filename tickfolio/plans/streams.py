@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfolio.schemas import BAR_FIELDS
 from tickfolio.sources.store import Store
 from tickfolio.streaming import alerts, monitoring, positions, prices
 from tickfolio.streaming.landing import backfill
@@ -19,32 +18,28 @@ def _backfill(archived: DataFrame, arrival: str, job: Callable[..., DataFrame],
     return backfill(archived, arrival, partial(job, output=output), deliveries)
 
 
-def _feed_rows(store: Store, *also: str) -> DataFrame:
-    return store["raw_prices"].select("line_id", *also, *BAR_FIELDS)
-
-
 def stream_latest_prices(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Every asset's current price, kept up to date as feed rows arrive."""
     store = Store(spark, data_dir)
-    return _backfill(_feed_rows(store), "line_id", partial(prices.maintain_latest_prices, store=store), deliveries)
+    return _backfill(store.feed_rows(), "line_id", partial(prices.maintain_latest_prices, store=store), deliveries)
 
 
 def stream_portfolio_marks(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Every portfolio's market value and unrealized gain, kept current as feed rows arrive."""
     store = Store(spark, data_dir)
-    return _backfill(_feed_rows(store), "line_id", partial(prices.maintain_portfolio_marks, store=store), deliveries)
+    return _backfill(store.feed_rows(), "line_id", partial(prices.maintain_portfolio_marks, store=store), deliveries)
 
 
 def stream_price_outliers(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The alerts raised for anomalous moves as their bars first arrive."""
-    return _backfill(_feed_rows(Store(spark, data_dir)), "line_id", alerts.raise_price_alerts, deliveries)
+    return _backfill(Store(spark, data_dir).feed_rows(), "line_id", alerts.raise_price_alerts, deliveries)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each feed's rows delivered, rejected, unmapped and late, by day of arrival."""
     store = Store(spark, data_dir)
     job = partial(monitoring.maintain_feed_quality, store=store)
-    return _backfill(_feed_rows(store, "feed", "received_at"), "line_id", job, deliveries)
+    return _backfill(store.feed_rows("feed", "received_at"), "line_id", job, deliveries)
 
 
 def stream_position_history(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

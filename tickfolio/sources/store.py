@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfolio.schemas import MARKET_PRICES, TABLES
+from tickfolio.operators.skew import use_all_cores
+from tickfolio.schemas import BAR_FIELDS, MARKET_PRICES, TABLES
 from tickfolio.sources import filesystem
 from tickfolio.sources.partitioning import ByMonth
 from tickfolio.sources.table import ParquetTable
@@ -39,6 +40,10 @@ class Store(Mapping[str, DataFrame]):
             self.spark, f"{self.folder}/{name}", spec.schema, spec.unique, _PARTITIONING.get(name), self._initial(name)
         )
 
+    def feed_rows(self, *also: str) -> DataFrame:
+        """The feeds' ``line_id``, the named columns and the seven bar fields, ready to be parsed in parallel."""
+        return use_all_cores(self["raw_prices"].select("line_id", *also, *BAR_FIELDS), "line_id")
+
     def new_run_folder(self) -> str:
         """Name a folder for what one run sets aside or flags."""
         return f"{self.folder}/runs/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
