@@ -60,8 +60,13 @@ class HotKeys:
         shard_rows = shard_size(rows, fan_out)
         if shard_rows is None:
             return cls(key, {})
-        counts = rows.groupBy(F.xxhash64(key)).count().where(F.col("count") > shard_rows)
-        hottest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        return cls.from_counts(rows.groupBy(key).count(), key, shard_rows)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str, shard_rows: int = DEFAULT_ROWS_PER_SHARD) -> "HotKeys":
+        """The same from a table that already has each key's ``count``."""
+        hot = counts.where(F.col("count") > shard_rows).select(F.xxhash64(key), "count")
+        hottest = hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
         doublings = {hashed: math.ceil(math.log2(count / shard_rows)) for hashed, count in hottest}
         return cls(key, {hashed: min(2**times, MAX_SHARDS) for hashed, times in doublings.items()})
 

@@ -1,5 +1,9 @@
 """File access that Spark's readers and writers do not offer."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +75,19 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     filesystem.deleteOnExit(located)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder of a fresh name inside ``parent``, and remove it again when the block ends."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    make_temporary_folder(spark, path)
+    try:
+        yield path
+    finally:
+        filesystem, located = _locate(spark, path)
+        filesystem.delete(located, True)
+        filesystem.cancelDeleteOnExit(located)
+
+
 def task_filesystem(location: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system and path of a ``qualified`` location, for Python code inside a task."""
     if location.startswith("file:"):
