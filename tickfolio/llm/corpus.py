@@ -20,12 +20,18 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     if repeated.count() == 0:
         return named
 
-    repeated = broadcast_if_small(repeated)
     row = F.struct("*")
     rank = F.struct(*(["text"] if "text" in named.columns else []), F.to_json(row))
-    rivals = named.join(repeated, "doc_id", "left_semi").select("doc_id", row.alias("row"), rank.alias("rank"))
+    ranked = named.select("doc_id", row.alias("row"), rank.alias("rank"))
+    rivals = ranked.join(broadcast_if_small(repeated), "doc_id", "left_semi")
     chosen = rivals.groupBy("doc_id").agg(F.max_by("row", "rank").alias("row")).select("row.*")
-    return named.join(repeated, "doc_id", "left_anti").unionByName(chosen)
+    return without_ids(named, repeated).unionByName(chosen)
+
+
+def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, with their columns in place, whose ``doc_id`` is not among the ``unwanted``, which are read twice."""
+    ids = broadcast_if_small(unwanted.select(F.col("doc_id").alias("unwanted_id")))
+    return documents.join(ids, F.col("doc_id") == ids["unwanted_id"], "left_anti")
 
 
 def document_texts(documents: DataFrame) -> DataFrame:

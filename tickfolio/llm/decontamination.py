@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickfolio.llm.corpus import one_row_per_id, plain_words
+from tickfolio.llm.corpus import one_row_per_id, plain_words, without_ids
 from tickfolio.llm.phrase_index import PhraseIndex
 from tickfolio.llm.staging import broadcast_if_small, scratch_space
 from tickfolio.workspace import materialize
@@ -57,8 +57,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, **rule: int
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
     """The documents, with all their columns, that ``contamination_report`` finds clean."""
-    contaminated = contamination_report(documents, benchmark, **rule).where("contaminated").select("doc_id")
-    return one_row_per_id(documents).join(broadcast_if_small(contaminated), "doc_id", "left_anti")
+    contaminated = contamination_report(documents, benchmark, **rule).where("contaminated")
+    return without_ids(one_row_per_id(documents), contaminated)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:

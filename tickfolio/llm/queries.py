@@ -9,6 +9,11 @@ from tickfolio.llm.decontamination import contamination_report
 from tickfolio.llm.encoding import Encoder
 from tickfolio.llm.exact_dedup import StreamingDeduplicator
 from tickfolio.llm.language import predict_language, train_language_model
+from tickfolio.llm.licenses import scan_licenses
+from tickfolio.llm.line_dedup import LineIndex, drop_common_lines
+from tickfolio.llm.mixing import Mix, schedule_sources
+from tickfolio.llm.near_duplicates import near_duplicate_classes
+from tickfolio.llm.passage_dedup import remove_repeated_passages
 from tickfolio.llm.staging import scratch_space
 from tickfolio.llm.token_files import read_token_files, write_token_files
 from tickfolio.sources.filesystem import literal_path
@@ -67,3 +72,44 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that chains of Jaccard similarity 0.8, on five-word shingles, connect."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop from every document the lines that ten or more documents have."""
+    documents = read_table(spark, data_dir, "documents")
+    cleaned = drop_common_lines(documents, LineIndex.build(documents))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document each string of 50 bytes that an earlier one has."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in a mix in which no source has over twice the average source's number."""
+    documents = read_table(spark, data_dir, "documents")
+    return schedule_sources(documents, Mix.balanced(documents))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licenses whose notices each document contains, and the best contained one."""
+    best = F.get("matches", 0)
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.size("matches").cast("bigint").alias("n_licenses"),
+        F.concat_ws(",", F.sort_array("matches.license")).alias("licenses"),
+        best["license"].alias("best_license"),
+        best["containment"].alias("containment"),
+    )
