@@ -1,9 +1,11 @@
 """The common factors behind asset returns, by singular value decomposition.
 
-There are many assets and few days, so tasks add up the days-by-days Gram matrix and only that is
-decomposed in one place. Its size does not depend on the number of assets.
+The matrix of assets by days stays spread over the tasks. Each pass multiplies a few directions by its
+Gram matrix, and what the best directions so far leave unexplained gives the next ones (block Krylov
+iteration). Only those directions, a few hundred numbers per day, are ever in one place.
 """
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,27 +14,55 @@ from pyspark.sql import DataFrame
 
 from tickfolio.models.vectors import MIN_RETURNS, ReturnSpace, return_histories, to_lists, to_matrix, vector_sum
 
-# Over thirty years of trading days, for a Gram matrix of half a gigabyte.
-MAX_DAYS = 8192
+logger = logging.getLogger(__name__)
+
+SEED = 7
+MAX_PASSES = 100
+
+# A pass takes this many directions more than there are factors, which speeds up close ones.
+SPARE_DIRECTIONS = 120
+
+# A factor has settled once its residual is this small a part of its strength.
+TOLERANCE = 1e-6
 
 # A factor that explains less than this share is rounding noise beyond the matrix's rank.
 NEGLIGIBLE_SHARE = 1e-12
 
 
-def _gram_matrix(histories: DataFrame, space: ReturnSpace) -> np.ndarray:
-    day_count = len(space.days)
-
+def _times_gram_matrix(histories: DataFrame, space: ReturnSpace, directions: np.ndarray) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((day_count, day_count))
+        products = np.zeros(directions.shape)
         for batch in batches:
             vectors = space.matrix(batch["date"], batch["daily_return"])
-            gram += vectors.T @ vectors
-        if gram.any():
-            yield pa.record_batch({"day": np.arange(day_count), "products": to_lists(gram)})
+            products += vectors.T @ (vectors @ directions)
+        yield pa.record_batch({"day": np.arange(len(products)), "products": to_lists(products)})
 
     sums = histories.mapInArrow(partial_sums, "day bigint, products array<double>").groupBy("day")
     rows = sums.agg(vector_sum("products").alias("products")).toArrow().sort_by("day")
-    return to_matrix(rows["products"], day_count)
+    return to_matrix(rows["products"], directions.shape[1])
+
+
+def _leading_directions(histories: DataFrame, space: ReturnSpace, factors: int) -> tuple[np.ndarray, np.ndarray]:
+    """The Gram matrix's largest eigenvalues, and their vectors as columns."""
+    day_count = len(space.days)
+    width = min(factors + SPARE_DIRECTIONS, day_count)
+    strengths, best, images = np.zeros(0), np.zeros((day_count, 0)), np.zeros((day_count, 0))
+    residuals = np.random.default_rng(SEED).normal(size=(day_count, width))
+    for _ in range(MAX_PASSES):
+        further = np.linalg.qr(np.hstack([best, residuals]))[0][:, best.shape[1] :]
+        if not further.size:
+            break
+        basis = np.hstack([best, further])
+        images = np.hstack([images, _times_gram_matrix(histories, space, further)])
+        strengths, mixtures = (np.flip(part, -1)[..., : 3 * width] for part in np.linalg.eigh(basis.T @ images))
+        best, images = basis @ mixtures, images @ mixtures
+        residuals = (images - best * strengths)[:, :width]
+        allowed = TOLERANCE * strengths[:factors] + NEGLIGIBLE_SHARE * strengths[0]
+        if (np.linalg.norm(residuals[:, :factors], axis=0) <= allowed).all():
+            break
+    else:
+        logger.warning("The factors had not settled after %d passes", MAX_PASSES)
+    return strengths[:factors], best[:, :factors]
 
 
 def return_factors(returns: DataFrame, factors: int = 5, min_returns: int = MIN_RETURNS) -> DataFrame:
@@ -42,15 +72,11 @@ def return_factors(returns: DataFrame, factors: int = 5, min_returns: int = MIN_
     """
     histories, space = return_histories(returns, min_returns)
     day_count = len(space.days)
-    if day_count > MAX_DAYS:
-        raise ValueError(f"The returns span {day_count} days; fit periods of at most {MAX_DAYS}")
-    gram = _gram_matrix(histories, space)
-
-    strengths, directions = np.linalg.eigh(gram)
-    # Every asset's vector has length 1, so the trace is the number of assets.
-    shares = (strengths / max(np.trace(gram), 1))[::-1][:factors]
+    strengths, directions = _leading_directions(histories, space, factors)
+    # Every asset's vector has length 1, so all strengths add up to the number of assets.
+    shares = strengths / max(histories.count(), 1)
     shares = shares[shares > NEGLIGIBLE_SHARE]
-    series = [values * np.sign(max(values, key=abs)) for values in directions.T[::-1][: len(shares)]]
+    series = [values * np.sign(max(values, key=abs)) for values in directions.T[: len(shares)]]
     table = pa.table(
         {
             "factor": np.repeat(np.arange(1, len(shares) + 1, dtype=np.int32), day_count),

@@ -5,6 +5,7 @@ whose centroid it correlates with most. A labelled asset is taken out of its own
 first, so its prediction never rests on its own label and doubles as a held-out test.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,16 @@ from tickfolio.models.vectors import (
     unit_rows,
     vector_sum,
 )
-from tickfolio.operators.sectors import MAX_SECTORS
+from tickfolio.operators.skew import union_all
+from tickfolio.workspace import materialize
 
+# Centroids go to the tasks in blocks of about this many entries, one pass over the assets for each.
+BLOCK_ENTRIES = 2**19
 
-def _centroids(labelled: DataFrame, space: ReturnSpace) -> pa.Table:
+_ASSETS_AT_ONCE = 1024
+
+
+def _centroids(labelled: DataFrame, space: ReturnSpace) -> DataFrame:
     """Each ``sector`` with its number of ``members`` and their summed ``vector``."""
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,42 +40,48 @@ def _centroids(labelled: DataFrame, space: ReturnSpace) -> pa.Table:
             matrix = space.matrix(batch["date"], batch["daily_return"])
             yield pa.record_batch({"sector": batch["sector"], "vector": to_lists(matrix)})
 
-    centroids = (
-        labelled.mapInArrow(vectors, "sector string, vector array<double>")
-        .groupBy("sector")
-        .agg(F.count("*").alias("members"), vector_sum("vector").alias("vector"))
-        .orderBy("sector")
-        .limit(MAX_SECTORS + 1)
-        .toArrow()
-    )
-    if len(centroids) > MAX_SECTORS:
-        raise ValueError(f"There are more than {MAX_SECTORS} sectors")
-    return centroids
+    by_sector = labelled.mapInArrow(vectors, "sector string, vector array<double>").groupBy("sector")
+    return by_sector.agg(F.count("*").alias("members"), vector_sum("vector").alias("vector"))
 
 
-def predict_sectors(returns: DataFrame, assets: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
-    """``asset_id``, ``sector`` and ``predicted_sector`` for the given assets that have enough returns."""
-    histories, space = return_histories(returns.join(assets, "asset_id", "left_semi"), min_returns, keep_flat=True)
-    histories = histories.join(assets.select("asset_id", "sector"), "asset_id")
-    centroids = _centroids(histories.where(F.col("sector").isNotNull()), space)
-    if not len(centroids):
-        return histories.select("asset_id", "sector", F.lit(None).cast("string").alias("predicted_sector"))
+def _nearest_sectors(histories: DataFrame, space: ReturnSpace, centroids: pa.Table) -> DataFrame:
+    """Each asset's best ``candidate`` among some centroids, with its ``distance``: minus their correlation."""
     names, members = centroids["sector"].combine_chunks(), centroids["members"].to_numpy()
     sums = to_matrix(centroids["vector"], len(space.days))
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        directions = unit_rows(sums).T
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(_ASSETS_AT_ONCE)):
             vectors = space.matrix(batch["date"], batch["daily_return"])
-            scores = vectors @ unit_rows(sums).T
+            scores = vectors @ directions
             labels = pc.index_in(batch["sector"], names).fill_null(-1).to_numpy()
             rows = np.flatnonzero(labels >= 0)
             own = labels[rows]
             with_peers = np.einsum("ij,ij->i", vectors[rows], unit_rows(sums[own] - vectors[rows]))
             scores[rows, own] = np.where(members[own] > 1, with_peers, -np.inf)
-            best = pa.array(scores.argmax(axis=1), mask=np.isneginf(scores).all(axis=1))
-            yield batch.select(["asset_id", "sector"]).append_column("predicted_sector", names.take(best))
+            best = {"distance": -scores.max(axis=1), "candidate": names.take(scores.argmax(axis=1))}
+            yield pa.record_batch({"asset_id": batch["asset_id"], **best}).filter(np.isfinite(best["distance"]))
+
+    return histories.mapInArrow(nearest, "asset_id bigint, distance double, candidate string")
+
+
+def predict_sectors(returns: DataFrame, assets: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
+    """``asset_id``, ``sector`` and ``predicted_sector`` for the given assets that have enough returns."""
+    histories, space = return_histories(returns.join(assets, "asset_id", "left_semi"), min_returns, keep_flat=True)
+    histories = histories.join(assets.select("asset_id", "sector"), "asset_id")
+    centroids = materialize(_centroids(histories.where(F.col("sector").isNotNull()), space))
+    blocks = math.ceil(centroids.count() * len(space.days) / BLOCK_ENTRIES)
 
-    return histories.mapInArrow(predict, "asset_id bigint, sector string, predicted_sector string")
+    candidates = []
+    for block in range(blocks):
+        some = centroids.where(F.pmod(F.xxhash64("sector"), blocks) == block).toArrow().sort_by("sector")
+        if len(some):
+            candidates.append(materialize(_nearest_sectors(histories, space, some)))
+    labels = histories.select("asset_id", "sector")
+    if not candidates:
+        return labels.withColumn("predicted_sector", F.lit(None).cast("string"))
+    best = F.min(F.struct("distance", "candidate"))["candidate"].alias("predicted_sector")
+    return labels.join(union_all(candidates).groupBy("asset_id").agg(best), "asset_id", "left")
 
 
 def held_out_accuracy(predictions: DataFrame) -> tuple[float | None, int]:
