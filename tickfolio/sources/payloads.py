@@ -1,5 +1,6 @@
 """A price provider's landed JSON responses, read into the same uncleaned bars as CSV files."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,16 +25,18 @@ def is_failed() -> Column:
     return ~F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def _with_document(responses: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def _with_document(responses: DataFrame) -> DataFrame:
     """Add ``document``: the parsed body, or null unless all of it is one well-formed JSON object.
 
     Spark's parser stops after the first value and salvages what it can from broken text. So the
-    body is put in a list before an end mark, which is reached only if the body was sound.
+    body is put in a list before an end mark, which is reached only if the body was sound. The mark is
+    new each time, so no body can hold it. Bars stay text here, so that an odd one harms no other.
     """
-    schema = ArrayType(columns(bars=ArrayType(columns(**dict.fromkeys(fields.values(), TEXT))), **{_END: TEXT}))
-    listed = F.concat(F.lit("["), "body", F.lit(f',{{"{_END}":""}}]'))
+    schema = ArrayType(columns(bars=ArrayType(TEXT), **{_END: TEXT}))
+    mark = uuid.uuid4().hex
+    listed = F.concat(F.lit("["), "body", F.lit(f',{{"{_END}":"{mark}"}}]'))
     values = F.col("values")
-    is_sound = (F.size(values) == 2) & F.get(values, 1)[_END].isNotNull()
+    is_sound = (F.size(values) == 2) & (F.get(values, 1)[_END] == mark)
     return (
         responses.withColumn("values", F.from_json(listed, schema, _STRICT_JSON))
         .withColumn("document", F.when(is_sound, F.get(values, 0)))
@@ -45,15 +48,16 @@ def read_price_payloads(payloads: DataFrame, fields: Mapping[str, str] = PROVIDE
     """One uncleaned bar per entry of each good response, with its ``response_id`` and ``bar_no``.
 
     A repeated response counts once. Bars dated outside the requested range are left out; those
-    with an unreadable date stay for cleaning to report.
+    with an unreadable date stay for cleaning to report, as do entries that are no objects, with null fields.
     """
     responses = payloads.where(~is_failed()).select("response_id", "ticker", "start_date", "end_date", "body")
-    bar = F.col("bar")
+    bar, bar_schema = F.col("bar"), columns(**dict.fromkeys(fields.values(), TEXT))
+    bars = F.transform("document.bars", lambda entry: F.from_json(entry, bar_schema, _STRICT_JSON))
     day = parse_date(bar[fields["date"]])
     is_outside = (day < F.col("start_date")) | (day > F.col("end_date"))
     return (
-        _with_document(responses.distinct(), fields)
-        .select("*", F.posexplode("document.bars").alias("place", "bar"))
+        _with_document(responses.distinct())
+        .select("*", F.posexplode(bars).alias("place", "bar"))
         .where(~is_outside.eqNullSafe(True))
         .select(
             "response_id",
@@ -64,12 +68,12 @@ def read_price_payloads(payloads: DataFrame, fields: Mapping[str, str] = PROVIDE
     )
 
 
-def failed_responses(payloads: DataFrame, fields: Mapping[str, str] = PROVIDER_FIELDS) -> DataFrame:
+def failed_responses(payloads: DataFrame) -> DataFrame:
     """The responses that failed, each with its ticker, status and ``error``. Having no bars is no failure."""
     error = (
         F.when(F.col("http_status").isNull(), "the request timed out")
         .when(is_failed(), F.format_string("the provider answered with status %d", "http_status"))
         .when(F.col("document").isNull(), "the body is not a well-formed JSON object")
     )
-    described = _with_document(payloads, fields).withColumn("error", F.explode(F.array_compact(F.array(error))))
+    described = _with_document(payloads).withColumn("error", F.explode(F.array_compact(F.array(error))))
     return described.select("response_id", "ticker", "http_status", "fetched_at", "error").distinct()
