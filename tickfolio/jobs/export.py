@@ -2,16 +2,23 @@
 
 from collections.abc import Sequence
 
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickfolio.sources.table import save
 
+# Spark pads the numbers in file names to five digits, so more files than this would not sort by name.
+MOST_FILES = 100_000
+
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def sort_series(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Sort ascending, with nulls last. Spark cuts ranges over all the columns, so a long series is split."""
-    return rows.orderBy(*map(F.asc_nulls_last, order))
+    """Sort ascending, with nulls last, into at most MOST_FILES ranges. They cut through a long series."""
+    ascending = [F.asc_nulls_last(name) for name in order]
+    if all(int(rows.sparkSession.conf.get(name, None) or 0) <= MOST_FILES for name in _PARTITION_SETTINGS):
+        return rows.orderBy(*ascending)
+    return rows.repartitionByRange(MOST_FILES, *ascending).sortWithinPartitions(*ascending)
 
 
 def export_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
@@ -21,9 +28,8 @@ def export_sorted(rows: DataFrame, order: Sequence[str], folder: str) -> DataFra
     the rows of the files before it.
     """
     exported = save(sort_series(rows, order), folder).select("*", "_metadata.file_name", "_metadata.row_index")
-    # One row per file, and so per shuffle partition.
-    files = exported.groupBy("file_name").count().toArrow().sort_by("file_name")
-    rows_before = pc.subtract(pc.cumulative_sum(files["count"]), files["count"])
-    offsets = rows.sparkSession.createDataFrame(files.append_column("rows_before", rows_before))
+    # One row per file, so both the window and the broadcast are bounded.
+    rows_before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    offsets = exported.groupBy("file_name").count().select("file_name", rows_before.alias("rows_before"))
     position = F.col("rows_before") + F.col("row_index") + 1
     return exported.join(F.broadcast(offsets), "file_name").select(position.alias("position"), *rows.columns)
