@@ -1,5 +1,8 @@
 """Reading tickers, numbers and dates from the text that price sources deliver."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ WHITE_SPACE = (
 # Senders write nothing, NA, N/A, NaN or null, in any case, where they have no number.
 MISSING_PATTERN = r"(?i:NA|N/A|NaN|null)?"
 DECIMAL_PATTERN = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+DATE_PARTS = ("yyyy", "MM", "dd")
 ISO_DATE_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
@@ -59,7 +63,21 @@ def parse_number(text: Column) -> Column:
     return storable(number_text(text).try_cast("double"))
 
 
-def parse_date(text: Column) -> Column:
-    """A date, or null unless the text is a real day written yyyy-MM-dd."""
+def parse_date(text: Column, other_formats: Sequence[str] = ()) -> Column:
+    """A date, or null unless the text is a real day written yyyy-MM-dd or in one of ``other_formats``.
+
+    A format has yyyy, MM and dd once each, for exactly that many digits. The first one that fits counts.
+    """
     bare = F.when(F.octet_length(text) == len("yyyy-MM-dd"), text).otherwise(strip(text))
-    return F.when(_matches(text, ISO_DATE_PATTERN), bare).try_cast("date")
+    day = F.when(_matches(text, ISO_DATE_PATTERN), bare).try_cast("date")
+    return F.coalesce(day, *(parse_date(_as_iso(text, date_format)) for date_format in other_formats))
+
+
+def _as_iso(text: Column, date_format: str) -> Column:
+    """Text in the format, rearranged to yyyy-MM-dd."""
+    pieces = re.split(f"({'|'.join(DATE_PARTS)})", date_format)
+    if sorted(pieces[1::2]) != sorted(DATE_PARTS) or re.search("[A-Za-z]", "".join(pieces[::2])):
+        raise ValueError(f"{date_format!r} must have {', '.join(DATE_PARTS)} once each, and no other letters")
+    groups = {part: rf"(?<{part}>\d{{{len(part)}}})" for part in DATE_PARTS}
+    pattern = "".join(groups.get(piece, re.escape(piece)) for piece in pieces)
+    return F.regexp_replace(strip(text), rf"\A{pattern}\z", "${yyyy}-${MM}-${dd}")

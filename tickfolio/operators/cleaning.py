@@ -4,7 +4,7 @@ Every function takes the seven bar fields, passes other columns through and need
 expressions are large and never change, so they are built once and not for every batch of a stream.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cache, reduce
 from operator import or_
 
@@ -25,14 +25,14 @@ class UnreadablePriceText(ValueError):
 
 
 @cache
-def _typing_steps() -> tuple[dict[str, Column], ...]:
+def _typing_steps(date_formats: tuple[str, ...]) -> tuple[dict[str, Column], ...]:
     """Successive projections. Each uses the results of the one before, which Spark then computes only once."""
     text = {name: F.col(name).cast("string") for name in BAR_FIELDS}
     return (
         {
             "delivered": F.struct(*(value.alias(name) for name, value in text.items())),
             "ticker": normalize_ticker(F.col("ticker")),
-            "date": parse_date(text["date"]),
+            "date": parse_date(text["date"], date_formats),
             **{name: number_text(text[name]) for name in NUMBER_FIELDS},
         },
         {"digits": F.struct(*NUMBER_FIELDS), **{name: F.col(name).try_cast("double") for name in NUMBER_FIELDS}},
@@ -40,15 +40,16 @@ def _typing_steps() -> tuple[dict[str, Column], ...]:
     )
 
 
-def coerce_price_types(raw: DataFrame) -> DataFrame:
+def coerce_price_types(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Normalise the ticker and type the other fields; missing and unreadable values become null.
 
     Fields may be text or already typed. Adds two structs: ``delivered`` has the fields as they
-    came, and ``digits`` the text that each number was read from.
+    came, and ``digits`` the text that each number was read from. ``date_formats``, such as
+    MM/dd/yyyy, are tried in turn on dates that are not written yyyy-MM-dd.
     """
     if isinstance(raw.schema["date"].dataType, TimestampType | TimestampNTZType):
         raw = raw.withColumn("date", F.col("date").cast("date"))
-    for step in _typing_steps():
+    for step in _typing_steps(tuple(date_formats)):
         raw = raw.withColumns(step)
     return raw
 
@@ -82,7 +83,7 @@ def _validation_reason() -> Column:
     )
 
 
-def screen_bars(raw: DataFrame) -> DataFrame:
+def screen_bars(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Clean and validate in one pass, keeping every row.
 
     ``reason`` says why a row must be dropped, and is null for a valid bar. The structs of
@@ -91,7 +92,7 @@ def screen_bars(raw: DataFrame) -> DataFrame:
     reason = F.coalesce(_cleaning_reason(), _validation_reason())
     # A filter cannot be pushed below a generator. Without this one, a filter on the reason would
     # be rewritten in terms of the raw text and parse each field again wherever it is mentioned.
-    return fill_missing_volume(coerce_price_types(raw).withColumn("reason", F.explode(F.array(reason))))
+    return fill_missing_volume(coerce_price_types(raw, date_formats).withColumn("reason", F.explode(F.array(reason))))
 
 
 def is_valid() -> Column:
@@ -146,21 +147,21 @@ def drop_missing_close(raw: DataFrame) -> DataFrame:
     return raw.where(~is_missing(F.col("close").cast("string")))
 
 
-def clean_prices(raw: DataFrame, strict: bool = False) -> DataFrame:
+def clean_prices(raw: DataFrame, strict: bool = False, date_formats: Sequence[str] = ()) -> DataFrame:
     """Normalise tickers, drop rows without a close, fill missing volume and type the fields.
 
     Rows with unreadable text are left out; ``unreadable_rows`` returns them. With ``strict``
     they raise ``UnreadablePriceText`` instead. Repeated rows stay.
     """
-    screened = screen_bars(raw)
+    screened = screen_bars(raw, date_formats)
     if strict:
         require_readable(screened)
     return as_typed(screened.where(is_cleaned()))
 
 
-def unreadable_rows(raw: DataFrame) -> DataFrame:
+def unreadable_rows(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The rows that ``clean_prices`` sets aside, as they were delivered."""
-    return as_delivered(screen_bars(raw).where(is_unreadable()))
+    return as_delivered(screen_bars(raw, date_formats).where(is_unreadable()))
 
 
 def validate_bars(bars: DataFrame) -> DataFrame:
@@ -169,9 +170,9 @@ def validate_bars(bars: DataFrame) -> DataFrame:
     return bars.where(_validation_reason().isNull() & has_volume)
 
 
-def valid_bars(raw: DataFrame) -> DataFrame:
+def valid_bars(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """``clean_prices`` and then ``validate_bars``, parsing each field once."""
-    return as_typed(screen_bars(raw).where(is_valid()))
+    return as_typed(screen_bars(raw, date_formats).where(is_valid()))
 
 
 def storable_bars(raw: DataFrame) -> DataFrame:
