@@ -23,9 +23,9 @@ CONVERSIONS = [
     ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes?"}]}, "speakers", EXCHANGE),
     ({"instruction": "Hi", "input": "", "output": "Yes?"}, "instruction", EXCHANGE),
     ({"instruction": "Hi", "input": None, "output": "Yes?"}, "instruction", EXCHANGE),
-    ({"instruction": "Add", "input": "1 1", "output": "2"}, "instruction", [("user", "Add\n\n1 1"), ("assistant", "2")]),
+    ({"instruction": "Add", "input": "1", "output": "2"}, "instruction", [("user", "Add\n\n1"), ("assistant", "2")]),
     ({"completion": "Yes?", "prompt": "Hi", "meta": {"prompt": "x"}}, "prompt_completion", EXCHANGE),
-    ({"system": "Be brief", "prompt": "Hi", "response": "Yes?"}, "prompt_response", [("system", "Be brief"), *EXCHANGE]),
+    ({"system": "Be kind", "prompt": "Hi", "response": "Yes?"}, "prompt_response", [("system", "Be kind"), *EXCHANGE]),
     ({"question": {"text": "Hi", "votes": 3}, "answer": {"text": "Yes?"}}, "question_answer", EXCHANGE),
     ({"messages": [{"role": "tool", "content": None}, {"content": "x"}]}, "messages", [("tool", ""), ("", "x")]),
     ({"question.text": "Hi", "answer.text": "Yes?"}, None, []),
@@ -46,7 +46,8 @@ def expected_summary(conv_id, turns):
 
 
 def read_back(records, **options):
-    return values(summarize_formatted(format_conversations(canonical_turns(records), **options)).drop("formatted_chars"))
+    formatted = format_conversations(canonical_turns(records), **options)
+    return values(summarize_formatted(formatted).drop("formatted_chars"))
 
 
 def test_each_layout_is_recognised_and_converted(frame):

@@ -7,7 +7,12 @@ from tests.support import values
 
 QUESTION = prose(500, 30)
 CLEAN = [(number, prose(number, 200)) for number in range(1, 101)]
-PLANTED = [(201, "12 34"), (202, prose(1, 200)), (203, edited(prose(2, 200), 1, 2)), (204, f"{QUESTION} {prose(501, 9)}")]
+UNWANTED = [
+    (201, "12 34"),
+    (202, prose(1, 200)),
+    (203, edited(prose(2, 200), 1, 2)),
+    (204, f"{QUESTION} {prose(501, 9)}"),
+]
 
 
 @pytest.fixture
@@ -23,7 +28,7 @@ def data_dir(corpus, frame, tmp_path):
 
 
 def test_each_stage_drops_what_it_should_and_nothing_else(spark, data_dir):
-    folder = data_dir([*CLEAN, *PLANTED, *ODD_ROWS])
+    folder = data_dir([*CLEAN, *UNWANTED, *ODD_ROWS])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     dropped = {}
     for name, stage in corpus_pipeline.STAGES:

@@ -93,7 +93,7 @@ def _post_pieces(
     for chunk in chunks(batches, "content"):
         pieces = cut_pieces(chunk["content"].to_pylist(), length, anchor_length)
         doc_ids = chunk["doc_id"].to_numpy()[pieces.texts]
-        _, firsts, places, counts = np.unique(pieces.anchors, return_index=True, return_inverse=True, return_counts=True)
+        _, firsts, places, counts = np.unique_all(pieces.anchors)
         common = counts[places] > _COMMON_PIECES
         # One piece of a common anchor still goes to the anchor's bucket, to tell the pieces of other chunks.
         spread = common.copy()

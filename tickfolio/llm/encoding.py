@@ -62,6 +62,7 @@ class Encoder:
     def _encode_each(self, strings: list[str]) -> list[bytes]:
         encoded = []
         for first in range(0, len(strings), _STRINGS_PER_CALL):
-            some = self.tokenizer.encode_batch_fast(strings[first : first + _STRINGS_PER_CALL], add_special_tokens=False)
-            encoded += [np.array(encoding.ids, self.id_type).tobytes() for encoding in some]
+            some = strings[first : first + _STRINGS_PER_CALL]
+            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            encoded += [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
         return encoded

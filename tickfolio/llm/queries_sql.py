@@ -38,7 +38,9 @@ runs AS (
            unnest([words[start:start + size - 1] FOR start IN generate_series(1, len(words) - size + 1)]) AS phrase
     FROM texts JOIN (SELECT DISTINCT size FROM windows) ON size <= len(words)
 ),
-hit_words AS (SELECT doc_id, item_id, unnest(range(first, first + size)) AS place FROM runs JOIN windows USING (phrase)),
+hit_words AS (
+    SELECT doc_id, item_id, unnest(range(first, first + size)) AS place FROM runs JOIN windows USING (phrase)
+),
 hits AS (
     SELECT doc_id, len(any_value(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256
