@@ -9,7 +9,7 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
-from tickfolio.schemas import ASSET_CLASSES, BAR_FIELDS, SECTORS
+from tickfolio.schemas import ASSET_CLASSES, BAR_FIELDS, LEGACY_ROWS, SECTORS, STORED_TABLES
 
 BIG = 2**40
 MANAGER_IDS = [-3, 1, 2, 5, 8, BIG, BIG + 1]
@@ -64,6 +64,7 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
         "price_payloads": _price_payloads(draw),
         "holding_changes": _holding_changes(draw),
         "staged_rows": _staged_rows(draw),
+        "legacy_rows": _legacy_rows(draw),
     }
 
 
@@ -229,3 +230,27 @@ def _staged_rows(draw):
         )
         for key in range(250)
     ]
+
+
+def _legacy_rows(draw):
+    sound = {
+        **dict.fromkeys(["manager_id", "portfolio_id", "asset_id", "dividend_id"], [*range(25), BIG]),
+        **dict.fromkeys(["firm_name", "strategy_type", "benchmark"], ["", "𝔸" * 100]),
+        **dict.fromkeys(["allocation_pct", "weight_pct", "target_pct", "dividend_amount"], [0, 100]),
+        **dict.fromkeys(["price_date", "payment_date"], DAYS[:2]),
+        "ticker": [*TICKERS, "hot", "HOT ", "X" * 20],
+        "asset_class": ASSET_CLASSES,
+        "sector": [*SECTORS, None],
+        "created_at": [START],
+        "low": [-1],
+    }
+    unsound = {"firm_name": "x" * 256, "benchmark": "x" * 101, "ticker": "X" * 21, "asset_class": "x" * 51}
+    unsound |= {"sector": "Mining", "weight_pct": 100.01, "target_pct": -1, "dividend_amount": -1}
+
+    def row(row_id):
+        values = {name: draw.choice(choices) for name, choices in sound.items()}
+        values |= {name: _maybe(draw, unsound.get(name), 0.3) for name in sound if draw.random() < 0.04}
+        values |= {"row_id": row_id, "table_name": draw.choice([*(spec.name for spec in STORED_TABLES), "Assets"])}
+        return tuple(map(values.get, LEGACY_ROWS.columns))
+
+    return [row(row_id) for row_id in draw.sample(range(-50, 950), 500)]

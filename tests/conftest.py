@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests import awkward_tables
-from tests.support import arrow_table, settings, write_tables
+from tests.support import arrow_table, write_tables
 from tickfolio.operators.skew import ROWS_PER_SHARD_SETTING
 from tickfolio.session import build_session
+from tickfolio.workspace import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,14 +36,20 @@ def frame(spark):
     return build
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -58,12 +65,12 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def tiny_shards(spark):
     """Make a handful of rows count as a hot key, so that small inputs take the paths meant for skew."""
-    with settings(spark, {ROWS_PER_SHARD_SETTING: "3"}):
+    with session_settings(spark, {ROWS_PER_SHARD_SETTING: "3"}):
         yield
 
 
 @pytest.fixture
 def separate_partitions(spark):
     """Keep small shuffles spread over several tasks."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

@@ -1,7 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
@@ -10,11 +10,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from tickfolio.schemas import TABLES
+from tickfolio.sources import filesystem
 
 
 def day(number: int) -> date:
@@ -52,19 +53,18 @@ def series(rows: DataFrame, column: str, order: str = "date") -> list:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
+def crash_after_write(monkeypatch, folder: str = "") -> Iterator[None]:
+    """Make the application die just after a table whose path contains ``folder`` has committed a write."""
+    create_marker = filesystem.create_marker
+
+    def write_and_die(spark, path):
+        create_marker(spark, path)
+        if folder in path:
+            raise OSError("lost the application")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(filesystem, "create_marker", write_and_die)
         yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

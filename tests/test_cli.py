@@ -6,7 +6,7 @@ from tickfolio.schemas import BAR_FIELDS, RAW_PRICES
 
 
 def test_set_up_load_and_report(spark, tmp_path, capsys):
-    for name in ("source", "landing"):
+    for name in ("source", "landing", "senders"):
         (tmp_path / name).mkdir()
     source = write_tables(
         tmp_path / "source", assets=[(1, "ACME", "Equities")], portfolio_holdings=[(7, 1, 100, 10, 4)]
@@ -15,15 +15,19 @@ def test_set_up_load_and_report(spark, tmp_path, capsys):
     (tmp_path / "landing" / "feed.csv").write_text(
         f"{','.join(RAW_PRICES.columns)}\n1,north,a,,ACME,{day(2)},6,6,6,6,0,"
     )
+    for number in (3, 4):
+        (tmp_path / "senders" / f"{number}.csv").write_text(f"{','.join(BAR_FIELDS)}\nACME,2026010{number},7,7,7,7,0")
     store, report = f"{tmp_path}/store", f"{tmp_path}/report"
 
     cli.main(["create-tables", store, "--source", source])
     cli.main(["load-files", store, f"{tmp_path}/prices.csv"])
     cli.main(["stream", store, "prices", f"{tmp_path}/landing"])
-    cli.main(["query", store, "portfolio_valuation", "--output", report])
+    cli.main(["load-new-files", store, f"{tmp_path}/senders", "--date-format", "yyyyMMdd", "--files-per-batch", "1"])
+    cli.main(["compact", store])
+    cli.main(["query", store, "portfolio_valuation", "--end", str(day(3)), "--output", report])
 
-    assert capsys.readouterr().out.count("upserted=1") == 2
-    assert values(spark.read.parquet(report)) == [(7, day(1), 50), (7, day(2), 60)]
+    assert capsys.readouterr().out.count("upserted=1") == 4
+    assert values(spark.read.parquet(report)) == [(7, day(1), 50), (7, day(2), 60), (7, day(3), 70)]
 
 
 def test_the_help_describes_every_query(capsys):

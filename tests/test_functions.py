@@ -7,10 +7,11 @@ import pytest
 from hypothesis import strategies
 from pyspark.sql import functions as F
 
-from tests.support import day, series, settings, values
+from tests.support import day, series, values
 from tickfolio.functions import money
 from tickfolio.operators.calendar import TradingCalendar
 from tickfolio.operators.feeds import convert_market_time
+from tickfolio.workspace import session_settings
 
 LARGEST = Decimal("999999999999.999999")
 amounts = strategies.decimals(-LARGEST, LARGEST, places=6)
@@ -57,7 +58,7 @@ def test_market_time_in_any_session_zone(spark, frame, zone):
         datetime(2026, 3, 8, 0, 30, 59, 999_999, tzinfo=UTC),
     ]
     rows = frame("id int, received_at timestamp", *enumerate(instants))
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         converted = convert_market_time(rows)
         assert values(converted, "id", "local_time", "next_run_utc") == [
             (0, "2026-03-06 00:00:00", "2026-03-06 16:00:00"),

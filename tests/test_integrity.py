@@ -21,7 +21,7 @@ def test_a_refused_request_does_not_take_its_key(frame):
     screened = integrity.screen_inserts(requests, ASSETS, {"assets": stored})
     assert series(screened, "outcome", "request_id") == ["bad_value", "inserted", *["duplicate_key"] * 2, "inserted"]
 
-    numbered = integrity.assign_ids(screened.where("outcome = 'inserted'"), ASSETS, stored, datetime.now(UTC))
+    numbered = integrity.assign_ids(screened.where("outcome = 'inserted'"), ASSETS, 40, datetime.now(UTC))
     assert values(numbered.where("created_at is not null"), "ticker", "asset_id") == [("NEW", 41), ("old", 42)]
 
     clashes = integrity.check_unique_keys(requests, stored, ASSETS.unique)
@@ -42,6 +42,7 @@ def test_the_audit_counts_what_other_writers_broke(spark, tmp_path):
     assert values(audit_stored_tables(spark, data_dir).where("violations > 0")) == [
         ("assets", "asset_class", "allowed", 1),
         ("assets", "asset_id", "unique", 1),
+        ("assets", "created_at", "not_null", 5),
         ("assets", "ticker", "not_null", 2),
         ("assets", "ticker", "unique", 2),
         ("dividends", "dividend_amount", "range", 1),

@@ -7,14 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, day, run_sql, values, write_tables
-from tickfolio.jobs import ingest, maintenance, reports
-from tickfolio.jobs.export import export_sorted
-from tickfolio.operators.calendar import TradingCalendar
+from tests.support import assert_same_rows, day, run_sql, series, values, write_tables
+from tickfolio.jobs import export, ingest, maintenance, reports
 from tickfolio.operators.cleaning import UnreadablePriceText
+from tickfolio.operators.integrity import INSERT_TARGETS
 from tickfolio.operators.valuation import portfolio_valuation
 from tickfolio.plans import maintenance_sql
-from tickfolio.schemas import BAR_FIELDS, MARKET_PRICES, RAW_PRICES, STORED_TABLES
+from tickfolio.schemas import BAR_FIELDS, HOLDING_CHANGES, MARKET_PRICES, PORTFOLIO_HOLDINGS, RAW_PRICES, STORED_TABLES
 from tickfolio.sources.csv_files import CsvSources
 from tickfolio.sources.database import PriceDatabase
 from tickfolio.sources.store import Store
@@ -43,6 +42,17 @@ def sources(spark, tmp_path):
     return write
 
 
+@pytest.fixture
+def feed(frame):
+    """Feed rows of flat bars, with line ids from 0."""
+
+    def build(*bars):
+        fields = [(ticker, str(when), *[str(close)] * 4) for ticker, when, close in bars]
+        return frame(RAW_PRICES.schema, *((line, "feed", "file", None, *bar) for line, bar in enumerate(fields)))
+
+    return build
+
+
 def stored_closes(store):
     return values(store["market_prices"], "price_date", "close")
 
@@ -116,9 +126,9 @@ def test_tables_are_created_once_and_keep_their_values(spark, awkward, tmp_path)
 
 
 def test_only_accepted_inserts_reach_the_tables(awkward):
-    before = {spec.name: awkward[spec.name] for spec in maintenance.INSERT_TARGETS}
+    before = {spec.name: awkward[spec.name] for spec in INSERT_TARGETS}
     outcomes = maintenance.insert_staged_rows(awkward, awkward["staged_rows"]).where("outcome = 'inserted'").collect()
-    for spec in maintenance.INSERT_TARGETS:
+    for spec in INSERT_TARGETS:
         new_ids = [row.new_id for row in outcomes if row.target_table == spec.name]
         added = awkward[spec.name].exceptAll(before[spec.name])
         assert new_ids and awkward[spec.name].count() - before[spec.name].count() == added.count() == len(new_ids)
@@ -163,18 +173,110 @@ def test_the_evening_run_replaces_its_reports(awkward):
 
 
 def test_restated_values_equal_a_valuation_from_scratch(awkward):
-    calendar = TradingCalendar.of(awkward["market_prices"])
     reports.load_and_restate_valuations(awkward, awkward["raw_prices"])
-    from_scratch = portfolio_valuation(awkward["portfolio_holdings"], awkward["market_prices"], calendar)
+    from_scratch = portfolio_valuation(awkward["portfolio_holdings"], awkward["market_prices"], exact=True)
     assert_same_rows(reports.valuation_table(awkward).read(), from_scratch)
 
 
-def test_exported_files_are_in_order_by_name(spark, frame, tmp_path, separate_partitions):
+def test_a_correction_restates_the_days_it_is_carried_to(spark, tmp_path, feed):
+    closes = [(1, 1, 10), (1, 2, 11), (1, 5, 12), (2, 1, 20), (2, 2, None), (2, 5, 22)]
+    data_dir = write_tables(
+        tmp_path,
+        assets=[(1, "A"), (2, "B"), (3, "C")],
+        market_prices=[(asset, day(n), None, None, None, close) for asset, n, close in closes],
+        portfolio_holdings=[(7, 1, 0, 10), (7, 2, 0, 5), (7, 3, 0, 1), (8, 3, 0, 1)],
+    )
+    batch = feed(("B", day(1), 21), ("A", day(5), 12), ("C", day(4), 1), ("A", day(9), 50))
+    assert values(reports.load_and_restate_valuations(Store(spark, data_dir), batch)) == [
+        (7, day(1), 200, 205),
+        (7, day(2), 210, 215),
+        (7, day(5), 230, 231),
+        (8, day(5), None, 1),
+    ]
+
+
+def test_a_correction_that_another_load_applied_is_restated_too(store, frame, feed):
+    store.table("portfolio_holdings").replace(frame(PORTFOLIO_HOLDINGS.schema, (7, 1, 100, 10)))
+    assert values(reports.load_and_restate_valuations(store, feed())) == []
+    ingest.upsert_prices(store, feed(("ACME", day(1), 9)))
+    assert values(reports.load_and_restate_valuations(store, feed(("ACME", day(2), 8)))) == [(7, day(1), 50, 90)]
+    assert values(reports.valuation_table(store).read()) == [(7, day(1), 90), (7, day(2), 80)]
+
+
+def test_rejected_dates_are_recovered_without_overwriting_later_lines(spark, store, feed):
+    raw = feed(
+        ("ACME", "01/02/2026", 6),
+        ("ACME", day(2), 7),
+        ("acme", " 20260103 ", 8),
+        ("ACME", "1/4/2026", 9),
+        ("ACME", "02/30/2026", 9),
+        ("ACME", "20260103", -1),
+        ("WHO", "20260103", 9),
+    )
+    ingest.upsert_prices(store, raw)
+    for _ in range(2):
+        assert values(ingest.reload_rejected_bars(store, raw)) == [
+            (0, day(2), "superseded", 7),
+            (2, day(3), "loaded", 8),
+            (3, None, "unreadable_date", None),
+            (4, None, "unreadable_date", None),
+            (5, day(3), "invalid", None),
+            (6, day(3), "unmapped", None),
+        ]
+        assert stored_closes(store) == [(day(1), 5), (day(2), 7), (day(3), 8)]
+    assert set(values(spark.read.parquet(f"{store.folder}/runs/*/rejected_bars"), "line_id")) == {3, 4, 5, 6}
+
+
+def test_the_daily_load_takes_other_date_formats(store, sources):
+    run = sources(("ACME", "02.01.2026", 6), ("ACME", "03x01x2026", 7))
+    ingest.ingest_prices(store, run, date_formats=["dd.MM.yyyy"])
+    assert stored_closes(store) == [(day(1), 5), (day(2), 6)]
+    with pytest.raises(ValueError, match="once each"):
+        ingest.ingest_prices(store, sources(), date_formats=["dd MMM yyyy"])
+
+
+def test_files_are_loaded_into_a_database_that_keeps_its_keys(spark, store, sources, frame, caplog):
+    database = PriceDatabase.embedded(spark)
+    assert ingest.ingest_prices_database(database, sources(("ACME", day(1), 6)), store.new_run_folder()).upserted == 0
+    assert "nothing to load" in caplog.text
+
+    database.append("assets", store["assets"].select("asset_id", "ticker"))
+    run = sources(("ACME", day(1), 6), ("ACME", day(1), 7), ("WHO", day(1), 1))
+    summary = ingest.ingest_prices_database(database, run, store.new_run_folder())
+    assert (summary.upserted, summary.skipped_tickers, summary.source_failures) == (2, 1, 1)
+    assert database.control_totals() == (1, 28, 0)
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        database.upsert_prices(frame(MARKET_PRICES.schema, (9, day(1))))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.append("assets", frame("asset_id bigint, ticker string", (2, "ACME")))
+
+
+def test_statements_split_trading_from_the_market_and_replace_only_their_months(spark, tmp_path, frame):
+    closes = [(5, 10), (6, 12), (33, 15), (61, 12)]
+    store = Store(spark, write_tables(tmp_path, market_prices=[(1, day(n), 1, 1, 1, close) for n, close in closes]))
+    log = [(1, 7, 1, day(2), 10), (2, 7, 1, day(31), 30), (3, 7, 1, day(33), -10), (4, 8, 9, day(1), 5)]
+    january = (7, day(1), 0, 340, 20, 360)
+    february = (7, day(32), 360, -600, 90, -150)
+    march = (7, day(60), -150, 0, 30, -120)
+
+    published = reports.publish_statements(store, frame(HOLDING_CHANGES.schema, *log))
+    assert values(published.drop("time_weighted_return")) == [january, february, march]
+    assert series(published, "time_weighted_return", "month_start") == pytest.approx([0.2, 0.25, 0.2])
+    again = reports.publish_statements(store, frame(HOLDING_CHANGES.schema, *log), day(40), day(41))
+    assert values(again) == values(published)[1:2]
+
+    reports.publish_statements(store, frame(HOLDING_CHANGES.schema, log[-1]), day(32), day(32))
+    assert values(reports.statement_table(store).read().drop("time_weighted_return")) == [january, march]
+
+
+@pytest.mark.parametrize("most_files", [3, export.MOST_FILES])
+def test_exported_files_are_in_order_by_name(frame, tmp_path, separate_partitions, monkeypatch, most_files):
+    monkeypatch.setattr(export, "MOST_FILES", most_files)
     tickers = ["B", None, "a", "Å", "\uffff", "𝔸"]
     rows = frame("id int, ticker string", *((n, tickers[n % 6]) for n in range(120)))
-    exported = export_sorted(rows, ["ticker", "id"], f"{tmp_path}/export")
+    exported = export.export_sorted(rows, ["ticker", "id"], f"{tmp_path}/export")
     files = sorted(tmp_path.glob("export/*.parquet"))
     expected = [n for place in (0, 2, 3, 4, 5, 1) for n in range(place, 120, 6)]
-    assert len(files) > 1
+    assert 1 < len(files) <= most_files
     assert [n for file in files for n in pq.read_table(file)["id"].to_pylist()] == expected
     assert values(exported, "position", "id") == list(enumerate(expected, 1))

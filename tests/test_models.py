@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, day, run_sql, values
 from tickfolio.models import anomalies, factors, sectors, styles, volatility
+from tickfolio.operators.performance import sector_return_contribution
 from tickfolio.plans import feeds, feeds_sql, models, prices, prices_sql
 from tickfolio.plans.common_sql import ASSET_RETURNS
 from tickfolio.schemas import ASSETS, MARKET_PRICES
@@ -98,6 +99,24 @@ def test_styles_are_settled_and_do_not_depend_on_partitioning(spark, sample_dir,
     )
 
 
+def test_any_number_of_sectors_can_be_predicted_clustered_and_attributed(spark):
+    assets = spark.range(6000).selectExpr("id AS asset_id", "'Equities' AS asset_class", "string(id div 2) AS sector")
+    held = assets.selectExpr("asset_id div 100 AS portfolio_id", "asset_id", "1 AS weight_pct")
+    returns = assets.selectExpr("*", "explode(sequence(DATE '2026-01-01', DATE '2026-07-19')) AS date").selectExpr(
+        "asset_id", "date", "hash(sector, date) % 100 / 10000 AS daily_return"
+    )
+    assert sectors.held_out_accuracy(sectors.predict_sectors(returns, assets)) == (1, 6000)
+    assert set(values(styles.cluster_portfolio_styles(held, assets), "cluster")) == set(range(8))
+    assert sector_return_contribution(held, returns, assets).count() == 3000 * 3
+
+
+def test_factors_can_span_any_number_of_days(frame):
+    waves = [np.sin(np.arange(9000) * 2 * np.pi / period) for period in (10, 10, 10, 9)]
+    returns = [(asset, day(n), value) for asset, wave in enumerate(waves) for n, value in enumerate(wave)]
+    shares = factors.return_factors(frame(RETURNS, *returns)).select("factor", "explained_share").distinct()
+    assert values(shares) == [(1, pytest.approx(0.75)), (2, pytest.approx(0.25))]
+
+
 def test_equal_mixes_share_a_cluster(frame):
     assets = frame(ASSETS.schema, (1, "A", "Cash", None), (2, "B", "Equities", "Energy"))
     held = frame(

@@ -2,19 +2,20 @@
 
 import logging
 import re
+import threading
 
 import pytest
 
-from tests.support import settings
 from tickfolio.operators.cleaning import valid_bars
-from tickfolio.plans import feeds, holdings, performance, prices, valuation
+from tickfolio.plans import feeds, holdings, loads, performance, prices, valuation
 from tickfolio.sources.store import Store
+from tickfolio.workspace import COUNTING_THREAD, session_settings
 
 
 @pytest.fixture
 def physical_plan(spark, capsys):
     def explain(rows) -> str:
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
             rows.explain()
         return capsys.readouterr().out
 
@@ -44,7 +45,13 @@ def test_returns_and_rolling_statistics_share_one_shuffle_and_sort(spark, sample
 
 
 @pytest.mark.parametrize(
-    "query", [valuation.daily_drawdown, valuation.drawdown_episodes, performance.sector_return_contribution]
+    "query",
+    [
+        valuation.portfolio_valuation,
+        valuation.daily_drawdown,
+        valuation.drawdown_episodes,
+        performance.sector_return_contribution,
+    ],
 )
 def test_holding_days_are_never_shuffled(spark, sample_dir, physical_plan, query):
     after_unpacking, _ = physical_plan(query(spark, sample_dir)).split("posexplode")
@@ -56,11 +63,23 @@ def test_top_lists_are_thinned_before_the_shuffle(spark, sample_dir, physical_pl
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(query(spark, sample_dir)))
 
 
+@pytest.mark.parametrize("query", [feeds.validate_bars, feeds.price_outliers, valuation.portfolio_valuation])
+def test_counting_and_sorting_need_no_checkpoint(spark, sample_dir, physical_plan, query):
+    assert "ExistingRDD" not in physical_plan(query(spark, sample_dir))
+
+
+def test_an_upsert_labels_its_rows_without_a_join(spark, awkward_dir, physical_plan):
+    assert not re.search("Join|Exchange", physical_plan(loads.upsert_prices(spark, awkward_dir)))
+
+
 def test_plans_log_what_they_drop_and_flag(spark, sample_dir, caplog):
+    other_threads = set(threading.enumerate())
     with caplog.at_level(logging.INFO, "tickfolio"):
         cleaned, valid = feeds.clean_prices(spark, sample_dir).count(), feeds.validate_bars(spark, sample_dir).count()
         flagged = feeds.price_outliers(spark, sample_dir, threshold=2.5).where("is_outlier").count()
         unpriced = holdings.unrealized_gain_loss(spark, sample_dir).where("current_price is null").count()
+        for counter in set(threading.enumerate()) - other_threads:
+            counter.join(timeout=20 if counter.name == COUNTING_THREAD else 0)
     assert f"Dropped {cleaned - valid} impossible bar(s) out of {cleaned}" in caplog.text
     assert f"Flagged {flagged} anomalous" in caplog.text
     assert f" {unpriced} holding(s) have no price" in caplog.text

@@ -6,16 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings, values
+from tests.support import assert_same_rows, values
 from tickfolio.operators.ordering import over_trailing_rows, with_rank
-from tickfolio.operators.skew import (
-    ROWS_PER_SHARD_SETTING,
-    HotKeys,
-    latest_per_key,
-    salted_join,
-    use_all_cores,
-    with_group_aggregates,
-)
+from tickfolio.operators.skew import ROWS_PER_SHARD_SETTING, HotKeys, latest_per_key, salted_join, with_group_aggregates
+from tickfolio.workspace import session_settings
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +27,7 @@ def test_trailing_windows_do_not_depend_on_the_cuts(spark, skewed, shard_rows):
         recent = F.sum("amount").over(window.rowsBetween(-6, 0))
         return rows.withColumns({"oldest": F.lag("id", 6).over(window), "recent": recent})
 
-    with settings(spark, {ROWS_PER_SHARD_SETTING: str(shard_rows)}):
+    with session_settings(spark, {ROWS_PER_SHARD_SETTING: str(shard_rows)}):
         sliced = over_trailing_rows(skewed, ["key"], ["step"], ["id"], 6, compute)
     assert_same_rows(sliced, compute(skewed, Window.partitionBy("key").orderBy("step", "id")))
 
@@ -44,7 +38,7 @@ def test_no_window_holds_a_long_group_whole(spark):
     def count_window(rows, window):
         return rows.withColumn("rows_before", F.row_number().over(window))
 
-    with settings(spark, {ROWS_PER_SHARD_SETTING: "500"}):
+    with session_settings(spark, {ROWS_PER_SHARD_SETTING: "500"}):
         sliced = over_trailing_rows(copies, ["key"], ["step"], ["id"], 20, count_window)
     assert sliced.count() == 50_000
     assert sliced.agg(F.max("rows_before")).first()[0] < 5_000
@@ -53,7 +47,7 @@ def test_no_window_holds_a_long_group_whole(spark):
 @pytest.mark.parametrize("shard_rows", [1, 3, 40])
 def test_ranks_do_not_depend_on_the_cuts(spark, skewed, shard_rows):
     score = F.nullif(F.col("step"), F.lit(9)) / 3
-    with settings(spark, {ROWS_PER_SHARD_SETTING: str(shard_rows)}):
+    with session_settings(spark, {ROWS_PER_SHARD_SETTING: str(shard_rows)}):
         ranked = with_rank(skewed, ["key"], score, "id")
     plain = F.rank().over(Window.partitionBy("key").orderBy(score)).cast("bigint")
     assert_same_rows(ranked, skewed.withColumn("rank", plain))
@@ -67,7 +61,7 @@ def test_a_salted_join_is_a_join(tiny_shards, skewed, frame, how):
 
 
 def test_only_hot_keys_are_sharded(spark, skewed):
-    with settings(spark, {ROWS_PER_SHARD_SETTING: "50"}):
+    with session_settings(spark, {ROWS_PER_SHARD_SETTING: "50"}):
         hot = HotKeys.find(skewed, "key")
     shards = skewed.groupBy("key", hot.shard("id").alias("shard")).count()
     assert max(values(shards, "count")) < 75
@@ -80,13 +74,6 @@ def test_group_aggregates_of_hot_groups(tiny_shards, skewed):
     assert values(found, "id", "whole") == values(plain, "id", "whole")
 
 
-def test_only_inputs_of_a_few_megabytes_are_spread(spark):
-    tiny, modest, large = (spark.range(0, rows, 1, 1) for rows in (100, 100_000, 10**10))
-    assert use_all_cores(tiny, "id") is tiny and use_all_cores(large, "id") is large
-    tasks = use_all_cores(modest, "id").select(F.spark_partition_id()).distinct().count()
-    assert tasks == min(spark.sparkContext.defaultParallelism, 6)
-
-
 def test_the_latest_row_wins_whole(frame):
     rows = frame("key int, file int, line int, amount int", (1, 1, 9, 10), (1, 2, 1, None), (2, 1, 1, 30))
     assert values(latest_per_key(rows, ["key"], ["file", "line"])) == [(1, 2, 1, None), (2, 1, 1, 30)]

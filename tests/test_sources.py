@@ -7,12 +7,13 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, series, settings, values
+from tests.support import assert_same_rows, run_sql, series, values
 from tickfolio.plans.loads import price_source_status
 from tickfolio.plans.loads_sql import PRICE_SOURCE_STATUS
 from tickfolio.schemas import BAR_FIELDS, PRICE_PAYLOADS
 from tickfolio.sources.csv_files import CsvSources, UnreadableSource, read_price_sources, read_prices_csv
 from tickfolio.sources.payloads import failed_responses, read_price_payloads
+from tickfolio.workspace import session_settings
 
 HEADER = ",".join(BAR_FIELDS)
 
@@ -64,6 +65,32 @@ def test_a_folder_is_read_in_name_order(spark, tmp_path):
     assert values(extract.failures, "file_id", "status") == [(3, "empty")]
 
 
+def test_files_that_spark_cannot_or_will_not_read_are_reported_truly(spark, tmp_path):
+    records = "".join(f"{number * 7919 % 10007}\n" for number in range(5000))
+    (tmp_path / "later").mkdir()
+    contents = {
+        "_late.csv": b"close\n1",
+        "cut off.csv.gz": gzip.compress(f"close\n{records}".encode())[:-200],
+        "good.csv": b"close\n2",
+        "later/.hidden.csv": b"close\n3",
+        "later/nested.csv": b"close\n4",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    listed = CsvSources.from_paths(spark, [tmp_path / name for name in contents])
+    for extract in map(read_price_sources, (listed, CsvSources.from_folder(spark, tmp_path))):
+        assert values(extract.bars, "file_id", "close") == [(3, "2"), (5, "4")]
+        assert values(extract.failures, "file_id", "status") == [(number, "unreadable") for number in (1, 2, 4)]
+        hidden, cut_off, _ = series(extract.failures, "error", "file_id")
+        assert "start with _" in hidden and "cannot be read" in cut_off
+
+
+def test_a_very_wide_file_is_read_at_its_own_width(spark, tmp_path):
+    (tmp_path / "narrow.csv").write_text("close\n1")
+    (tmp_path / "wide.csv").write_text(f"{'other,' * 30_000}close\n{',' * 30_000}2")
+    assert values(read_price_sources(CsvSources.from_folder(spark, tmp_path)).bars, "close") == ["1", "2"]
+
+
 def test_no_readable_source_gives_an_empty_table(spark, tmp_path):
     bars = read_price_sources(CsvSources.from_paths(spark, [tmp_path / "absent.csv"])).bars
     assert (bars.columns, bars.count()) == (["file_id", "record_no", *BAR_FIELDS], 0)
@@ -74,7 +101,7 @@ def test_a_file_read_in_many_splits_survives_a_round_trip(spark, tmp_path):
     path = tmp_path / "large.csv"
     with path.open("w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([BAR_FIELDS, *records])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert values(read_prices_csv(spark, path)) == [(n, *record) for n, record in enumerate(records, 1)]
 
 
@@ -102,3 +129,12 @@ def test_only_whole_bodies_give_bars_and_the_rest_are_recorded(frame):
     bars = read_price_payloads(payloads)
     assert values(bars, "response_id", "bar_no", "ticker", "close") == [(0, 2, "acme", ""), (0, 3, "acme", "2")]
     assert values(failed_responses(payloads), "response_id", "http_status") == [(2, 200), (3, 200), (4, 503), (5, None)]
+
+
+def test_odd_entries_keep_their_place_and_no_body_can_forge_its_end(frame):
+    odd = '{"bars": [{"c": "1"}, 7, "text", null, [1], {"c": "2", "extra": [{}]}]}'
+    forged = '{"bars": [{"c": "3"}]},{"_end_of_body":""}] junk'
+    rows = [(n, "A", None, None, 200, None, body) for n, body in enumerate([odd, forged])]
+    payloads = frame(PRICE_PAYLOADS.schema, *rows)
+    assert series(read_price_payloads(payloads), "close", "bar_no") == ["1", None, None, None, None, "2"]
+    assert values(failed_responses(payloads), "response_id") == [1]

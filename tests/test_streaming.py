@@ -1,19 +1,26 @@
 """Streaming jobs must give the same result however their input is divided, stopped or replayed."""
 
+import gzip
+import os
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, values
-from tickfolio.plans import loads_sql, streams_sql
+from tests.support import assert_same_rows, crash_after_write, run_sql, values
+from tickfolio.plans import loads as load_plans
+from tickfolio.plans import loads_sql, streams, streams_sql
 from tickfolio.schemas import BAR_FIELDS
-from tickfolio.sources import filesystem
+from tickfolio.sources import group_log
 from tickfolio.sources.archive import split_deliveries
 from tickfolio.sources.store import Store
-from tickfolio.streaming import alerts, monitoring, positions, prices
-from tickfolio.streaming.landing import LandingFolder
+from tickfolio.streaming import alerts, loads, monitoring, positions, prices
+from tickfolio.streaming.landing import LandingFolder, failed_files
+from tickfolio.workspace import session_settings
+
+HEADER = ",".join(BAR_FIELDS)
 
 
 @pytest.fixture
@@ -24,23 +31,17 @@ def store(spark, awkward_dir):
 @pytest.fixture
 def run_with_crash(spark, tmp_path, monkeypatch):
     """Run a job once per delivery. On the last, it first dies just after its first write."""
-    create_marker = filesystem.create_marker
-
-    def write_and_die(*arguments):
-        create_marker(*arguments)
-        raise OSError("lost the application")
 
     def run(job, deliveries, **format):
-        landing = LandingFolder(f"{tmp_path}/landing", deliveries[0].schema, **format)
-        resume = partial(job, output=f"{tmp_path}/output")
+        landing = LandingFolder(spark, f"{tmp_path}/landing", deliveries[0].schema, **format)
+        resume, arrival = partial(job, output=f"{tmp_path}/output"), landing.schema.names[0]
         for delivery in deliveries[:-1]:
-            landing.deliver(delivery)
-            resume(landing.stream(spark))
-        landing.deliver(deliveries[-1])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost the application"):
-            patch.setattr(filesystem, "create_marker", write_and_die)
-            resume(landing.stream(spark))
-        return resume(landing.stream(spark))
+            landing.deliver(delivery, arrival)
+            resume(landing)
+        landing.deliver(deliveries[-1], arrival)
+        with crash_after_write(monkeypatch), pytest.raises(StreamingQueryException, match="lost the application"):
+            resume(landing)
+        return resume(landing)
 
     return run
 
@@ -84,16 +85,100 @@ def test_late_and_repeated_failures_join_incidents(store, awkward_dir, run_with_
 
 def test_the_recurring_load_reads_only_new_files(store, awkward_dir, run_with_crash):
     deliveries = split_deliveries(store["raw_prices"].select("line_id", *BAR_FIELDS), "line_id", 2)
-    load = partial(prices.ingest_prices_incremental, store=store)
+    load = partial(loads.ingest_prices_incremental, store=store)
     (summary,) = run_with_crash(load, deliveries, format="csv", options={"multiLine": "true"})
     assert summary.extracted == deliveries[-1].count()
     assert "NOBODY" in values(store.spark.read.parquet(f"{summary.folder}/skipped_tickers"), "ticker")
     assert_same_rows(store["market_prices"], run_sql(awkward_dir, loads_sql.PRICES_AFTER_FEED_LOAD))
 
 
-def test_a_file_with_another_header_fails_the_load(spark, store, tmp_path):
-    schema = store["raw_prices"].select("line_id", *BAR_FIELDS).schema
-    (tmp_path / "swapped.csv").write_text("line_id,ticker,date,close,high,low,open,volume\n1,HOT,2030-01-01,2,3,1,1,0")
-    with pytest.raises(StreamingQueryException):
-        prices.ingest_prices_incremental(LandingFolder(str(tmp_path), schema, "csv").stream(spark), store, store.folder)
-    assert store["market_prices"].where("year(price_date) = 2030").count() == 0
+@pytest.mark.parametrize(
+    ("plan", "statement"),
+    [
+        (load_plans.ingest_prices_incremental, loads_sql.PRICES_AFTER_FEED_LOAD),
+        (streams.stream_price_outliers, streams_sql.PRICE_ALERTS),
+        (streams.stream_position_history, streams_sql.POSITION_HISTORY),
+        (streams.stream_fetch_incidents, streams_sql.FETCH_INCIDENTS),
+    ],
+    ids=["prices", "alerts", "positions", "incidents"],
+)
+def test_one_file_per_batch_gives_the_same_rows(spark, awkward_dir, separate_partitions, monkeypatch, plan, statement):
+    for module in (group_log, monitoring):
+        monkeypatch.setattr(module, "BATCHES_PER_COMPACTION", 3)
+    several_splits = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.shuffle.partitions": "4"}
+    with session_settings(spark, several_splits):
+        assert_same_rows(plan(spark, awkward_dir, deliveries=1, files_per_batch=1), run_sql(awkward_dir, statement))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "key"),
+    [
+        (positions.maintain_position_history, "holding_changes", ["portfolio_id", "asset_id"]),
+        (monitoring.maintain_fetch_incidents, "price_payloads", ["ticker"]),
+    ],
+    ids=["positions", "incidents"],
+)
+def test_a_small_batch_writes_only_the_rows_of_its_keys(spark, sample_dir, tmp_path, job, table, key):
+    def rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("output/**/*.parquet"))
+
+    rows = Store(spark, sample_dir)[table]
+    landing, arrival = LandingFolder(spark, f"{tmp_path}/landing", rows.schema), rows.columns[0]
+    landing.deliver(rows, arrival)
+    history = job(landing, f"{tmp_path}/output")
+    before = rows_written()
+
+    late = rows.dropna().join(history, key, "left_semi").orderBy(arrival).limit(1)
+    landing.deliver(late.withColumns({arrival: F.lit(2**62), "http_status": F.lit(503)}), arrival)
+    touched = job(landing, f"{tmp_path}/output").join(late, key, "left_semi").count()
+    assert touched <= rows_written() - before <= touched + 1 < before / 4
+
+
+def closes_of_2030(store):
+    return values(store["market_prices"].where("year(price_date) = 2030").selectExpr("day(price_date)", "close"))
+
+
+def test_bad_feed_files_are_set_aside_and_an_older_line_never_wins(spark, store, tmp_path):
+    # The first three files are broken on purpose.
+    sound = f"line_id,{HEADER}\n1,HOT,2030-01-09,2,2,2,2,0\n"
+    contents = {
+        "swapped.csv": b"line_id,ticker,date,close,high,low,open,volume\n1,HOT,2030-01-08,2,3,1,1,0",
+        "long.csv": f"{sound}2,HOT,2030-01-07,12,13,11,12,30,5000".encode(),
+        "cut.csv.gz": gzip.compress(sound.encode() + os.urandom(500).hex().encode())[:-40],
+        "newer.csv": f"line_id,{HEADER}\n9,HOT,2030-01-01,5,5,5,5,0".encode(),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    landing = LandingFolder(spark, str(tmp_path), store.feed_rows().schema, "csv")
+    loads.ingest_prices_incremental(landing, store, store.folder)
+    (tmp_path / "older.csv").write_text(f"line_id,{HEADER}\n7,HOT,2030-01-01,4,4,4,4,0\n8,HOT,2030-01-02,6,6,6,6,0")
+    loads.ingest_prices_incremental(landing, store, store.folder)
+
+    assert closes_of_2030(store) == [(1, 5), (2, 6)]
+    recorded = values(failed_files(spark, store.folder).read(), "uri")
+    assert [os.path.basename(uri) for uri in recorded] == ["cut.csv.gz", "long.csv", "swapped.csv"]
+
+
+def test_senders_files_are_each_recorded_once_and_the_highest_number_wins(spark, store, tmp_path, monkeypatch):
+    # All but the first file are broken on purpose.
+    sound = f"{HEADER}\nHOT,2030-01-09,2,2,2,2,0\n"
+    contents = {
+        "10 año.csv": b"close,low,high,open,date,ticker\n5,5,5,5,2030-01-01,hot",
+        "11.csv": b"",
+        "12.csv.gz": gzip.compress(sound.encode() + os.urandom(500).hex().encode())[:-40],
+        "13.csv": f"{sound}HOT,2030-01-07,12,13,11,12,30,5000".encode(),
+        "_14.csv": sound.encode(),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    load = partial(loads.ingest_price_files_incremental, store, str(tmp_path), store.folder, files_per_batch=2)
+    assert sum(summary.source_failures for summary in load()) == 4
+
+    (tmp_path / "9.csv").write_text(f"{HEADER}\nHOT,2030-01-01,4,4,4,4,0\nHOT,2030-01-02,6,6,6,6,0")
+    with crash_after_write(monkeypatch), pytest.raises(StreamingQueryException):
+        load()
+    assert [summary.extracted for summary in load()] == [2]
+    assert load() == []
+    assert closes_of_2030(store) == [(1, 5), (2, 6)]
+    statuses = [status for _, status in values(loads.file_statuses(spark, store.folder).read(), "file_path", "status")]
+    assert statuses == ["ok", "empty", "unreadable", "malformed", "ok", "unreadable"]

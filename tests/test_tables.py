@@ -3,12 +3,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import day, settings, values
+from tests.support import day, values
 from tickfolio import workspace
 from tickfolio.sources import filesystem
 from tickfolio.sources.partitioning import ByMonth
 from tickfolio.sources.store import Store
-from tickfolio.sources.table import ParquetTable
+from tickfolio.sources.table import ConcurrentWrite, ParquetTable
+from tickfolio.workspace import session_settings
 
 SCHEMA = "id int, date date, amount int"
 JANUARY, FEBRUARY, MARCH = day(1), day(32), day(60)
@@ -65,6 +66,30 @@ def test_an_interrupted_write_is_never_seen_and_can_be_repeated(table, frame, mo
     assert values(table.read(), "amount") == [2, 3, 9]
 
 
+def test_an_upsert_tells_what_happened_to_each_row(table, frame):
+    merged = table.upsert(frame(SCHEMA, (2, JANUARY, 2), (3, MARCH, 4)))
+    assert values(merged, "amount", "outcome") == [(1, "kept"), (2, "updated"), (3, "kept"), (4, "inserted")]
+
+
+@pytest.mark.parametrize("rival_starts_later", [False, True])
+def test_of_two_overlapping_upserts_one_fails_loudly(table, frame, monkeypatch, rival_starts_later):
+    claim = filesystem.claim
+
+    def claim_beside_a_rival(*arguments):
+        monkeypatch.undo()
+        claimed = rival_starts_later and claim(*arguments)
+        table.upsert(frame(SCHEMA, (8, JANUARY, 8)))
+        return claimed
+
+    monkeypatch.setattr(filesystem, "claim", claim_beside_a_rival)
+    with pytest.raises(ConcurrentWrite):
+        table.upsert(frame(SCHEMA, (9, JANUARY, 9)))
+    assert values(table.read(), "amount") == [1, 2, 3, 8]
+    table.upsert(frame(SCHEMA, (9, JANUARY, 9)))
+    table.compact()
+    assert (values(table.read(), "amount"), table.partial_writes()) == ([1, 2, 3, 8, 9], 0)
+
+
 def test_a_sandbox_leaves_its_source_alone(spark, awkward_dir):
     source = Store(spark, awkward_dir)
     sandbox = source.sandbox()
@@ -81,7 +106,7 @@ def test_an_absent_table_is_an_error(spark, tmp_path):
 
 def test_work_folders_follow_the_session_setting(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(workspace, "WORK_FOLDER_SETTING", "spark.tickfolio.testFolder")
-    with settings(spark, {"spark.tickfolio.testFolder": str(tmp_path)}):
+    with session_settings(spark, {"spark.tickfolio.testFolder": str(tmp_path)}):
         assert workspace.new_work_folder(spark, "trial").startswith(f"{tmp_path}/")
 
 

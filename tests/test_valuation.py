@@ -1,10 +1,14 @@
 """Valuation, drawdown and cash flows, on cases worked out by hand."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import day, run_sql, series, values
+from tests.support import assert_same_rows, day, run_sql, series, values
 from tickfolio.operators import cash_flows, trades, valuation
 from tickfolio.operators.calendar import TradingCalendar
+from tickfolio.plans.performance import manager_daily_returns
 from tickfolio.plans.valuation import money_weighted_return, portfolio_valuation, realized_gains
 from tickfolio.plans.valuation_sql import TRADE_FLOWS
 from tickfolio.schemas import HOLDING_CHANGES
@@ -52,15 +56,19 @@ def test_a_change_shows_from_the_next_trading_day(frame, prices):
     assert values(valued) == [(7, day(1), 20, 1), (7, day(2), 2, 2), (7, day(5), -22, 1)]
 
 
-def test_a_correction_restates_the_days_it_is_carried_to(frame, held, prices):
-    batch = frame(PRICES, (2, day(1), 21), (1, day(5), 12), (3, day(4), 1), (1, day(9), 50))
-    restated = valuation.revalue(held, prices, batch).where("is_restated").drop("is_restated")
-    assert values(restated) == [
-        (7, day(1), 200, 205),
-        (7, day(2), 210, 215),
-        (7, day(5), 230, 231),
-        (8, day(5), None, 1),
-    ]
+def test_one_far_date_neither_bloats_nor_misleads_the_calendar(frame):
+    calendar = TradingCalendar((day(1), day(2), day(600), date(9999, 12, 31)))
+    asked = [None, day(0), day(1), day(2), day(3), day(513), day(600), day(601), day(5000), date(9999, 12, 31)]
+    count = calendar.count_from(F.col("date"))
+    assert series(frame("date date", *zip(asked)).withColumn("n", count), "n") == [0, 4, 4, 3, 2, 2, 2, 1, 1, 1]
+    assert len(str(count)) < 100_000
+
+
+@pytest.mark.parametrize("plan", [portfolio_valuation, manager_daily_returns])
+def test_a_date_range_gives_those_rows_of_a_full_run(spark, awkward_dir, plan):
+    start, end = date(2024, 2, 10), date(2024, 5, 1)
+    expected = plan(spark, awkward_dir).where(F.col("date").between(start, end))
+    assert_same_rows(plan(spark, awkward_dir, start=start, end=end), expected)
 
 
 def test_drawdown_from_the_running_peak(worth):

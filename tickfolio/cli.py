@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +13,15 @@ from tickfolio.jobs import ingest, maintenance, reports
 from tickfolio.operators.returns import DEFAULT_RULE, OutlierRule
 from tickfolio.plans import feeds, holdings, loads, models, performance, prices, streams, valuation
 from tickfolio.plans import maintenance as maintenance_plans
-from tickfolio.schemas import HOLDING_CHANGES, PRICE_PAYLOADS, RAW_PRICES
+from tickfolio.schemas import HOLDING_CHANGES, PRICE_PAYLOADS, RAW_PRICES, STAGED_ROWS
 from tickfolio.session import build_session
 from tickfolio.sources.csv_files import CsvSources
 from tickfolio.sources.database import PriceDatabase
 from tickfolio.sources.store import Store
-from tickfolio.streaming import alerts, monitoring, positions
+from tickfolio.streaming import alerts, monitoring, positions, requests
+from tickfolio.streaming import loads as recurring
 from tickfolio.streaming import prices as price_streams
-from tickfolio.streaming.landing import LandingFolder
+from tickfolio.streaming.landing import FILES_PER_BATCH, LandingFolder
 
 # The URL may hold a password, so it is not taken from the command line.
 DATABASE_URL_VARIABLE = "TICKFOLIO_JDBC_URL"
@@ -36,23 +38,26 @@ TABLE_JOBS = {
     "load-feeds": (ingest.ingest_feed_rows, "raw_prices"),
     "load-deliveries": (ingest.ingest_deliveries_strictly, "raw_prices"),
     "load-payloads": (ingest.ingest_price_payloads, "price_payloads"),
+    "reload-rejected": (ingest.reload_rejected_bars, "raw_prices"),
     "evening-run": (reports.load_and_refresh_reports, "raw_prices"),
     "restate": (reports.load_and_restate_valuations, "raw_prices"),
     "insert-staged": (maintenance.insert_staged_rows, "staged_rows"),
     "delete-staged": (maintenance.delete_staged_rows, "staged_rows"),
     "onboard-assets": (maintenance.onboard_assets, "staged_rows", "raw_prices"),
     "merge-holdings": (maintenance.merge_holding_changes, "holding_changes"),
+    "compact": (maintenance.compact_tables,),
 }
 
 # The streaming jobs, with the kind of rows that land for each.
 STREAM_JOBS = {
-    "prices": (price_streams.ingest_prices_incremental, RAW_PRICES),
+    "prices": (recurring.ingest_prices_incremental, RAW_PRICES),
     "latest-prices": (price_streams.maintain_latest_prices, RAW_PRICES),
     "portfolio-marks": (price_streams.maintain_portfolio_marks, RAW_PRICES),
     "feed-quality": (monitoring.maintain_feed_quality, RAW_PRICES),
-    "alerts": (lambda stream, _, output: alerts.raise_price_alerts(stream, output), RAW_PRICES),
-    "incidents": (lambda stream, _, output: monitoring.maintain_fetch_incidents(stream, output), PRICE_PAYLOADS),
-    "positions": (lambda stream, _, output: positions.maintain_position_history(stream, output), HOLDING_CHANGES),
+    "alerts": (lambda landing, _, output: alerts.raise_price_alerts(landing, output), RAW_PRICES),
+    "incidents": (lambda landing, _, output: monitoring.maintain_fetch_incidents(landing, output), PRICE_PAYLOADS),
+    "positions": (lambda landing, _, output: positions.maintain_position_history(landing, output), HOLDING_CHANGES),
+    "requests": (requests.apply_request_stream, STAGED_ROWS),
 }
 
 
@@ -60,20 +65,40 @@ def _create_tables(store: Store, options: argparse.Namespace) -> list[str]:
     return maintenance.create_tables(store, Store(store.spark, options.source) if options.source else None)
 
 
-def _load_files(store: Store, options: argparse.Namespace) -> ingest.RunSummary:
+def _import_legacy(store: Store, options: argparse.Namespace) -> DataFrame:
+    return maintenance.import_legacy_store(store, Store(store.spark, options.source)["legacy_rows"], options.strict)
+
+
+def _sources(spark: SparkSession, options: argparse.Namespace) -> CsvSources:
     if options.folder:
-        sources = CsvSources.from_folder(store.spark, options.folder)
-    else:
-        sources = CsvSources.from_paths(store.spark, options.files)
-    return ingest.ingest_prices(store, sources, OutlierRule(options.threshold), options.strict)
+        return CsvSources.from_folder(spark, options.folder)
+    return CsvSources.from_paths(spark, options.files)
+
+
+def _load_files(store: Store, options: argparse.Namespace) -> ingest.RunSummary:
+    sources, rule = _sources(store.spark, options), OutlierRule(options.threshold)
+    return ingest.ingest_prices(store, sources, rule, options.strict, options.date_format)
+
+
+def _load_new_files(store: Store, options: argparse.Namespace) -> list[ingest.RunSummary]:
+    output = f"{store.folder}/streams/files"
+    return recurring.ingest_price_files_incremental(
+        store, options.landing, output, options.files_per_batch, options.date_format
+    )
 
 
-def _load_database(store: Store, _options: argparse.Namespace) -> str:
+def _load_database(store: Store, options: argparse.Namespace) -> ingest.RunSummary:
     if DATABASE_URL_VARIABLE not in os.environ:
         raise SystemExit(f"Set {DATABASE_URL_VARIABLE} to the database's JDBC URL")
     database = PriceDatabase(store.spark, os.environ[DATABASE_URL_VARIABLE])
-    ingest.upsert_prices_database(database, store["raw_prices"])
-    return "The batch is committed"
+    sources, rule = _sources(store.spark, options), OutlierRule(options.threshold)
+    return ingest.ingest_prices_database(
+        database, sources, store.new_run_folder(), rule, options.strict, options.date_format
+    )
+
+
+def _close_months(store: Store, options: argparse.Namespace) -> DataFrame:
+    return reports.publish_statements(store, store["holding_changes"], options.start, options.end)
 
 
 def _run_table_job(store: Store, options: argparse.Namespace) -> object:
@@ -83,12 +108,16 @@ def _run_table_job(store: Store, options: argparse.Namespace) -> object:
 
 def _run_stream(store: Store, options: argparse.Namespace) -> object:
     job, spec = STREAM_JOBS[options.job]
-    stream = LandingFolder(options.landing, spec.schema, options.format).stream(store.spark)
-    return job(stream, store, f"{store.folder}/streams/{options.job}")
+    landing = LandingFolder(store.spark, options.landing, spec.schema, options.format, options.files_per_batch)
+    return job(landing, store, f"{store.folder}/streams/{options.job}")
 
 
 def _run_plan(store: Store, options: argparse.Namespace) -> DataFrame:
-    return PLANS[options.name](store.spark, store.folder)
+    plan = PLANS[options.name]
+    period = {bound: day for bound in ("start", "end") if (day := getattr(options, bound))}
+    if period and not {"start", "period"} & set(inspect.signature(plan).parameters):
+        raise SystemExit(f"{options.name} takes no dates")
+    return plan(store.spark, store.folder, **period)
 
 
 def _summary(function: Callable) -> str:
@@ -107,23 +136,47 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = add("create-tables", _create_tables, "Create the stored tables that are absent.")
-    command.add_argument("--source", help="a folder of tables to fill them from")
+    def add_period(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--start", type=date.fromisoformat, help="the first day to cover")
+        command.add_argument("--end", type=date.fromisoformat, help="the last day to cover")
 
-    command = add("load-files", _load_files, "Clean, validate and upsert price CSV files.")
-    sources = command.add_mutually_exclusive_group(required=True)
-    sources.add_argument("files", nargs="*", default=[], help="the sources; a later one wins")
-    sources.add_argument("--folder", help="load all files of this folder, in name order")
-    command.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold, help="deviations for an outlier")
-    command.add_argument("--strict", action="store_true", help="fail on unreadable text")
+    def add_landing(command: argparse.ArgumentParser) -> None:
+        command.add_argument("landing", help="the folder where files land")
+        command.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the largest batch")
 
-    add("load-database", _load_database, f"Upsert the feed rows into the database at ${DATABASE_URL_VARIABLE}.")
+    def add_date_formats(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--date-format", action="append", default=[], help="also read dates such as MM/dd/yyyy")
+
+    command = add("create-tables", _create_tables, "Create the stored tables that are absent.")
+    command.add_argument("--source", help="a folder of tables to fill them from, unchecked")
+
+    command = add("import-legacy", _import_legacy, _summary(maintenance.import_legacy_store))
+    command.add_argument("source", help="the folder that holds legacy_rows.parquet")
+    command.add_argument("--strict", action="store_true", help="fail if any row is refused")
+
+    for name, run, target in (
+        ("load-files", _load_files, "the store"),
+        ("load-database", _load_database, f"the database at ${DATABASE_URL_VARIABLE}"),
+    ):
+        command = add(name, run, f"Clean, validate and upsert price CSV files into {target}.")
+        sources = command.add_mutually_exclusive_group(required=True)
+        sources.add_argument("files", nargs="*", default=[], help="the sources; a later one wins")
+        sources.add_argument("--folder", help="load all files of this folder and its subfolders, in path order")
+        command.add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold, help="deviations of an outlier")
+        command.add_argument("--strict", action="store_true", help="fail on unreadable text")
+        add_date_formats(command)
+
+    command = add("load-new-files", _load_new_files, _summary(recurring.ingest_price_files_incremental))
+    add_landing(command)
+    add_date_formats(command)
+
+    add_period(add("close-months", _close_months, "Publish each portfolio's monthly statements."))
     for name, (job, *_) in TABLE_JOBS.items():
         add(name, _run_table_job, _summary(job))
 
     command = add("stream", _run_stream, "Process the files that have landed since the job's last run.")
     command.add_argument("job", choices=STREAM_JOBS)
-    command.add_argument("landing", help="the folder where files land")
+    add_landing(command)
     command.add_argument("--format", choices=["csv", "parquet"], default="csv")
 
     listing = "\n".join(f"{name}\n    {_summary(plan)}" for name, plan in PLANS.items())
@@ -135,6 +188,7 @@ def build_parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.add_argument("name", choices=PLANS, metavar="name", help="one of the queries below")
+    add_period(command)
     return parser
 
 

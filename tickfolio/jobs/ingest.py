@@ -6,7 +6,7 @@ the store's ``runs``, and log their counts even when they fail.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.functions.ratios import total
+from tickfolio.functions.text import parse_date
 from tickfolio.operators import cleaning
 from tickfolio.operators.returns import DEFAULT_RULE, OutlierRule, price_outliers
-from tickfolio.operators.tickers import to_price_rows, unmapped_tickers
+from tickfolio.operators.skew import HotKeys
+from tickfolio.operators.tickers import resolve_asset_ids, to_price_rows, unmapped_tickers
 from tickfolio.schemas import MARKET_PRICES
 from tickfolio.sources.csv_files import CsvSources, read_price_sources
 from tickfolio.sources.database import PriceDatabase
@@ -32,6 +34,9 @@ FEED_ORDER = ("line_id",)
 FILE_ORDER = ("file_id", "record_no")
 RESPONSE_ORDER = ("response_id", "bar_no")
 
+# The other ways in which senders are known to write dates.
+RETRIED_FORMATS = ("MM/dd/yyyy", "yyyyMMdd")
+
 
 @dataclass
 class RunSummary:
@@ -53,9 +58,9 @@ class RunSummary:
 
 
 @contextmanager
-def reported_run(store: Store) -> Iterator[RunSummary]:
+def reported_run(folder: str) -> Iterator[RunSummary]:
     """A summary to fill in, which is logged with the counts so far however the run ends."""
-    summary = RunSummary(store.new_run_folder())
+    summary = RunSummary(folder)
     try:
         yield summary
     except Exception:
@@ -65,14 +70,16 @@ def reported_run(store: Store) -> Iterator[RunSummary]:
 
 
 def load_bars(
-    store: Store,
     raw: DataFrame,
     arrival: Sequence[str],
+    assets: DataFrame,
+    upsert: Callable[[DataFrame], object],
     summary: RunSummary,
     rule: OutlierRule | None = DEFAULT_RULE,
     strict: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> None:
-    """Clean, validate, flag and upsert raw bars, filling in ``summary`` along the way.
+    """Clean, validate and flag raw bars, and ``upsert`` the winners, filling in ``summary`` along the way.
 
     Outliers are recorded and loaded all the same; without a ``rule`` none are looked for. With
     ``strict``, unreadable text fails the run before it writes any price.
@@ -80,7 +87,7 @@ def load_bars(
     valid = cleaning.is_valid()
     stored = F.struct(*(value.alias(name) for name, value in cleaning.stored_values().items()))
     screened = materialize(
-        cleaning.screen_bars(raw).select(
+        cleaning.screen_bars(raw, date_formats).select(
             *arrival,
             "ticker",
             "date",
@@ -94,7 +101,7 @@ def load_bars(
         F.count("*"), F.count_if(cleaning.is_cleaned()), F.count_if(valid)
     ).first()
     summary.invalid_bars = summary.after_cleaning - valid_count
-    bars, assets = screened.where(valid), store["assets"]
+    bars = screened.where(valid)
     summary.written = to_price_rows(bars.select(*arrival, "ticker", "date", "stored.*"), assets, arrival)
     if not summary.extracted:
         logger.warning("No source gave any rows")
@@ -118,34 +125,64 @@ def load_bars(
         summary.skipped_tickers, skipped_bars = skipped.agg(F.count("*"), total("skipped_bars")).first()
         return skipped_bars
 
-    *_, skipped_bars = run_together(store.spark, choose_batch, record_rejects, record_outliers, record_skipped_tickers)
-    store.table(MARKET_PRICES.name).upsert(summary.written)
+    steps = (choose_batch, record_rejects, record_outliers, record_skipped_tickers)
+    *_, skipped_bars = run_together(raw.sparkSession, *steps)
+    if skipped_bars == valid_count:
+        logger.warning("There is nothing to load: no valid bar has a known ticker")
+        return
+    upsert(summary.written)
     summary.upserted = valid_count - skipped_bars
 
 
+def _extract_files(sources: CsvSources, summary: RunSummary) -> DataFrame:
+    extract = read_price_sources(sources)
+    summary.source_failures = save(extract.failures, f"{summary.folder}/failed_sources").count()
+    return extract.bars
+
+
 def ingest_prices(
-    store: Store, sources: CsvSources, rule: OutlierRule = DEFAULT_RULE, strict: bool = False
+    store: Store,
+    sources: CsvSources,
+    rule: OutlierRule = DEFAULT_RULE,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> RunSummary:
     """The daily load of CSV files. A file that cannot be read is recorded, and the rest go on."""
-    with reported_run(store) as summary:
-        extract = read_price_sources(sources)
-        summary.source_failures = save(extract.failures, f"{summary.folder}/failed_sources").count()
-        load_bars(store, extract.bars, FILE_ORDER, summary, rule, strict)
+    with reported_run(store.new_run_folder()) as summary:
+        bars, prices = _extract_files(sources, summary), store.table(MARKET_PRICES.name)
+        load_bars(bars, FILE_ORDER, store["assets"], prices.upsert, summary, rule, strict, date_formats)
+    return summary
+
+
+def ingest_prices_database(
+    database: PriceDatabase,
+    sources: CsvSources,
+    run_folder: str,
+    rule: OutlierRule = DEFAULT_RULE,
+    strict: bool = False,
+    date_formats: Sequence[str] = (),
+) -> RunSummary:
+    """The same load into a database's price table, in one transaction and by its own ticker lookup."""
+    with reported_run(run_folder) as summary:
+        database.create_tables()
+        bars, assets = _extract_files(sources, summary), materialize(database.read_asset_lookup())
+        load_bars(bars, FILE_ORDER, assets, database.upsert_prices, summary, rule, strict, date_formats)
     return summary
 
 
 def ingest_feed_rows(store: Store, raw: DataFrame, rule: OutlierRule | None = DEFAULT_RULE) -> RunSummary:
     """Load rows from the daily feeds; the highest ``line_id`` wins."""
-    with reported_run(store) as summary:
-        load_bars(store, raw, FEED_ORDER, summary, rule)
+    with reported_run(store.new_run_folder()) as summary:
+        load_bars(raw, FEED_ORDER, store["assets"], store.table(MARKET_PRICES.name).upsert, summary, rule)
     return summary
 
 
 def ingest_price_payloads(store: Store, payloads: DataFrame, rule: OutlierRule | None = None) -> RunSummary:
     """Load a provider's landed responses. A failed response is recorded, and the rest go on."""
-    with reported_run(store) as summary:
+    with reported_run(store.new_run_folder()) as summary:
         summary.source_failures = save(failed_responses(payloads), f"{summary.folder}/failed_sources").count()
-        load_bars(store, read_price_payloads(payloads), RESPONSE_ORDER, summary, rule)
+        prices = store.table(MARKET_PRICES.name)
+        load_bars(read_price_payloads(payloads), RESPONSE_ORDER, store["assets"], prices.upsert, summary, rule)
     return summary
 
 
@@ -159,12 +196,7 @@ def upsert_prices(store: Store, raw: DataFrame) -> DataFrame:
 
     Returns the table afterwards, with each row's ``outcome``: inserted, updated or kept.
     """
-    table, key = store.table(MARKET_PRICES.name), list(MARKET_PRICES.unique)
-    batch = price_batch(raw, store["assets"])
-    stored_keys = table.read().select(*key, F.lit("updated").alias("outcome"))
-    table.upsert(batch)
-    outcomes = batch.select(*key).join(stored_keys, key, "left").fillna({"outcome": "inserted"})
-    return table.read().join(outcomes, key, "left").fillna({"outcome": "kept"})
+    return store.table(MARKET_PRICES.name).upsert(price_batch(raw, store["assets"]))
 
 
 def upsert_prices_database(database: PriceDatabase, raw: DataFrame) -> None:
@@ -198,5 +230,46 @@ def ingest_deliveries_strictly(store: Store, raw: DataFrame) -> DataFrame:
     bars = screened.where(cleaning.is_valid()).join(failed, "source_file", "left_anti")
     store.table(MARKET_PRICES.name).upsert(materialize(to_price_rows(bars, assets, FEED_ORDER)))
 
-    sent = bars.join(assets, "ticker", "left_semi").groupBy("source_file").agg(F.count("*").alias("upserted"))
+    per_ticker = bars.groupBy("source_file", "ticker").count().join(assets, "ticker", "left_semi")
+    sent = per_ticker.groupBy("source_file").agg(F.sum("count").alias("upserted"))
     return checked.join(sent, "source_file", "left").fillna({"upserted": 0})
+
+
+def reload_rejected_bars(store: Store, raw: DataFrame, date_formats: Sequence[str] = RETRIED_FORMATS) -> DataFrame:
+    """Load the feed rows that were rejected for their date's format, unless a later line has their key.
+
+    Returns each retried row's ``date``, ``outcome`` and the ``stored_close`` of its key afterwards.
+    Rows that still fail are kept in a run folder, as they were delivered.
+    """
+    prices, key = store.table(MARKET_PRICES.name), ["ticker", "date"]
+    rejected = cleaning.screen_bars(raw.where(parse_date(F.col("date")).isNull()), date_formats)
+    retried = materialize(rejected.withColumns(cleaning.stored_values()).drop("digits"))
+    recovered = retried.where(cleaning.is_valid())
+    last_lines = (
+        cleaning.valid_bars(raw, date_formats)
+        .groupBy(*key)
+        .agg(F.max("line_id").alias("last_line"))
+        .join(recovered.select(*key).distinct(), key, "left_semi")
+    )
+    outcome = (
+        F.when(F.col("date").isNull(), "unreadable_date")
+        .when(~cleaning.is_valid(), "invalid")
+        .when(F.col("asset_id").isNull(), "unmapped")
+        .when(F.col("line_id") < F.col("last_line"), "superseded")
+        .otherwise("loaded")
+    )
+    hot = HotKeys.find(retried, "ticker")
+    contested = materialize(resolve_asset_ids(last_lines, store["assets"]))
+    with_rivals = hot.join(retried, contested, "line_id", "left", also_on=["date"])
+    judged = materialize(with_rivals.withColumn("outcome", outcome))
+
+    has_key = F.col("outcome").isin("superseded", "loaded")
+    still_failing = judged.where(~has_key).select("line_id", "delivered.*", "outcome")
+    save(still_failing, f"{store.new_run_folder()}/rejected_bars")
+    prices.upsert(judged.where(F.col("outcome") == "loaded").withColumnRenamed("date", "price_date"))
+
+    stored = prices.read().select("asset_id", F.col("price_date").alias("date"), F.col("close").alias("stored_close"))
+    closes = contested.join(stored, ["asset_id", "date"]).select(*key, "stored_close")
+    return hot.join(judged, closes, "line_id", "left", also_on=["date"]).select(
+        "line_id", "date", "outcome", F.when(has_key, F.col("stored_close")).alias("stored_close")
+    )

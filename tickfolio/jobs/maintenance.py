@@ -2,33 +2,40 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tickfolio.jobs import requests
 from tickfolio.jobs.ingest import price_batch
 from tickfolio.operators import integrity, positions
+from tickfolio.operators.integrity import DELETE_TARGETS, IMPORTED, INSERT_TARGETS
 from tickfolio.operators.skew import union_all
 from tickfolio.schemas import (
     ASSETS,
-    MANAGERS,
+    ID,
+    LEGACY_ROWS,
     MARKET_PRICES,
     PORTFOLIO_HOLDINGS,
-    PORTFOLIOS,
     STORED_TABLES,
+    TEXT,
     TableSpec,
+    columns,
 )
 from tickfolio.sources.store import Store
-from tickfolio.sources.table import empty_frame, save
+from tickfolio.sources.table import ParquetTable, empty_frame, save
 from tickfolio.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
-# The tables that staged requests may insert into, and delete from.
-INSERT_TARGETS = (MANAGERS, PORTFOLIOS, ASSETS, PORTFOLIO_HOLDINGS)
-DELETE_TARGETS = (MANAGERS, PORTFOLIOS, ASSETS)
+_IMPORT_TAG = "import"
+
+
+class RefusedRows(ValueError):
+    """A strict import met rows that break a constraint."""
 
 
 def create_tables(store: Store, rows: Mapping[str, DataFrame] | None = None) -> list[str]:
@@ -62,17 +69,52 @@ def describe_tables(store: Store) -> DataFrame:
     return union_all(describe(spec.name) for spec in STORED_TABLES)
 
 
-def _prepare_inserts(
-    store: Store, staged_rows: DataFrame, spec: TableSpec, run_time: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """One table's accepted requests, with their ids and defaults, and its refused ones."""
-    requests = integrity.staged_requests(staged_rows, "insert", spec)
-    screened = materialize(integrity.screen_inserts(requests, spec, store))
-    is_accepted = F.col("outcome") == integrity.INSERTED
-    accepted = screened.where(is_accepted)
-    if spec.generated_id is not None:
-        accepted = integrity.assign_ids(accepted, spec, store[spec.name], run_time)
-    return accepted, screened.where(~is_accepted)
+def compact_tables(store: Store) -> list[str]:
+    """Rewrite as one write each stored table that many loads have added to, and return their names."""
+    fragmented = [spec.name for spec in STORED_TABLES if store.table(spec.name).partial_writes() > 1]
+    run_together(store.spark, *(store.table(name).compact for name in fragmented))
+    return fragmented
+
+
+def quarantine_table(store: Store) -> ParquetTable:
+    """The legacy rows that the import refused, each with its ``outcome``."""
+    schema = StructType([*LEGACY_ROWS.schema, *columns(outcome=TEXT)])
+    return ParquetTable(store.spark, f"{store.folder}/quarantine", schema)
+
+
+def import_legacy_store(store: Store, legacy_rows: DataFrame, strict: bool = False) -> DataFrame:
+    """Fill a new store from unchecked tables, refusing each row that breaks a constraint or needs a refused one.
+
+    Returns every row's ``outcome``; refused rows also go to the ``quarantine_table``. With ``strict``, any
+    refusal raises ``RefusedRows`` before anything is written. Running it again gives the same store.
+    """
+    for table in (store.table(spec.name) for spec in STORED_TABLES):
+        if not table.has_write(_IMPORT_TAG) and not table.read().isEmpty():
+            raise FileExistsError(f"{table.folder} has rows that no import put there")
+
+    unknown = legacy_rows.where(~F.col("table_name").isin(*(spec.name for spec in STORED_TABLES)))
+    screened, imported = [unknown.withColumn("outcome", F.lit("bad_value"))], {}
+    for spec in STORED_TABLES:
+        rows = legacy_rows.where(F.col("table_name") == spec.name).select("table_name", "row_id", *spec.columns)
+        screened.append(materialize(integrity.screen_imports(rows, spec, imported)))
+        imported[spec.name] = screened[-1].where(F.col("outcome") == IMPORTED)
+
+    outcomes, is_refused = union_all(screened), F.col("outcome") != IMPORTED
+    table_name = F.when(F.col("table_name").isin(*imported), F.col("table_name")).otherwise("unknown tables")
+    counts = sorted(outcomes.groupBy(table_name).agg(F.count_if(~is_refused), F.count_if(is_refused)).collect())
+    for name, accepted, refused in counts:
+        logger.log(logging.WARNING if refused else logging.INFO, "%s: %d imported, %d refused", name, accepted, refused)
+    if strict and (refused := sum(refused for _, _, refused in counts)):
+        raise RefusedRows(f"{refused} legacy row(s) break a constraint")
+
+    writes = [partial(store.table(name).replace, rows, _IMPORT_TAG) for name, rows in imported.items()]
+    run_together(store.spark, *writes, partial(quarantine_table(store).replace, outcomes.where(is_refused)))
+    return outcomes.select("table_name", "row_id", "outcome")
+
+
+def _inserts(staged_rows: DataFrame, *targets: TableSpec) -> DataFrame:
+    names = [spec.name for spec in targets]
+    return staged_rows.where((F.col("request_kind") == "insert") & F.col("target_table").isin(names))
 
 
 def insert_staged_rows(store: Store, staged_rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -80,32 +122,26 @@ def insert_staged_rows(store: Store, staged_rows: DataFrame, run_time: datetime
 
     New managers, portfolios and assets get a ``new_id``, and ``run_time`` if they have no
     ``created_at``. All requests are checked against the tables as they were before the run.
-    Managers and portfolios have no natural key, so each request must be passed only once.
+    A request that the store has seen keeps its first outcome and is not applied again.
     """
-    prepare = partial(_prepare_inserts, store, staged_rows, run_time=run_time or datetime.now(UTC))
-    prepared = run_together(store.spark, *(partial(prepare, spec) for spec in INSERT_TARGETS))
-
-    reported = ["request_id", "target_table", "outcome"]
-    writes, outcomes = [], []
-    for spec, (accepted, refused) in zip(INSERT_TARGETS, prepared):
-        assigned = [F.col(spec.generated_id).alias("new_id"), "created_at"] if spec.generated_id else []
-        outcomes += [accepted.select(*reported, *assigned), refused.select(*reported)]
-        writes.append(partial(store.table(spec.name).append, accepted))
-    run_together(store.spark, *writes)
-    return union_all(outcomes)
+    decided = requests.apply_requests(store, _inserts(staged_rows, *INSERT_TARGETS), run_time)
+    created_at = F.when(F.col("new_id").isNotNull(), F.col("created_at")).alias("created_at")
+    return decided.select("request_id", "target_table", "outcome", "new_id", created_at)
 
 
 def onboard_assets(store: Store, staged_rows: DataFrame, raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Add the requested assets, then load the feed rows that were skipped for lack of them.
 
-    Returns the loaded prices with their ``ticker``. Should the job stop between its two writes,
-    any later load of the same rows completes it.
+    Returns the loaded prices with their ``ticker``. An asset is noted as onboarded only after its
+    prices are in, so a new run completes an interrupted one.
     """
-    accepted, _ = _prepare_inserts(store, staged_rows, ASSETS, run_time or datetime.now(UTC))
-    new_assets = materialize(accepted)
+    onboarded = ParquetTable(store.spark, f"{store.folder}/requests/onboarded_assets", columns(asset_id=ID))
+    decided = requests.apply_requests(store, _inserts(staged_rows, ASSETS), run_time)
+    waiting = decided.select(F.col("new_id").alias("asset_id")).join(onboarded.read(), "asset_id", "left_anti")
+    new_assets = materialize(store[ASSETS.name].join(waiting, "asset_id", "left_semi"))
     batch = price_batch(raw, new_assets)
-    store.table(ASSETS.name).append(new_assets)
     store.table(MARKET_PRICES.name).upsert(batch)
+    onboarded.append(new_assets)
     return batch.join(new_assets, "asset_id").select("ticker", *MARKET_PRICES.columns)
 
 
@@ -116,10 +152,12 @@ def delete_staged_rows(store: Store, staged_rows: DataFrame) -> DataFrame:
     written before their parents, so an interrupted run leaves no orphans and can be run again.
     """
     requested = {spec.name: integrity.staged_requests(staged_rows, "delete", spec) for spec in DELETE_TARGETS}
+    versions = {spec.name: store.table(spec.name).version() for spec in STORED_TABLES}
     marked = integrity.cascade_delete(store, requested)
+    requests.remember_highest_ids(store)
 
     def rewrite(spec: TableSpec) -> None:
-        store.table(spec.name).replace(marked[spec.name].where(~F.col("is_deleted")))
+        store.table(spec.name).replace(marked[spec.name].where(~F.col("is_deleted")), since=versions[spec.name])
 
     def losses(spec: TableSpec) -> DataFrame:
         owner = spec if spec in DELETE_TARGETS else spec.parents[0]
@@ -130,8 +168,7 @@ def delete_staged_rows(store: Store, staged_rows: DataFrame) -> DataFrame:
             .where(F.col("rows_deleted") > 0)
         )
 
-    leaves = [spec for spec in STORED_TABLES if spec not in DELETE_TARGETS]
-    for generation in (leaves, [PORTFOLIOS, ASSETS], [MANAGERS]):
+    for generation in requests.GENERATIONS:
         run_together(store.spark, *(partial(rewrite, spec) for spec in generation))
     return union_all(map(losses, STORED_TABLES))
 
@@ -145,8 +182,9 @@ def merge_holding_changes(store: Store, changes: DataFrame) -> DataFrame:
     folder = f"{store.new_run_folder()}/unusable_changes"
 
     def merge() -> DataFrame:
+        since = table.version()
         merged = materialize(positions.apply_changes(table.read(), changes, portfolios, assets))
-        table.replace(merged)
+        table.replace(merged, since=since)
         return merged
 
     def set_aside() -> int:

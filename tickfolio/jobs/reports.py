@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from tickfolio.functions.money import EXACT_VALUE
 from tickfolio.jobs.ingest import price_batch
-from tickfolio.operators import allocation, holdings, sectors, valuation
+from tickfolio.operators import allocation, holdings, sectors, statements, valuation
+from tickfolio.operators.calendar import TradingCalendar
 from tickfolio.operators.prices import latest_prices
 from tickfolio.schemas import DAY, ID, MARKET_PRICES, columns
 from tickfolio.sources.partitioning import ByMonth
@@ -17,7 +19,8 @@ from tickfolio.sources.store import Store
 from tickfolio.sources.table import ParquetTable
 from tickfolio.workspace import materialize, run_together
 
-PORTFOLIO_VALUES = columns(portfolio_id=ID, date=DAY, portfolio_value=DoubleType())
+PORTFOLIO_VALUES = columns(portfolio_id=ID, date=DAY, portfolio_value=EXACT_VALUE)
+STATEMENTS = columns(portfolio_id=ID, month_start=DAY, **dict.fromkeys(statements.FIGURES, DoubleType()))
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:
@@ -110,23 +113,45 @@ def load_and_refresh_reports(store: Store, raw: DataFrame) -> DataFrame:
 
 
 def valuation_table(store: Store) -> ParquetTable:
-    """The published daily value of every portfolio."""
+    """The published daily value of every portfolio, as an exact decimal."""
     folder = f"{store.folder}/reports/portfolio_values"
     return ParquetTable(store.spark, folder, PORTFOLIO_VALUES, ["portfolio_id", "date"], ByMonth("date"))
 
 
 def load_and_restate_valuations(store: Store, raw: DataFrame) -> DataFrame:
-    """Upsert feed rows, and restate the published daily values that their late and corrected bars change.
+    """Upsert feed rows, and bring the published daily values in line with the price table.
 
-    Values are published first if they never were. The prices are written last: until then a new
-    run finds the same restatements, so an interrupted one loses none. Returns the restated days.
+    Values are published first if they never were. The new values are compared with the published
+    ones, so corrections that another load or an interrupted run applied are found too. Days that this
+    load adds are published as well; those that were trading days before it are returned if they changed.
     """
-    prices, published = store.table(MARKET_PRICES.name), valuation_table(store)
-    batch = price_batch(raw, store["assets"])
-    values = materialize(valuation.revalue(store["portfolio_holdings"], prices.read(), batch))
+    prices, published, held = store.table(MARKET_PRICES.name), valuation_table(store), store["portfolio_holdings"]
+    known_days = TradingCalendar.of(prices.read())
     if not published.exists():
-        published.replace(values.withColumnRenamed("old_value", "portfolio_value").dropna(subset="portfolio_value"))
-    restated = values.where("is_restated").drop("is_restated")
-    published.upsert(restated.withColumnRenamed("new_value", "portfolio_value"))
-    prices.upsert(batch)
-    return restated
+        published.replace(materialize(valuation.portfolio_valuation(held, prices.read(), known_days, exact=True)))
+    prices.upsert(price_batch(raw, store["assets"]))
+
+    current = valuation.portfolio_valuation(held, prices.read(), exact=True)
+    changed = materialize(valuation.changed_values(published.read(), current))
+    published.upsert(changed.withColumnRenamed("new_value", "portfolio_value"))
+    return as_doubles(changed.where(F.array_contains(known_days.as_array(), F.col("date"))))
+
+
+def statement_table(store: Store) -> ParquetTable:
+    """The published monthly statement of every portfolio."""
+    folder = f"{store.folder}/reports/statements"
+    return ParquetTable(store.spark, folder, STATEMENTS, ["portfolio_id", "month_start"], ByMonth("month_start"))
+
+
+def publish_statements(
+    store: Store, changes: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """The month-end close: publish the statements from the month of ``start`` through that of ``end``, or of all.
+
+    Only those months of the table are replaced. Returns them as published.
+    """
+    table, prices = statement_table(store), store[MARKET_PRICES.name]
+    months = statements.statement_months(changes, prices, start, end)
+    numbers = [table.partitioning.number_of(month) for month in months]
+    table.replace_partitions(materialize(statements.portfolio_statements(changes, prices, months)), emptied=numbers)
+    return table.read(numbers)

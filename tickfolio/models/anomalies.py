@@ -9,6 +9,7 @@ stored history: per asset where there is enough of it, and else per asset class.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickfolio.operators.skew import HotKeys, salted_join
 from tickfolio.operators.tickers import resolve_asset_ids
 from tickfolio.workspace import materialize
 
@@ -77,7 +78,7 @@ def _learn_profiles(history: DataFrame, assets: DataFrame) -> DataFrame:
         )
     )
     of_class = materialize(own.groupBy("asset_class").agg(*(F.avg(name).alias(f"class_{name}") for name in learned)))
-    return own.join(of_class, "asset_class").select(
+    return salted_join(own, of_class, "asset_class", spread_by="asset_id").select(
         "asset_id", *(F.coalesce(name, f"class_{name}", F.lit(0.0)).alias(name) for name in learned)
     )
 
@@ -90,7 +91,7 @@ def score_bar_anomalies(bars: DataFrame, market_prices: DataFrame, assets: DataF
     in size, and ``suspect_field`` names it.
     """
     shown = ("line_id", "ticker", "close", "volume")
-    delivered = materialize(_in_logs(resolve_asset_ids(bars, assets), *shown))
+    delivered = materialize(_in_logs(resolve_asset_ids(bars, assets, spread_by="line_id"), *shown))
     stored = _in_logs(market_prices.withColumnRenamed("price_date", "date"))
     levels = materialize(_expected_levels(stored.unionByName(delivered.drop(*shown))))
     profiles = _learn_profiles(stored.join(levels, ["asset_id", "date"]), assets)
@@ -102,7 +103,8 @@ def score_bar_anomalies(bars: DataFrame, market_prices: DataFrame, assets: DataF
     worst = F.greatest(*map(F.abs, scores))
     suspect_field = F.coalesce(*(F.when(F.abs(f"{name}_score") == worst, name) for name in SPREAD_FLOORS))
     return (
-        delivered.join(levels.join(profiles, "asset_id"), ["asset_id", "date"])
+        HotKeys.find(delivered, "asset_id")
+        .join(delivered, levels.join(profiles, "asset_id"), "line_id", also_on=["date"])
         .withColumns(scores)
         .select(
             "line_id",

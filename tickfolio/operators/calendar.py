@@ -8,10 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.workspace import distinct_values
-
-# Four centuries of trading days.
-MAX_DAYS = 100_000
+# Days are looked up in pages of this many. Pages without a trading day cost one entry.
+_PAGE_DAYS = 512
 
 
 @dataclass(frozen=True)
@@ -28,7 +26,11 @@ class TradingCalendar:
     @classmethod
     def of(cls, rows: DataFrame, column: str = "price_date") -> "TradingCalendar":
         """The distinct dates in a column."""
-        return cls(tuple(distinct_values(rows, column, MAX_DAYS)))
+        return cls(tuple(sorted(day for (day,) in rows.select(column).dropna().distinct().collect())))
+
+    def within(self, start: date | None = None, end: date | None = None) -> "TradingCalendar":
+        """The days from ``start`` through ``end``; a bound that is None is open."""
+        return TradingCalendar(tuple(day for day in self.days if (start or date.min) <= day <= (end or date.max)))
 
     def month_ends(self) -> "TradingCalendar":
         """The calendar of each month's last day."""
@@ -42,15 +44,29 @@ class TradingCalendar:
         """The last day; null for an empty calendar."""
         return F.lit(self.days[-1].isoformat() if self.days else None).cast("date")
 
+    def last_days(self, count: Column) -> Column:
+        """The array of the last ``count`` days."""
+        return F.slice(self.as_array(), len(self.days) - count + 1, count)
+
     def count_from(self, day: Column) -> Column:
         """How many of the days fall on or after ``day``. Null stands for the end of time."""
         if not self.days:
             return F.lit(0)
-        ordinals = [listed.toordinal() for listed in self.days]
-        span = range(ordinals[0], ordinals[-1] + 1)
-        counts = _literal([len(ordinals) - bisect_left(ordinals, ordinal) for ordinal in span], "int")
+        offsets = [(listed - self.days[0]).days for listed in self.days]
+        page_starts = range(0, offsets[-1] + 1, _PAGE_DAYS)
+        before_page = [bisect_left(offsets, start) for start in page_starts]
+        # All empty pages share the zeros at the start of this table.
+        in_page, page_places = [0] * _PAGE_DAYS, [0] * len(page_starts)
+        for page in sorted({offset // _PAGE_DAYS for offset in offsets}):
+            page_places[page] = len(in_page)
+            days = range(page * _PAGE_DAYS, (page + 1) * _PAGE_DAYS)
+            in_page += [bisect_left(offsets, offset) - before_page[page] for offset in days]
+
         offset = F.datediff(day, F.lit(self.days[0].isoformat()).cast("date"))
-        return F.when(offset < 0, len(ordinals)).otherwise(F.coalesce(F.get(counts, offset), F.lit(0)))
+        page = F.call_function("div", offset, F.lit(_PAGE_DAYS)).cast("int")
+        place = F.get(_literal(page_places, "int"), page) + offset % _PAGE_DAYS
+        before = F.get(_literal(before_page, "int"), page) + F.get(_literal(in_page, "int"), place)
+        return F.when(offset < 0, len(offsets)).otherwise(F.coalesce(len(offsets) - before, F.lit(0)))
 
     def between(self, start: Column, end: Column) -> Column:
         """The array of days from ``start`` up to but not including ``end``; a null end is open."""

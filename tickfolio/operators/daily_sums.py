@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickfolio.operators.calendar import TradingCalendar
 from tickfolio.operators.skew import HotKeys
 
 # A row with a whole history costs about as much as this many plain rows.
@@ -35,37 +36,50 @@ def attach_histories(holdings: DataFrame, series: DataFrame, source: DataFrame |
     return hot_assets.join(holdings, pack_histories(series).hint("merge"), spread_by="portfolio_id")
 
 
-def _unpack_and_sum(histories: DataFrame, owner: Sequence[str], by: Sequence[str], terms: Terms) -> DataFrame:
-    arrays = [name for name, kind in histories.dtypes if kind.startswith("array") and name != "date"]
-    # Sorting keeps one portfolio's sums in the processor's cache while its holdings are added.
-    return (
-        histories.repartition(*owner)
-        .sortWithinPartitions(*owner)
-        .select(*histories.drop("date").columns, F.posexplode("date").alias("day", "date"))
-        .withColumns({name: F.col(name)[F.col("day")] for name in arrays})
-        .groupBy(*owner, *by, "date")
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-    )
-
-
-def sum_histories(histories: DataFrame, terms: Terms, by: Sequence[str] = (), *, source: DataFrame) -> DataFrame:
+def sum_histories(
+    histories: DataFrame,
+    terms: Terms,
+    by: Sequence[str] = (),
+    *,
+    source: DataFrame,
+    filled: TradingCalendar | None = None,
+    in_order: bool = False,
+) -> DataFrame:
     """Sum ``terms`` per ``portfolio_id``, ``by`` columns and ``date``; the result is partitioned by portfolio.
 
     The terms see one holding on one day: every array column stands for that day's entry.
     Portfolios with very many rows in ``source`` are summed in shards, which are added up afterwards.
+    Histories that are ``filled`` up to the end of that calendar travel without their dates. With
+    ``in_order`` the result is sorted by portfolio and date, mostly without a shuffle of its own.
     """
+    arrays = [name for name, kind in histories.dtypes if kind.startswith("array") and name != "date"]
+    dates = F.col("date") if filled is None else filled.last_days(F.size(arrays[0]))
+
+    def unpack_and_sum(rows: DataFrame, *owner: str, by_range: bool = False) -> DataFrame:
+        # Sorting keeps one portfolio's sums in the processor's cache while its holdings are added.
+        return (
+            (rows.repartitionByRange(*owner) if by_range else rows.repartition(*owner))
+            .sortWithinPartitions(*owner)
+            .select(*rows.drop("date").columns, F.posexplode(dates).alias("day", "date"))
+            .withColumns({name: F.col(name)[F.col("day")] for name in arrays})
+            .groupBy(*owner, *by, "date")
+            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        )
+
     wide = HotKeys.find(source, "portfolio_id", HISTORY_FAN_OUT)
     if not wide:
-        return _unpack_and_sum(histories, ["portfolio_id"], by, terms)
+        sums = unpack_and_sum(histories, "portfolio_id", by_range=in_order)
+        return sums.sortWithinPartitions("portfolio_id", "date") if in_order else sums
     sharded = histories.where(wide.is_hot()).withColumn("shard", wide.shard("asset_id"))
-    return _unpack_and_sum(histories.where(~wide.is_hot()), ["portfolio_id"], by, terms).unionByName(
-        _unpack_and_sum(sharded, ["portfolio_id", "shard"], by, terms)
+    sums = unpack_and_sum(histories.where(~wide.is_hot()), "portfolio_id").unionByName(
+        unpack_and_sum(sharded, "portfolio_id", "shard")
         .repartition("portfolio_id")
         .groupBy("portfolio_id", *by, "date")
         .agg(*(F.sum(name).alias(name) for name in terms))
     )
+    return sums.orderBy("portfolio_id", "date") if in_order else sums
 
 
-def sum_by_day(holdings: DataFrame, series: DataFrame, terms: Terms, by: Sequence[str] = ()) -> DataFrame:
-    """Join ``holdings`` with daily ``series`` on the asset, and sum ``terms`` per portfolio and date."""
-    return sum_histories(attach_histories(holdings, series), terms, by, source=holdings)
+def sum_by_day(holdings: DataFrame, series: DataFrame, terms: Terms, by: Sequence[str] = (), **options) -> DataFrame:
+    """Join ``holdings`` with daily ``series`` on the asset, and apply ``sum_histories`` with its ``options``."""
+    return sum_histories(attach_histories(holdings, series), terms, by, source=holdings, **options)

@@ -11,7 +11,7 @@ from tickfolio.functions.ratios import total
 from tickfolio.operators.cleaning import MISSING_CLOSE, is_cleaned, is_unreadable, is_valid, screen_bars
 from tickfolio.operators.ordering import over_trailing_rows
 from tickfolio.operators.returns import price_outliers
-from tickfolio.operators.skew import latest_per_key, union_all
+from tickfolio.operators.skew import HotKeys, latest_per_key, union_all
 from tickfolio.operators.tickers import has_ticker, resolve_asset_ids, with_is_mapped
 from tickfolio.workspace import materialize
 
@@ -81,10 +81,11 @@ def price_corrections(bars: DataFrame, assets: DataFrame, market_prices: DataFra
     changed = over_trailing_rows(versions, ["ticker", "price_date"], [], ["line_id"], 1, add_earlier_close).where(
         ~F.col("new_close").eqNullSafe(F.col("earlier_close"))
     )
+    resolved = resolve_asset_ids(materialize(changed), assets, spread_by="line_id")
     stored = market_prices.select("asset_id", "price_date", "close", F.lit(True).alias("is_stored"))
     return (
-        resolve_asset_ids(changed, assets)
-        .join(stored, ["asset_id", "price_date"], "left")
+        HotKeys.find(resolved, "asset_id")
+        .join(resolved, stored, "line_id", "left", also_on=["price_date"])
         .where(F.col("earlier_close").isNotNull() | F.col("is_stored"))
         .withColumn("old_close", F.coalesce("earlier_close", "close"))
         .where(~F.col("new_close").eqNullSafe(F.col("old_close")))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickfolio.operators.skew import MAX_SHARDS, shard_size
+from tickfolio.workspace import materialize
 
 # Cutting at every eighth of the drawn rows, and not at each, makes the slices about equally long.
 _DRAWS_PER_SLICE = 8
@@ -81,7 +82,7 @@ def over_trailing_rows(
         return compute(rows, Window.partitionBy(*key).orderBy(*full_order))
 
     in_slice = Window.partitionBy(*key, _SLICE)
-    sliced = rows.withColumn(_SLICE, slices.number())
+    sliced = materialize(rows.withColumn(_SLICE, slices.number()))
     # A slice may hold a single row, so a row with `age` rows after it can be needed that many slices on.
     reach = F.sequence(F.col(_SLICE) + 1, F.col(_SLICE) + lookback - F.col("_age"))
     borrowed = (

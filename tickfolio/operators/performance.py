@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tickfolio.functions.market_time import calendar_quarter
 from tickfolio.functions.ratios import basis_points, compounded, or_zero, ratio
 from tickfolio.functions.text import normalize_ticker
-from tickfolio.operators.daily_sums import sum_by_day
+from tickfolio.operators.daily_sums import attach_histories, sum_by_day, sum_histories
 from tickfolio.operators.ordering import with_rank
-from tickfolio.operators.sectors import MAX_SECTORS, UNCLASSIFIED, fill_unclassified_sector
+from tickfolio.operators.sectors import fill_unclassified_sector
+from tickfolio.operators.skew import salted_join
 from tickfolio.operators.tickers import resolve_asset_ids
-from tickfolio.workspace import distinct_values, materialize
+from tickfolio.workspace import materialize
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -60,9 +61,8 @@ def manager_daily_returns(portfolio_returns: DataFrame, portfolios: DataFrame) -
     """Each manager's ``daily_return``, weighted by ``allocation_pct``, and its ``equal_weight_return``."""
     allocations = portfolios.select("portfolio_id", "manager_id", basis_points(F.col("allocation_pct")).alias("weight"))
     terms = _weighted_terms()
-    # The returns are already partitioned by portfolio, and a hash join spares sorting them.
     return (
-        portfolio_returns.join(allocations.hint("shuffle_hash"), "portfolio_id")
+        portfolio_returns.join(allocations, "portfolio_id")
         .groupBy("manager_id", "date")
         .agg(
             ratio(F.sum(terms["weighted"]), F.sum(terms["covered"])).alias("daily_return"),
@@ -146,7 +146,7 @@ def benchmark_comparison(
     two daily series meet without a join.
     """
     named = portfolios.select("portfolio_id", normalize_ticker(F.col("benchmark")).alias("ticker"))
-    benchmarks = resolve_asset_ids(named, assets).select("portfolio_id", "asset_id")
+    benchmarks = resolve_asset_ids(named, assets, spread_by="portfolio_id").select("portfolio_id", "asset_id")
     members = (
         _weights(holdings)
         .join(benchmarks, "portfolio_id", "left_semi")
@@ -173,27 +173,29 @@ def sector_return_contribution(holdings: DataFrame, returns: DataFrame, assets:
     """Split each portfolio's compounded quarterly return over the sectors of its holdings.
 
     A day's contribution is scaled by the portfolio's growth since the quarter began, which makes
-    the sectors add up to the quarter's return. The handful of sectors is pivoted into columns, so
-    that the window sees one row per portfolio and day.
+    the sectors add up to the quarter's return.
     """
-    classified = fill_unclassified_sector(assets.select("asset_id", "sector"))
-    sectors = sorted({UNCLASSIFIED, *distinct_values(classified, "sector", MAX_SECTORS)})
-    parts = [f"sector_{place}" for place in range(len(sectors))]
-    members = fill_unclassified_sector(_weights(holdings).join(classified, "asset_id", "left")).withColumn(
-        "sector", F.array_position(F.lit(sectors), F.col("sector"))
-    )
-    terms = _weighted_terms()
-    terms |= {part: F.when(F.col("sector") == place, terms["weighted"]) for place, part in enumerate(parts, 1)}
-
-    earlier = Window.partitionBy("portfolio_id", *QUARTER).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    growth = F.coalesce(F.product(1 + F.col("weighted") / F.col("covered")).over(earlier), F.lit(1.0))
-    contributions = F.array(*(F.sum(F.col(part) * F.col("scale")) for part in parts))
+    sectors = assets.select("asset_id", "sector")
+    members = fill_unclassified_sector(salted_join(_weights(holdings), sectors, "asset_id", "portfolio_id", "left"))
+    histories = attach_histories(members, returns, source=holdings)
+    per_sector = sum_histories(histories, _weighted_terms(), ["sector"], source=holdings)
+
+    # All frames share one order, and so one sort. Only the first row of a day carries that day's growth.
+    timeline = Window.partitionBy("portfolio_id", *QUARTER).orderBy("day")
+    same_day, earlier_days = timeline.rangeBetween(0, 0), timeline.rangeBetween(Window.unboundedPreceding, -1)
+    day_totals = {
+        "day_weighted": F.sum("weighted").over(same_day),
+        "day_covered": F.sum("covered").over(same_day),
+        "opens_day": F.row_number().over(timeline) == F.rank().over(timeline),
+    }
+    day_growth = F.when(F.col("opens_day"), 1 + F.col("day_weighted") / F.col("day_covered"))
+    growth = F.coalesce(F.product(day_growth).over(earlier_days), F.lit(1.0))
     return (
-        sum_by_day(members, returns, terms)
-        .where(F.col("covered") != 0)
-        .select("*", *calendar_quarter())
-        .withColumn("scale", growth / F.col("covered"))
-        .groupBy("portfolio_id", *QUARTER)
-        .agg(F.explode(F.map_from_arrays(F.lit(sectors), contributions)).alias("sector", "contribution"))
+        per_sector.select("*", *calendar_quarter(), F.unix_date("date").alias("day"))
+        .withColumns(day_totals)
+        .where(F.col("day_covered") != 0)
+        .withColumn("contribution", F.col("weighted") / F.col("day_covered") * growth)
+        .groupBy("portfolio_id", *QUARTER, "sector")
+        .agg(F.sum("contribution").alias("contribution"))
         .where(F.col("contribution").isNotNull())
     )

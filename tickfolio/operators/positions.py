@@ -61,19 +61,26 @@ def holdings_as_of(changes: DataFrame, calendar: TradingCalendar) -> DataFrame:
     )
 
 
-def dated_position_values(changes: DataFrame, dated_prices: DataFrame, calendar: TradingCalendar) -> DataFrame:
-    """``holdings_as_of`` with the ``market_value`` at that date's ``close``; null without one."""
+def dated_position_values(
+    changes: DataFrame, dated_prices: DataFrame, assets: DataFrame, calendar: TradingCalendar
+) -> DataFrame:
+    """``holdings_as_of`` in known assets, with their columns and the ``market_value`` at that date's ``close``.
+
+    The value is null without a close. The assets are joined before the periods fan out into dates.
+    """
     hot_assets = HotKeys.find(changes, "asset_id")
-    held = holdings_as_of(changes, calendar)
+    periods = hot_assets.join(open_periods(changes), assets, "portfolio_id")
+    held = periods.withColumn("date", F.explode(calendar.between(F.col("valid_from"), F.col("valid_to"))))
     priced = hot_assets.join(held, dated_prices, "portfolio_id", "left", also_on=["date"])
     return priced.withColumn("market_value", F.col("quantity") * F.col("close"))
 
 
 def unusable_changes(changes: DataFrame, portfolios: DataFrame, assets: DataFrame) -> DataFrame:
     """The changes that cannot be applied to the stored holdings, each with its ``reason``."""
-    checked = changes.join(
-        portfolios.select("portfolio_id", F.lit(True).alias("has_portfolio")), "portfolio_id", "left"
-    ).join(assets.select("asset_id", F.lit(True).alias("has_asset")), "asset_id", "left")
+    checked = changes
+    for key, stored, name in (("portfolio_id", portfolios, "has_portfolio"), ("asset_id", assets, "has_asset")):
+        known = stored.select(key, F.lit(True).alias(name))
+        checked = HotKeys.find(changes, key).join(checked, known, "change_id", "left")
     reason = (
         F.when(~is_complete(), "incomplete")
         .when(F.col("has_portfolio").isNull(), "unknown_portfolio")

@@ -7,6 +7,7 @@ spread over several tasks.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -83,9 +84,14 @@ def price_outliers(
     return rolling_return_stats(bars, key, tie_break, rule).drop("previous_close", *_STATISTICS)
 
 
-def asset_returns(market_prices: DataFrame) -> DataFrame:
-    """``asset_id``, ``date`` and ``daily_return`` for every stored row that has a close."""
-    return daily_returns(closes(market_prices), "asset_id").drop("close")
+def asset_returns(market_prices: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """``asset_id``, ``date`` and ``daily_return`` for every stored row that has a close, within any bounds.
+
+    The first return from ``start`` on is still taken over the close before it.
+    """
+    known = closes(market_prices if end is None else market_prices.where(F.col("price_date") <= end))
+    returns = daily_returns(known, "asset_id").drop("close")
+    return returns if start is None else returns.where(F.col("date") >= start)
 
 
 def known_returns(market_prices: DataFrame) -> DataFrame:

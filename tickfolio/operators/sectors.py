@@ -16,9 +16,6 @@ from tickfolio.operators.calendar import TradingCalendar
 UNCLASSIFIED = "Unclassified"
 TRAILING_DAYS = 365
 
-# The schema allows six sectors. Code that lists them checks this far higher bound.
-MAX_SECTORS = 2000
-
 
 def fill_unclassified_sector(rows: DataFrame) -> DataFrame:
     """Name the null sector, so that its value shows in reports and counts towards totals."""

@@ -27,8 +27,6 @@ MAX_SHARDS = 8192
 PAIRING_FAN_OUT = 100
 
 _TYPICAL_ROW_BYTES = 48
-_LEAST_TASK_BYTES = 128 * 2**10
-_LEAST_SPLIT_BYTES = 2 * 2**20
 _SHARD = "_shard"
 
 
@@ -132,17 +130,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(*values).select(*rows.columns)
 
 
-def use_all_cores(rows: DataFrame, by: str) -> DataFrame:
-    """Spread an input of a few megabytes, which Spark scans in a task or two, before costly work per row.
-
-    Larger inputs have enough splits of their own, and smaller ones are not worth a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows)
-    tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return rows.repartition(tasks, by) if tasks > 1 and size < cores * _LEAST_SPLIT_BYTES else rows
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, keeping repeats. Columns that one of them lacks are null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

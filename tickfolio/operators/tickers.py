@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickfolio.operators.skew import latest_per_key
+from tickfolio.operators.skew import latest_per_key, salted_join
 from tickfolio.schemas import NUMBER_FIELDS
 
 
@@ -14,9 +14,13 @@ def has_ticker() -> Column:
     return F.col("ticker") != ""
 
 
-def resolve_asset_ids(bars: DataFrame, assets: DataFrame) -> DataFrame:
-    """Add ``asset_id``, skipping the bars whose ticker no asset has."""
-    return bars.join(assets.select("ticker", "asset_id"), "ticker")
+def resolve_asset_ids(bars: DataFrame, assets: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Add ``asset_id``, skipping the bars whose ticker no asset has.
+
+    Where one ticker may have far more rows than there are days, name a column to spread them by.
+    """
+    lookup = assets.select("ticker", "asset_id")
+    return bars.join(lookup, "ticker") if spread_by is None else salted_join(bars, lookup, "ticker", spread_by)
 
 
 def with_is_mapped(rows: DataFrame, assets: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from tickfolio.operators.positions import POSITION, effective_changes, position_
 from tickfolio.operators.prices import forward_fill_prices
 
 
-def priced_trades(changes: DataFrame, market_prices: DataFrame) -> DataFrame:
+def priced_trades(changes: DataFrame, market_prices: DataFrame, calendar: TradingCalendar | None = None) -> DataFrame:
     """Each change up to the last trading day, with the quantity ``traded`` and its ``price``.
 
     The price is the last close up to the change, or else the asset's first close; assets without
     any are left out. Also adds the asset's ``last_price``, the ``days_to_end`` of the price
-    history, and whether the change ``is_last`` of its position.
+    history, and whether the change ``is_last`` of its position. A ``calendar`` may add further days.
     """
-    calendar = TradingCalendar.of(market_prices)
+    calendar = calendar or TradingCalendar.of(market_prices)
     day, quantity, closes = F.col("effective_date"), F.col("quantity"), F.col("close")
     trades = effective_changes(changes.where(day <= calendar.last_day())).withColumns(
         {

@@ -30,16 +30,22 @@ def _value_terms(name: str, close: Column) -> dict[str, Column]:
 
 
 def portfolio_valuation(
-    holdings: DataFrame, market_prices: DataFrame, calendar: TradingCalendar | None = None, exact: bool = False
+    holdings: DataFrame,
+    market_prices: DataFrame,
+    calendar: TradingCalendar | None = None,
+    exact: bool = False,
+    in_order: bool = False,
 ) -> DataFrame:
     """``portfolio_value`` per portfolio and ``date``, with the same quantities on all dates.
 
     A portfolio has a row from the first day on which any of its holdings has a price. The calendar
     defaults to all trading days; a shorter one values just those days. With ``exact`` the value is
-    a decimal instead of a double.
+    a decimal instead of a double, and ``in_order`` sorts by portfolio and date.
     """
-    series = _daily_closes(market_prices, calendar or TradingCalendar.of(market_prices))
-    sums = sum_by_day(_quantities(holdings), series, _value_terms("value", F.col("close")))
+    calendar = calendar or TradingCalendar.of(market_prices)
+    series = _daily_closes(market_prices.where(F.col("price_date") <= calendar.last_day()), calendar)
+    terms = _value_terms("value", F.col("close"))
+    sums = sum_by_day(_quantities(holdings), series, terms, filled=calendar, in_order=in_order)
     value = digits_as_decimal("value").cast(EXACT_VALUE) if exact else digits_as_double("value")
     return sums.select("portfolio_id", "date", value.alias("portfolio_value"))
 
@@ -57,11 +63,12 @@ def valuation_without_fill(holdings: DataFrame, market_prices: DataFrame) -> Dat
         "stale_holdings": is_stale.cast("int"),
         "priced_holdings": F.lit(1),
     }
-    series = _daily_closes(market_prices, TradingCalendar.of(market_prices), "is_filled")
+    calendar = TradingCalendar.of(market_prices)
+    series = _daily_closes(market_prices, calendar, "is_filled")
     sizes = quantities.groupBy("portfolio_id").agg(F.count("*").alias("holdings"))
     return (
-        sum_by_day(quantities, series, terms)
-        .join(sizes.hint("shuffle_hash"), "portfolio_id")
+        sum_by_day(quantities, series, terms, filled=calendar)
+        .join(sizes, "portfolio_id")
         .select(
             "portfolio_id",
             "date",
@@ -87,40 +94,11 @@ def valuation_with_changing_holdings(changes: DataFrame, market_prices: DataFram
     )
 
 
-def revalue(holdings: DataFrame, market_prices: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each daily value as ``old_value``, and as ``new_value`` once ``batch`` is upserted into the prices.
-
-    Only the trading days known before the batch count. ``is_restated`` marks the values that
-    differ exactly, or that are new. Both values come from a single pass over holdings and days.
-    """
-    calendar = TradingCalendar.of(market_prices)
-    key = ["asset_id", "price_date"]
-    corrections = batch.where(F.col("price_date") <= calendar.last_day())
-    versions = market_prices.select(*key, F.col("close").alias("old")).join(
-        corrections.select(*key, F.col("close").alias("new")), key, "full"
-    )
-    so_far = Window.partitionBy("asset_id").orderBy("price_date")
-    both_closes = F.struct(
-        micros(F.last("old", ignorenulls=True).over(so_far)).alias("old_close"),
-        micros(F.last(F.coalesce("new", "old"), ignorenulls=True).over(so_far)).alias("new_close"),
-    )
-    series = (
-        forward_fill_prices(versions.select(*key, both_closes.alias("close")), calendar)
-        .select("asset_id", "date", "close.*")
-        .where(F.col("new_close").isNotNull())
-    )
-    terms = {
-        **_value_terms("old", F.col("old_close")),
-        **_value_terms("change", F.col("new_close") - or_zero("old_close")),
-    }
-    old_value, change = digits_as_double("old"), digits_as_double("change")
-    return sum_by_day(_quantities(holdings), series, terms).select(
-        "portfolio_id",
-        "date",
-        old_value.alias("old_value"),
-        (or_zero(old_value) + change).alias("new_value"),
-        (old_value.isNull() | (change != 0)).alias("is_restated"),
-    )
+def changed_values(published: DataFrame, current: DataFrame) -> DataFrame:
+    """The days of one exact valuation that are new or differ from an earlier one: ``old_value`` and ``new_value``."""
+    old = published.withColumnRenamed("portfolio_value", "old_value")
+    both = current.withColumnRenamed("portfolio_value", "new_value").join(old, ["portfolio_id", "date"], "left")
+    return both.where(~F.col("new_value").eqNullSafe(F.col("old_value"))).select(*old.columns, "new_value")
 
 
 def daily_drawdown(valuation: DataFrame) -> DataFrame:

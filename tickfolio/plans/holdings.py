@@ -86,9 +86,9 @@ def drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir)
     month_ends = _month_ends(store)
     closes = prices.month_end_prices(store["market_prices"], month_ends)
-    valued = positions.dated_position_values(store["holding_changes"], closes, month_ends)
-    known = holdings.attach_asset_attributes(valued, store["assets"], "inner")
-    return allocation.drift_history(known, store["portfolio_targets"]).drop("target_pct")
+    classes = store["assets"].select("asset_id", "asset_class")
+    valued = positions.dated_position_values(store["holding_changes"], closes, classes, month_ends)
+    return allocation.drift_history(valued, store["portfolio_targets"]).drop("target_pct")
 
 
 def sector_report_history(spark: SparkSession, data_dir: str) -> DataFrame:

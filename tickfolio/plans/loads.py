@@ -1,6 +1,7 @@
 """Reading the three kinds of price source, and loading them into a sandbox of the data folder."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +9,18 @@ from pyspark.sql import functions as F
 from tickfolio.jobs import ingest, reports
 from tickfolio.schemas import MARKET_PRICES
 from tickfolio.sources import csv_files, payloads
-from tickfolio.sources.archive import unpack_price_files
+from tickfolio.sources.archive import split_deliveries, unpack_price_files
 from tickfolio.sources.database import PriceDatabase
 from tickfolio.sources.store import Store
 from tickfolio.sources.table import save
-from tickfolio.streaming import prices as price_streams
-from tickfolio.streaming.landing import backfill
+from tickfolio.streaming import loads as recurring
+from tickfolio.streaming.landing import FILES_PER_BATCH, LandingFolder, backfill
 from tickfolio.workspace import new_scratch_folder, new_work_folder
 
 logger = logging.getLogger(__name__)
 
+_RUN_COUNTS = ("extracted", "after_cleaning", "outliers_flagged", "upserted", "source_failures")
+
 
 def _archived_files(store: Store) -> csv_files.CsvSources:
     return unpack_price_files(store["price_files"], new_scratch_folder(store.spark, "price-files"))
@@ -53,8 +56,7 @@ def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the daily load of all price files read, kept, flagged, wrote and failed to read."""
     store = Store(spark, data_dir).sandbox()
     summary = ingest.ingest_prices(store, _archived_files(store))
-    counts = ("extracted", "after_cleaning", "outliers_flagged", "upserted", "source_failures")
-    return spark.range(1).select(*(F.lit(getattr(summary, name)).cast("bigint").alias(name) for name in counts))
+    return spark.range(1).select(*(F.lit(getattr(summary, name)).cast("bigint").alias(name) for name in _RUN_COUNTS))
 
 
 def ingest_prices_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +65,62 @@ def ingest_prices_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_deliveries_strictly(store, store.feed_rows("source_file"))
 
 
-def ingest_prices_incremental(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def ingest_prices_incremental(
+    spark: SparkSession, data_dir: str, deliveries: int = 2, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The price table after the recurring load has picked up the feeds' CSV files over several runs."""
     store = Store(spark, data_dir).sandbox()
 
-    def load(stream: DataFrame) -> DataFrame:
-        price_streams.ingest_prices_incremental(stream, store, f"{store.folder}/feed_load")
+    def load(landing: LandingFolder) -> DataFrame:
+        recurring.ingest_prices_incremental(landing, store, f"{store.folder}/feed_load")
         return store["market_prices"]
 
-    return backfill(store.feed_rows(), "line_id", load, deliveries, "csv")
+    return backfill(store.feed_rows(), "line_id", load, deliveries, files_per_batch, "csv")
+
+
+def ingest_price_files_incremental(
+    spark: SparkSession, data_dir: str, deliveries: int = 2, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """The price table, with the record behind each row, after several runs over the senders' newly arrived files."""
+    store = Store(spark, data_dir).sandbox()
+    landing, output = new_scratch_folder(spark, "price-files"), f"{store.folder}/file_load"
+    for delivery in split_deliveries(store["price_files"], "file_id", deliveries):
+        unpack_price_files(delivery, landing)
+        recurring.ingest_price_files_incremental(store, landing, output, files_per_batch)
+    origins = recurring.file_load(store, output).origins.read().drop("file_path")
+    return store["market_prices"].join(origins, list(MARKET_PRICES.unique), "left")
+
+
+def ingest_price_files_database(spark: SparkSession, data_dir: str, database: PriceDatabase | None = None) -> DataFrame:
+    """The counts and control totals of loading all price files into a database in one transaction.
+
+    Tables that the database lacks start as the data folder's, without prices of unknown assets. The
+    default is a new embedded database, which needs a local session.
+    """
+    store = Store(spark, data_dir).sandbox()
+    database = database or PriceDatabase.embedded(spark)
+    known_prices = store["market_prices"].join(store["assets"], "asset_id", "left_semi")
+    database.create_tables({"assets": store["assets"], "market_prices": known_prices})
+    rows_before = database.read_prices().count()
+    summary = ingest.ingest_prices_database(database, _archived_files(store), store.new_run_folder())
+
+    totals = database.control_totals()
+    counts = {name: getattr(summary, name) for name in _RUN_COUNTS}
+    counts |= {"stored_rows": totals.stored_rows, "new_rows": totals.stored_rows - rows_before}
+    return spark.range(1).select(
+        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+        F.lit(totals.price_total).cast("decimal(38, 6)").alias("price_total"),
+        F.lit(totals.volume_total).cast("decimal(38, 0)").alias("volume_total"),
+    )
+
+
+def reload_rejected_bars(
+    spark: SparkSession, data_dir: str, date_formats: Sequence[str] = ingest.RETRIED_FORMATS
+) -> DataFrame:
+    """What becomes of each feed row with an unreadable date when other formats are tried after the regular load."""
+    store = Store(spark, data_dir).sandbox()
+    ingest.upsert_prices(store, store.feed_rows())
+    return ingest.reload_rejected_bars(store, store.feed_rows(), date_formats)
 
 
 def ingest_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +142,12 @@ def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_prices_database(spark: SparkSession, data_dir: str, database: PriceDatabase | None = None) -> DataFrame:
     """A database's price table after merging in all feed rows in one transaction.
 
-    Tables that the database lacks start as the data folder's. The default is a new embedded
-    database, which needs a local session.
+    Tables that the database lacks start as the data folder's, prices of unknown assets included. The
+    default is a new embedded database, which needs a local session.
     """
     store = Store(spark, data_dir)
     database = database or PriceDatabase.embedded(spark)
-    database.create_tables(store)
+    database.create_tables(store, constrained=False)
     ingest.upsert_prices_database(database, store.feed_rows())
     return database.read_prices()
 

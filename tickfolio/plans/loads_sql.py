@@ -7,10 +7,12 @@ from tickfolio.plans.common_sql import (
     filled,
     latest_closes,
     merged,
+    readable_date,
     scored,
     screened,
+    stripped,
 )
-from tickfolio.schemas import BAR_FIELDS
+from tickfolio.schemas import BAR_FIELDS, PRICE_FIELDS
 
 _QUOTED = '"(?:[^"]|"")*"'
 
@@ -74,6 +76,39 @@ SELECT
     (SELECT count(*) FROM files WHERE status <> 'ok') AS source_failures
 """
 
+_FILE_LOAD = f"{_FILE_BARS}, {screened('file_bars')}, {merged('[file_id, record_no]')}"
+
+PRICES_AFTER_FILE_LOADS = f"""
+WITH {_FILE_LOAD}
+SELECT merged.*, file_id, record_no FROM merged LEFT JOIN batch USING (asset_id, price_date)
+"""
+
+DATABASE_LOAD_TOTALS = f"""
+SELECT * FROM ({INGEST_RUN_SUMMARY}) POSITIONAL JOIN (
+    WITH {_FILE_LOAD}
+    SELECT count(*) AS stored_rows,
+        count(*) - (SELECT count(*) FROM market_prices SEMI JOIN assets USING (asset_id)) AS new_rows,
+        ({" + ".join(f"coalesce(sum({name}), 0)" for name in PRICE_FIELDS)})::DECIMAL(38, 6) AS price_total,
+        coalesce(sum(volume), 0)::DECIMAL(38, 0) AS volume_total
+    FROM merged SEMI JOIN assets USING (asset_id))
+"""
+
+RELOAD_REJECTED_BARS = rf"""
+WITH redated AS (
+    SELECT line_id, ticker, open, high, low, close, volume, {readable_date("day")} IS NULL AS is_retried, CASE
+        WHEN regexp_full_match(day, '\d\d/\d\d/\d{{4}}') THEN day[7:] || '-' || day[:2] || '-' || day[4:5]
+        WHEN regexp_full_match(day, '\d{{8}}') THEN day[:4] || '-' || day[5:6] || '-' || day[7:]
+        ELSE day END AS date
+    FROM (SELECT *, {stripped("date")} AS day FROM raw_prices)
+), {screened("redated")}, {merged("line_id")}
+SELECT s.line_id, s.date,
+    CASE WHEN s.date IS NULL THEN 'unreadable_date' WHEN s.reason IS NOT NULL THEN 'invalid'
+        WHEN b.line_id IS NULL THEN 'unmapped' WHEN b.line_id > s.line_id THEN 'superseded'
+        ELSE 'loaded' END AS outcome,
+    CASE WHEN s.reason IS NULL THEN b.close END AS stored_close
+FROM screened s LEFT JOIN batch b USING (ticker, date) WHERE s.is_retried
+"""
+
 INGEST_PRICES_STRICT = f"""
 WITH {FEED_BARS},
 deliveries AS (

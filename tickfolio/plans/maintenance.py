@@ -31,12 +31,20 @@ def create_tables(spark: SparkSession, data_dir: str, folder: str | None = None)
     return maintenance.describe_tables(store)
 
 
+def import_legacy_store(
+    spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The outcome of each unchecked legacy row when a new store is filled from them."""
+    store = Store(spark, folder or new_work_folder(spark, "store"))
+    return maintenance.import_legacy_store(store, Store(spark, data_dir)["legacy_rows"], strict)
+
+
 def check_row_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged inserts that break a rule on nulls, lengths, ranges or allowed values."""
     store = Store(spark, data_dir)
     return union_all(
         integrity.check_row_rules(_inserts(store, spec), spec).drop(*spec.columns)
-        for spec in maintenance.INSERT_TARGETS
+        for spec in integrity.INSERT_TARGETS
     )
 
 
@@ -45,7 +53,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir)
     return union_all(
         integrity.check_unique_keys(_inserts(store, spec), store[spec.name], spec.unique).drop(*spec.columns)
-        for spec in maintenance.INSERT_TARGETS
+        for spec in integrity.INSERT_TARGETS
         if spec.unique
     )
 
@@ -54,7 +62,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in stored, logged and staged rows that point to no manager, portfolio or asset."""
     store = Store(spark, data_dir)
     children = [(spec.name, store[spec.name], spec) for spec in (*STORED_TABLES, HOLDING_CHANGES) if spec.parents]
-    children += [("staged_rows", _inserts(store, spec), spec) for spec in maintenance.INSERT_TARGETS if spec.parents]
+    children += [("staged_rows", _inserts(store, spec), spec) for spec in integrity.INSERT_TARGETS if spec.parents]
     return union_all(
         integrity.check_foreign_keys(rows, store[parent.name], parent.generated_id).select(
             F.lit(name).alias("table_name"), "*"

@@ -163,3 +163,79 @@ SELECT portfolio_id, asset_id, coalesce(weight_pct, 0)::DECIMAL(5, 2) AS weight_
         WHEN wanted IS NOT NULL AND wanted IS DISTINCT FROM quantity THEN 'updated' ELSE 'kept' END AS outcome
 FROM portfolio_holdings h FULL JOIN latest USING (portfolio_id, asset_id) WHERE wanted IS DISTINCT FROM 0
 """
+
+
+def _legacy(table: str, is_sound: str, key: str, **parents: str) -> str:
+    """``legacy_<table>``: its rows with their outcome. ``parents`` maps id columns to the tables that they refer to."""
+    has_parents = " AND ".join(
+        f"{column} IN (SELECT {column} FROM {parent} WHERE outcome = 'imported')" for column, parent in parents.items()
+    )
+    return f"""
+legacy_{table} AS (
+    SELECT *, coalesce(refusal,
+        if(row_id > min(row_id) OVER (PARTITION BY refusal, {key}), 'duplicate_key', 'imported')) AS outcome
+    FROM (
+        SELECT *, CASE WHEN ({is_sound}) IS NOT TRUE THEN 'bad_value'
+            WHEN NOT ({has_parents or "true"}) THEN 'missing_parent' END AS refusal
+        FROM legacy_rows WHERE table_name = '{table}')
+)"""
+
+
+def _filled(*names: str) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in names)
+
+
+_LEGACY_TABLES = [
+    _legacy(
+        "managers",
+        f"{_filled('manager_id', 'created_at')} AND length(firm_name) <= 255 AND length(strategy_type) <= 100",
+        "manager_id",
+    ),
+    _legacy(
+        "portfolios",
+        f"""{_filled("portfolio_id", "manager_id", "created_at")} AND allocation_pct BETWEEN 0 AND 100
+            AND coalesce(length(benchmark), 0) <= 100""",
+        "portfolio_id",
+        manager_id="legacy_managers",
+    ),
+    _legacy(
+        "assets",
+        f"""{_filled("asset_id", "created_at")} AND length(ticker) <= 20 AND asset_class IN {ASSET_CLASSES}
+            AND (sector IS NULL OR sector IN {SECTORS})""",
+        "asset_id",
+    ),
+    """
+unique_assets AS (
+    SELECT * REPLACE (if(outcome = 'imported' AND row_id > min(row_id) OVER (PARTITION BY outcome, ticker),
+        'duplicate_ticker', outcome) AS outcome)
+    FROM legacy_assets
+)""",
+    _legacy("market_prices", _filled("asset_id", "price_date"), "asset_id, price_date", asset_id="unique_assets"),
+    _legacy(
+        "portfolio_holdings",
+        f"{_filled('portfolio_id', 'asset_id')} AND weight_pct BETWEEN 0 AND 100",
+        "portfolio_id, asset_id",
+        portfolio_id="legacy_portfolios",
+        asset_id="unique_assets",
+    ),
+    _legacy(
+        "portfolio_targets",
+        f"{_filled('portfolio_id')} AND length(asset_class) <= 50 AND target_pct BETWEEN 0 AND 100",
+        "portfolio_id, asset_class",
+        portfolio_id="legacy_portfolios",
+    ),
+    _legacy(
+        "dividends",
+        f"{_filled('dividend_id', 'asset_id', 'payment_date')} AND dividend_amount >= 0",
+        "dividend_id",
+        asset_id="unique_assets",
+    ),
+]
+_LEGACY_OUTCOMES = ["unique_assets", *(f"legacy_{spec.name}" for spec in STORED_TABLES if spec.name != "assets")]
+
+IMPORT_LEGACY_STORE = f"""
+WITH {",".join(_LEGACY_TABLES)}
+SELECT table_name, row_id, coalesce(outcome, 'bad_value') AS outcome
+FROM legacy_rows
+LEFT JOIN ({" UNION ALL ".join(f"SELECT row_id, outcome FROM {name}" for name in _LEGACY_OUTCOMES)}) USING (row_id)
+"""

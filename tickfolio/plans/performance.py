@@ -1,4 +1,9 @@
-"""Returns of portfolios and managers, from the daily figures up to rankings."""
+"""Returns of portfolios and managers, from the daily figures up to rankings.
+
+Where a plan takes a ``period``, that is the ``start`` and ``end`` of the days whose returns count.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,44 +12,45 @@ from tickfolio.operators.returns import asset_returns, known_returns
 from tickfolio.sources.store import Store
 
 
-def _portfolio_returns(store: Store) -> DataFrame:
-    return performance.portfolio_daily_returns(store["portfolio_holdings"], asset_returns(store["market_prices"]))
+def _portfolio_returns(store: Store, **period: date) -> DataFrame:
+    returns = asset_returns(store["market_prices"], **period)
+    return performance.portfolio_daily_returns(store["portfolio_holdings"], returns)
 
 
-def portfolio_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_daily_returns(spark: SparkSession, data_dir: str, **period: date) -> DataFrame:
     """Each portfolio's daily return: the weighted return of its holdings."""
-    return _portfolio_returns(Store(spark, data_dir)).drop("equal_weight_return")
+    return _portfolio_returns(Store(spark, data_dir), **period).drop("equal_weight_return")
 
 
-def manager_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_daily_returns(spark: SparkSession, data_dir: str, **period: date) -> DataFrame:
     """Each manager's daily return, both weighted and as a simple mean."""
     store = Store(spark, data_dir)
-    return performance.manager_daily_returns(_portfolio_returns(store), store["portfolios"])
+    return performance.manager_daily_returns(_portfolio_returns(store, **period), store["portfolios"])
 
 
-def quarterly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_returns(spark: SparkSession, data_dir: str, **period: date) -> DataFrame:
     """Each manager's compounded return per calendar quarter."""
-    return performance.quarterly_returns(manager_daily_returns(spark, data_dir))
+    return performance.quarterly_returns(manager_daily_returns(spark, data_dir, **period))
 
 
-def rank_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_managers(spark: SparkSession, data_dir: str, **period: date) -> DataFrame:
     """All managers, ranked within each quarter by compounded return."""
-    return performance.rank_managers(quarterly_returns(spark, data_dir))
+    return performance.rank_managers(quarterly_returns(spark, data_dir, **period))
 
 
-def top_managers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_managers(spark: SparkSession, data_dir: str, k: int = 10, **period: date) -> DataFrame:
     """Each quarter's best managers by name."""
-    return performance.top_managers(quarterly_returns(spark, data_dir), Store(spark, data_dir)["managers"], k)
+    return performance.top_managers(quarterly_returns(spark, data_dir, **period), Store(spark, data_dir)["managers"], k)
 
 
-def manager_rank_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_rank_persistence(spark: SparkSession, data_dir: str, **period: date) -> DataFrame:
     """Whether good managers stay good: the moves between quartiles from one quarter to the next."""
-    return performance.rank_persistence(rank_managers(spark, data_dir))
+    return performance.rank_persistence(rank_managers(spark, data_dir, **period))
 
 
-def manager_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_scorecard(spark: SparkSession, data_dir: str, **period: date) -> DataFrame:
     """Each manager's total return, volatility and worst drawdown over the whole history."""
-    return performance.manager_scorecard(manager_daily_returns(spark, data_dir))
+    return performance.manager_scorecard(manager_daily_returns(spark, data_dir, **period))
 
 
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Backfills of the streaming jobs: archived rows land in ``deliveries``, and the job resumes for each."""
+"""Backfills of the streaming jobs: archived rows land in several deliveries, and the job resumes for each.
+
+Each takes ``deliveries`` and ``files_per_batch`` as its ``pace``; neither changes a result.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,49 +9,59 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tickfolio.sources.store import Store
-from tickfolio.streaming import alerts, monitoring, positions, prices
-from tickfolio.streaming.landing import backfill
+from tickfolio.streaming import alerts, monitoring, positions, prices, requests
+from tickfolio.streaming.landing import FILES_PER_BATCH, backfill
 from tickfolio.workspace import new_work_folder
 
-DELIVERIES = 2
-
 
-def _backfill(archived: DataFrame, arrival: str, job: Callable[..., DataFrame], deliveries: int) -> DataFrame:
+def _backfill(
+    archived: DataFrame,
+    arrival: str,
+    job: Callable[..., DataFrame],
+    deliveries: int = 2,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     output = new_work_folder(archived.sparkSession, "stream")
-    return backfill(archived, arrival, partial(job, output=output), deliveries)
+    return backfill(archived, arrival, partial(job, output=output), deliveries, files_per_batch)
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_latest_prices(spark: SparkSession, data_dir: str, **pace: int) -> DataFrame:
     """Every asset's current price, kept up to date as feed rows arrive."""
     store = Store(spark, data_dir)
-    return _backfill(store.feed_rows(), "line_id", partial(prices.maintain_latest_prices, store=store), deliveries)
+    return _backfill(store.feed_rows(), "line_id", partial(prices.maintain_latest_prices, store=store), **pace)
 
 
-def stream_portfolio_marks(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_portfolio_marks(spark: SparkSession, data_dir: str, **pace: int) -> DataFrame:
     """Every portfolio's market value and unrealized gain, kept current as feed rows arrive."""
     store = Store(spark, data_dir)
-    return _backfill(store.feed_rows(), "line_id", partial(prices.maintain_portfolio_marks, store=store), deliveries)
+    return _backfill(store.feed_rows(), "line_id", partial(prices.maintain_portfolio_marks, store=store), **pace)
 
 
-def stream_price_outliers(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_price_outliers(spark: SparkSession, data_dir: str, **pace: int) -> DataFrame:
     """The alerts raised for anomalous moves as their bars first arrive."""
-    return _backfill(Store(spark, data_dir).feed_rows(), "line_id", alerts.raise_price_alerts, deliveries)
+    return _backfill(Store(spark, data_dir).feed_rows(), "line_id", alerts.raise_price_alerts, **pace)
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_feed_quality(spark: SparkSession, data_dir: str, **pace: int) -> DataFrame:
     """Each feed's rows delivered, rejected, unmapped and late, by day of arrival."""
     store = Store(spark, data_dir)
     job = partial(monitoring.maintain_feed_quality, store=store)
-    return _backfill(store.feed_rows("feed", "received_at"), "line_id", job, deliveries)
+    return _backfill(store.feed_rows("feed", "received_at"), "line_id", job, **pace)
 
 
-def stream_position_history(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_position_history(spark: SparkSession, data_dir: str, **pace: int) -> DataFrame:
     """The dated history of positions, kept from a stream of late, repeated and corrected changes."""
     changes = Store(spark, data_dir)["holding_changes"]
-    return _backfill(changes, "change_id", positions.maintain_position_history, deliveries)
+    return _backfill(changes, "change_id", positions.maintain_position_history, **pace)
 
 
-def stream_fetch_incidents(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_fetch_incidents(spark: SparkSession, data_dir: str, **pace: int) -> DataFrame:
     """The provider's failed responses, grouped into incidents per ticker."""
     responses = Store(spark, data_dir)["price_payloads"].select(*monitoring.FAILURES.names)
-    return _backfill(responses, "response_id", monitoring.maintain_fetch_incidents, deliveries)
+    return _backfill(responses, "response_id", monitoring.maintain_fetch_incidents, **pace)
+
+
+def apply_staged_requests(spark: SparkSession, data_dir: str, **pace: int) -> DataFrame:
+    """The outcome of each staged insert and delete when all are applied in order; only ``new_id`` follows the pace."""
+    store = Store(spark, data_dir).sandbox()
+    return _backfill(store["staged_rows"], "request_id", partial(requests.apply_request_stream, store=store), **pace)

@@ -1,31 +1,49 @@
-"""Portfolio values over time, and the losses, risks and income that go with them."""
+"""Portfolio values over time, and the losses, risks and income that go with them.
+
+Where a plan takes ``start`` and ``end``, only those days are valued; earlier closes are still carried into them.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickfolio.jobs import reports
 from tickfolio.operators import cash_flows, holdings, prices, returns, risk, trades, valuation
+from tickfolio.operators.calendar import TradingCalendar
 from tickfolio.sources.store import Store
-from tickfolio.workspace import materialize
 
 
-def _daily_values(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
-    store = Store(spark, data_dir)
-    return valuation.portfolio_valuation(store["portfolio_holdings"], store["market_prices"], exact=exact)
+def _daily_values(store: Store, start: date | None, end: date | None, **options: bool) -> DataFrame:
+    stored = store["market_prices"]
+    calendar = TradingCalendar.of(stored).within(start, end)
+    return valuation.portfolio_valuation(store["portfolio_holdings"], stored, calendar, **options)
 
 
-def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_valuation(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Every portfolio's value on every trading day, carrying prices over gaps, sorted by portfolio and date."""
-    # A sort reads its input twice, the first time to choose its ranges.
-    return materialize(_daily_values(spark, data_dir)).orderBy("portfolio_id", "date")
+    return _daily_values(Store(spark, data_dir), start, end, in_order=True)
 
 
-def daily_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_drawdown(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """How far each portfolio stands below its running peak on each day."""
-    return valuation.daily_drawdown(_daily_values(spark, data_dir))
+    return valuation.daily_drawdown(_daily_values(Store(spark, data_dir), start, end))
 
 
-def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_episodes(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Each portfolio's falls from a peak, with trough, depth and recovery."""
-    return valuation.drawdown_episodes(_daily_values(spark, data_dir, exact=True))
+    return valuation.drawdown_episodes(_daily_values(Store(spark, data_dir), start, end, exact=True))
+
+
+def portfolio_statements(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Each portfolio's monthly statement: trading, market gain and time-weighted return, as published."""
+    store = Store(spark, data_dir).sandbox()
+    return reports.publish_statements(store, store["holding_changes"], start, end)
 
 
 def valuation_without_fill(spark: SparkSession, data_dir: str) -> DataFrame:

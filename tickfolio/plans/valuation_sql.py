@@ -129,3 +129,34 @@ SELECT portfolio_id, year, quarter, coalesce(purchases, 0) AS bought, coalesce(s
     CASE WHEN average_value > 0 THEN least(bought, sold) / average_value END AS turnover
 FROM dealt FULL JOIN valued USING (portfolio_id, year, quarter)
 """
+
+PORTFOLIO_STATEMENTS = f"""
+WITH {CALENDAR}, {PERIODS},
+first_closes AS (SELECT asset_id, arg_min(close, date) AS first_close FROM closes GROUP BY asset_id),
+held_days AS (
+    SELECT portfolio_id, asset_id, quantity, first_close, unnest(range(
+        effective_date, least(until, (SELECT last_day(max(price_date)) + 1 FROM market_prices)), INTERVAL 1 DAY
+    ))::DATE AS day
+    FROM periods JOIN first_closes USING (asset_id)
+),
+priced AS (
+    SELECT portfolio_id, day, quantity::DECIMAL(19, 6) AS today, coalesce(close, first_close) AS price,
+        coalesce(lag(quantity) OVER position, 0) AS yesterday, lag(coalesce(close, first_close)) OVER position AS before
+    FROM held_days h ASOF LEFT JOIN closes c ON h.asset_id = c.asset_id AND h.day >= c.date
+    WINDOW position AS (PARTITION BY portfolio_id, h.asset_id ORDER BY day)
+),
+days AS (
+    SELECT portfolio_id, day, sum(today * price) AS worth, sum((today - yesterday) * price) AS purchases,
+        coalesce(sum(yesterday * (price - before)::DOUBLE) / nullif(sum(abs(yesterday * before::DOUBLE)), 0), 0) AS r
+    FROM priced GROUP BY ALL
+),
+months AS (
+    SELECT portfolio_id, date_trunc('month', day)::DATE AS month_start, sum(purchases)::DOUBLE AS net_purchases,
+        arg_max(worth, day)::DOUBLE AS closing_value, product(1 + r) - 1 AS time_weighted_return
+    FROM days GROUP BY ALL
+)
+SELECT portfolio_id, month_start,
+    lag(closing_value, 1, 0) OVER (PARTITION BY portfolio_id ORDER BY month_start) AS opening_value, net_purchases,
+    closing_value - opening_value - net_purchases AS market_gain, closing_value, time_weighted_return
+FROM months
+"""

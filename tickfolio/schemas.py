@@ -60,6 +60,11 @@ class TableSpec:
         """The column names, in order."""
         return self.schema.fieldNames()
 
+    @property
+    def defaulted(self) -> list[str]:
+        """The columns that a request may leave null, but that every stored row has."""
+        return [name for name in (self.generated_id, "created_at") if name in self.columns]
+
     @property
     def keys(self) -> list[tuple[str, ...]]:
         """Every set of columns that identifies a row."""
@@ -205,5 +210,12 @@ STORED_TABLES = (
     PORTFOLIO_TARGETS,
     DIVIDENDS,
 )
-LANDED_TABLES = (RAW_PRICES, PRICE_FILES, PRICE_PAYLOADS, HOLDING_CHANGES, STAGED_ROWS)
+
+# Another administrator's unchecked tables, stacked: a row has the columns of its own table and nulls for the rest.
+LEGACY_ROWS = TableSpec(
+    "legacy_rows",
+    columns(row_id=ID, table_name=TEXT, **{each.name: each.dataType for spec in STORED_TABLES for each in spec.schema}),
+)
+
+LANDED_TABLES = (RAW_PRICES, PRICE_FILES, PRICE_PAYLOADS, HOLDING_CHANGES, STAGED_ROWS, LEGACY_ROWS)
 TABLES = {spec.name: spec for spec in (*STORED_TABLES, *LANDED_TABLES)}

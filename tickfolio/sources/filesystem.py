@@ -1,7 +1,8 @@
 """File access that Spark's readers and writers do not offer."""
 
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyarrow import fs as arrow_fs
@@ -48,7 +49,35 @@ def literal_path(path: str) -> str:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths inside ``folder`` that match ``pattern``, in name order."""
     filesystem, located = _locate(spark, f"{literal_path(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(located) or [])
+    statuses = filesystem.globStatus(located)
+    if not statuses:
+        return []
+    # One string crosses from the JVM, and not each path by itself.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders, at any depth, that Spark's readers pass over because of their names."""
+    hidden, depth = [], ""
+    filesystem, located = _locate(spark, folder)
+    has_subfolders = filesystem.getContentSummary(located).getDirectoryCount() > 1
+    while not depth or has_subfolders and find(spark, folder, f"{depth}*"):
+        hidden += find(spark, folder, f"{depth}[_.]*")
+        depth += "[!_.]*/"
+    return [path for path in hidden if not path.endswith("/_SUCCESS")]
+
+
+def move_in_order(spark: SparkSession, paths: Sequence[str], folder: str) -> None:
+    """Move files into a folder one by one, each stamped later than the one before. Streams read in that order."""
+    filesystem, target = _locate(spark, folder)
+    filesystem.mkdirs(target)
+    for path in paths:
+        time.sleep(0.001)
+        source = _locate(spark, path)[1]
+        filesystem.setTimes(source, time.time_ns() // 10**6, -1)
+        if not filesystem.rename(source, _locate(spark, f"{folder}/{source.getName()}")[1]):
+            raise OSError(f"{path} could not be moved to {folder}")
 
 
 def input_files(scan: DataFrame) -> DataFrame:
@@ -66,6 +95,12 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(located, False).close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and tell whether this call was the first to do so."""
+    filesystem, located = _locate(spark, path)
+    return filesystem.createNewFile(located)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Make a folder that does not exist yet, and have it removed when the application ends."""
     filesystem, located = _locate(spark, path)

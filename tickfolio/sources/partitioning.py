@@ -1,7 +1,8 @@
-"""Ways to divide a table into numbered partitions, so that a write can leave most of it alone."""
+"""Dividing a table into numbered partitions, so that a write can leave most of it alone."""
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -18,6 +19,10 @@ class ByMonth:
         """Each row's partition."""
         return F.year(self.column) * 100 + F.month(self.column)
 
+    def number_of(self, day: date) -> int:
+        """The partition of one date."""
+        return day.year * 100 + day.month
+
     def is_in(self, partitions: Collection[int]) -> Column:
         """Whether a row is in one of the partitions, as date ranges that a Parquet scan can skip by."""
         months = sorted(number // 100 * 12 + number % 100 - 1 for number in partitions)
@@ -31,22 +36,3 @@ class ByMonth:
 def _first_day(months_since_year_zero: int) -> Column:
     year, month = divmod(months_since_year_zero, 12)
     return F.make_date(F.lit(year), F.lit(month + 1), F.lit(1))
-
-
-@dataclass(frozen=True)
-class ByHash:
-    """A fixed number of partitions by the hash of a column."""
-
-    column: str
-    buckets: int
-
-    def number(self) -> Column:
-        """Each row's partition."""
-        return F.pmod(F.xxhash64(self.column), F.lit(self.buckets))
-
-    def is_in(self, partitions: Collection[int]) -> Column:
-        """Whether a row is in one of the partitions."""
-        return self.number().isin(*partitions)
-
-
-Partitioning = ByMonth | ByHash

@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickfolio.operators.skew import use_all_cores
 from tickfolio.schemas import BAR_FIELDS, MARKET_PRICES, TABLES
 from tickfolio.sources import filesystem
 from tickfolio.sources.partitioning import ByMonth
@@ -41,8 +40,8 @@ class Store(Mapping[str, DataFrame]):
         )
 
     def feed_rows(self, *also: str) -> DataFrame:
-        """The feeds' ``line_id``, the named columns and the seven bar fields, ready to be parsed in parallel."""
-        return use_all_cores(self["raw_prices"].select("line_id", *also, *BAR_FIELDS), "line_id")
+        """The feeds' ``line_id``, the named columns and the seven bar fields."""
+        return self["raw_prices"].select("line_id", *also, *BAR_FIELDS)
 
     def new_run_folder(self) -> str:
         """Name a folder for what one run sets aside or flags."""

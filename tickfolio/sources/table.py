@@ -8,20 +8,21 @@ goes to a new numbered folder, and counts only once its marker file is there::
     market_prices/00000002-parts/_COMMITTED
 
 A reader takes every partition from the latest write that has it. An interrupted write is never
-seen, and a DataFrame that was read earlier keeps its rows. A table has one writer at a time.
+seen, and a DataFrame that was read earlier keeps its rows. A table has one writer at a time: a
+write fails if another has begun after it, or has finished since it read the table.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickfolio.operators.skew import union_all
 from tickfolio.sources import filesystem
-from tickfolio.sources.partitioning import Partitioning
+from tickfolio.sources.partitioning import ByMonth
 
 # What a write stands for: the whole table, the partitions that it contains, or further rows.
 _ALL, _PARTS, _ADDED = "all", "parts", "added"
@@ -29,6 +30,10 @@ _MARKER = "_COMMITTED"
 _PART = "part"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Two writes to one table overlapped. Nothing of the failed one is visible, and it can be run again."""
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame with the schema and no rows."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
@@ -52,74 +57,109 @@ class ParquetTable:
     folder: str
     schema: StructType
     key: Sequence[str] = ()
-    partitioning: Partitioning | None = None
+    partitioning: ByMonth | None = None
     initial: DataFrame | None = None
 
     def exists(self) -> bool:
         """Whether the table has initial rows or a finished write."""
         return self.initial is not None or bool(self._writes())
 
+    def version(self) -> int:
+        """The number of the latest finished write, or 0. Pass it as ``since`` to a write that builds on a read."""
+        return max(map(_number_of, self._writes()), default=0)
+
     def has_write(self, tag: str) -> bool:
         """Whether a write with this tag has finished; lets a replayed batch skip its work."""
         return bool(self._writes(f"*-{tag}"))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        folders, replaced, starts_over = self._current_folders()
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        frames = []
-        if folders:
-            reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-            frames.append(reader.parquet(*map(filesystem.literal_path, folders)))
-        if self.initial is not None and not starts_over:
-            kept = self.initial.where(~self.partitioning.is_in(replaced)) if replaced else self.initial
-            frames.append(kept if partitions is None else kept.where(self.partitioning.is_in(partitions)))
-        return union_all(frames) if frames else empty_frame(self.spark, self.schema)
+        return self._read(partitions, ())
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` belong to: a list of months or buckets, however many rows there are."""
+        """The partitions that ``rows`` belong to: a list of months, however many rows there are."""
         return [part for (part,) in rows.select(self.partitioning.number()).distinct().collect()]
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
+    def replace(self, rows: DataFrame, tag: str = "", since: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._arrange(rows), _ALL, tag)
+        self._write(self._arrange(rows), _ALL, tag, since)
 
-    def replace_partitions(self, rows: DataFrame, tag: str = "") -> None:
-        """Make ``rows`` the content of the partitions that they belong to."""
-        self._write(self._arrange(rows), _PARTS, tag)
+    def replace_partitions(self, rows: DataFrame, emptied: Collection[int] = ()) -> None:
+        """Make ``rows`` the content of the partitions that they belong to, and of the ``emptied`` ones."""
+        self._write(self._arrange(rows), _PARTS, "", None, emptied)
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
+    def append(self, rows: DataFrame, tag: str = "", since: int | None = None) -> None:
         """Add rows whose keys are new."""
-        self._write(self._arrange(rows), _ADDED, tag)
+        self._write(self._arrange(rows), _ADDED, tag, since)
 
-    def upsert(self, batch: DataFrame) -> None:
+    def upsert(self, batch: DataFrame) -> DataFrame:
         """Insert the batch's rows into a partitioned table, replacing the stored rows with their keys.
 
         The batch has one row per key, and should be materialized: it is read three times. Only the
         partitions that it touches are read and written again, in a single shuffle. An empty batch
         writes nothing; one with a null key is refused.
+
+        Returns the table afterwards, with each row's ``outcome``: inserted, updated or kept.
         """
         batch = batch.select(*self.schema.names)
         has_null_key = F.array_contains(F.array(*(F.col(name).isNull() for name in self.key)), True)
         touched = dict(batch.groupBy(self.partitioning.number()).agg(F.bool_or(has_null_key)).collect())
         if any(touched.values()):
             raise ValueError(f"The batch for {self.folder} has a null in its key ({', '.join(self.key)})")
+        since = self.version()
+        untouched = self._read(None, touched).withColumn("outcome", F.lit("kept"))
         if not touched:
-            return
+            return untouched
+
         versions = batch.withColumn("age", F.lit(0)).unionByName(self.read(touched).withColumn("age", F.lit(1)))
-        place = F.row_number().over(Window.partitionBy(_PART, *self.key).orderBy("age"))
-        newest = self._arrange(versions, "age").withColumn("age", place).where(F.col("age") == 1)
-        self._write(newest.drop("age"), _PARTS, "")
+        newest_first = Window.partitionBy(_PART, *self.key).orderBy("age")
+        has_older = F.lead("age").over(newest_first).isNotNull()
+        outcome = F.when(F.col("age") == 1, "kept").when(has_older, "updated").otherwise("inserted")
+        is_newest = F.lag("age").over(newest_first).isNull()
+        merged = self._arrange(versions, "age").withColumns({"outcome": outcome, "is_newest": is_newest})
+        folder = self._write(merged.where("is_newest").drop("age", "is_newest"), _PARTS, "", since)
+        return self._scan([folder], StructField("outcome", StringType())).unionByName(untouched)
+
+    def compact(self) -> None:
+        """Rewrite the table as one write, after which readers list no earlier ones."""
+        since = self.version()
+        self.replace(self.read(), since=since)
+
+    def partial_writes(self) -> int:
+        """How many writes have finished since the last one of the whole table."""
+        return sum(_kind_of(write) != _ALL for write in self._current_writes())
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. Nothing is deleted here; this list is for a retention job."""
         current = set(self._current_folders()[0])
         return [folder for write in self._writes() for folder in self._folders_of(write) if folder not in current]
 
+    def _read(self, only: Collection[int] | None, without: Collection[int]) -> DataFrame:
+        folders, replaced, starts_over = self._current_folders()
+        folders = [folder for folder in folders if _partition_of(folder) not in without]
+        if only is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in only]
+        frames = [self._scan(folders)] if folders else []
+        if self.initial is not None and not starts_over:
+            hidden = replaced | set(without)
+            kept = self.initial.where(~self.partitioning.is_in(hidden)) if hidden else self.initial
+            frames.append(kept if only is None else kept.where(self.partitioning.is_in(only)))
+        return union_all(frames) if frames else empty_frame(self.spark, self.schema)
+
+    def _scan(self, folders: Sequence[str], *extra: StructField) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self.schema, *extra])).option("recursiveFileLookup", True)
+        return reader.parquet(*map(filesystem.literal_path, folders))
+
     def _writes(self, pattern: str = "*") -> list[str]:
         return [dirname(marker) for marker in filesystem.find(self.spark, self.folder, f"{pattern}/{_MARKER}")]
 
+    def _current_writes(self) -> Iterator[str]:
+        """The finished writes, latest first, back to the last one of the whole table."""
+        for write in reversed(self._writes()):
+            yield write
+            if _kind_of(write) == _ALL:
+                return
+
     def _folders_of(self, write: str) -> list[str]:
         return filesystem.find(self.spark, write, f"{_PART}=*") if self.partitioning else [write]
 
@@ -127,13 +167,12 @@ class ParquetTable:
         """The folders to read, the partitions that they replace, and whether they replace everything."""
         folders: list[str] = []
         replaced: set[int] = set()
-        for write in reversed(self._writes()):
+        for write in self._current_writes():
             found = [folder for folder in self._folders_of(write) if _partition_of(folder) not in replaced]
             folders += found
-            kind = basename(write).split("-")[1]
-            if kind == _ALL:
+            if _kind_of(write) == _ALL:
                 return folders, replaced, True
-            if kind == _PARTS:
+            if _kind_of(write) == _PARTS:
                 replaced.update(map(_partition_of, found))
         return folders, replaced, False
 
@@ -146,12 +185,29 @@ class ParquetTable:
         spread = typed.withColumn(_PART, self.partitioning.number()).repartitionByRange(*order)
         return spread.sortWithinPartitions(*order, *extra)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
-        attempts = filesystem.find(self.spark, self.folder, "[0-9]*")
-        number = int(basename(attempts[-1]).split("-")[0]) + 1 if attempts else 1
+    def _write(self, rows: DataFrame, kind: str, tag: str, since: int | None, emptied: Collection[int] = ()) -> str:
+        number = self.version() + 1
+        while not filesystem.claim(self.spark, self._claim_of(number)):
+            number += 1
         folder = f"{self.folder}/{number:08d}-{kind}-{tag}".removesuffix("-")
         rows.write.parquet(folder, partitionBy=_PART if self.partitioning else None)
+        for partition in emptied:
+            filesystem.claim(self.spark, f"{folder}/{_PART}={partition}/_REPLACED")
+        if filesystem.exists(self.spark, self._claim_of(number + 1)) or since not in (None, self.version()):
+            raise ConcurrentWrite(f"Another job is writing to {self.folder}; run this one again after it")
         filesystem.create_marker(self.spark, f"{folder}/{_MARKER}")
+        return folder
+
+    def _claim_of(self, number: int) -> str:
+        return f"{self.folder}/_claims/{number:08d}"
+
+
+def _number_of(write: str) -> int:
+    return int(basename(write).split("-")[0])
+
+
+def _kind_of(write: str) -> str:
+    return basename(write).split("-")[1]
 
 
 def _partition_of(folder: str) -> int | None:

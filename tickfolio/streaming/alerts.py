@@ -9,7 +9,7 @@ from tickfolio.operators.returns import DEFAULT_RULE, OutlierRule, rolling_retur
 from tickfolio.operators.tickers import has_ticker
 from tickfolio.schemas import DAY, ID, TEXT, columns
 from tickfolio.sources.table import ParquetTable
-from tickfolio.streaming.landing import process_available
+from tickfolio.streaming.landing import LandingFolder
 from tickfolio.workspace import materialize
 
 RECENT_BARS = columns(line_id=ID, ticker=TEXT, date=DAY, close=DoubleType())
@@ -38,12 +38,12 @@ def extend_series(recent: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def raise_price_alerts(stream: DataFrame, output: str, rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
+def raise_price_alerts(landing: LandingFolder, output: str, rule: OutlierRule = DEFAULT_RULE) -> DataFrame:
     """Append an alert for each new bar that the rule flags, and return all alerts so far.
 
     Feed rows must land in ``line_id`` order. Each ticker's last bars are kept in a table between batches.
     """
-    spark = stream.sparkSession
+    spark = landing.spark
     recent = ParquetTable(spark, f"{output}/recent_bars", RECENT_BARS)
     alerts = ParquetTable(spark, f"{output}/alerts", ALERTS)
     is_recent = F.lead("date", rule.window).over(Window.partitionBy("ticker").orderBy("date")).isNull()
@@ -58,5 +58,5 @@ def raise_price_alerts(stream: DataFrame, output: str, rule: OutlierRule = DEFAU
             alerts.append(scored.where(F.col("is_new") & F.col("is_outlier")), tag)
         recent.replace(scored.where("is_recent"), tag)
 
-    process_available(stream, output, score)
+    landing.process_available(output, score)
     return alerts.read()

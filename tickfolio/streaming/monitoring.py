@@ -10,11 +10,11 @@ from tickfolio.functions.text import normalize_ticker
 from tickfolio.operators.feeds import feed_quality
 from tickfolio.operators.tickers import has_ticker
 from tickfolio.schemas import COUNT, DAY, ID, INSTANT, PRICE_PAYLOADS, TEXT, columns
+from tickfolio.sources.group_log import BATCHES_PER_COMPACTION, GroupLog
 from tickfolio.sources.payloads import HTTP_TOO_MANY_REQUESTS, is_failed
-from tickfolio.sources.partitioning import ByHash
 from tickfolio.sources.store import Store
 from tickfolio.sources.table import ParquetTable
-from tickfolio.streaming.landing import process_available
+from tickfolio.streaming.landing import LandingFolder
 from tickfolio.workspace import materialize
 
 _FEED_COUNTS = ("delivered", "rejected", "unmapped", "late")
@@ -29,70 +29,71 @@ INCIDENTS = columns(ticker=TEXT, first_failed_at=INSTANT, last_failed_at=INSTANT
 INCIDENT_PAUSE = timedelta(minutes=10)
 
 
-def maintain_feed_quality(stream: DataFrame, store: Store, output: str) -> DataFrame:
+def maintain_feed_quality(landing: LandingFolder, store: Store, output: str) -> DataFrame:
     """Keep a table of each feed's counts per day of arrival, and return it.
 
     Each batch is added exactly once. No day is ever closed, so a row counts however late it lands.
     """
-    table = ParquetTable(stream.sparkSession, f"{output}/feed_quality", FEED_QUALITY)
+    table = ParquetTable(landing.spark, f"{output}/feed_quality", FEED_QUALITY)
 
     def add(batch: DataFrame, tag: str) -> None:
         if not table.has_write(tag):
             days = feed_quality(batch, store["assets"]).unionByName(table.read()).groupBy("feed", "arrival_date")
             table.replace(days.agg(*(F.sum(name).alias(name) for name in _FEED_COUNTS)), tag)
 
-    process_available(stream, output, add)
+    landing.process_available(output, add)
     return table.read()
 
 
-def fetch_incidents(failures: DataFrame, pause: timedelta = INCIDENT_PAUSE) -> DataFrame:
-    """Group each ticker's failures into incidents, separated by gaps longer than ``pause``.
+def join_incidents(incidents: DataFrame, pause: timedelta = INCIDENT_PAUSE) -> DataFrame:
+    """Join each ticker's incidents, single failures included, that no gap longer than ``pause`` separates.
 
-    Failures within one time slot of that length always belong together. They are counted per slot
-    first, so a storm of retries on one ticker reaches the window as a few rows.
+    Those that start within one time slot of that length always belong together. They are added up
+    per slot first, so a storm of retries on one ticker reaches the window as a few rows.
     """
     pause_micros = in_micros(pause)
-    instant = F.unix_micros("fetched_at")
-    slots = failures.groupBy("ticker", (instant - F.pmod(instant, F.lit(pause_micros))).alias("slot")).agg(
-        F.min("fetched_at").alias("first_failed_at"),
-        F.max("fetched_at").alias("last_failed_at"),
-        F.count("*").alias("failures"),
-        F.count_if(F.col("http_status") == HTTP_TOO_MANY_REQUESTS).alias("rate_limited"),
-    )
+    start = F.unix_micros("first_failed_at")
+    joined = [
+        F.min("first_failed_at").alias("first_failed_at"),
+        F.max("last_failed_at").alias("last_failed_at"),
+        F.sum("failures").alias("failures"),
+        F.sum("rate_limited").alias("rate_limited"),
+    ]
     timeline = Window.partitionBy("ticker").orderBy("slot")
-    quiet_for = F.unix_micros("first_failed_at") - F.unix_micros(F.lag("last_failed_at").over(timeline))
+    quiet_since = F.max("last_failed_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("starts_incident", quiet_for > pause_micros)
+        incidents.groupBy("ticker", (start - F.pmod(start, F.lit(pause_micros))).alias("slot"))
+        .agg(*joined)
+        .withColumn("starts_incident", start - F.unix_micros(quiet_since) > pause_micros)
         .withColumn("incident", F.count_if("starts_incident").over(timeline))
         .groupBy("ticker", "incident")
-        .agg(
-            F.min("first_failed_at").alias("first_failed_at"),
-            F.max("last_failed_at").alias("last_failed_at"),
-            F.sum("failures").alias("failures"),
-            F.sum("rate_limited").alias("rate_limited"),
-        )
+        .agg(*joined)
         .drop("incident")
     )
 
 
-def maintain_fetch_incidents(stream: DataFrame, output: str, buckets: int = 4) -> DataFrame:
+def maintain_fetch_incidents(landing: LandingFolder, output: str) -> DataFrame:
     """Keep a table of the provider's incidents from a stream of its responses, and return it.
 
-    Responses may repeat and come in any order, and a late one can join two incidents into one. So
-    the failures themselves are kept, in ``buckets`` by ticker, and the buckets that a batch touches
-    are grouped again. The number of buckets must not change between runs.
+    Responses may repeat and come in any order, and a late one can join two incidents into one. The
+    ids of failed responses are remembered, and a batch writes the incidents of only its own tickers.
     """
-    spark, by_ticker = stream.sparkSession, ByHash("ticker", buckets)
-    failures = ParquetTable(spark, f"{output}/failures", FAILURES, ["response_id"], by_ticker)
-    incidents = ParquetTable(spark, f"{output}/incidents", INCIDENTS, ["ticker", "first_failed_at"], by_ticker)
+    counted = ParquetTable(landing.spark, f"{output}/counted_responses", columns(response_id=ID))
+    incidents = GroupLog(landing.spark, f"{output}/incidents", INCIDENTS, ["ticker"])
 
-    def regroup(batch: DataFrame, _tag: str) -> None:
+    def add(batch: DataFrame, tag: str) -> None:
+        # The ids are written last, so a replay finds the same new failures as the first try.
+        if counted.has_write(tag):
+            return
         failed = batch.where(is_failed()).withColumn("ticker", normalize_ticker(F.col("ticker"))).where(has_ticker())
-        arrived = materialize(failed.select(*FAILURES.names))
-        touched = failures.partitions_of(arrived)
-        if touched:
-            failures.append(arrived.distinct().join(failures.read(touched), "response_id", "left_anti"))
-            incidents.replace_partitions(fetch_incidents(failures.read(touched)))
-
-    process_available(stream, output, regroup)
+        new = materialize(failed.select(*FAILURES.names).distinct().join(counted.read(), "response_id", "left_anti"))
+        if not incidents.has_write(tag):
+            is_rate_limited = F.col("http_status").eqNullSafe(HTTP_TOO_MANY_REQUESTS).cast("int")
+            singles = new.select("ticker", "fetched_at", "fetched_at", F.lit(1), is_rate_limited).toDF(*INCIDENTS.names)
+            incidents.replace_groups(join_incidents(singles.unionByName(incidents.read(new))), tag)
+        counted.append(new, tag)
+        if counted.partial_writes() >= BATCHES_PER_COMPACTION:
+            counted.compact()
+
+    landing.process_available(output, add)
     return incidents.read()

@@ -4,35 +4,26 @@ from pyspark.sql import DataFrame
 
 from tickfolio.operators.positions import POSITION, effective_changes, position_periods
 from tickfolio.schemas import AMOUNT, DAY, ID, columns
-from tickfolio.sources.partitioning import ByHash
-from tickfolio.sources.table import ParquetTable
-from tickfolio.streaming.landing import process_available
+from tickfolio.sources.group_log import GroupLog
+from tickfolio.streaming.landing import LandingFolder
 from tickfolio.workspace import materialize
 
 POSITION_HISTORY = columns(portfolio_id=ID, asset_id=ID, valid_from=DAY, valid_to=DAY, quantity=AMOUNT, change_id=ID)
 
 
-def maintain_position_history(stream: DataFrame, output: str, buckets: int = 8) -> DataFrame:
+def maintain_position_history(landing: LandingFolder, output: str) -> DataFrame:
     """Merge each batch of changes into a table of ``position_periods``, and return it.
 
     A period keeps the ``change_id`` that set it, so changes may come late, twice or in any order.
-    The table is divided into ``buckets`` by portfolio, and only those that a batch touches are
-    written again. The number of buckets must not change between runs.
+    A batch writes the periods of only the positions that it changes.
     """
-    history = ParquetTable(
-        stream.sparkSession,
-        f"{output}/position_history",
-        POSITION_HISTORY,
-        [*POSITION, "valid_from"],
-        ByHash("portfolio_id", buckets),
-    )
-
-    def merge(batch: DataFrame, _tag: str) -> None:
-        arrived = materialize(effective_changes(batch))
-        touched = history.partitions_of(arrived)
-        if touched:
-            known = history.read(touched).withColumnRenamed("valid_from", "effective_date").drop("valid_to")
-            history.replace_partitions(position_periods(arrived.unionByName(known)))
-
-    process_available(stream, output, merge)
+    history = GroupLog(landing.spark, f"{output}/position_history", POSITION_HISTORY, POSITION)
+
+    def merge(batch: DataFrame, tag: str) -> None:
+        if not history.has_write(tag):
+            arrived = materialize(effective_changes(batch))
+            known = history.read(arrived).withColumnRenamed("valid_from", "effective_date").drop("valid_to")
+            history.replace_groups(position_periods(arrived.unionByName(known)), tag)
+
+    landing.process_available(output, merge)
     return history.read()

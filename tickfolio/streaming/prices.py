@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType
 
-from tickfolio.jobs.ingest import RunSummary, ingest_feed_rows
 from tickfolio.operators.cleaning import storable_bars
 from tickfolio.operators.holdings import portfolio_marks
 from tickfolio.operators.prices import latest_prices
@@ -12,7 +11,7 @@ from tickfolio.operators.tickers import resolve_asset_ids
 from tickfolio.schemas import AMOUNT, DAY, ID, columns
 from tickfolio.sources.store import Store
 from tickfolio.sources.table import ParquetTable
-from tickfolio.streaming.landing import process_available
+from tickfolio.streaming.landing import LandingFolder
 
 CURRENT_PRICES = columns(asset_id=ID, price_date=DAY, close=AMOUNT, line_id=ID)
 PORTFOLIO_MARKS = columns(
@@ -23,19 +22,8 @@ PORTFOLIO_MARKS = columns(
 _RECENCY = ["price_date", "line_id"]
 
 
-def ingest_prices_incremental(stream: DataFrame, store: Store, output: str) -> list[RunSummary]:
-    """Upsert the feed rows that have landed since the last run; returns a summary per batch.
-
-    A bar replaces its asset and date at any age. There is no watermark, which would drop corrections.
-    A batch is too short a history to find outliers in; ``raise_price_alerts`` does that across batches.
-    """
-    summaries = []
-    process_available(stream, output, lambda batch, _tag: summaries.append(ingest_feed_rows(store, batch, None)))
-    return summaries
-
-
-def _current_prices(stream: DataFrame, output: str) -> ParquetTable:
-    return ParquetTable(stream.sparkSession, f"{output}/current_prices", CURRENT_PRICES)
+def _current_prices(landing: LandingFolder, output: str) -> ParquetTable:
+    return ParquetTable(landing.spark, f"{output}/current_prices", CURRENT_PRICES)
 
 
 def _merge_prices(table: ParquetTable, batch: DataFrame, assets: DataFrame) -> None:
@@ -45,21 +33,21 @@ def _merge_prices(table: ParquetTable, batch: DataFrame, assets: DataFrame) -> N
     table.replace(latest_per_key(offered.unionByName(table.read()), ["asset_id"], _RECENCY))
 
 
-def maintain_latest_prices(stream: DataFrame, store: Store, output: str) -> DataFrame:
+def maintain_latest_prices(landing: LandingFolder, store: Store, output: str) -> DataFrame:
     """Keep a table of each asset's most recent streamed close, and return it."""
-    table = _current_prices(stream, output)
-    process_available(stream, output, lambda batch, _tag: _merge_prices(table, batch, store["assets"]))
+    table = _current_prices(landing, output)
+    landing.process_available(output, lambda batch, _tag: _merge_prices(table, batch, store["assets"]))
     return table.read()
 
 
-def maintain_portfolio_marks(stream: DataFrame, store: Store, output: str) -> DataFrame:
+def maintain_portfolio_marks(landing: LandingFolder, store: Store, output: str) -> DataFrame:
     """Keep a table of each portfolio's value and gain, and return it.
 
     Prices start as the latest stored closes. Nearly every portfolio holds something that moves in
     a batch, so all are valued afresh, which also keeps errors from adding up.
     """
-    prices = _current_prices(stream, output)
-    marks = ParquetTable(stream.sparkSession, f"{output}/portfolio_marks", PORTFOLIO_MARKS)
+    prices = _current_prices(landing, output)
+    marks = ParquetTable(landing.spark, f"{output}/portfolio_marks", PORTFOLIO_MARKS)
 
     def mark_portfolios() -> None:
         marks.replace(portfolio_marks(store["portfolio_holdings"], prices.read()))
@@ -70,7 +58,7 @@ def maintain_portfolio_marks(stream: DataFrame, store: Store, output: str) -> Da
 
     if not prices.exists():
         prices.replace(union_all([prices.read(), latest_prices(store["market_prices"])]))
-    process_available(stream, output, update)
+    landing.process_available(output, update)
     if not marks.exists():
         mark_portfolios()
     return marks.read()

@@ -5,6 +5,7 @@ Nothing is kept on an executor's own disk, so losing an executor costs only its
 
 import logging
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -12,14 +13,16 @@ from contextlib import contextmanager
 from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tickfolio.sources.filesystem import folder_bytes, make_temporary_folder
 
 logger = logging.getLogger(__name__)
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
+COUNTING_THREAD = "tickfolio-counts"
 
 # What Spark reports for an input whose size it does not know.
 UNKNOWN_SIZE = 2**63 - 1
@@ -71,12 +74,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def distinct_values(rows: DataFrame, column: str, limit: int) -> list:
-    """The sorted non-null values of a column that is meant to have few; raises if it has over ``limit``."""
-    found = rows.select(column).dropna().distinct().orderBy(column).take(limit + 1)
-    if len(found) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
-    return [value for (value,) in found]
+def with_logged_counts(rows: DataFrame, log: logging.Logger, message: str, **counts: Column) -> DataFrame:
+    """Log ``message % counts`` once the rows have been computed. They are counted in passing, at no extra cost."""
+    observation = Observation()
+    observed = rows.observe(observation, *(count.alias(name) for name, count in counts.items()))
+
+    def report() -> None:
+        try:
+            log.info(message, observation.get or dict.fromkeys(counts, 0))
+        except Py4JError:
+            logger.debug("The session ended, or the query failed, before its rows were counted")
+
+    threading.Thread(target=report, name=COUNTING_THREAD, daemon=True).start()
+    return observed
 
 
 def input_bytes(rows: DataFrame) -> int:
