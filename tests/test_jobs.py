@@ -125,6 +125,13 @@ def test_tables_are_created_once_and_keep_their_values(spark, awkward, tmp_path)
     assert (store["assets"].schema, store["assets"].count()) == (awkward["assets"].schema, 0)
 
 
+def test_a_checked_set_up_refuses_an_orphan_before_it_writes(spark, frame, tmp_path):
+    orphan = {"market_prices": frame(MARKET_PRICES.schema, (9, day(1)))}
+    with pytest.raises(maintenance.RefusedRows, match="market_prices .*foreign_key"):
+        maintenance.create_tables(Store(spark, tmp_path), orphan, check=True)
+    assert not list(tmp_path.iterdir())
+
+
 def test_only_accepted_inserts_reach_the_tables(awkward):
     before = {spec.name: awkward[spec.name] for spec in INSERT_TARGETS}
     outcomes = maintenance.insert_staged_rows(awkward, awkward["staged_rows"]).where("outcome = 'inserted'").collect()

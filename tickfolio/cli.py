@@ -62,7 +62,8 @@ STREAM_JOBS = {
 
 
 def _create_tables(store: Store, options: argparse.Namespace) -> list[str]:
-    return maintenance.create_tables(store, Store(store.spark, options.source) if options.source else None)
+    source = Store(store.spark, options.source) if options.source else None
+    return maintenance.create_tables(store, source, options.check)
 
 
 def _import_legacy(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -148,7 +149,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--date-format", action="append", default=[], help="also read dates such as MM/dd/yyyy")
 
     command = add("create-tables", _create_tables, "Create the stored tables that are absent.")
-    command.add_argument("--source", help="a folder of tables to fill them from, unchecked")
+    command.add_argument("--source", help="a folder of tables to fill them from")
+    command.add_argument("--check", action="store_true", help="fail if those rows break a constraint")
 
     command = add("import-legacy", _import_legacy, _summary(maintenance.import_legacy_store))
     command.add_argument("source", help="the folder that holds legacy_rows.parquet")

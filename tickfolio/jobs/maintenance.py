@@ -35,23 +35,23 @@ _IMPORT_TAG = "import"
 
 
 class RefusedRows(ValueError):
-    """A strict import met rows that break a constraint."""
+    """A checked set-up or a strict import met rows that break a constraint."""
 
 
-def create_tables(store: Store, rows: Mapping[str, DataFrame] | None = None) -> list[str]:
+def create_tables(store: Store, rows: Mapping[str, DataFrame] | None = None, check: bool = False) -> list[str]:
     """Create the stored tables that are absent, filled from ``rows`` where it has them.
 
-    Creating and filling are one write, so a table is never left half full or filled twice.
-    Returns the names of the new tables.
+    Creating and filling are one write, so a table is never left half full or filled twice. With ``check``,
+    a broken constraint raises ``RefusedRows`` before anything is written. Returns the names of the new tables.
     """
-
-    def create(spec: TableSpec) -> None:
-        content = None if rows is None else rows.get(spec.name)
-        store.table(spec.name).replace(empty_frame(store.spark, spec.schema) if content is None else content)
-
     absent = [spec for spec in STORED_TABLES if not store.table(spec.name).exists()]
-    run_together(store.spark, *(partial(create, spec) for spec in absent))
-    return [spec.name for spec in absent]
+    given = {} if rows is None else rows
+    contents = {spec.name: given.get(spec.name, empty_frame(store.spark, spec.schema)) for spec in absent}
+    for spec in absent if check else []:
+        if broken := integrity.audit_table(spec, {**store, **contents}).where(F.col("violations") > 0).collect():
+            raise RefusedRows(f"The rows for {spec.name} break constraints: {[tuple(finding) for finding in broken]}")
+    run_together(store.spark, *(partial(store.table(name).replace, content) for name, content in contents.items()))
+    return list(contents)
 
 
 def describe_tables(store: Store) -> DataFrame:
