@@ -1,4 +1,6 @@
 import math
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
@@ -8,6 +10,7 @@ from tests.llm.texts import ODD_ROWS
 from tests.support import values
 from tickfolio.llm import queries
 from tickfolio.llm.language import keep_identified, predict_language, train_language_model
+from tickfolio.llm.sharing import share
 
 # Two made-up languages.
 LESSONS = [
@@ -83,6 +86,12 @@ def test_the_model_keeps_to_its_bound(frame):
     assert len(train_language_model(frame("lang string, text string", *LESSONS), max_entries=9).entry_scores) == 9
 
 
+def test_a_shared_model_unpacks_where_the_package_is_absent(spark, model):
+    unpack = "import pickle, sys; sys.modules['tickfolio'] = None; print(*pickle.load(sys.stdin.buffer).languages)"
+    with open(share(spark, model)._path, "rb") as sent:
+        assert subprocess.check_output([sys.executable, "-c", unpack], stdin=sent).split() == [b"aa", b"oo"]
+
+
 def test_held_out_accuracy(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "documents")
     held_out = queries.document_languages(spark, sample_dir).where("held_out").join(labels, "doc_id")

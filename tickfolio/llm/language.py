@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfolio.llm.batches import Words, chunks, expand_ranges, fold_hash, hash_strings, offsets_of, text_slices
+from tickfolio.llm.sharing import share
 from tickfolio.llm.staging import broadcast_if_small, scratch_space
 
 UNDETERMINED = "und"
@@ -130,7 +131,7 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
     A null text, a text without letters and any text under a model without languages get ``und`` and 0. A tie goes
     to the language that sorts first; a text in an unknown script scores about one over the number of languages.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(spark, model)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:

@@ -22,6 +22,7 @@ from tickfolio.llm import perfect_hash
 from tickfolio.llm.batches import chunks, list_array, offsets_of, run_starts
 from tickfolio.llm.corpus import document_texts
 from tickfolio.llm.perfect_hash import CountTable
+from tickfolio.llm.sharing import share
 from tickfolio.operators.skew import HotKeys
 from tickfolio.workspace import materialize
 
@@ -74,7 +75,7 @@ def drop_common_lines(
         return texts.join(common, "doc_id", "left").mapInArrow(_drop_listed, _RESULT_COLUMNS)
 
     tables = {row["shard"]: CountTable.from_row(row) for row in index.shards.collect()}
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
+    shared = share(documents.sparkSession, tables)
     return texts.mapInArrow(partial(_probe_and_drop, shared, index.n_shards, min_documents), _RESULT_COLUMNS)
 
 

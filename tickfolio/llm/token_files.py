@@ -19,6 +19,7 @@ from tickfolio.llm.batches import CHUNK_BYTES, chunks, run_starts
 from tickfolio.llm.corpus import document_texts
 from tickfolio.llm.encoding import Encoder
 from tickfolio.llm.seekable import SeekableReader, SeekableWriter
+from tickfolio.llm.sharing import share
 from tickfolio.llm.staging import scratch_space
 from tickfolio.sources.filesystem import exists, literal_path, qualified, task_filesystem
 
@@ -39,7 +40,7 @@ def write_token_files(
         raise FileExistsError(folder)
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_order = document_texts(documents).repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
-    write = partial(_write_file, qualified(spark, folder), spark.sparkContext.broadcast(encoder), level)
+    write = partial(_write_file, qualified(spark, folder), share(spark, encoder), level)
     with scratch_space(spark, "token-files") as scratch:
         written = scratch.store(in_order.mapInArrow(write, _FILE_COLUMNS))
         # One row per file, so a single window holds them.
