@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.texts import ODD_ROWS, ascii_lower, by_id, edited, prose, words
 from tests.support import values
-from tickfolio.llm import queries
+from tickfolio.llm import metric_join, queries
 from tickfolio.llm.metric_join import spanning_links
 from tickfolio.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tickfolio.llm.staging import scratch_space
@@ -83,6 +83,17 @@ def test_the_metric_join_alone_loses_no_link(spark, frame, region_items):
     assert 100 < len(set(expected.values())) < 450
 
 
+def test_distant_families_are_parted_by_cells_and_not_by_tiles(spark, frame, monkeypatch):
+    levels, place = [], metric_join._place
+    monkeypatch.setattr(metric_join, "_place", lambda members, *rest: place(levels.append(members) or members, *rest))
+    sets = {node: set(range(start, start + 30)) for node in range(240) for start in [node % 4 * 1000 + node // 40]}
+    members = frame("region bigint, id bigint, items array<bigint>", *((0, n, list(own)) for n, own in sets.items()))
+    with scratch_space(spark, "test") as scratch:
+        links = spanning_links(members, Fraction(4, 5), scratch, region_items=20_000).collect()
+        assert values(levels[1].groupBy("region").count(), "count") == [60] * 4
+    assert components(sets, links) == {node: node % 4 for node in sets}
+
+
 def test_one_document_of_each_class_stays(corpus):
     rows = [(7, prose(1, 200)), (3, edited(prose(1, 200), 1, 1)), (3, None), (5, "alone"), (8, None), (9, None)]
     kept = drop_near_duplicates(corpus(rows))
