@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickfolio.llm.batches import Words, chunks, expand_ranges, fold_hash, hash_strings, offsets_of, text_slices
-from tickfolio.llm.sharing import share
+from tickfolio.llm.sharing import share, use_small_batches
 from tickfolio.llm.staging import broadcast_if_small, scratch_space
 
 UNDETERMINED = "und"
@@ -85,6 +85,7 @@ def train_language_model(
     ``max_entries`` most frequent, which bounds it to 24 bytes times that number. Rows without a label or without
     letters teach nothing, and repeated rows count each time. From no rows comes a model without languages.
     """
+    use_small_batches(labelled.sparkSession)
     word_counts = (
         labelled.select("lang", "text")
         .dropna()
@@ -131,6 +132,7 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
     A null text, a text without letters and any text under a model without languages get ``und`` and 0. A tie goes
     to the language that sorts first; a text in an unknown script scores about one over the number of languages.
     """
+    use_small_batches(spark)
     shared = share(spark, model)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")

@@ -22,7 +22,7 @@ from tickfolio.llm import perfect_hash
 from tickfolio.llm.batches import chunks, list_array, offsets_of, run_starts
 from tickfolio.llm.corpus import document_texts
 from tickfolio.llm.perfect_hash import CountTable
-from tickfolio.llm.sharing import share
+from tickfolio.llm.sharing import share, use_small_batches
 from tickfolio.operators.skew import HotKeys
 from tickfolio.workspace import materialize
 
@@ -49,6 +49,7 @@ class LineIndex:
         A line's key is the line without ASCII white space at its ends and with A to Z lower-cased, compared by its
         128-bit hash. Empty keys are not indexed. Most lines are in one document, and the default floor omits those.
         """
+        use_small_batches(documents.sparkSession)
         hashes = document_texts(documents).mapInArrow(_line_hashes, _HASH_COLUMNS)
         counts = materialize(hashes.where("is_first").groupBy("high", "low").count().where(F.col("count") >= floor))
         n_keys = counts.count()

@@ -19,6 +19,7 @@ from tickfolio.llm.anchors import SHORTEST_ANCHOR, cut_pieces, shared_pieces
 from tickfolio.llm.batches import chunks, expand_ranges, offsets_of, run_starts
 from tickfolio.llm.corpus import document_texts
 from tickfolio.llm.run_length_index import RunLengthIndex
+from tickfolio.llm.sharing import use_small_batches
 from tickfolio.llm.staging import Scratch, broadcast_if_small, scratch_space
 from tickfolio.operators.skew import union_all
 from tickfolio.workspace import materialize
@@ -41,6 +42,7 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50, shard_bytes
     if length < SHORTEST_ANCHOR:
         raise ValueError(f"length must be at least {SHORTEST_ANCHOR}")
     first_anchor, *longer_anchors = sorted({max(length * quarters // 4, SHORTEST_ANCHOR) for quarters in (2, 3, 4)})
+    use_small_batches(documents.sparkSession)
     contents = document_texts(documents).select("doc_id", F.col("text").cast("binary").alias("content"))
 
     with scratch_space(documents.sparkSession, "passages") as scratch:

@@ -1,13 +1,26 @@
-"""Broadcasts of this package's own objects to executors that do not have the package."""
+"""What the Python workers are sent: texts in small batches, and objects together with their code."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+from tickfolio.llm.batches import CHUNK_BYTES
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Arrow batches of one chunk from now on, unless it was given a size of its own.
+
+    Both the JVM and an idle worker hold on to memory for several times the largest batch that passed between them.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
 
 class _WithItsCode:
-    """Unpickles to the wrapped value. A plain pickle would only name the value's class."""
+    """Unpickles to the wrapped value. A plain pickle would only name its class, which executors may lack."""
 
     def __init__(self, value: object) -> None:
         self._value = value

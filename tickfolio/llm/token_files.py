@@ -19,7 +19,7 @@ from tickfolio.llm.batches import CHUNK_BYTES, chunks, run_starts
 from tickfolio.llm.corpus import document_texts
 from tickfolio.llm.encoding import Encoder
 from tickfolio.llm.seekable import SeekableReader, SeekableWriter
-from tickfolio.llm.sharing import share
+from tickfolio.llm.sharing import share, use_small_batches
 from tickfolio.llm.staging import scratch_space
 from tickfolio.sources.filesystem import exists, literal_path, qualified, task_filesystem
 
@@ -38,6 +38,7 @@ def write_token_files(
     spark = documents.sparkSession
     if exists(spark, folder):
         raise FileExistsError(folder)
+    use_small_batches(spark)
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     in_order = document_texts(documents).repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
     write = partial(_write_file, qualified(spark, folder), share(spark, encoder), level)
