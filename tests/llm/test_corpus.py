@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_ROWS, by_id
 from tests.support import values
 from tickfolio.llm.corpus import document_texts, one_row_per_id, plain_words
-from tickfolio.llm.staging import scratch_space
+from tickfolio.llm.staging import probably_among, scratch_space
 
 
 def test_null_ids_go_and_a_repeated_id_keeps_its_greatest_text(corpus):
@@ -25,6 +25,12 @@ def test_plain_words_lower_only_ascii_and_split_at_ascii_punctuation(frame):
     assert split.first()[0] == ["ÉtÉ", "day", "2", "don", "t go"]
 
 
+def test_the_filter_passes_all_wanted_values_and_few_others(spark):
+    passed = probably_among(spark.range(200_000), spark.range(0, 200_000, 2), "id")
+    assert passed.where("id % 2 = 0").count() == 100_000
+    assert passed.count() < 101_000
+
+
 def test_scratch_tables_are_removed_even_after_a_failure(spark):
     with pytest.raises(KeyError), scratch_space(spark, "test") as scratch:
         folder = Path(scratch.new_path().removeprefix("file:")).parent

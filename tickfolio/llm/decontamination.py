@@ -24,10 +24,13 @@ def benchmark_overlap(
     """
     with scratch_space(benchmark.sparkSession, "decontamination") as scratch:
         windows = scratch.store(_windows(benchmark, window))
-        matches = index.search(windows.select("phrase_id", "words").dropDuplicates(["phrase_id"]), slop)
+        distinct = windows.select("words").distinct()
+        phrases = scratch.store(distinct.withColumn("phrase_id", F.monotonically_increasing_id()))
+        owners = scratch.store(windows.join(phrases, "words").select("phrase_id", "item_id"))
+        matches = index.search(phrases, slop)
         items = (
             matches.select("phrase_id", "doc_id")
-            .join(broadcast_if_small(windows.select("phrase_id", "item_id")), "phrase_id")
+            .join(broadcast_if_small(owners), "phrase_id")
             .groupBy("doc_id")
             .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
         )
@@ -62,15 +65,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: int) -
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """``item_id``, ``words`` and a ``phrase_id`` that equal windows share."""
+    """The ``item_id`` and the ``words`` of each window."""
     items = benchmark.select(F.col("item_id").cast("string"), plain_words("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     phrases = F.transform(starts, lambda start: F.slice("words", start, window))
-    return (
-        items.where(F.size("words") > 0)
-        .select("item_id", F.explode(phrases).alias("words"))
-        .withColumn("phrase_id", F.unhex(F.sha2(F.concat_ws(" ", "words"), 256)))
-    )
+    return items.where(F.size("words") > 0).select("item_id", F.explode(F.array_distinct(phrases)).alias("words"))
 
 
 def _covered_words(matches: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickfolio.llm.corpus import document_texts, plain_words
-from tickfolio.llm.staging import Scratch, broadcast_if_small, scratch_space
+from tickfolio.llm.staging import Scratch, broadcast_if_small, probably_among, scratch_space
 from tickfolio.sources.filesystem import literal_path
 from tickfolio.workspace import materialize
 
@@ -50,7 +50,7 @@ class PhraseIndex:
         return ends.select("doc_id", F.col("position").cast("bigint").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Every occurrence of ``phrases``, which have a unique ``phrase_id`` and an array of ``words``.
+        """Every occurrence of ``phrases``, which have a unique number as ``phrase_id`` and an array of ``words``.
 
         The result has ``phrase_id``, ``doc_id`` and the ``first`` and ``last`` matched position. With a ``slop``,
         each word may lie that many positions from where the phrase's rarest word puts it, and a word that the
@@ -64,7 +64,7 @@ class PhraseIndex:
             anchors = self._phrase_starts(slots.where(F.col("rarity") == 1), slop=0)
             seconds = self._phrase_starts(slots.where(F.col("rarity") == F.least(F.lit(2), "n_slots")), slop)
             candidates = scratch.store(anchors.join(seconds, _CANDIDATE, "left_semi"))
-            return materialize(self._complete(candidates, slots, slop, scratch))
+            return materialize(self._complete(candidates, slots, slop))
 
     def _slots_by_rarity(self, phrases: DataFrame, scratch: Scratch) -> DataFrame:
         """Each word of each phrase as ``offset`` and ``term``, with ``rarity`` 1 for the shortest list of postings."""
@@ -72,22 +72,22 @@ class PhraseIndex:
         slots = scratch.store(
             words.select("phrase_id", "n_slots", F.col("pos").alias("offset"), F.xxhash64("col").alias("term"))
         )
-        frequencies = _having(self.postings, slots, "term", scratch).groupBy("term").count()
+        frequencies = probably_among(self.postings, slots, "term").groupBy("term").count()
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         counted = slots.join(broadcast_if_small(scratch.store(frequencies)), "term", "left")
         return scratch.store(counted.withColumn("rarity", F.row_number().over(rarest_first)))
 
     def _phrase_starts(self, slots: DataFrame, slop: int) -> DataFrame:
         """The postings of one word per phrase, moved back by its offset to where the phrase would start."""
-        found = self.postings.join(broadcast_if_small(slots), "term")
+        found = probably_among(self.postings, slots, "term").join(broadcast_if_small(slots), "term")
         return found.select("phrase_id", "doc_id", _within(slop, F.col("position") - F.col("offset")).alias("start"))
 
-    def _complete(self, candidates: DataFrame, slots: DataFrame, slop: int, scratch: Scratch) -> DataFrame:
+    def _complete(self, candidates: DataFrame, slots: DataFrame, slop: int) -> DataFrame:
         """The candidates that have a posting in place for every word."""
         expected = candidates.join(broadcast_if_small(slots), "phrase_id").withColumn(
             "position", _within(slop, F.col("start") + F.col("offset"))
         )
-        postings = _having(_having(self.postings, candidates, "doc_id", scratch), slots, "term", scratch)
+        postings = probably_among(probably_among(self.postings, candidates, "doc_id"), slots, "term")
         # Without slop an offset finds one posting at most, and a plain count saves a shuffle.
         filled = F.count_distinct("offset") if slop else F.count("*")
         return (
@@ -102,7 +102,3 @@ class PhraseIndex:
 def _within(slop: int, position: Column) -> Column:
     """Each position that is at most ``slop`` from the given one, as a row of its own."""
     return F.explode(F.sequence(position - slop, position + slop)) if slop else position
-
-
-def _having(postings: DataFrame, wanted: DataFrame, column: str, scratch: Scratch) -> DataFrame:
-    return postings.join(broadcast_if_small(scratch.store(wanted.select(column).distinct())), column, "left_semi")

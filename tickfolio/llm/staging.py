@@ -13,6 +13,8 @@ from tickfolio.workspace import session_settings, work_root
 BROADCAST_ROWS_SETTING = "spark.tickfolio.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+_FILTER_WORDS = 2**20
+
 # Once a table is written nothing reads the shuffles that led to it, so they need not wait for garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -47,3 +49,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a table of narrow rows for broadcast if a count shows it to be small; a larger one is shuffled."""
     most = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has a value that ``wanted`` has too, and a few others, without shuffling ``rows``.
+
+    The values are folded into a Bloom filter of at most _FILTER_WORDS 64-bit words, however many there are.
+    """
+    hashed = F.xxhash64(column)
+    word = F.pmod(hashed, _FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(hashed, 58).cast("int"))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    is_set = (word == F.col("filter_word")) & (bit.bitwiseAND(F.col("filter_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
