@@ -20,6 +20,7 @@ ROWS = [
     *ODD_ROWS,
     *((number, prose(number, number)) for number in range(30)),
     (40, "It's <|endoftext|>x<|startoftext|> 'S ΟΔΟΣ a ́b 1234 \u0085we'll\x0bgo"),
+    (41, "x^2 ^ ^^"),
 ]
 
 

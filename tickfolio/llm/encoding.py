@@ -1,6 +1,7 @@
 """Texts to token ids, with a vocabulary of the ``tokenizers`` library."""
 
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,10 @@ from tickfolio.llm.batches import Words, list_array
 # The ids of the first words that a worker meets are remembered; this many take about 100 MB.
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 32
-_STRINGS_PER_CALL = 256
+
+# New words are encoded this many at a time, as one text with a separating word between them.
+_WORDS_PER_CALL = 128
+_SEPARATOR = " ^ "
 
 
 @dataclass
@@ -32,6 +36,8 @@ class Encoder:
     def __post_init__(self) -> None:
         largest_id = max(self.end_id, *self.tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 2**16 else "<u4")
+        separator = self._ids(_SEPARATOR).tolist()
+        self._separator_id = separator[0] if len(separator) == 1 else None
 
     @classmethod
     def from_file(cls, path: str | Path, end_id: int, by_word: bool = False) -> "Encoder":
@@ -45,7 +51,7 @@ class Encoder:
         """The ids of each text and the end id, as integers of ``id_type``."""
         end = np.array(self.end_id, self.id_type).tobytes()
         if not self.by_word:
-            return [ids + end for ids in self._encode_each(texts.to_pylist())]
+            return [self._ids(text).tobytes() + end for text in texts.to_pylist()]
         words = Words.split(texts)
         in_order = self._encode_words(words.distinct.to_numpy(zero_copy_only=False).tolist()).take(words.codes)
         return [ids + end for ids in pc.binary_join(list_array(words.offsets, in_order), b"").to_pylist()]
@@ -53,16 +59,24 @@ class Encoder:
     def _encode_words(self, words: list[str]) -> pa.BinaryArray:
         encoded = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_each([words[place] for place in missing])):
-            encoded[place] = ids
-            if len(self._remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                self._remembered[words[place]] = ids
+        for first in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[first : first + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._encode_together([words[place] for place in places])):
+                encoded[place] = ids
+                if len(self._remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
+                    self._remembered[words[place]] = ids
         return pa.array(encoded, pa.binary())
 
-    def _encode_each(self, strings: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[first : first + _STRINGS_PER_CALL]
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
-        return encoded
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Each word's ids. If some word itself gives the separator's id, they are encoded one by one instead."""
+        ids = self._ids(_SEPARATOR.join(words))
+        cuts = (np.flatnonzero(ids == self._separator_id) * ids.itemsize).tolist()
+        if len(cuts) != len(words) - 1:
+            return [self._ids(word).tobytes() for word in words]
+        packed = ids.tobytes()
+        return [packed[start + ids.itemsize : end] for start, end in pairwise([-ids.itemsize, *cuts, len(packed)])]
+
+    def _ids(self, text: str) -> np.ndarray:
+        # A batch of one skips the bookkeeping of offsets, and stays on the task's own core.
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type)
