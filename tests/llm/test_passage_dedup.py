@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_ROWS, by_id, edited, prose
 from tests.support import values
-from tickfolio.llm import queries
+from tickfolio.llm import anchors, queries
 from tickfolio.llm.passage_dedup import remove_repeated_passages
 from tickfolio.llm.run_length_index import RunLengthIndex
 
@@ -67,7 +67,9 @@ def test_copies_footers_and_odd_rows_match_brute_force(corpus, length):
     assert values(remove_repeated_passages(corpus(rows), length)) == by_brute_force(rows, length)
 
 
-def test_keys_too_heavy_for_a_shard_give_the_same_result(corpus, no_broadcasts):
+def test_common_anchors_and_keys_too_heavy_for_a_shard_give_the_same_result(corpus, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(anchors, "_BUCKET_PIECES", 400)
+    monkeypatch.setattr(anchors, "_COUNTING_STEP", 2)
     rows = repetitive_corpus()
     assert values(remove_repeated_passages(corpus(rows), shard_bytes=1500)) == by_brute_force(rows)
 

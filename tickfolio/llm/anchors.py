@@ -12,19 +12,24 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.llm.batches import chunks, fold_hash, list_array, offsets_of, run_starts
+from tickfolio.workspace import materialize
 
 SHORTEST_ANCHOR = 8
 
 # Hashing works on this many windows at a time, to stay within the processor's cache.
 _BLOCK_WINDOWS = 2**15
-# The anchors of this much text, about 600,000 at the default lengths, meet in one group.
-_BUCKET_TEXT_BYTES = 8 * 2**20
-# An anchor with more pieces than this in one chunk is *common*, and its pieces are spread over all buckets.
-_COMMON_PIECES = 8
+# About this many pieces meet in one group.
+_BUCKET_PIECES = 2**19
+# An anchor that would fill an eighth of a bucket is *common*, and its pieces are spread over all buckets. They are
+# told by counting every so-manyth piece; a miscount only makes buckets uneven.
+_COUNTING_STEP = 2**10
+# Tasks are sent this many of the commonest at most. Any other anchor has under a millionth of the pieces.
+_MOST_COMMON_ANCHORS = 2**20
 
 
 class Pieces(NamedTuple):
@@ -59,9 +64,14 @@ def shared_pieces(contents: DataFrame, length: int, anchor_length: int) -> DataF
     Equal windows get equal keys. The key is the earliest document with the piece's anchor, so the pieces of a copied
     passage keep together. For a common anchor it is the anchor itself.
     """
-    total_bytes = contents.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+    drawn = contents.mapInArrow(partial(_draw_anchors, length, anchor_length), "anchor bigint")
+    counts = materialize(drawn.groupBy("anchor").agg((F.count("*") * _COUNTING_STEP).alias("pieces")))
+    n_buckets = (counts.agg(F.sum("pieces")).first()[0] or 0) // _BUCKET_PIECES + 1
+    commonest = counts.where(8 * F.col("pieces") > _BUCKET_PIECES).orderBy(F.desc("pieces")).limit(_MOST_COMMON_ANCHORS)
+    common = contents.sparkSession.sparkContext.broadcast(np.sort(commonest.toArrow()["anchor"].to_numpy()))
+
     postings = contents.mapInArrow(
-        partial(_post_pieces, length, anchor_length, total_bytes // _BUCKET_TEXT_BYTES + 1),
+        partial(_post_pieces, length, anchor_length, common, n_buckets),
         "bucket bigint, anchor array<bigint>, common array<boolean>, doc_id array<bigint>, start array<int>, "
         "windows array<int>",
     )
@@ -86,20 +96,23 @@ def _window_anchors(data: bytes, length: int, anchor_length: int) -> np.ndarray:
     return anchors
 
 
+def _draw_anchors(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "content"):
+        anchors = cut_pieces(chunk["content"].to_pylist(), length, anchor_length).anchors
+        yield pa.record_batch({"anchor": anchors[::_COUNTING_STEP]})
+
+
 def _post_pieces(
-    length: int, anchor_length: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    length: int, anchor_length: int, common_anchors: Broadcast, n_buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pack each chunk's pieces into one row per bucket of anchors."""
+    place = partial(np.searchsorted, common_anchors.value)
     for chunk in chunks(batches, "content"):
         pieces = cut_pieces(chunk["content"].to_pylist(), length, anchor_length)
         doc_ids = chunk["doc_id"].to_numpy()[pieces.texts]
-        _, firsts, places, counts = np.unique_all(pieces.anchors)
-        common = counts[places] > _COMMON_PIECES
-        # One piece of a common anchor still goes to the anchor's bucket, to tell the pieces of other chunks.
-        spread = common.copy()
-        spread[firsts] = False
+        common = place(pieces.anchors, "left") < place(pieces.anchors, "right")
         lots = fold_hash(doc_ids.view(np.uint64), pieces.starts.view(np.uint64)).view(np.int64)
-        buckets = np.where(spread, lots, pieces.anchors) % n_buckets
+        buckets = np.where(common, lots, pieces.anchors) % n_buckets
 
         order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
         rows = run_starts(buckets[order])
@@ -122,7 +135,7 @@ def _match_anchors(bucket: pa.Table) -> pa.Table:
     counts = np.diff(firsts, append=len(order))
 
     earliest = np.minimum.reduceat(doc_ids, firsts)
-    common = np.logical_or.reduceat(pieces["common"][order], firsts)
+    common = pieces["common"][order[firsts]]
     shared = common | (earliest != np.maximum.reduceat(doc_ids, firsts))
     kept = order[np.repeat(shared, counts)]
     keys = np.repeat(np.where(common, anchors[firsts], earliest)[shared], counts[shared])
