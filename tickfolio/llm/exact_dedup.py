@@ -23,6 +23,9 @@ _SOURCE_COLUMNS = "doc_id bigint, text string"
 _LEDGER_COLUMNS = "digest binary, doc_id bigint, file string, row bigint"
 _LOCATOR = ["file", "row"]
 
+# Whole texts are compared, so a group of copies is spread over tasks from a small size on.
+_COPIES_PER_TASK = 64
+
 # A run commits each store once or a few times, so stores need neither stay loaded nor reserve disk ahead.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,7 +77,7 @@ class StreamingDeduplicator:
         with scratch_space(self.spark, "exact-dedup") as scratch:
             ledger = self.spark.read.schema(_LEDGER_COLUMNS).parquet(self._path("ledger"))
             groups = scratch.store(self._state(ledger))
-            hot = HotKeys.from_counts(groups, "digest")
+            hot = HotKeys.from_counts(groups, "digest", _COPIES_PER_TASK)
             rows = self._verified(scratch.store(hot.join(ledger, groups, spread_by="row")), hot, scratch)
             return materialize(
                 rows.select(
@@ -96,8 +99,11 @@ class StreamingDeduplicator:
     def _verified(self, rows: DataFrame, hot: HotKeys, scratch: Scratch) -> DataFrame:
         """Compare each hit with its keeper byte for byte, and regroup by content the digests that collide."""
         contents = _located(self.spark.read.schema(_SOURCE_COLUMNS).parquet(literal_path(self.source)))
-        hits = contents.drop("doc_id").join(broadcast_if_small(rows.where(F.col("count") > 1)), _LOCATOR)
-        hits = scratch.store(hits.withColumn("content", self.normalize(F.col("content"))))
+        located = rows.where(F.col("count") > 1)
+        wanted = broadcast_if_small(located.select(F.xxhash64(*_LOCATOR).alias("wanted")))
+        fetched = contents.join(wanted, F.xxhash64(*_LOCATOR) == F.col("wanted"), "left_semi")
+        fetched = fetched.select(*_LOCATOR, self.normalize(F.col("content")).alias("content"))
+        hits = scratch.store(fetched.join(located, _LOCATOR))
 
         keepers = hits.where(_is_keeper()).select("digest", F.col("content").alias("kept_content"))
         compared = hot.join(hits.where(~_is_keeper()), keepers, spread_by="row")
