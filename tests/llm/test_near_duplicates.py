@@ -2,6 +2,7 @@ import random
 import re
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,6 +13,8 @@ from tickfolio.llm.metric_join import spanning_links
 from tickfolio.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tickfolio.llm.staging import scratch_space
 
+MEMBERS = "region bigint, id bigint, items array<bigint>, centrality double"
+
 
 def components(nodes, links):
     lowest = {node: node for node in nodes}
@@ -75,7 +78,7 @@ def test_regions_too_large_for_a_task_give_the_same_classes(corpus, no_broadcast
 def test_the_metric_join_alone_loses_no_link(spark, frame, region_items):
     chance = random.Random(4)
     sets = {node: set(chance.sample(range(18), chance.randint(4, 14))) for node in range(500)}
-    members = frame("region bigint, id bigint, items array<bigint>", *((0, n, list(own)) for n, own in sets.items()))
+    members = frame(MEMBERS, *((0, node, list(items), 0.0) for node, items in sets.items()))
     with scratch_space(spark, "test") as scratch:
         links = spanning_links(members, Fraction(4, 5), scratch, region_items).collect()
     expected = components(sets, all_links(sets))
@@ -84,13 +87,14 @@ def test_the_metric_join_alone_loses_no_link(spark, frame, region_items):
 
 
 def test_distant_families_are_parted_by_cells_and_not_by_tiles(spark, frame, monkeypatch):
-    levels, place = [], metric_join._place
-    monkeypatch.setattr(metric_join, "_place", lambda members, *rest: place(levels.append(members) or members, *rest))
+    place = Mock(wraps=metric_join._place)
+    monkeypatch.setattr(metric_join, "_place", place)
     sets = {node: set(range(start, start + 30)) for node in range(240) for start in [node % 4 * 1000 + node // 40]}
-    members = frame("region bigint, id bigint, items array<bigint>", *((0, n, list(own)) for n, own in sets.items()))
+    members = frame(MEMBERS, *((0, node, list(items), 0.0) for node, items in sets.items()))
     with scratch_space(spark, "test") as scratch:
         links = spanning_links(members, Fraction(4, 5), scratch, region_items=20_000).collect()
-        assert values(levels[1].groupBy("region").count(), "count") == [60] * 4
+        second_level = place.call_args_list[1].args[0]
+        assert values(second_level.groupBy("region").count(), "count") == [60] * 4
     assert components(sets, links) == {node: node % 4 for node in sets}
 
 

@@ -24,6 +24,7 @@ from tickfolio.operators.skew import union_all
 
 DEFAULT_REGION_ITEMS = 2**19
 
+_MEMBER = ("region", "id", "items", "centrality")
 _PIVOTS = 8
 # Cells overlap. They replace their region only if they leave at most this share of its pairs.
 _WORTHWHILE_SHARE = 0.75
@@ -38,12 +39,13 @@ def spanning_links(
 ) -> DataFrame:
     """``id`` and ``other``: links that connect the same sets as all pairs of a region that reach ``threshold``.
 
-    ``members`` has a bigint ``region``, a bigint ``id`` and a non-empty array of distinct ``items``. A task takes
-    about ``region_items`` items at once. There are fewer links than members per region.
+    ``members`` has a bigint ``region``, a bigint ``id``, a non-empty array of distinct ``items`` and a ``centrality``,
+    by which pivots are preferred. A task takes about ``region_items`` items at once, and gives fewer links than it
+    has members.
     """
     links, tasks = [], []
     while True:
-        members = scratch.store(members.select("region", "id", "items"))
+        members = scratch.store(members.select(*_MEMBER))
         large = members.groupBy("region").agg(_shares_needed(F.lit(True), region_items).alias("shares"))
         large = scratch.store(large.where(F.col("shares") > 1))
         if large.isEmpty():
@@ -91,7 +93,7 @@ def _place(members: DataFrame, threshold: Fraction) -> DataFrame:
     lot = F.xxhash64("id", "region")
     pivots = (
         members.groupBy("region", "shares", F.pmod(lot, _PIVOTS))
-        .agg(F.min_by(F.struct(F.col("id").alias("label"), "items"), lot).alias("pivot"))
+        .agg(F.max_by(F.struct(F.col("id").alias("label"), "items"), F.struct("centrality", lot)).alias("pivot"))
         .groupBy("region", "shares")
         .agg(F.sort_array(F.collect_list("pivot")).alias("pivots"))
         .select("region", "shares", F.transform("pivots", labelled).alias("pivots"))
@@ -104,9 +106,9 @@ def _place(members: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         members.withColumn("share", F.pmod(lot, "shares"))
         .join(pivots, ["region", "share"])
-        .select("region", "id", "items", compared.alias("compared"))
+        .select(*_MEMBER, compared.alias("compared"))
         .withColumn("distances", F.transform("compared", lambda one: 1 - one["shared"] / (one["both"] - one["shared"])))
-        .select("region", "id", "items", lowest_linked(F.col("compared")).alias("label"), cells.alias("cells"))
+        .select(*_MEMBER, lowest_linked(F.col("compared")).alias("label"), cells.alias("cells"))
     )
 
 
@@ -129,12 +131,8 @@ def _tiles(placed: DataFrame, region_items: int, scratch: Scratch) -> DataFrame:
         placed.join(broadcast_if_small(scratch.store(counts.where(n_loose > 0))), "region")
         .withColumn("share", F.when(loose, F.pmod(lot, n_loose)).otherwise(n_loose + F.pmod(lot, n_crowded)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_loose + F.when(loose, n_crowded).otherwise(0) - 1)))
-        .select(
-            F.xxhash64("region", F.least("share", "partner"), F.greatest("share", "partner")).alias("region"),
-            "id",
-            "items",
-            F.coalesce("label", "id").alias("label"),
-        )
+        .withColumn("region", F.xxhash64("region", F.least("share", "partner"), F.greatest("share", "partner")))
+        .select(*_MEMBER, F.coalesce("label", "id").alias("label"))
     )
 
 
@@ -156,13 +154,14 @@ def _join_region(region: pa.Table, threshold: Fraction) -> pa.Table:
             in_pivot[items[offsets[pivot] : offsets[pivot + 1]]] = 1
             yield np.add.reduceat(in_pivot[member_items], offsets_of(sizes[members])[:-1], dtype=np.int64)
 
-    pending = [np.arange(len(region))]
+    pending = [np.argsort(-region["centrality"].to_numpy())]
     while pending:
         members = pending.pop()
         # A pivot meets all members and then leaves, so the work ends once only the largest class remains.
-        pivots = members[classes[members] != np.bincount(classes[members]).argmax()][:_PIVOTS]
-        if not len(pivots):
+        loose = members[classes[members] != np.bincount(classes[members]).argmax()]
+        if not len(loose):
             continue
+        pivots = np.union1d(members[:1], loose[: _PIVOTS - 1])
         shared = np.stack(list(overlaps(pivots, members)))
         union = sizes[pivots, None] + sizes[members] - shared
         for linked in shared * threshold.denominator >= union * threshold.numerator:

@@ -34,6 +34,7 @@ from tickfolio.llm.batches import (
 )
 from tickfolio.llm.corpus import document_texts, one_row_per_id, quotient, without_ids
 from tickfolio.llm.metric_join import DEFAULT_REGION_ITEMS, spanning_links
+from tickfolio.llm.sharing import use_small_batches
 from tickfolio.llm.staging import Scratch, broadcast_if_small, scratch_space
 from tickfolio.operators.components import connected_components
 from tickfolio.operators.skew import HotKeys
@@ -56,6 +57,7 @@ def near_duplicate_classes(
     similarity = Fraction(threshold).limit_denominator(10**6)
     if not 0 < similarity <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
+    use_small_batches(documents.sparkSession)
     texts = document_texts(documents)
     with scratch_space(documents.sparkSession, "near-duplicates") as scratch:
         profiles = scratch.store(
@@ -106,24 +108,35 @@ def _within_reach(sizes: DataFrame, probes: DataFrame, similarity: Fraction) ->
 
 
 def _first_regions(sets: DataFrame, sizes: DataFrame, similarity: Fraction, scratch: Scratch) -> DataFrame:
-    """``region`` and ``id``, such that any two sets that link have a region in common."""
+    """``region``, ``id`` and ``centrality``, such that any two sets that link have a region in common.
+
+    A set is the more central, the more holders its average shingle has.
+    """
     postings = sets.select("id", F.explode("items").alias("shingle"))
     shared = postings.groupBy("shingle").agg(F.count("*").alias("count"), F.min("id").alias("region"))
     shared = scratch.store(shared.where(F.col("count") > 1))
 
     # All sets order their shingles alike: private ones first, then by number of holders and by earliest holder.
-    from_here_on = Window.partitionBy("id").orderBy(F.desc("count"), F.desc("region"))
-    return (
+    # Two sets that first meet at some shingle overlap at most in those that remain from there on.
+    own = Window.partitionBy("id")
+    size, remaining = F.col("n_shingles"), F.col("remaining")
+    members = scratch.store(
         HotKeys.from_counts(shared, "shingle")
         .join(postings, shared, spread_by="id")
         .groupBy("id", "count", "region")
         .agg(F.count("*").alias("shingles"))
         .join(sizes.select("id", "n_shingles"), "id")
-        .withColumn("rarer", F.col("n_shingles") - F.sum("shingles").over(from_here_on))
-        .where(F.col("rarer") <= _allowance(similarity))
-        .select("region", "id")
-        .distinct()
+        .withColumn("remaining", F.sum("shingles").over(own.orderBy(F.desc("count"), F.desc("region"))))
+        .withColumn("centrality", F.sum(F.col("shingles") * F.col("count")).over(own) / size)
+        .where(size - remaining <= _allowance(similarity))
+        .groupBy("id", "region", "n_shingles", "centrality")
+        .agg(F.max(remaining).alias("remaining"))
     )
+    regions = members.groupBy("region").agg(F.count("*").alias("count"), F.min(size).alias("smallest"))
+    regions = scratch.store(regions.where(F.col("count") > 1))
+    could_link = (size + F.col("smallest") - remaining) * similarity.numerator <= remaining * similarity.denominator
+    in_company = HotKeys.from_counts(regions, "region").join(members, broadcast_if_small(regions), spread_by="id")
+    return in_company.where(could_link).select("region", "id", "centrality")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
