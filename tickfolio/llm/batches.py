@@ -28,6 +28,9 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
     for batch in batches:
         for part in text_slices(batch[column]):
             yield batch[part]
+    # A worker outlives its task, and would keep freed memory from the JVM's next stages.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
