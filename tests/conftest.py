@@ -20,7 +20,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", local)
+    # A failed task is tried again, as on a cluster.
+    session = build_session("local[*,2]", local)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
