@@ -17,6 +17,16 @@ def test_every_template_is_found_at_any_offset_and_told_from_its_siblings(corpus
     assert licenses(corpus(rows)) == {n: [name] for n, (name, _, _) in enumerate(notices)}
 
 
+def test_a_variant_is_not_taken_for_the_license_that_it_extends(corpus):
+    notices = {
+        "LGPL-3.0": "The work is licensed under the GNU Lesser General Public License (version 3)",
+        "CC-BY-NC-SA-4.0": "Photo: Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "CC-BY-NC-ND-4.0": "This page is licensed under CC BY-NC-ND 4.0",
+        "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-only",
+    }
+    assert licenses(corpus(list(enumerate(notices.values())))) == {n: [name] for n, name in enumerate(notices)}
+
+
 def test_retrieval_and_verification_match_brute_force_containment(corpus):
     def shingles(text):
         split = text.split()

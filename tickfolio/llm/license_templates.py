@@ -1,36 +1,31 @@
 """The notices by which texts commonly declare their terms, by SPDX identifier.
 
-These are the customary one-line statements, and the opening sentences of the licenses' own standard notices.
+These are the customary one-line statements, the opening sentences of the licenses' own standard notices, and the
+SPDX tag of each.
 """
 
-TEMPLATES = {
+_ALL_RIGHTS_RESERVED = {"LicenseRef-All-Rights-Reserved": ("All rights reserved.",)}
+
+# The conditions of the Creative Commons licenses, and the six ways in which they are combined.
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_VARIANTS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+
+_NOTICES = {
     "AGPL-3.0": (
         "This work is licensed under the GNU Affero General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
         "General Public License as published by the Free Software Foundation, either version 3 of the License",
     ),
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-    ),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
     "BSD-3-Clause": (
+        "Licensed under the BSD 3-Clause License.",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "Creative Commons Attribution 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
     "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
     "GPL-2.0": (
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
@@ -41,14 +36,39 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License",
     ),
-    "LicenseRef-All-Rights-Reserved": ("All rights reserved.",),
+    "ISC": ("Licensed under the ISC License.",),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    ),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+        "General Public License as published by the Free Software Foundation, either version 3 of the License",
+    ),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+        "to alter it and redistribute it freely, subject to the following restrictions",
+    ),
+}
+
+
+def _creative_commons(variant: str) -> tuple[str, str]:
+    conditions = "-".join(_CC_CONDITIONS[condition] for condition in variant.split("-"))
+    return f"Licensed under CC {variant} 4.0.", f"Creative Commons {conditions} 4.0 International License"
+
+
+_LICENSES = _NOTICES | {f"CC-{variant}-4.0": _creative_commons(variant) for variant in _CC_VARIANTS}
+
+TEMPLATES = _ALL_RIGHTS_RESERVED | {
+    name: (*notices, f"SPDX-License-Identifier: {name}") for name, notices in _LICENSES.items()
 }
