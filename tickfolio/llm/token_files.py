@@ -24,6 +24,7 @@ from tickfolio.llm.staging import scratch_space
 from tickfolio.sources.filesystem import exists, literal_path, qualified, task_filesystem
 
 _FILE_COLUMNS = "file string, first_doc_id bigint, last_doc_id bigint, n_tokens bigint, id_bytes bigint"
+_DOCUMENT_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
 def write_token_files(
@@ -57,10 +58,22 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
     """
     wanted = None if doc_ids is None else np.unique(np.array(doc_ids, np.int64))
     manifest = spark.read.parquet(literal_path(f"{folder}/manifest"))
-    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(
-        partial(_read_files, qualified(spark, folder), wanted),
-        "doc_id bigint, start bigint, n_tokens bigint, ids binary",
-    )
+    read = partial(_read_files, qualified(spark, folder), wanted)
+    return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read, _DOCUMENT_COLUMNS)
+
+
+def fetch_documents(requests: DataFrame, folder: str) -> DataFrame:
+    """``read_token_files`` for the ``doc_id`` column of a table, such as a stretch of a mix's reading order.
+
+    The ids stay distributed: each task takes one range of them and opens only the files that overlap it. Null and
+    unknown ids give no row, and a repeated id gives one.
+    """
+    spark = requests.sparkSession
+    # One row per file, whose number the writer fixed.
+    manifest = spark.read.parquet(literal_path(f"{folder}/manifest")).toArrow().sort_by("first_doc_id")
+    wanted = requests.select(F.col("doc_id").cast("bigint")).dropna().distinct()
+    read = partial(_read_range, qualified(spark, folder), share(spark, manifest))
+    return wanted.repartitionByRange(max(len(manifest), 1), "doc_id").mapInArrow(read, _DOCUMENT_COLUMNS)
 
 
 def _write_file(
@@ -99,6 +112,14 @@ def _write_file(
     )
 
 
+def _read_range(folder: str, manifest: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    wanted = pa.chunked_array([batch["doc_id"] for batch in batches], pa.int64()).to_numpy()
+    if len(wanted):
+        first = np.searchsorted(manifest.value["last_doc_id"].to_numpy(), wanted.min())
+        end = np.searchsorted(manifest.value["first_doc_id"].to_numpy(), wanted.max(), "right")
+        yield from _read_files(folder, wanted, iter(manifest.value[first:end].to_batches()))
+
+
 def _read_files(folder: str, wanted: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, path = task_filesystem(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
