@@ -36,8 +36,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of a mix in which no source has over twice the average source's number."""
-    return select_mix(docs, Mix.balanced(docs))
+    """Keep a mix in which no source has over twice the average source's number, and write down its reading order."""
+    return select_mix(docs, Mix.balanced(docs), order_folder=new_work_folder(spark, "reading-order"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

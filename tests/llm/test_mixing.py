@@ -52,6 +52,14 @@ def test_a_balanced_mix_cuts_only_the_oversized_source(sourced):
     assert kept == {"hot": 400, "b": 100, "c": 100, "d": 90, "tiny": 1, None: 9}
 
 
+def test_the_reading_order_interleaves_exactly_the_kept_documents(spark, sourced, tmp_path):
+    folder, mix = str(tmp_path / "order"), Mix({"a": 2, "b": 1}, slots=9, block_size=1)
+    sources = dict(values(select_mix(sourced({"a": 20, "b": 20}), mix, order_folder=folder)))
+    in_order = [doc_id for _, doc_id in values(spark.read.parquet(folder), "position", "doc_id")]
+    assert sorted(in_order) == sorted(sources)
+    assert "".join(sources[doc_id] for doc_id in in_order) == "aab" * 3
+
+
 def test_a_source_without_a_weight_is_reported_but_not_selected(sourced):
     schedule = schedule_sources(sourced({"a": 1, "b": 1, None: 1}), Mix({"a": 1, "gone": 1}, slots=9))
     assert values(schedule, "source", "slot", "selected") == [(None, None, False), ("a", 0, True), ("b", None, False)]

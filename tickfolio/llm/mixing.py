@@ -99,11 +99,17 @@ def schedule_sources(documents: DataFrame, mix: Mix, seed: int = 0) -> DataFrame
     )
 
 
-def select_mix(documents: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
-    """The documents, with all their columns and in no order, that ``schedule_sources`` selects."""
+def select_mix(documents: DataFrame, mix: Mix, seed: int = 0, order_folder: str | None = None) -> DataFrame:
+    """The documents, with all their columns and in no order, that ``schedule_sources`` selects.
+
+    No text is shuffled for the sake of the order. Instead ``order_folder``, which must be new, gets a Parquet table of
+    each selected ``doc_id`` and its ``position``, by which a reader of token files can fetch them in turn.
+    """
     unique = one_row_per_id(documents)
-    left_over = materialize(schedule_sources(unique, mix, seed).where(~F.col("selected")).select("doc_id"))
-    return without_ids(unique, left_over)
+    schedule = materialize(schedule_sources(unique, mix, seed).select("doc_id", "position", "selected"))
+    if order_folder is not None:
+        schedule.where("selected").drop("selected").orderBy("position").write.parquet(order_folder)
+    return without_ids(unique, schedule.where(~F.col("selected")))
 
 
 def _lane(sources: Sequence[str | None]) -> Column:
