@@ -12,6 +12,7 @@ from tickfolio.llm import metric_join, queries
 from tickfolio.llm.metric_join import spanning_links
 from tickfolio.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tickfolio.llm.staging import scratch_space
+from tickfolio.operators.skew import HotKeys
 
 MEMBERS = "region bigint, id bigint, items array<bigint>, centrality double"
 
@@ -104,6 +105,19 @@ def test_one_document_of_each_class_stays(corpus):
     assert (kept.columns, values(kept, "doc_id")) == (corpus([]).columns, [3, 5, 8, 9])
 
 
+def test_many_wordless_documents_are_spread_like_other_copies_and_stay_apart(corpus, monkeypatch):
+    from_counts, found = HotKeys.from_counts, {}
+
+    def in_fives(counts, key, shard_rows=None):
+        found[key] = from_counts(counts, key, 5)
+        return found[key]
+
+    monkeypatch.setattr(HotKeys, "from_counts", in_fives)
+    rows = [*enumerate([None, "", " \n"] * 10), (30, "a copy"), (31, "A copy")]
+    assert values(near_duplicate_classes(corpus(rows))) == by_brute_force(rows)
+    assert list(found["digest"].shards.values()) == [8]
+
+
 def test_no_documents_give_no_rows(corpus):
     assert values(near_duplicate_classes(corpus([]))) == []
 

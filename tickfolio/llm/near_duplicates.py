@@ -66,18 +66,20 @@ def near_duplicate_classes(
                 "doc_id bigint, n_shingles bigint, digest binary, probes array<bigint>",
             )
         )
-        distinct_sets = profiles.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
+        distinct_sets = profiles.groupBy("digest", "n_shingles")
         copies = scratch.store(distinct_sets.agg(F.min("doc_id").alias("id"), F.count("*").alias("count")))
         probes = distinct_sets.agg(F.min("doc_id").alias("id"), F.first("probes").alias("probes"))
+        # The empty set joins nothing, but it may well be the one with the most copies.
+        worded = copies.where(F.col("n_shingles") > 0)
 
-        reachable = scratch.store(_within_reach(copies, probes, similarity))
+        reachable = scratch.store(_within_reach(worded, probes, similarity))
         candidates = texts.join(broadcast_if_small(reachable), "doc_id", "left_semi")
         sets = scratch.store(candidates.mapInArrow(partial(_sets, width), "id bigint, items array<bigint>"))
-        members = _first_regions(sets, copies, similarity, scratch).join(sets, "id")
+        members = _first_regions(sets, worded, similarity, scratch).join(sets, "id")
         links = scratch.store(spanning_links(members, similarity, scratch, region_items).distinct())
 
         components = connected_components(links, "id", "other").withColumnRenamed("node", "id")
-        classes = copies.join(components, "id", "left").select("digest", "id", "component")
+        classes = worded.join(components, "id", "left").select("digest", "id", "component")
         return materialize(
             HotKeys.from_counts(copies, "digest")
             .join(profiles, classes, spread_by="doc_id", how="left")
