@@ -68,6 +68,13 @@ def test_proximity_search_allows_gaps_and_swaps(corpus, frame, tmp_path):
     assert values(index.search(phrases, slop=3)) == [(7, 1, 0, 2), (7, 2, 0, 3), (7, 3, 1, 3)]
 
 
+def test_a_word_that_a_phrase_repeats_needs_as_many_positions(corpus, frame, tmp_path):
+    rows = [(1, "very rare"), (2, "very very rare"), (3, "very so very rare"), (4, "very so so very rare"), (5, "rare")]
+    index = PhraseIndex.build(corpus(rows), str(tmp_path / "index"))
+    phrases = frame("phrase_id int, words array<string>", (7, ["very", "very", "rare"]))
+    assert values(index.search(phrases, slop=1)) == [(7, 2, 0, 2), (7, 3, 0, 3)]
+
+
 def test_empty_tables(corpus, frame):
     assert values(contamination_report(corpus([]), frame(ITEMS, (1, "a")))) == []
     assert values(contamination_report(corpus([(1, "a")]), frame(ITEMS))) == [(1, 1, 0, [], False)]

@@ -53,8 +53,8 @@ class PhraseIndex:
         """Every occurrence of ``phrases``, which have a unique number as ``phrase_id`` and an array of ``words``.
 
         The result has ``phrase_id``, ``doc_id`` and the ``first`` and ``last`` matched position. With a ``slop``,
-        each word may lie that many positions from where the phrase's rarest word puts it, and a word that the
-        phrase repeats may then match one position twice. A phrase without words matches nothing.
+        each word may lie that many positions from where the phrase's rarest word puts it, but needs a
+        position of its own. A phrase without words matches nothing.
 
         The lists of the two rarest words are intersected first. Those of the others, which are far longer, are
         read only for the documents that remain.
@@ -88,8 +88,8 @@ class PhraseIndex:
             "position", _within(slop, F.col("start") + F.col("offset"))
         )
         postings = probably_among(probably_among(self.postings, candidates, "doc_id"), slots, "term")
-        # Without slop an offset finds one posting at most, and a plain count saves a shuffle.
-        filled = F.count_distinct("offset") if slop else F.count("*")
+        # Without slop, slots and postings pair off by themselves.
+        filled = _filled_slots(F.collect_list(F.struct("term", "offset", "position"))) if slop else F.count("*")
         return (
             expected.join(postings, ["doc_id", "position", "term"])
             .groupBy(*_CANDIDATE, "n_slots")
@@ -99,6 +99,17 @@ class PhraseIndex:
         )
 
 
+def _filled_slots(choices: Column) -> Column:
+    """How many slots get a position of their own. All reach equally far, so each can take the earliest free one."""
+
+    def take(taken: Column, choice: Column) -> Column:
+        latest = F.try_element_at(taken, F.lit(-1))
+        is_spent = (latest["offset"] == choice["offset"]) | (latest["position"] >= choice["position"])
+        return F.when((latest["term"] == choice["term"]) & is_spent, taken).otherwise(F.array_append(taken, choice))
+
+    return F.size(F.aggregate(F.sort_array(choices), F.slice(choices, 1, 0), take))
+
+
 def _within(slop: int, position: Column) -> Column:
     """Each position that is at most ``slop`` from the given one, as a row of its own."""
     return F.explode(F.sequence(position - slop, position + slop)) if slop else position
