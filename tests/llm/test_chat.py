@@ -20,6 +20,17 @@ CONVERSIONS = [
         "message_parts",
         EXCHANGE[:1],
     ),
+    (
+        {
+            "messages": [
+                {"role": "user", "content": [{"text": "H"}, {"url": "x"}, {"text": "i"}]},
+                {"role": "assistant", "content": '[{"text": "only looks like parts"}]'},
+                {"role": "tool", "content": None},
+            ]
+        },
+        "mixed_messages",
+        [("user", "Hi"), ("assistant", '[{"text": "only looks like parts"}]'), ("tool", "")],
+    ),
     ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yes?"}]}, "speakers", EXCHANGE),
     ({"instruction": "Hi", "input": "", "output": "Yes?"}, "instruction", EXCHANGE),
     ({"instruction": "Hi", "input": None, "output": "Yes?"}, "instruction", EXCHANGE),

@@ -45,7 +45,8 @@ class Turn:
 class TurnList:
     """A list of messages at ``path``, each with a ``role`` and a ``text`` field. ``roles`` renames roles.
 
-    With ``part``, the text field is itself a list, and that field of its entries is concatenated.
+    With ``part``, the text field is itself a list, and that field of its entries is concatenated. With ``mixed``
+    as well, some of a record's messages have such a list and the others plain text.
     """
 
     path: str
@@ -53,21 +54,29 @@ class TurnList:
     text: str
     part: str | None = None
     roles: Mapping[str, str] = field(default_factory=dict)
+    mixed: bool = False
 
     def paths(self) -> dict[str, bool]:
         """Each path that is read, and whether a record must have it."""
         text = f"{self.text}[].{self.part}" if self.part else self.text
-        return {f"{self.path}[].{self.role}": True, f"{self.path}[].{text}": True}
+        names = (self.role, text, self.text) if self.mixed else (self.role, text)
+        return {f"{self.path}[].{name}": True for name in names}
 
     def turns(self, record: Column) -> Column:
         """An array of one turn per message."""
 
         def convert(message: Column) -> Column:
             renamed = (F.when(message[self.role] == theirs, ours) for theirs, ours in self.roles.items())
-            text = F.array_join(message[self.text][self.part], "") if self.part else message[self.text]
-            return _turn(F.coalesce(*renamed, message[self.role]), text)
+            return _turn(F.coalesce(*renamed, message[self.role]), whole_text(message[self.text]))
 
-        text_type = f"array<struct<`{self.part}`: string>>" if self.part else "string"
+        def whole_text(content: Column) -> Column:
+            if self.mixed:
+                parts = F.try_variant_get(content, "$", parts_type)
+                return F.coalesce(F.array_join(parts[self.part], ""), content.cast("string"))
+            return F.array_join(content[self.part], "") if self.part else content
+
+        parts_type = f"array<struct<`{self.part}`: string>>"
+        text_type = "variant" if self.mixed else parts_type if self.part else "string"
         message_type = f"struct<`{self.role}`: string, `{self.text}`: {text_type}>"
         return F.transform(_read(record, self.path, f"array<{message_type}>"), convert)
 
@@ -79,6 +88,7 @@ _SYSTEM = Turn("system", "system", optional=True)
 LAYOUTS: Mapping[str, Layout] = {
     "messages": (_SYSTEM, TurnList("messages", "role", "content")),
     "message_parts": (_SYSTEM, TurnList("messages", "role", "content", part="text")),
+    "mixed_messages": (_SYSTEM, TurnList("messages", "role", "content", part="text", mixed=True)),
     "speakers": (_SYSTEM, TurnList("conversations", "from", "value", roles={"human": "user", "gpt": "assistant"})),
     "instruction": (_SYSTEM, Turn("user", "instruction", addition="input"), Turn("assistant", "output")),
     "prompt_completion": (_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion")),
