@@ -27,6 +27,14 @@ def test_a_variant_is_not_taken_for_the_license_that_it_extends(corpus):
     assert licenses(corpus(list(enumerate(notices.values())))) == {n: [name] for n, name in enumerate(notices)}
 
 
+def test_bsd_texts_that_do_not_name_themselves_are_told_by_their_third_clause(corpus):
+    second = "the following disclaimer in the documentation and/or\n * other materials provided with the distribution."
+    third = f"3. {TEMPLATES['BSD-3-Clause'][1]}"
+    disclaimer = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    rows = [(2, f"{second}\n *\n * {disclaimer}"), (3, f"{second}\n * {third}\n *\n * {disclaimer}")]
+    assert licenses(corpus(rows)) == {2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"]}
+
+
 def test_retrieval_and_verification_match_brute_force_containment(corpus):
     def shingles(text):
         split = text.split()

@@ -17,7 +17,11 @@ _NOTICES = {
         "General Public License as published by the Free Software Foundation, either version 3 of the License",
     ),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License.",
+        # Only here does the disclaimer follow straight on the second clause.
+        "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY",
+    ),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
@@ -36,7 +40,11 @@ _NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License",
     ),
-    "ISC": ("Licensed under the ISC License.",),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     "LGPL-2.1": (
         "This work is licensed under the GNU Lesser General Public License, version 2.1.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
