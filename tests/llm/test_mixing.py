@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -52,6 +53,30 @@ def test_a_balanced_mix_cuts_only_the_oversized_source(sourced):
     assert kept == {"hot": 400, "b": 100, "c": 100, "d": 90, "tiny": 1, None: 9}
 
 
+def test_a_thousand_equal_sources_lose_no_document(sourced):
+    documents = sourced({f"site{number}": 20 for number in range(1000)})
+    assert select_mix(documents, Mix.balanced(documents)).count() == 20_000
+
+
+@pytest.mark.parametrize("named", [0, 255])
+def test_each_of_many_sources_has_its_own_cap_and_deadlines(sourced, no_broadcasts, named):
+    sizes = {"hot": 900, "warm": 300, **{f"site{number}": 1 + number % 9 for number in range(300)}}
+    most = math.ceil(2 * sum(sizes.values()) / len(sizes))
+    wanted = {source: min(size, most) for source, size in sizes.items()} | {None: 40}
+    documents, total = sourced(sizes | {None: 40}), sum(wanted.values())
+    rows = schedule_sources(documents, Mix.balanced(documents, block_size=1, named=named)).orderBy("slot").collect()
+    assert len({row.position for row in rows}) == documents.count()
+    assert [row.slot for row in rows if row.selected] == list(range(total))
+
+    taken = Counter()
+    for row in rows[:total]:
+        share = Fraction(wanted[row.source], total)
+        assert row.block == taken[row.source]
+        assert row.block // share == row.release <= row.slot < row.deadline == math.ceil((row.block + 1) / share)
+        taken[row.source] += 1
+    assert taken == wanted
+
+
 def test_the_reading_order_interleaves_exactly_the_kept_documents(spark, sourced, tmp_path):
     folder, mix = str(tmp_path / "order"), Mix({"a": 2, "b": 1}, slots=9, block_size=1)
     sources = dict(values(select_mix(sourced({"a": 20, "b": 20}), mix, order_folder=folder)))

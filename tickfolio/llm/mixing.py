@@ -6,11 +6,16 @@ ceil((k + 1) / w). Each slot goes to the released block with the earliest deadli
 any t slots a source has had within less than one block of w * t (Baruah et al., "Proportionate Progress: A Notion of
 Fairness in Resource Allocation", 1996). With whole-number weights the schedule repeats, so one period is worked out
 and every block finds its slot by arithmetic.
+
+The schedule is made for *lanes*. Sources of equal weight may share a lane, which has the sum of their weights and whose
+slots they take in turn. A block's window in the lane lies inside its own, so each source keeps its bound.
+Weights that add up to n have fewer than sqrt(2 * n) different values, however many sources there are.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,44 +34,59 @@ _BUCKETS = 1024
 class Mix:
     """Whole-number ``weights`` by source, the length of the mix in ``slots``, and the documents in a block.
 
-    The weight under the key None is shared by all sources that are not named, and by documents without a source.
+    ``others`` is a table of the ``source`` and ``weight`` of any number of further sources. The weight under the key
+    None is shared by all sources that have none of their own, and by documents without a source.
     """
 
     weights: Mapping[str | None, int]
     slots: int
     block_size: int = 8
+    others: DataFrame | None = None
 
     def __post_init__(self) -> None:
-        if not self.weights or min(*self.weights.values(), self.block_size) < 1:
+        if min([*self.weights.values(), self.block_size]) < 1 or min(self.quotas, default=0) < 1:
             raise ValueError("a mix needs weights and a block size, each of at least 1")
-        if sum(self.quotas) > LONGEST_PERIOD:
-            raise ValueError(f"round the weights so that they add up to at most {LONGEST_PERIOD}")
+        if sum(self.quotas) > max(LONGEST_PERIOD, self.slots):
+            raise ValueError(f"round the weights so that they add up to at most {max(LONGEST_PERIOD, self.slots)}")
+
+    @cached_property
+    def lanes(self) -> list[tuple[int, int]]:
+        """The weight and the number of each lane's sources: one for each of ``weights``, then one per other weight."""
+        shared = [] if self.others is None else self.others.groupBy("weight").count().collect()
+        return [(weight, 1) for weight in self.weights.values()] + sorted(map(tuple, shared), reverse=True)
 
     @property
     def quotas(self) -> list[int]:
-        """Each source's slots in the shortest period, in the order of ``weights``."""
-        divisor = math.gcd(*self.weights.values())
-        return [weight // divisor for weight in self.weights.values()]
+        """Each lane's slots in the shortest period."""
+        divisor = math.gcd(*(weight for weight, _ in self.lanes)) or 1
+        return [weight // divisor * members for weight, members in self.lanes]
 
     @classmethod
     def balanced(
         cls, documents: DataFrame, cap: float = 2.0, block_size: int = 8, named: int = 255, parts: int = 4096
     ) -> "Mix":
-        """Use every source in full, but none beyond ``cap`` times the size of the average source.
+        """Use every source in full, but none beyond ``cap`` times the size of the average source, in whole blocks.
 
-        The ``named`` largest sources get weights of their own, as so many of about ``parts``; the rest share one.
+        Every source gets its own weight, as so many of about ``parts``. Those of the ``named`` largest are listed in
+        ``weights`` and the rest stay in a table. Documents without a source are no part of the average, and all stay.
         """
         sizes = materialize(one_row_per_id(documents.select("doc_id", "source")).groupBy("source").count())
-        blocks = dict(sizes.dropna().orderBy(F.desc("count"), "source").take(named))
-        others = (sizes.agg(F.sum("count")).first()[0] or 0) - sum(blocks.values())
-        if others or not blocks:
-            blocks[None] = max(others, 1)
-        most = cap * sum(blocks.values()) / len(blocks)
-        blocks = {source: math.ceil(min(size, most) / block_size) for source, size in blocks.items()}
+        n_sources, n_documents = sizes.dropna().agg(F.count("*"), F.sum("count")).first()
+        most = F.when(F.col("source").isNotNull(), cap * n_documents / n_sources if n_sources else 0)
+        blocks = F.ceil(F.least("count", most) / block_size)
         # Rounding up keeps every wanted block inside the mix.
-        periods = math.ceil(sum(blocks.values()) / parts)
-        weights = {source: math.ceil(count / periods) for source, count in blocks.items()}
-        return cls(weights, periods * sum(weights.values()), block_size)
+        periods = math.ceil((sizes.agg(F.sum(blocks)).first()[0] or 1) / parts)
+        weighted = sizes.withColumn("weight", F.ceil(blocks / periods))
+        unsourced = F.when(F.col("source").isNull(), F.col("weight"))
+        total, without_source = weighted.agg(F.sum("weight"), F.sum(unsourced)).first()
+        if not total:
+            return cls({None: 1}, 1, block_size)
+
+        weights = dict(weighted.dropna().orderBy(F.desc("count"), "source").select("source", "weight").take(named))
+        others = weighted.dropna().where(_lane(list(weights)).isNull()).select("source", "weight")
+        if without_source:
+            weights[None] = without_source
+        return cls(weights, periods * total, block_size, others if n_sources > named else None)
 
 
 def schedule_sources(documents: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
@@ -78,20 +98,22 @@ def schedule_sources(documents: DataFrame, mix: Mix, seed: int = 0) -> DataFrame
     by ``one_row_per_id``, and no documents give no rows.
     """
     quotas, period = mix.quotas, sum(mix.quotas)
-    laned = one_row_per_id(documents.select("doc_id", "source")).withColumn("lane", _lane(list(mix.weights)))
-    block, quota = F.col("block"), F.get(F.lit(quotas), "lane")
-    slot = quotient(block, quota) * period + F.col("offset")
+    laned = _with_lanes(one_row_per_id(documents.select("doc_id", "source")), mix, seed)
+    quota, members = F.get(_longs(quotas), "lane"), F.get(_longs([members for _, members in mix.lanes]), "lane")
+    block, own_quota = F.col("block"), quotient(quota, members)
+    lane_block = block * members + F.col("member")
+    slot = quotient(lane_block, quota) * period + F.col("offset")
     return (
-        _shuffled_numbers(laned, seed)
+        _shuffled_numbers(laned, ["lane", "member"], "doc_id", seed)
         .withColumn("block", quotient(F.col("number"), mix.block_size))
-        .withColumn("turn", block % quota)
+        .withColumn("turn", lane_block % quota)
         .join(F.broadcast(_one_period(documents.sparkSession, quotas)), ["lane", "turn"], "left")
         .select(
             "doc_id",
             "source",
             "block",
-            quotient(block * period, quota).alias("release"),
-            quotient((block + 1) * period + quota - 1, quota).alias("deadline"),
+            quotient(block * period, own_quota).alias("release"),
+            quotient((block + 1) * period + own_quota - 1, own_quota).alias("deadline"),
             slot.alias("slot"),
             (slot * mix.block_size + F.col("number") % mix.block_size).alias("position"),
             F.coalesce(slot < mix.slots, F.lit(False)).alias("selected"),
@@ -112,6 +134,28 @@ def select_mix(documents: DataFrame, mix: Mix, seed: int = 0, order_folder: str
     return without_ids(unique, schedule.where(~F.col("selected")))
 
 
+def _longs(numbers: Sequence[int]) -> Column:
+    return F.lit(numbers).cast("array<bigint>")
+
+
+def _with_lanes(documents: DataFrame, mix: Mix, seed: int) -> DataFrame:
+    """Add the ``lane`` of each document's source, and as ``member`` the source's number among those of that lane."""
+    sources = list(mix.weights)
+    laned = documents.withColumns({"lane": _lane(sources), "member": F.lit(0).cast("bigint")})
+    if mix.others is None:
+        return laned
+
+    shared_weights = _longs([weight for weight, _ in mix.lanes[len(sources) :]])
+    shared_lane = (F.array_position(shared_weights, F.col("weight")) - 1 + len(sources)).cast("int")
+    members = _shuffled_numbers(mix.others.select("source", shared_lane.alias("shared")), ["shared"], "source", seed)
+    members = materialize(members.select("source", "shared", "number"))
+    # The listed sources bypass the join, in which a very large one would fill a task.
+    listed = F.col("source").isNull() | _lane([source for source in sources if source is not None]).isNotNull()
+    unlisted = laned.where(~listed).join(broadcast_if_small(members), "source", "left")
+    unlisted = unlisted.withColumns({"lane": F.coalesce("shared", "lane"), "member": F.coalesce("number", "member")})
+    return laned.where(listed).unionByName(unlisted.select(laned.columns))
+
+
 def _lane(sources: Sequence[str | None]) -> Column:
     """The place of each row's source among the weights; null if it has none."""
     place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string")) - 1
@@ -119,25 +163,25 @@ def _lane(sources: Sequence[str | None]) -> Column:
     return F.when(place >= 0, place).otherwise(others).cast("int")
 
 
-def _shuffled_numbers(laned: DataFrame, seed: int) -> DataFrame:
-    """``number`` each lane's documents from 0, in an order that only their ids and the seed decide."""
-    lot = F.xxhash64("doc_id", F.lit(seed))
-    bucketed = laned.withColumn("bucket", F.pmod(lot, _BUCKETS))
-    so_far = F.sum("count").over(Window.partitionBy("lane").orderBy("bucket"))
-    sizes = bucketed.groupBy("lane", "bucket").count()
-    before = materialize(sizes.select("lane", "bucket", (so_far - F.col("count")).alias("before")))
-    in_bucket = F.row_number().over(Window.partitionBy("lane", "bucket").orderBy(lot, "doc_id"))
-    numbered = bucketed.withColumn("in_bucket", in_bucket).join(broadcast_if_small(before), ["lane", "bucket"], "left")
+def _shuffled_numbers(rows: DataFrame, group: Sequence[str], key: str, seed: int) -> DataFrame:
+    """``number`` each group's rows from 0, in an order that only their unique ``key`` and the seed decide."""
+    lot = F.xxhash64(key, F.lit(seed))
+    bucketed, bucket = rows.withColumn("bucket", F.pmod(lot, _BUCKETS)), [*group, "bucket"]
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy("bucket"))
+    sizes = bucketed.groupBy(bucket).count()
+    before = materialize(sizes.select(*bucket, (so_far - F.col("count")).alias("before")))
+    in_bucket = F.row_number().over(Window.partitionBy(bucket).orderBy(lot, key))
+    numbered = bucketed.withColumn("in_bucket", in_bucket).join(broadcast_if_small(before), bucket, "left")
     return numbered.withColumn("number", F.col("before") + F.col("in_bucket") - 1)
 
 
 def _one_period(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """The ``offset`` within a period of each ``lane``'s ``turn``: at most LONGEST_PERIOD rows."""
+    """The ``offset`` within a period of each ``lane``'s ``turn``."""
     period = sum(quotas)
 
     def fill_slot(state: Column, offset: Column) -> Column:
         def next_block(turn: Column, lane: Column) -> Column:
-            quota = F.get(F.lit(quotas), lane)
+            turn, quota = turn.cast("bigint"), F.get(_longs(quotas), lane)
             deadline = quotient((turn + 1) * period + quota - 1, quota)
             block = F.struct(deadline.alias("deadline"), lane.alias("lane"))
             return F.when(quotient(turn * period, quota) <= offset, block)
