@@ -77,6 +77,19 @@ def test_each_of_many_sources_has_its_own_cap_and_deadlines(sourced, no_broadcas
     assert taken == wanted
 
 
+def test_a_long_mix_follows_the_exact_shares_slot_by_slot(sourced):
+    sizes = {"a": 7001, "b": 6500, "c": 5003, "d": 4000, "e": 37, "f": 5, "g": 2, "h": 1}
+    documents, total = sourced(sizes), sum(sizes.values())
+    taken, expected = Counter(), []
+    for slot in range(total):
+        windows = [(s, taken[s] * total // n, math.ceil((taken[s] + 1) * total / n)) for s, n in sizes.items()]
+        source, release, deadline = min((one for one in windows if one[1] <= slot), key=lambda one: one[2])
+        expected.append((slot, source, release, deadline, True))
+        taken[source] += 1
+    schedule = schedule_sources(documents, Mix.balanced(documents, cap=3, block_size=1))
+    assert values(schedule, "slot", "source", "release", "deadline", "selected") == expected
+
+
 def test_the_reading_order_interleaves_exactly_the_kept_documents(spark, sourced, tmp_path):
     folder, mix = str(tmp_path / "order"), Mix({"a": 2, "b": 1}, slots=9, block_size=1)
     sources = dict(values(select_mix(sourced({"a": 20, "b": 20}), mix, order_folder=folder)))

@@ -4,19 +4,21 @@ Each source is shuffled and cut into blocks of equally many documents. The mix i
 block each. Block k, from 0, of a source with the share w is released at slot floor(k / w) and is due before slot
 ceil((k + 1) / w). Each slot goes to the released block with the earliest deadline. No deadline is then missed, so after
 any t slots a source has had within less than one block of w * t (Baruah et al., "Proportionate Progress: A Notion of
-Fairness in Resource Allocation", 1996). With whole-number weights the schedule repeats, so one period is worked out
-and every block finds its slot by arithmetic.
+Fairness in Resource Allocation", 1996). With whole-number weights the schedule repeats, so one period is worked out,
+in stretches that are spread over tasks, and every block finds its slot by arithmetic.
 
 The schedule is made for *lanes*. Sources of equal weight may share a lane, which has the sum of their weights and whose
 slots they take in turn. A block's window in the lane lies inside its own, so each source keeps its bound.
 Weights that add up to n have fewer than sqrt(2 * n) different values, however many sources there are.
 """
 
+import heapq
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +26,12 @@ from tickfolio.llm.corpus import one_row_per_id, quotient, without_ids
 from tickfolio.llm.staging import broadcast_if_small
 from tickfolio.workspace import materialize
 
+# A longer period is worked out only for a mix that lasts at least as long.
 LONGEST_PERIOD = 2**15
 
 # A source is numbered in this many buckets at once, so that no task sorts a large source alone.
 _BUCKETS = 1024
+_SHORTEST_STRETCH = 512
 
 
 @dataclass(frozen=True)
@@ -62,21 +66,16 @@ class Mix:
         return [weight // divisor * members for weight, members in self.lanes]
 
     @classmethod
-    def balanced(
-        cls, documents: DataFrame, cap: float = 2.0, block_size: int = 8, named: int = 255, parts: int = 4096
-    ) -> "Mix":
+    def balanced(cls, documents: DataFrame, cap: float = 2.0, block_size: int = 8, named: int = 255) -> "Mix":
         """Use every source in full, but none beyond ``cap`` times the size of the average source, in whole blocks.
 
-        Every source gets its own weight, as so many of about ``parts``. Those of the ``named`` largest are listed in
+        The weight of a source is the number of blocks that it gives. Those of the ``named`` largest are listed in
         ``weights`` and the rest stay in a table. Documents without a source are no part of the average, and all stay.
         """
         sizes = materialize(one_row_per_id(documents.select("doc_id", "source")).groupBy("source").count())
         n_sources, n_documents = sizes.dropna().agg(F.count("*"), F.sum("count")).first()
         most = F.when(F.col("source").isNotNull(), cap * n_documents / n_sources if n_sources else 0)
-        blocks = F.ceil(F.least("count", most) / block_size)
-        # Rounding up keeps every wanted block inside the mix.
-        periods = math.ceil((sizes.agg(F.sum(blocks)).first()[0] or 1) / parts)
-        weighted = sizes.withColumn("weight", F.ceil(blocks / periods))
+        weighted = sizes.withColumn("weight", F.ceil(F.least("count", most) / block_size))
         unsourced = F.when(F.col("source").isNull(), F.col("weight"))
         total, without_source = weighted.agg(F.sum("weight"), F.sum(unsourced)).first()
         if not total:
@@ -86,7 +85,7 @@ class Mix:
         others = weighted.dropna().where(_lane(list(weights)).isNull()).select("source", "weight")
         if without_source:
             weights[None] = without_source
-        return cls(weights, periods * total, block_size, others if n_sources > named else None)
+        return cls(weights, total, block_size, others if n_sources > named else None)
 
 
 def schedule_sources(documents: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
@@ -107,7 +106,7 @@ def schedule_sources(documents: DataFrame, mix: Mix, seed: int = 0) -> DataFrame
         _shuffled_numbers(laned, ["lane", "member"], "doc_id", seed)
         .withColumn("block", quotient(F.col("number"), mix.block_size))
         .withColumn("turn", lane_block % quota)
-        .join(F.broadcast(_one_period(documents.sparkSession, quotas)), ["lane", "turn"], "left")
+        .join(broadcast_if_small(_one_period(documents.sparkSession, quotas)), ["lane", "turn"], "left")
         .select(
             "doc_id",
             "source",
@@ -176,24 +175,62 @@ def _shuffled_numbers(rows: DataFrame, group: Sequence[str], key: str, seed: int
 
 
 def _one_period(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """The ``offset`` within a period of each ``lane``'s ``turn``."""
+    """The ``offset`` within a period of each ``lane``'s ``turn``, exactly as if the slots were filled one by one.
+
+    Each stretch is first filled alone, as if no earlier block were still waiting. One row per stretch then tells
+    how many turns each lane has really had when it starts, and it is filled again from there.
+    """
+    period = sum(quotas)
+    length = max(_SHORTEST_STRETCH, math.isqrt(period))
+    starts = range(0, period, length)
+    turns = [[0] * len(quotas)]
+    if len(starts) > 1:
+        released = [[-(-start * quota // period) for quota in quotas] for start in starts[:-1]]
+        alone = _fill_stretches(spark, quotas, length, released).select("start", "filled.turns")
+        for start, turns_alone in sorted(alone.collect()):
+            turns.append(_turns_at(start + length, quotas, turns[-1], turns_alone))
+
+    filled = _fill_stretches(spark, quotas, length, turns)
+    slots = filled.select("start", "turns", F.posexplode_outer("filled.lanes").alias("step", "lane"))
+    slots = slots.select("start", "step", "lane", F.get("turns", "lane").alias("before"))
+    turn = F.col("before") + F.row_number().over(Window.partitionBy("start", "lane").orderBy("step")) - 1
+    return materialize(slots.select("lane", turn.alias("turn"), (F.col("start") + F.col("step")).alias("offset")))
+
+
+def _turns_at(end: int, quotas: Sequence[int], before: Sequence[int], alone: Sequence[int]) -> list[int]:
+    """Each lane's turns at the ``end`` of a stretch, from those ``before`` it and those after filling it ``alone``.
+
+    The blocks that were waiting compete with those that the stretch took alone, and the least urgent wait on.
+    """
     period = sum(quotas)
+    latest = [(-(-turn * period // quotas[lane]), lane) for lane, turn in enumerate(alone) if turn > before[lane]]
+    waiting = {lane for _, lane in heapq.nlargest(sum(alone) - end, latest)}
+    return [turn - (lane in waiting) for lane, turn in enumerate(alone)]
+
+
+def _fill_stretches(spark: SparkSession, quotas: Sequence[int], length: int, turns: list[list[int]]) -> DataFrame:
+    """Fill successive stretches of ``length`` slots, given the ``turns`` that the lanes have had at each ``start``.
+
+    ``filled`` holds the ``turns`` at the stretch's end and the ``lanes`` of its slots, null where no block is released.
+    """
+    period, lane_quotas = sum(quotas), _longs(quotas)
 
     def fill_slot(state: Column, offset: Column) -> Column:
         def next_block(turn: Column, lane: Column) -> Column:
-            turn, quota = turn.cast("bigint"), F.get(_longs(quotas), lane)
+            quota = F.get(lane_quotas, lane)
             deadline = quotient((turn + 1) * period + quota - 1, quota)
             block = F.struct(deadline.alias("deadline"), lane.alias("lane"))
             return F.when(quotient(turn * period, quota) <= offset, block)
 
         def take_turn(state: Column, lane: Column) -> Column:
-            turns = F.transform(state["turns"], lambda turn, other: turn + (other == lane).cast("int"))
-            return F.struct(turns.alias("turns"), F.array_append(state["lanes"], lane).alias("lanes"))
+            after = F.transform(state["turns"], lambda turn, other: turn + other.eqNullSafe(lane).cast("int"))
+            return F.struct(after.alias("turns"), F.array_append(state["lanes"], lane).alias("lanes"))
 
         # Folding over one element names the chosen lane, which would otherwise be searched once per source.
         return F.aggregate(F.array(F.array_min(F.transform(state["turns"], next_block))["lane"]), state, take_turn)
 
-    start = F.struct(F.array_repeat(F.lit(0), len(quotas)).alias("turns"), F.array().cast("array<int>").alias("lanes"))
-    lanes = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill_slot, lambda state: state["lanes"])
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(lanes).alias("offset", "lane"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1)
+    stretches = spark.createDataFrame(pa.table({"start": range(0, len(turns) * length, length), "turns": turns}))
+    offsets = F.sequence("start", F.least(F.col("start") + length, F.lit(period)) - 1)
+    empty = F.struct("turns", F.array().cast("array<int>").alias("lanes"))
+    tasks = min(len(turns), spark.sparkContext.defaultParallelism)
+    return stretches.repartition(tasks).withColumn("filled", F.aggregate(offsets, empty, fill_slot))
