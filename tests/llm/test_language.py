@@ -75,6 +75,18 @@ def test_the_filter_keeps_all_columns_and_mixed_texts(corpus, model):
     assert values(keep_identified(documents, model, min_score=0.9), "doc_id") == [1]
 
 
+@pytest.mark.parametrize("lessons", [LESSONS[:2], LESSONS], ids=["one language", "two languages"])
+def test_the_filter_drops_unknown_languages_however_few_are_learned(frame, corpus, lessons):
+    taught = train_language_model(frame("lang string, text string", *lessons, *lessons))
+    # Made up for the test: known words, new words of the same language, a mixture, and three foreign texts.
+    texts = ["kala mana", "kalana tanama", "kala 日本語", "日本語", "привет мир", "nkit lmin aktl"]
+    assert values(keep_identified(corpus(enumerate(texts)), taught), "doc_id") == [0, 1, 2]
+
+
+def test_a_barely_learned_language_is_judged_by_its_letters(corpus, model):
+    assert values(keep_identified(corpus([(1, "nakil milka"), (2, "日本語")]), model), "doc_id") == [1]
+
+
 def test_empty_tables(frame, corpus, model):
     untaught = train_language_model(frame("lang string, text string"))
     assert predictions(corpus([(1, "kala")]), untaught) == {1: ("und", 0.0)}

@@ -28,11 +28,16 @@ _WHOLE_WORD = 0
 _SCORE_SCALE = 1000
 # A feature that a language lacks counts as this many times rarer than the rarest that a model may hold.
 _ABSENCE_FACTOR = 10
+# Unknown n-grams speak against a text only at a length of which the model knows this share in its language.
+_TELLING_COVERAGE = 0.9
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each of the sorted ``features``, a segment of entries: a language and its log frequency above the floor."""
+    """For each of the sorted ``features``, a segment of entries: a language and its log frequency above the floor.
+
+    ``telling_lengths`` has, for each language, the length of the n-grams by which a text's familiarity is judged.
+    """
 
     languages: tuple[str, ...]
     longest_ngram: int
@@ -40,21 +45,52 @@ class LanguageModel:
     entry_offsets: np.ndarray
     entry_languages: np.ndarray
     entry_scores: np.ndarray
+    telling_lengths: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The ``lang_pred`` of each text, and as ``score`` that language's probability for its average word."""
         labels, confidence = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             tokens = Words.split(texts)
-            words = _letter_words(tokens.distinct)
-            counts = tokens.sum_per_text(np.diff(words.offsets))
-            totals = [tokens.sum_per_text(words.sum_per_text(column)) for column in self._scores(words.distinct).T]
-            worded = counts > 0
-            means = np.stack(totals)[:, worded] / counts[worded] / _SCORE_SCALE
-            labels[worded] = np.array(self.languages, object)[means.argmax(axis=0)]
-            confidence[worded] = 1 / (10 ** (means - means.max(axis=0))).sum(axis=0)
+            counts, best, confidence = self._best(tokens, _letter_words(tokens.distinct))
+            labels[counts > 0] = np.array(self.languages, object)[best[counts > 0]]
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), confidence], ["lang_pred", "score"])
 
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's score as in ``predict``, and its familiarity: how much of its average word is known, 0 to 1."""
+        tokens = Words.split(texts)
+        words = _letter_words(tokens.distinct)
+        counts, best, confidence = self._best(tokens, words)
+        lengths, known = self.telling_lengths[best], np.zeros(len(texts))
+        for length in np.unique(lengths).tolist():
+            totals = tokens.sum_per_text(words.sum_per_text(self._familiarity(words.distinct, length)))
+            known[lengths == length] = totals[lengths == length]
+        return confidence, known / counts.clip(min=1) / _SCORE_SCALE
+
+    def _best(self, tokens: Words, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of words, the index of its best language, and that one's probability; 0 without words."""
+        counts = tokens.sum_per_text(np.diff(words.offsets))
+        totals = [tokens.sum_per_text(words.sum_per_text(column)) for column in self._scores(words.distinct).T]
+        means = np.stack(totals) / counts.clip(min=1) / _SCORE_SCALE
+        return counts, means.argmax(axis=0), (counts > 0) / (10 ** (means - means.max(axis=0))).sum(axis=0)
+
+    def _look_up(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each feature in the model, and whether it is really there."""
+        places = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
+        return places, self.features[places] == features
+
+    def _familiarity(self, words: pa.Array, length: int) -> np.ndarray:
+        """In thousandths: all of a known word, and of another the share of its n-grams of ``length`` that are known."""
+        shares = np.full(len(words), _SCORE_SCALE, np.int32)
+        unseen = np.flatnonzero(~self._look_up(_features(words, _WHOLE_WORD)[1])[1])
+        owners, features = _features(words.take(unseen), length)
+        # Every language knows the spaces around a word, so alone they say nothing.
+        lettered = ~np.isin(features, _features(pa.array([""]), 1)[1])
+        owners, known = owners[lettered], self._look_up(features[lettered])[1]
+        sizes = np.bincount(owners, minlength=len(unseen)).clip(min=1)
+        shares[unseen] = np.rint(np.bincount(owners[known], minlength=len(unseen)) * _SCORE_SCALE / sizes)
+        return shares
+
     def _scores(self, words: pa.Array) -> np.ndarray:
         """Each word's score in each language, from the first kind of feature that the model knows it by."""
         width = len(self.languages)
@@ -62,8 +98,7 @@ class LanguageModel:
         unseen = np.arange(len(words))
         for length in (_WHOLE_WORD, *range(self.longest_ngram, 0, -1)):
             owners, features = _features(words.take(unseen), length)
-            places = np.searchsorted(self.features, features).clip(max=len(self.features) - 1)
-            known = self.features[places] == features
+            places, known = self._look_up(features)
             owners, places = owners[known], places[known]
 
             sizes = self.entry_offsets[places + 1] - self.entry_offsets[places]
@@ -105,7 +140,7 @@ def train_language_model(
         totals = scratch.store(counts.groupBy("lang", "length").agg(F.sum("count").alias("total")))
         entries = (
             counts.join(broadcast_if_small(totals), ["lang", "length"])
-            .select("feature", "lang", (F.col("count") / F.col("total")).alias("frequency"))
+            .select("feature", "lang", "length", "count", (F.col("count") / F.col("total")).alias("frequency"))
             .where(F.col("frequency") >= min_frequency)
             .orderBy(F.desc("frequency"), "feature", "lang")
             .limit(max_entries)
@@ -123,6 +158,7 @@ def train_language_model(
         entry_offsets=offsets_of(sizes),
         entry_languages=pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy(),
         entry_scores=np.rint(above_floor * _SCORE_SCALE).astype(np.int32),
+        telling_lengths=_telling_lengths(entries, languages),
     )
 
 
@@ -142,14 +178,38 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
     return predict(text)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, with all their columns, whose language the model tells with a score of ``min_score`` or more.
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.4, min_familiarity: float = 0.25
+) -> DataFrame:
+    """The rows, with all their columns, that reach both ``min_score`` and ``min_familiarity``.
 
-    The default keeps a text that mixes two languages evenly. A model without languages cannot judge and keeps all.
+    The score only compares the learned languages with each other. The familiarity (see ``LanguageModel.judge``) says
+    whether a text resembles any of them, however few they are. The defaults keep a text that mixes two languages
+    evenly, and so also a close relative of a learned one. A model without languages cannot judge and keeps all.
     """
     if not model.languages:
         return documents
-    return documents.where(predict_language(documents.sparkSession, model, "text")["score"] >= min_score)
+    use_small_batches(documents.sparkSession)
+    shared = share(documents.sparkSession, model)
+
+    @F.arrow_udf("boolean")
+    def identified(texts: pa.Array) -> pa.Array:
+        judged = (shared.value.judge(texts[part]) for part in text_slices(texts))
+        return pa.array(np.concatenate([(score >= min_score) & (known >= min_familiarity) for score, known in judged]))
+
+    return documents.where(identified("text"))
+
+
+def _telling_lengths(entries: pa.Table, languages: list[str]) -> np.ndarray:
+    """For each language, the longest n-grams of which the model would know nearly all in a new text; at least 1.
+
+    Features that were seen only once are not counted, since their share estimates that of the unseen ones.
+    """
+    covered = entries.filter(pc.field("count") > 1).group_by(["lang", "length"]).aggregate([("frequency", "sum")])
+    lengths = dict.fromkeys(languages, 1)
+    for row in covered.filter(pc.field("frequency_sum") >= _TELLING_COVERAGE).to_pylist():
+        lengths[row["lang"]] = max(lengths[row["lang"]], row["length"])
+    return np.array(list(lengths.values()), np.int32)
 
 
 def _letter_words(tokens: pa.Array) -> Words:
