@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.llm.texts import ODD_ROWS, by_id, edited, prose
@@ -35,6 +37,30 @@ def test_bsd_texts_that_do_not_name_themselves_are_told_by_their_third_clause(co
     assert licenses(corpus(rows)) == {2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"]}
 
 
+def test_whole_legal_texts_are_told_apart_with_and_without_their_appendix(corpus):
+    whole = [(path.stem, path.read_text("utf-8")) for path in Path(__file__).with_name("license_texts").glob("*.txt")]
+    texts = whole + [(name, text.split("END OF TERMS AND CONDITIONS")[0]) for name, text in whole]
+    found = licenses(corpus([(n, text) for n, (_, text) in enumerate(texts)]))
+    reserved = ["LicenseRef-All-Rights-Reserved"]
+    assert whole and {n: sorted(names) for n, names in found.items()} == {
+        n: sorted([name] + reserved * ("All rights reserved" in text)) for n, (name, text) in enumerate(texts)
+    }
+
+
+def test_reworded_notices_are_found_and_other_licenses_are_not(corpus):
+    notices = {
+        "Distributed under the MIT License.": ["MIT"],
+        "You may use it under the terms of the MIT license": ["MIT"],
+        "Available under the Apache 2.0 license": ["Apache-2.0"],
+        "Released under the GNU GPL v3": ["GPL-3.0"],
+        "Text is available under CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "Distributed under the terms of the Artistic License": [],
+        "Distributed under the Apache License, Version 1.1": [],
+        "Text is available under CC BY-SA 3.0": [],
+    }
+    assert licenses(corpus(list(enumerate(notices)))) == dict(enumerate(notices.values()))
+
+
 def test_retrieval_and_verification_match_brute_force_containment(corpus):
     def shingles(text):
         split = text.split()

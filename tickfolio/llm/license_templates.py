@@ -1,7 +1,7 @@
 """The notices by which texts commonly declare their terms, by SPDX identifier.
 
-These are the customary one-line statements, the opening sentences of the licenses' own standard notices, and the
-SPDX tag of each.
+These are the customary one-line statements and their common rewordings, the opening sentences of the licenses' own
+standard notices, passages that tell the legal texts apart, and the SPDX tag of each.
 """
 
 _ALL_RIGHTS_RESERVED = {"LicenseRef-All-Rights-Reserved": ("All rights reserved.",)}
@@ -69,14 +69,101 @@ _NOTICES = {
     ),
 }
 
+# For the licenses that are missing here, a notice above is itself such a passage.
+_PASSAGES = {
+    "AGPL-3.0": (
+        "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+        "specifically designed to ensure cooperation with the community in the case of network server software.",
+    ),
+    "Apache-2.0": (
+        '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections '
+        "1 through 9 of this document.",
+    ),
+    "BSD-3-Clause": (
+        # The end of the third clause, which stays the same whoever is named before it.
+        "endorse or promote products derived from this software without specific prior written permission. THIS "
+        "SOFTWARE IS PROVIDED",
+    ),
+    "BSL-1.0": (
+        "to any person or organization obtaining a copy of the software and accompanying documentation covered by this "
+        'license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software',
+    ),
+    "CC0-1.0": (
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related "
+        "Rights (defined below) upon the creator and subsequent owner(s)",
+        "has waived all copyright and related or neighboring rights to",
+    ),
+    "EPL-2.0": ("Eclipse Public License - v 2.0",),
+    "GPL-2.0": (
+        "This General Public License applies to most of the Free Software Foundation's software and to any other "
+        "program whose authors commit to using it. (Some other Free Software Foundation software is covered by",
+    ),
+    "GPL-3.0": (
+        "By contrast, the GNU General Public License is intended to guarantee your freedom to share and change all "
+        "versions of a program",
+    ),
+    "LGPL-2.1": (
+        "This license, the Lesser General Public License, applies to some specially designated software "
+        "packages--typically libraries--of the Free Software Foundation and other authors who decide to use it.",
+    ),
+    "LGPL-3.0": (
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of "
+        "the GNU General Public License, supplemented by the additional permissions listed below.",
+    ),
+    "MPL-2.0": (
+        '"Covered Software" means Source Code Form to which the initial Contributor has attached the notice in '
+        "Exhibit A, the Executable Form of such Source Code Form",
+    ),
+}
 
-def _creative_commons(variant: str) -> tuple[str, str]:
+# What a notice calls each license, after one of the _LEADS.
+_NAMES = {
+    "AGPL-3.0": ("AGPLv3", "GNU AGPLv3", "GNU AGPL v3", "AGPL-3.0"),
+    "Apache-2.0": ("Apache License 2", "Apache 2.0", "Apache License, Version 2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"),
+    "BSL-1.0": ("Boost Software License",),
+    "CC0-1.0": ("CC0",),
+    "EPL-2.0": ("EPL-2.0",),
+    "GPL-2.0": ("GPLv2", "GNU GPLv2", "GNU GPL v2", "GPL-2.0"),
+    "GPL-3.0": ("GPLv3", "GNU GPLv3", "GNU GPL v3", "GPL-3.0"),
+    "ISC": ("ISC License",),
+    "LGPL-2.1": ("LGPLv2.1", "GNU LGPLv2.1", "LGPL-2.1"),
+    "LGPL-3.0": ("LGPLv3", "GNU LGPLv3", "GNU LGPL v3", "LGPL-3.0"),
+    "MIT": ("MIT License",),
+    "MPL-2.0": ("MPL-2.0", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
+    "Unlicense": ("Unlicense",),
+    "Zlib": ("zlib License",),
+}
+# They are short, so that a lead and the start of some other name never make up enough of a template.
+_LEADS = (
+    "Available under the",
+    "Distributed under the",
+    "Licensed under the",
+    "Published under the",
+    "Released under the",
+    "terms of the",
+)
+
+
+def _creative_commons(variant: str) -> tuple[str, ...]:
     conditions = "-".join(_CC_CONDITIONS[condition] for condition in variant.split("-"))
-    return f"Licensed under CC {variant} 4.0.", f"Creative Commons {conditions} 4.0 International License"
+    return (
+        f"Licensed under CC {variant} 4.0.",
+        f"under CC {variant} 4.0",
+        f"under the CC {variant} 4.0",
+        f"under a CC {variant} 4.0",
+        f"Creative Commons {conditions} 4.0 International License",
+        f"Creative Commons {conditions} 4.0 International Public License",
+    )
+
+
+def _templates(name: str, notices: tuple[str, ...]) -> tuple[str, ...]:
+    reworded = (f"{lead} {called}" for called in _NAMES.get(name, ()) for lead in _LEADS)
+    new = (text for text in reworded if f"{text}." not in notices)
+    return (*notices, *new, *_PASSAGES.get(name, ()), f"SPDX-License-Identifier: {name}")
 
 
 _LICENSES = _NOTICES | {f"CC-{variant}-4.0": _creative_commons(variant) for variant in _CC_VARIANTS}
 
-TEMPLATES = _ALL_RIGHTS_RESERVED | {
-    name: (*notices, f"SPDX-License-Identifier: {name}") for name, notices in _LICENSES.items()
-}
+TEMPLATES = _ALL_RIGHTS_RESERVED | {name: _templates(name, notices) for name, notices in _LICENSES.items()}

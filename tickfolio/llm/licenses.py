@@ -71,7 +71,8 @@ def scan_licenses(
         .distinct()
     )
     candidates = retrieved.join(windows, window_key).join(broadcast_if_small(known.drop("stride")), "template")
-    matches = _best_per_license(_verify(candidates, rule))
+    verified = materialize(_verify(candidates, rule))
+    matches = _best_per_license(_unbeaten(verified, 2 * max(smallest) + rule.width))
     return texts.join(matches, "doc_id", "left").select("doc_id", F.coalesce("matches", F.array()).alias("matches"))
 
 
@@ -144,14 +145,23 @@ def _verify(candidates: DataFrame, rule: ScanRule) -> DataFrame:
     )
 
 
-def _best_per_license(verified: DataFrame) -> DataFrame:
-    def stands(match: Column) -> Column:
-        def beats_it(other: Column) -> Column:
-            overlaps = (other["first_word"] <= match["last_word"]) & (match["first_word"] <= other["last_word"])
-            return overlaps & (other["containment"] > match["containment"])
+def _unbeaten(verified: DataFrame, longest: int) -> DataFrame:
+    """The matches that no better one overlaps. None is over ``longest`` words, so only near ones are compared."""
+    section = quotient(F.col("first_word"), longest)
+    reach = F.sequence(section - 1, quotient(F.col("last_word"), longest))
+    rivals = verified.withColumn("section", F.explode(reach))
+    rivals = rivals.toDF(*(f"rival_{name}" for name in rivals.columns))
+    beaten = [
+        F.col("doc_id") == F.col("rival_doc_id"),
+        section == F.col("rival_section"),
+        F.col("rival_first_word") <= F.col("last_word"),
+        F.col("first_word") <= F.col("rival_last_word"),
+        F.col("rival_containment") > F.col("containment"),
+    ]
+    return verified.join(rivals, beaten, "left_anti")
 
-        return ~F.exists("matches", beats_it)
 
+def _best_per_license(verified: DataFrame) -> DataFrame:
     match = F.struct("license", "containment", "first_word", "last_word").alias("match")
     ranked = F.struct(-F.col("containment"), F.col("last_word") - F.col("first_word"), match)
     return (
@@ -159,5 +169,4 @@ def _best_per_license(verified: DataFrame) -> DataFrame:
         .agg(F.min(ranked).alias("best"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("best"))["match"].alias("matches"))
-        .withColumn("matches", F.filter("matches", stands))
     )
