@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -182,3 +183,19 @@ def test_senders_files_are_each_recorded_once_and_the_highest_number_wins(spark,
     assert closes_of_2030(store) == [(1, 5), (2, 6)]
     statuses = [status for _, status in values(loads.file_statuses(spark, store.folder).read(), "file_path", "status")]
     assert statuses == ["ok", "empty", "unreadable", "malformed", "ok", "unreadable"]
+
+
+def test_many_small_files_do_not_each_cost_a_task(spark, store, tmp_path):
+    def tasks_so_far():
+        return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
+
+    files = 301 + 30 * spark.sparkContext.defaultParallelism
+    for number in range(1, files + 1):
+        text = f"{HEADER}\nHOT,2030-01-01,{number},{number},{number},{number},0" if number % 2 else ""
+        (tmp_path / f"{number}.csv").write_text(text)
+    before = tasks_so_far()
+    summaries = loads.ingest_price_files_incremental(store, str(tmp_path), store.folder)
+
+    assert tasks_so_far() - before < files / 2
+    assert sum(summary.extracted + summary.source_failures for summary in summaries) == files
+    assert closes_of_2030(store) == [(1, files)]
