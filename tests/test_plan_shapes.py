@@ -6,7 +6,10 @@ import threading
 
 import pytest
 
+from tests.support import day
 from tickfolio.operators.cleaning import valid_bars
+from tickfolio.operators.performance import portfolio_daily_returns
+from tickfolio.operators.valuation import portfolio_valuation
 from tickfolio.plans import feeds, holdings, loads, performance, prices, valuation
 from tickfolio.sources.store import Store
 from tickfolio.workspace import COUNTING_THREAD, session_settings
@@ -58,6 +61,17 @@ def test_holding_days_are_never_shuffled(spark, sample_dir, physical_plan, query
     assert "Exchange" not in after_unpacking
 
 
+@pytest.mark.parametrize("portfolios", [100_000, 1_000_000])
+def test_a_task_sums_no_more_days_as_portfolios_are_added(spark, frame, physical_plan, portfolios):
+    days = 300
+    closes = frame("asset_id bigint, price_date date, close decimal(18,6)", *((1, day(n), 5) for n in range(days)))
+    returns = closes.selectExpr("asset_id", "price_date AS date", "0D AS daily_return")
+    held = spark.range(portfolios).selectExpr("id portfolio_id", "1L asset_id", "2 quantity", "1 weight_pct")
+    for sums in (portfolio_valuation(held, closes, in_order=True), portfolio_daily_returns(held, returns)):
+        (tasks,) = re.findall(r"partitioning\(portfolio_id[^,]*, (\d+)\)", physical_plan(sums))
+        assert portfolios * days / int(tasks) < 2_000_000
+
+
 @pytest.mark.parametrize("query", [performance.top_managers, holdings.look_through_exposure])
 def test_top_lists_are_thinned_before_the_shuffle(spark, sample_dir, physical_plan, query):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(query(spark, sample_dir)))

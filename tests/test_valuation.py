@@ -84,6 +84,18 @@ def test_an_episode_ends_when_the_peak_is_equalled(worth):
     ]
 
 
+def test_histories_that_start_on_any_day_line_up(frame):
+    days = range(1, 20)
+    closes = frame(PRICES, *((asset, day(n), 100 * asset + n) for asset in days for n in days if n >= asset))
+    pairs = [(portfolio, asset, 1) for portfolio in days for asset in days if asset >= portfolio]
+    held = frame("portfolio_id bigint, asset_id bigint, quantity decimal(18,6)", *pairs)
+    assert values(valuation.portfolio_valuation(held, closes, exact=True)) == [
+        (portfolio, day(n), sum(100 * asset + n for asset in range(portfolio, n + 1)))
+        for portfolio in days
+        for n in days[portfolio - 1 :]
+    ]
+
+
 def test_the_valuation_plan_is_sorted(spark, sample_dir):
     keys = [(row.portfolio_id, row.date) for row in portfolio_valuation(spark, sample_dir).collect()]
     assert keys == sorted(keys)

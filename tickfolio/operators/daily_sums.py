@@ -2,23 +2,39 @@
 
 Joining holdings with daily rows and grouping by portfolio would shuffle one row per holding and
 day. Instead each asset's history is packed into arrays, which the calendar bounds. One row per
-holding is shuffled to its portfolio's task, and is unpacked and summed there.
+holding is shuffled to its portfolio's task, and is unpacked and summed there. The number of these
+tasks grows with the work, so that the memory of each does not.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickfolio.operators.calendar import TradingCalendar
-from tickfolio.operators.skew import HotKeys
+from tickfolio.operators.skew import HotKeys, shard_size
 
 # A row with a whole history costs about as much as this many plain rows.
 HISTORY_FAN_OUT = 16
 
+# What a summing task should hold, and what one packed holding-day and one day's sums take of that.
+_BYTES_PER_TASK = 384 * 2**20
+_HOLDING_DAY_BYTES = 16
+_SUM_BYTES = 256
+
+# How many sums share one group. More would make the generated code too long to be compiled well.
+_SUMS_PER_BLOCK = 24
+
+# The length to assume for histories that come without a calendar.
+_USUAL_DAYS = 500
+
 # What to sum, by the name of the resulting column.
 Terms = Mapping[str, Column]
 
+# The terms of one day, from that day's entry of each array by name. Entries before a history starts are null.
+TermsOfDay = Callable[..., Terms]
+
 
 def pack_histories(series: DataFrame) -> DataFrame:
     """One row per ``asset_id``, in which ``date`` and every other column is an array in date order."""
@@ -36,9 +52,65 @@ def attach_histories(holdings: DataFrame, series: DataFrame, source: DataFrame |
     return hot_assets.join(holdings, pack_histories(series).hint("merge"), spread_by="portfolio_id")
 
 
+def _task_count(source: DataFrame, days: int, is_subdivided: bool) -> int | None:
+    """How many tasks the sums of ``source`` need; None if it is small enough to leave that to Spark.
+
+    Spark sizes tasks by the compressed rows that they fetch, which take dozens of times as much once unpacked.
+    """
+    if shard_size(source, HISTORY_FAN_OUT) is None:
+        return None
+    holdings, portfolios = source.agg(F.count("*"), F.approx_count_distinct("portfolio_id")).first()
+    held = days * (holdings * _HOLDING_DAY_BYTES + (holdings if is_subdivided else portfolios) * _SUM_BYTES)
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(held / _BYTES_PER_TASK / cores), 1)
+
+
+def _spread(rows: DataFrame, tasks: int | None, *key: str, by_range: bool = False) -> DataFrame:
+    repartition = rows.repartitionByRange if by_range else rows.repartition
+    return repartition(*key) if tasks is None else repartition(tasks, *key)
+
+
+def _sum_days(rows: DataFrame, key: Sequence[str], arrays: Sequence[str], terms: Terms) -> DataFrame:
+    return (
+        rows.select(*rows.drop("date").columns, F.posexplode("date").alias("day", "date"))
+        .withColumns({name: F.col(name)[F.col("day")] for name in arrays})
+        .groupBy(*key, "date")
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    )
+
+
+def _sum_blocks(
+    rows: DataFrame, key: Sequence[str], arrays: Sequence[str], terms: TermsOfDay, calendar: TradingCalendar
+) -> DataFrame:
+    """Histories that end with the calendar line up, so one group, found once, can sum a block of days."""
+    names = list(terms(**{name: F.col(name) for name in arrays}))
+    steps = range(max(_SUMS_PER_BLOCK // len(names), 1))
+    # ``start`` is the place of a block's first day in a history, and negative if that begins later.
+    length, start = F.size(arrays[0]), F.col("start")
+    starts = F.sequence(length - len(calendar.days), length - 1, F.lit(len(steps)))
+    sums = (
+        F.sum(term).alias(f"{name}_{step}")
+        for step in steps
+        for name, term in terms(**{array: F.col(f"{array}_{step}") for array in arrays}).items()
+    )
+    days = (
+        F.struct(F.lit(step).alias("step"), *(F.col(f"{name}_{step}").alias(name) for name in names)) for step in steps
+    )
+    day = F.col("block") * len(steps) + F.col("step")
+    return (
+        rows.select("*", F.posexplode(starts).alias("block", "start"))
+        .withColumns({f"{array}_{step}": F.get(array, start + step) for step in steps for array in arrays})
+        .groupBy(*key, "block")
+        .agg(F.max(start).alias("start"), *sums)
+        .select(*key, "block", "start", F.inline(F.array(*days)))
+        .where((start + F.col("step") >= 0) & (day < len(calendar.days)))
+        .select(*key, F.get(calendar.as_array(), day).alias("date"), *names)
+    )
+
+
 def sum_histories(
     histories: DataFrame,
-    terms: Terms,
+    terms: Terms | TermsOfDay,
     by: Sequence[str] = (),
     *,
     source: DataFrame,
@@ -49,37 +121,38 @@ def sum_histories(
 
     The terms see one holding on one day: every array column stands for that day's entry.
     Portfolios with very many rows in ``source`` are summed in shards, which are added up afterwards.
-    Histories that are ``filled`` up to the end of that calendar travel without their dates. With
-    ``in_order`` the result is sorted by portfolio and date, mostly without a shuffle of its own.
+    Histories that are ``filled`` up to the end of that calendar travel without their dates, and
+    take their terms as a function of one day's entries. With ``in_order`` the result is sorted by
+    portfolio and date, mostly without a shuffle of its own.
     """
     arrays = [name for name, kind in histories.dtypes if kind.startswith("array") and name != "date"]
-    dates = F.col("date") if filled is None else filled.last_days(F.size(arrays[0]))
+    tasks = _task_count(source, _USUAL_DAYS if filled is None else len(filled.days), bool(by))
 
     def unpack_and_sum(rows: DataFrame, *owner: str, by_range: bool = False) -> DataFrame:
         # Sorting keeps one portfolio's sums in the processor's cache while its holdings are added.
-        return (
-            (rows.repartitionByRange(*owner) if by_range else rows.repartition(*owner))
-            .sortWithinPartitions(*owner)
-            .select(*rows.drop("date").columns, F.posexplode(dates).alias("day", "date"))
-            .withColumns({name: F.col(name)[F.col("day")] for name in arrays})
-            .groupBy(*owner, *by, "date")
-            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        )
+        owned, key = _spread(rows, tasks, *owner, by_range=by_range).sortWithinPartitions(*owner), [*owner, *by]
+        if filled is None:
+            return _sum_days(owned, key, arrays, terms)
+        return _sum_blocks(owned, key, arrays, terms, filled)
 
     wide = HotKeys.find(source, "portfolio_id", HISTORY_FAN_OUT)
     if not wide:
         sums = unpack_and_sum(histories, "portfolio_id", by_range=in_order)
         return sums.sortWithinPartitions("portfolio_id", "date") if in_order else sums
     sharded = histories.where(wide.is_hot()).withColumn("shard", wide.shard("asset_id"))
+    shard_sums = unpack_and_sum(sharded, "portfolio_id", "shard")
     sums = unpack_and_sum(histories.where(~wide.is_hot()), "portfolio_id").unionByName(
-        unpack_and_sum(sharded, "portfolio_id", "shard")
-        .repartition("portfolio_id")
+        _spread(shard_sums, tasks, "portfolio_id")
         .groupBy("portfolio_id", *by, "date")
-        .agg(*(F.sum(name).alias(name) for name in terms))
+        .agg(*(F.sum(name).alias(name) for name in shard_sums.drop("portfolio_id", "shard", *by, "date").columns))
     )
-    return sums.orderBy("portfolio_id", "date") if in_order else sums
+    if not in_order:
+        return sums
+    return _spread(sums, tasks, "portfolio_id", "date", by_range=True).sortWithinPartitions("portfolio_id", "date")
 
 
-def sum_by_day(holdings: DataFrame, series: DataFrame, terms: Terms, by: Sequence[str] = (), **options) -> DataFrame:
+def sum_by_day(
+    holdings: DataFrame, series: DataFrame, terms: Terms | TermsOfDay, by: Sequence[str] = (), **options
+) -> DataFrame:
     """Join ``holdings`` with daily ``series`` on the asset, and apply ``sum_histories`` with its ``options``."""
     return sum_histories(attach_histories(holdings, series), terms, by, source=holdings, **options)

@@ -4,6 +4,8 @@ Quantities and closes count to six places, as they are stored, and their product
 exactly. A close is carried forward without limit and never backward.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def portfolio_valuation(
     """
     calendar = calendar or TradingCalendar.of(market_prices)
     series = _daily_closes(market_prices.where(F.col("price_date") <= calendar.last_day()), calendar)
-    terms = _value_terms("value", F.col("close"))
+    terms = partial(_value_terms, "value")
     sums = sum_by_day(_quantities(holdings), series, terms, filled=calendar, in_order=in_order)
     value = digits_as_decimal("value").cast(EXACT_VALUE) if exact else digits_as_double("value")
     return sums.select("portfolio_id", "date", value.alias("portfolio_value"))
@@ -56,13 +58,15 @@ def valuation_without_fill(holdings: DataFrame, market_prices: DataFrame) -> Dat
     Also counts the holdings whose price is carried, and those that have none yet.
     """
     quantities = _quantities(holdings)
-    is_stale = F.col("is_filled")
-    terms = {
-        **_value_terms("fresh", F.when(~is_stale, F.col("close"))),
-        **_value_terms("stale", F.when(is_stale, F.col("close"))),
-        "stale_holdings": is_stale.cast("int"),
-        "priced_holdings": F.lit(1),
-    }
+
+    def terms(close: Column, is_filled: Column) -> dict[str, Column]:
+        return {
+            **_value_terms("fresh", F.when(~is_filled, close)),
+            **_value_terms("stale", F.when(is_filled, close)),
+            "stale_holdings": is_filled.cast("int"),
+            "priced_holdings": is_filled.isNotNull().cast("int"),
+        }
+
     calendar = TradingCalendar.of(market_prices)
     series = _daily_closes(market_prices, calendar, "is_filled")
     sizes = quantities.groupBy("portfolio_id").agg(F.count("*").alias("holdings"))
