@@ -21,6 +21,8 @@ amounts = strategies.decimals(-LARGEST, LARGEST, places=6)
 @hypothesis.given(strategies.lists(strategies.tuples(amounts, amounts), min_size=1, max_size=8))
 @hypothesis.example([(LARGEST, LARGEST), (-LARGEST, LARGEST), (Decimal("0.000001"), Decimal("-0.000001"))])
 @hypothesis.example([(Decimal("0.1"), Decimal(3)), (Decimal("0.2"), Decimal(3)), (Decimal("-0.9"), Decimal(1))])
+@hypothesis.example([(Decimal(9 * 10**11), Decimal(10**7)), (Decimal("-0.999999"), Decimal("0.999999"))])
+@hypothesis.example([(-LARGEST, Decimal(10**7)), (Decimal("0.999999"), Decimal("0.999999"))])
 def test_products_are_summed_exactly(frame, pairs):
     digits = money.product_digits("sum", money.micros(F.col("quantity")), money.micros(F.col("price")))
     sums = frame("quantity decimal(18,6), price decimal(18,6)", *pairs).agg(

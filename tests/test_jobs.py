@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, day, run_sql, series, values, write_tables
+from tests.support import assert_same_rows, crash_after_write, day, run_sql, series, values, write_tables
 from tickfolio.jobs import export, ingest, maintenance, reports
 from tickfolio.operators.cleaning import UnreadablePriceText
 from tickfolio.operators.integrity import INSERT_TARGETS
@@ -210,6 +210,24 @@ def test_a_correction_that_another_load_applied_is_restated_too(store, frame, fe
     assert values(reports.valuation_table(store).read()) == [(7, day(1), 90), (7, day(2), 80)]
 
 
+def test_new_days_are_published_without_rewriting_earlier_ones(store, frame, feed):
+    store.table("portfolio_holdings").replace(frame(PORTFOLIO_HOLDINGS.schema, (7, 1, 100, 10)))
+    assert values(reports.load_and_restate_valuations(store, feed(("ACME", day(2), 8), ("ACME", day(40), 9)))) == []
+    published = reports.valuation_table(store)
+    assert values(published.read()) == [(7, day(1), 50), (7, day(2), 80), (7, day(40), 90)]
+    assert sum(pq.read_metadata(path).num_rows for path in Path(published.folder).rglob("*.parquet")) == 3
+
+
+def test_new_days_that_a_crash_left_out_are_published_once(store, frame, feed, monkeypatch):
+    store.table("portfolio_holdings").replace(frame(PORTFOLIO_HOLDINGS.schema, (7, 1, 100, 10)))
+    reports.valuation_table(store).replace(frame(reports.PORTFOLIO_VALUES, (7, day(1), 50)))
+    batch = feed(("ACME", day(1), 6), ("ACME", day(2), 8))
+    with crash_after_write(monkeypatch, "portfolio_values"), pytest.raises(OSError, match="lost the application"):
+        reports.load_and_restate_valuations(store, batch)
+    reports.load_and_restate_valuations(store, batch)
+    assert values(reports.valuation_table(store).read()) == [(7, day(1), 60), (7, day(2), 80)]
+
+
 def test_rejected_dates_are_recovered_without_overwriting_later_lines(spark, store, feed):
     raw = feed(
         ("ACME", "01/02/2026", 6),

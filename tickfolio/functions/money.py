@@ -16,6 +16,7 @@ from tickfolio.schemas import AMOUNT
 EXACT_VALUE = DecimalType(37, 12)
 
 _BASE = 10**9
+_MOST_MILLIONS = 9 * 10**12
 
 
 def micros(amount: Column) -> Column:
@@ -54,9 +55,13 @@ def digits_as_double(name: str) -> Column:
 def digits_as_decimal(name: str) -> Column:
     """The total as an exact decimal with twelve places."""
     high, middle, low = _digit_names(name)
-    return F.expr(f"`{high}` * 1000000BD + `{middle}` * 0.001BD").cast(EXACT_VALUE) + F.expr(
-        f"`{low}` * 0.000000000001BD"
-    )
+    trillionth = F.expr("0.000000000001BD")
+    any_total = F.expr(f"`{high}` * 1000000BD + `{middle}` * 0.001BD").cast(EXACT_VALUE) + F.col(low) * trillionth
+    # Where the whole units fit an integer, two operations on wide decimals are enough.
+    whole = F.expr(f"`{high}` * 1000000 + `{middle}` div 1000").cast(DecimalType(24, 0))
+    usual_total = whole + F.expr(f"`{middle}` % 1000 * {_BASE} + `{low}`") * trillionth
+    is_usual = F.col(high).between(-_MOST_MILLIONS, _MOST_MILLIONS)
+    return F.when(is_usual, usual_total).otherwise(any_total.cast(EXACT_VALUE))
 
 
 def summed_quantity_value(quantity: Column, price: Column) -> Column:

@@ -126,14 +126,22 @@ def load_and_restate_valuations(store: Store, raw: DataFrame) -> DataFrame:
     load adds are published as well; those that were trading days before it are returned if they changed.
     """
     prices, published, held = store.table(MARKET_PRICES.name), valuation_table(store), store["portfolio_holdings"]
+
+    def values_on(days: TradingCalendar) -> DataFrame:
+        return valuation.portfolio_valuation(held, prices.read(), days, exact=True)
+
     known_days = TradingCalendar.of(prices.read())
     if not published.exists():
-        published.replace(materialize(valuation.portfolio_valuation(held, prices.read(), known_days, exact=True)))
+        published.replace(values_on(known_days), is_spread=True)
     prices.upsert(price_batch(raw, store["assets"]))
 
-    current = valuation.portfolio_valuation(held, prices.read(), exact=True)
-    changed = materialize(valuation.changed_values(published.read(), current))
+    # Days after all known and published ones have nothing to be compared or merged with.
+    last_published = published.read().agg(F.max("date")).first()[0] or date.min
+    earlier_days, later_days = TradingCalendar.of(prices.read()).split_after(max([last_published, *known_days.days]))
+    changed = materialize(valuation.changed_values(published.read(), values_on(earlier_days)))
     published.upsert(changed.withColumnRenamed("new_value", "portfolio_value"))
+    if later_days.days:
+        published.append(values_on(later_days), is_spread=True)
     return as_doubles(changed.where(F.array_contains(known_days.as_array(), F.col("date"))))
 
 

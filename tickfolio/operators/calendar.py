@@ -1,7 +1,7 @@
 """The trading calendar: the days on which any price is stored."""
 
 import json
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from datetime import date
 
@@ -32,6 +32,11 @@ class TradingCalendar:
         """The days from ``start`` through ``end``; a bound that is None is open."""
         return TradingCalendar(tuple(day for day in self.days if (start or date.min) <= day <= (end or date.max)))
 
+    def split_after(self, day: date) -> tuple["TradingCalendar", "TradingCalendar"]:
+        """The days through ``day``, and the later ones."""
+        cut = bisect_right(self.days, day)
+        return TradingCalendar(self.days[:cut]), TradingCalendar(self.days[cut:])
+
     def month_ends(self) -> "TradingCalendar":
         """The calendar of each month's last day."""
         return TradingCalendar(tuple({(day.year, day.month): day for day in self.days}.values()))
@@ -44,10 +49,6 @@ class TradingCalendar:
         """The last day; null for an empty calendar."""
         return F.lit(self.days[-1].isoformat() if self.days else None).cast("date")
 
-    def last_days(self, count: Column) -> Column:
-        """The array of the last ``count`` days."""
-        return F.slice(self.as_array(), len(self.days) - count + 1, count)
-
     def count_from(self, day: Column) -> Column:
         """How many of the days fall on or after ``day``. Null stands for the end of time."""
         if not self.days:
